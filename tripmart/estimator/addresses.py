@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.geocoder import first_candidate
+from tripmart.functions.geocoder import first_candidate, parse_response
 from tripmart.functions.keys import address_key
 from tripmart.operators.frequent import frequent_values
 from tripmart.operators.fuzzy import one_edit_candidates
@@ -38,15 +38,19 @@ def newest_answers(gazetteer: DataFrame) -> DataFrame:
 
     Responses are parsed before the shuffle, so only two numbers of each travel.
     """
-    parsed = gazetteer.dropna(subset="address").select(
-        address_key(F.col("address")).alias("address_key"),
-        "answer_id",
-        first_candidate(F.col("response")).alias("place"),
+    keyed = gazetteer.where(F.isnotnull("address")).withColumn(
+        "address_key", address_key(F.col("address"))
     )
-    return parsed.groupBy("address_key").agg(
+    places = keyed.withColumn("parsed", parse_response(F.col("response"))).withColumn(
+        "place", first_candidate(F.col("response"), F.col("parsed"))
+    )
+    has_both = F.isnotnull("place.longitude") & F.isnotnull("place.latitude")
+    return places.groupBy("address_key").agg(
         F.max("answer_id").alias("answer_id"),
-        F.max_by("place.longitude", "answer_id").alias("longitude"),
-        F.max_by("place.latitude", "answer_id").alias("latitude"),
+        *[
+            F.max_by(F.when(has_both, F.col("place")[axis]), "answer_id").alias(axis)
+            for axis in ("longitude", "latitude")
+        ],
     )
 
 
@@ -79,7 +83,7 @@ def unresolved_addresses(requests: DataFrame, gazetteer: DataFrame) -> DataFrame
     is_second_mention = F.col("same_ends") & (F.col("trip_end") == "dropoff")
     demand = (
         request_ends(marked, "same_ends")
-        .dropna(subset="address_key")
+        .where(F.isnotnull("address_key"))
         .groupBy("address_key")
         .agg(
             F.count("*").alias("uses"),

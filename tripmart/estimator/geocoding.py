@@ -77,7 +77,7 @@ def geocode_new_addresses(
         # The checkpoint makes sure that the geocoder is not asked again by later steps.
         answers = checkpoint(
             keys.mapInPandas(ask_all, "address string, response string")
-            .dropna(subset="response")
+            .where(F.isnotnull("response"))
             .withColumn("answer_id", F.monotonically_increasing_id() + last_id + 1)
         )
         gazetteer.append(answers)

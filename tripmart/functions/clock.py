@@ -62,9 +62,9 @@ def hour_start(day: Column, hour: Column) -> Column:
 
 def time_of_day(moment: Column) -> Column:
     """The clock time as ``HH:mm:ss.SSSSSS``."""
-    clock = F.substring_index(moment.cast("string"), " ", -1)
-    fraction = F.rpad(F.substring(clock, 10, 6), 6, "0")
-    return F.concat(F.substring(clock, 1, 8), F.lit("."), fraction)
+    hour, minute = (F.lpad(part(moment).cast("string"), 2, "0") for part in (F.hour, F.minute))
+    seconds = F.lpad(F.extract(F.lit("second"), moment).cast("string"), len("ss.SSSSSS"), "0")
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), seconds)
 
 
 def typed_hour(text: Column) -> Column:

@@ -3,22 +3,40 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Candidates stay untyped until one is chosen, so that a faulty later one spoils nothing.
-_ENVELOPE = "answers array<struct<addresses: array<string>>>, complete boolean"
-_CANDIDATE = "longitude double, latitude double"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CANDIDATE = "struct<longitude: double, latitude: double>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty",
+}
 
 
-def first_candidate(response: Column) -> Column:
-    """A struct of the ``longitude`` and ``latitude`` of an answer's first candidate.
+def parse_response(response: Column, candidate_type: str = _CANDIDATE) -> Column:
+    """Parse a response for ``first_candidate``. Keep the result in a column of its own.
 
-    It is null unless the response is valid JSON and that candidate has both as numbers. Spark's
-    parser ignores text after a value and salvages what it can from a cut-off one, so the response
-    is parsed inside an envelope whose last field is reached only if the response is whole.
+    Spark's parser ignores text after a value and salvages what it can from a cut-off one. The
+    response is therefore wrapped in an envelope whose last field is reached only if it is whole.
     """
+    envelope = (
+        f"answers array<struct<addresses: array<{candidate_type}>>>, complete boolean, faulty string"
+    )
     wrapped = F.concat(F.lit('{"answers":['), response, F.lit('],"complete":true}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-    is_whole = envelope["complete"] & (F.array_size(envelope["answers"]) == 1)
-    text = F.when(is_whole, F.get(F.get(envelope["answers"], 0)["addresses"], 0))
-    candidate = F.from_json(text, _CANDIDATE, _STRICT_JSON)
-    return F.when(candidate["longitude"].isNotNull() & candidate["latitude"].isNotNull(), candidate)
+    return F.from_json(wrapped, envelope, _STRICT_JSON)
+
+
+def first_candidate(response: Column, parsed: Column) -> Column:
+    """A struct of the first candidate's ``longitude`` and ``latitude``, each null unless a number.
+
+    It is null if the response is not valid JSON or lists no candidate. The few responses that
+    did not fit the schema are read again with their candidates as text, so that a fault in a
+    later candidate does not spoil the first.
+    """
+    as_text = _first_of_whole(parse_response(response, "string"))
+    return F.when(parsed["faulty"].isNull(), _first_of_whole(parsed)).otherwise(
+        F.from_json(as_text, _CANDIDATE, _STRICT_JSON)
+    )
+
+
+def _first_of_whole(parsed: Column) -> Column:
+    is_whole = parsed["faulty"].isNull() & parsed["complete"] & (F.array_size(parsed["answers"]) == 1)
+    return F.when(is_whole, F.get(F.get(parsed["answers"], 0)["addresses"], 0))

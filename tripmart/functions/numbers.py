@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tripmart.schemas import MONEY, MONEY_SUM
 
 _MONEY_LIMIT = 10.0 ** (MONEY.precision - MONEY.scale)
-# Below this, a number with two decimals has at most 15 digits and survives as a double.
-_EXACT_CENTS_LIMIT = 1e13
+# A number of up to 15 digits survives being held as a double.
+_EXACT_CENTS = "decimal(15,0)"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -21,6 +21,10 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def nan_to_null(value: Column) -> Column:
+    return F.nanvl(value, F.lit(None))
+
+
 def fits_money(value: Column) -> Column:
     return F.abs(value) < _MONEY_LIMIT
 
@@ -36,16 +40,15 @@ def to_money(value: Column) -> Column:
     Spark casts a double to a decimal by way of its text. Nearly all amounts are whole cents
     already, and scaling those as integers is about three times as fast.
     """
-    cents = F.rint(value * 100)
-    whole_cents = (cents / 100 == value) & (F.abs(value) < _EXACT_CENTS_LIMIT)
-    scaled = cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))
-    return F.when(whole_cents, scaled).when(fits_money(value), value.cast(MONEY))
+    cents = F.floor(value * 100.0 + 0.5)
+    scaled = cents.try_cast(_EXACT_CENTS) * F.lit(Decimal("0.01"))
+    return F.coalesce(F.when(cents / 100.0 == value, scaled), nan_to_null(value).try_cast(MONEY))
 
 
 def to_int(value: Column) -> Column:
     """Round half-up to a whole number; NaN and numbers that do not fit become null."""
     whole = F.when(F.rint(value) == value, value).otherwise(F.round(value))
-    return F.when(fits_int(value), whole.cast("int"))
+    return nan_to_null(whole).try_cast("int")
 
 
 def money_sum(amount: Column | str) -> Column:

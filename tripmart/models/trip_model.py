@@ -1,18 +1,19 @@
 """Models that predict a trip's duration or price from its two zones and its pickup time.
 
-The logarithm of the target is a sum of effects: of the year, the hour of the week, the boroughs
-and the route. Each effect is the mean of what the earlier ones leave unexplained, shrunk towards
+The logarithm of the target is a sum of effects: of the year, the hour, the boroughs and the route.
+Each effect is the mean of what the earlier ones leave unexplained, shrunk towards
 zero where trips are few, so a route without history falls back on its boroughs. Such a model
-needs only counts and sums. Training reads the trips once, and scoring is a few lookups.
+needs only counts and sums. Training is two small aggregations, and scoring is a few lookups.
 """
 
 import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import calendar_date, hour_start
 from tripmart.operators.dimensions import with_zone_names
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import ZONES
@@ -38,7 +39,10 @@ PRICE = Target("total_amount", lowest=1.0, highest=500.0)
 
 @dataclass(frozen=True)
 class Term:
-    """One effect: the SQL that gives a trip's level, and how many trips' worth it is shrunk."""
+    """One effect: the SQL that numbers a trip's level, and how many trips' worth it is shrunk.
+
+    Terms are saved with a model, so that it always prepares its features as it was trained.
+    """
 
     name: str
     level_sql: str
@@ -58,42 +62,60 @@ class Evaluation:
 
 _ZONE_IDS = ["pickup_location_id", "dropoff_location_id"]
 _TABLES = {
-    "spec": "intercept double, features map<string,string>, "
-    "terms array<struct<name: string, level_sql: string, shrinkage: double>>",
-    "effects": "term string, level string, effect double",
+    "spec": "intercept double, terms array<struct<name:string, level_sql:string, shrinkage:double>>",
+    "effects": "term string, level bigint, effect double",
     "zones": ZONES,
 }
 
-# What the terms may use of the pickup time. Both lists are saved with a model, so a saved model
-# prepares its features as it was trained even after this module has changed.
-_TIME_FEATURES = {
-    "model_year": "year(pickup_datetime)",
-    "model_hour": "hour(pickup_datetime)",
-    "model_weekend": "weekday(pickup_datetime) >= 5",
-}
+_PLACE_TERMS = (
+    Term(
+        "boroughs",
+        "if(pickup_location_id = dropoff_location_id, 0, "
+        "xxhash64(pickup_borough, '>', dropoff_borough))",
+        shrinkage=5.0,
+    ),
+    Term(
+        "route",
+        "xxhash64(least(pickup_location_id, dropoff_location_id), "
+        "greatest(pickup_location_id, dropoff_location_id))",
+        shrinkage=0.3,
+    ),
+)
+
+
+def _time_terms(first_year: int, last_year: int) -> tuple[Term, ...]:
+    """Years outside the training range are treated like the nearest year within it."""
+    year = f"least(greatest(year(pickup_datetime), {first_year}), {last_year})"
+    hour = "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)"
+    return Term("year", year, shrinkage=20.0), Term("hour", hour, shrinkage=20.0)
 
 
-def _terms(first_year: int, last_year: int) -> list[Term]:
-    a, b = _ZONE_IDS
-    boroughs = "concat(ifnull(pickup_borough, ''), ' > ', ifnull(dropoff_borough, ''))"
-    return [
-        # Years outside the training range are priced like the nearest year within it.
-        Term("year", f"least(greatest(model_year, {first_year}), {last_year})", 20.0),
-        Term("hour", "concat(if(model_weekend, 'weekend ', 'weekday '), model_hour)", 20.0),
-        Term("boroughs", f"if({a} = {b}, 'same zone', {boroughs})", 5.0),
-        Term("route", f"concat(least({a}, {b}), '-', greatest({a}, {b}))", 0.3),
-    ]
+def _with_level(frame: DataFrame, term: Term) -> DataFrame:
+    return frame.withColumn("level", F.expr(term.level_sql).cast("long"))
 
 
-def _with_level(frame: DataFrame, term: Term) -> DataFrame:
-    return frame.withColumn("level", F.expr(term.level_sql).cast("string"))
+def _add_effects(frame: DataFrame, effects: dict[Term, Lookup], to: str, sign: int) -> DataFrame:
+    """Add effects to a column, or subtract them. A level that training never saw has none."""
+    for term, lookup in effects.items():
+        joined = lookup.join(_with_level(frame, term), ["level"])
+        frame = joined.withColumn(to, F.col(to) + sign * F.zeroifnull("effect")).drop("effect")
+    return frame
 
 
-def _add_effect(frame: DataFrame, term: Term, effects: Lookup) -> DataFrame:
-    """Add a term's effect to ``log_estimate``; a level that training never saw has none."""
-    joined = effects.join(_with_level(frame, term), ["level"])
-    added = F.col("log_estimate") + F.zeroifnull("effect")
-    return joined.withColumn("log_estimate", added).drop("level", "effect")
+def _summarise(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    """Cells with their number of ``trips`` and the mean that is still ``unexplained``."""
+    return trips.groupBy(*keys).agg(
+        F.count("*").alias("trips"), F.avg("unexplained").alias("unexplained")
+    )
+
+
+def _fit_terms(cells: DataFrame, terms: tuple[Term, ...]) -> dict[Term, Lookup]:
+    effects = {}
+    for term in terms:
+        remaining = _with_level(_add_effects(cells, effects, "unexplained", -1), term)
+        shrunk = F.sum(F.col("trips") * F.col("unexplained")) / (F.sum("trips") + term.shrinkage)
+        effects[term] = Lookup.measured(remaining.groupBy("level").agg(shrunk.alias("effect")))
+    return effects
 
 
 @dataclass(frozen=True)
@@ -101,7 +123,6 @@ class TripModel:
     """A fitted model with everything that its features are made from."""
 
     intercept: float | None
-    features: dict[str, str]
     effects: dict[Term, Lookup]
     zones: DataFrame
 
@@ -110,47 +131,41 @@ class TripModel:
         """Learn from the facts whose target is positive."""
         value = F.col(target.column).cast("double")
         clipped = F.least(F.greatest(value, F.lit(target.lowest)), F.lit(target.highest))
-        features = [F.expr(sql).alias(name) for name, sql in _TIME_FEATURES.items()]
-        summed = (
-            facts.where(value > 0)
-            .groupBy(*_ZONE_IDS, *features)
-            .agg(F.count("*").alias("trips"), F.sum(F.log(clipped)).alias("log_sum"))
+        trips = facts.where(value > 0).select(
+            "pickup_datetime", *_ZONE_IDS, F.log(clipped).alias("unexplained")
         )
-        cells = checkpoint(with_zone_names(summed, zones).drop("pickup_zone", "dropoff_zone"))
-        intercept, first_year, last_year = cells.agg(
-            F.try_divide(F.sum("log_sum"), F.sum("trips")), F.min("model_year"), F.max("model_year")
+        pickup = F.col("pickup_datetime")
+        pickup_hour = hour_start(calendar_date(pickup), F.hour(pickup)).alias("pickup_datetime")
+        hours = checkpoint(_summarise(trips, pickup_hour))
+        intercept, first_year, last_year = hours.agg(
+            F.sum(F.col("trips") * F.col("unexplained")) / F.sum("trips"),
+            F.year(F.min(pickup)),
+            F.year(F.max(pickup)),
         ).first()
         if intercept is None:
-            return cls(None, _TIME_FEATURES, {}, zones)
+            return cls(None, {}, zones)
 
-        effects = {}
-        cells = cells.withColumn("log_estimate", F.lit(intercept))
-        unexplained = F.sum(F.col("log_sum") - F.col("trips") * F.col("log_estimate"))
-        for term in _terms(first_year, last_year):
-            effect = (unexplained / (F.sum("trips") + term.shrinkage)).alias("effect")
-            effects[term] = Lookup.measured(_with_level(cells, term).groupBy("level").agg(effect))
-            cells = _add_effect(cells, term, effects[term])
-        return cls(intercept, _TIME_FEATURES, effects, zones)
+        centred = {"unexplained": F.col("unexplained") - intercept}
+        of_time = _fit_terms(hours.withColumns(centred), _time_terms(first_year, last_year))
+        timeless = _add_effects(trips.withColumns(centred), of_time, "unexplained", -1)
+        routes = checkpoint(with_zone_names(_summarise(timeless, *_ZONE_IDS), zones))
+        return cls(intercept, of_time | _fit_terms(routes, _PLACE_TERMS), zones)
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's ``pickup_datetime`` and two ``*_location_id`` columns.
 
         It is positive, or null if the model was fitted without any trips.
         """
-        inputs = trips.select(F.struct("*").alias("row"), "pickup_datetime", *_ZONE_IDS)
-        prepared = with_zone_names(inputs, self.zones).withColumns(
-            {name: F.expr(sql) for name, sql in self.features.items()}
-        )
-        scored = prepared.withColumn("log_estimate", F.lit(self.intercept).cast("double"))
-        for term, effects in self.effects.items():
-            scored = _add_effect(scored, term, effects)
-        return scored.select("row.*", F.exp("log_estimate").alias(output))
+        start = F.lit(self.intercept).cast("double").alias("logarithm")
+        inputs = trips.select(F.struct("*").alias("row"), "pickup_datetime", *_ZONE_IDS, start)
+        scored = _add_effects(with_zone_names(inputs, self.zones), self.effects, "logarithm", 1)
+        return scored.select("row.*", F.exp("logarithm").alias(output))
 
     def save(self, path: str) -> None:
         """Store the model as a new version under ``path``."""
         spark = self.zones.sparkSession
         terms = [vars(term) for term in self.effects]
-        spec = local_frame(spark, [(self.intercept, self.features, terms)], _TABLES["spec"])
+        spec = local_frame(spark, [(self.intercept, terms)], _TABLES["spec"])
         parts = [
             lookup.table.select(F.lit(term.name).alias("term"), "level", "effect")
             for term, lookup in self.effects.items()
@@ -170,7 +185,7 @@ class TripModel:
             Term(**term.asDict()): Lookup.of(stored.where(F.col("term") == term.name).drop("term"))
             for term in spec.terms
         }
-        return cls(spec.intercept, spec.features, effects, saved.read("zones"))
+        return cls(spec.intercept, effects, saved.read("zones"))
 
 
 def evaluate(model: TripModel, training: DataFrame, held_out: DataFrame, target: Target) -> Evaluation:

@@ -11,13 +11,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions import clock
+from tripmart.functions import clock, numbers
 from tripmart.functions.codes import CODES
 from tripmart.functions.keys import datetime_key, route_key
-from tripmart.functions.numbers import fits_int, fits_money, is_finite, to_int, to_money
 from tripmart.functions.text import is_too_long
 from tripmart.operators.joins import broadcast_if_small
-from tripmart.schemas import AMOUNTS, TRIP_ENDS
+from tripmart.schemas import AMOUNTS, TRIP_ENDS, TRIP_FACT
 
 # Why a raw row is not a fact, in the order in which the rules apply.
 NEGATIVE_AMOUNT = "negative_amount"
@@ -72,13 +71,10 @@ def is_in_source_month() -> Column:
 @cache
 def has_unfit_value() -> Column:
     """True if the flag, the passenger count or an amount is too large for its column."""
-
-    def overflows(name: str, fits) -> Column:
-        return ~F.isnan(name) & ~fits(F.col(name))
-
-    unfit = is_too_long(F.col("store_and_fwd_flag")) | overflows("passenger_count", fits_int)
-    for name in AMOUNTS:
-        unfit |= overflows(name, fits_money)
+    limits = dict.fromkeys(AMOUNTS, numbers.fits_money) | {"passenger_count": numbers.fits_int}
+    unfit = is_too_long(F.col("store_and_fwd_flag"))
+    for name, fits in limits.items():
+        unfit |= ~F.isnan(name) & ~fits(F.col(name))
     return F.coalesce(unfit, F.lit(False))
 
 
@@ -190,9 +186,9 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 def _typed_measures() -> dict[str, Column]:
     flag, distance = F.col("store_and_fwd_flag"), F.col("trip_distance")
     return {
-        **{name: to_money(F.col(name)) for name in AMOUNTS},
-        "passenger_count": to_int(F.col("passenger_count")),
-        "trip_distance": F.when(is_finite(distance), distance),
+        **{name: numbers.to_money(F.col(name)) for name in AMOUNTS},
+        "passenger_count": numbers.to_int(F.col("passenger_count")),
+        "trip_distance": F.when(numbers.is_finite(distance), distance),
         "store_and_fwd_flag": F.when(~is_too_long(flag), flag),
     }
 
@@ -209,3 +205,14 @@ def trip_facts(raw: DataFrame, zones: DataFrame) -> DataFrame:
     of both ends, so reports need no dimension joins. Spark computes only the columns in use.
     """
     return conform_types(derive_trip_fields(keep_known_zones(valid_trips(raw), zones)))
+
+
+def project_trip_fact(clean: DataFrame, *carried: str) -> DataFrame:
+    """Rows with derived fields as whole rows of the fact table, plus any ``carried`` columns.
+
+    Query listeners receive the number of rows as the metric ``fact_rows``.
+    """
+    # Observing also splits the generated code in two. In one piece it would pass the 8,000 bytes
+    # above which the JVM stops compiling a method, and run three times as slowly.
+    counted = clean.select(*TRIP_FACT.names, *carried).observe("fact_rows", F.count("*"))
+    return conform_types(counted)

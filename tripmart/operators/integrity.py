@@ -43,7 +43,7 @@ def star_key_violations(used: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     """
     listed = [key_values(dimensions[dimension.name], [dimension.key]) for dimension in DIMENSIONS]
     members = reduce(DataFrame.union, listed).withColumn("is_member", F.lit(True))
-    uses = used.dropna(subset="key_value").withColumn("is_member", F.lit(False))
+    uses = used.where(F.isnotnull("key_value")).withColumn("is_member", F.lit(False))
     counts = (
         members.unionByName(uses)
         .groupBy("key_name", "key_value")
@@ -54,7 +54,7 @@ def star_key_violations(used: DataFrame, dimensions: Mapping[str, DataFrame]) ->
         .when(F.col("members") > 1, "repeated_key")
         .when(F.col("members") == 0, "missing_member")
     )
-    return counts.select("key_name", "key_value", problem.alias("problem")).dropna(subset="problem")
+    return counts.select("key_name", "key_value", problem.alias("problem")).where(F.isnotnull("problem"))
 
 
 def require_none(violations: DataFrame, subject: str) -> None:

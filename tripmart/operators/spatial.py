@@ -160,7 +160,7 @@ def _with_labels(placed: DataFrame, labels: DataFrame) -> DataFrame:
 def zone_id_by_name(shapes: DataFrame) -> DataFrame:
     """For each ``zone`` name, the ``first_feed_pos`` and ``zone_id`` of the first shape so named."""
     return (
-        shapes.dropna(subset="zone")
+        shapes.where(F.isnotnull("zone"))
         .groupBy("zone")
         .agg(
             F.min("feed_pos").alias("first_feed_pos"),

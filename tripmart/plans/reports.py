@@ -58,11 +58,12 @@ def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat, labelled export of all trips for dashboards, stored in one folder per month."""
-    flat = revenue.labelled_trips(read_facts(spark, data_dir), read_zones(spark, data_dir))
+    # Trips are grouped by month before the labels make their rows wide.
+    facts = read_facts(spark, data_dir).hint("rebalance", "source_month")
+    flat = revenue.labelled_trips(facts, read_zones(spark, data_dir))
     root = Scratch(spark, "extract").path
     extract = ParquetTable(spark, root, "labelled_trips", flat.schema, "trip_month date")
-    filed = flat.withColumn("trip_month", month_start(F.col("pickup_date")))
-    extract.overwrite(filed.hint("rebalance", "trip_month"))
+    extract.overwrite(flat.withColumn("trip_month", month_start(F.col("pickup_date"))))
     return extract.rows()
 
 

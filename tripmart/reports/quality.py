@@ -47,7 +47,7 @@ def month_manifest(raw: DataFrame) -> DataFrame:
 
 def rejected_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Every row that does not become a fact, unchanged, with the ``reason``."""
-    return cleaning.with_rejection_reason(raw, zones).dropna(subset="reason")
+    return cleaning.with_rejection_reason(raw, zones).where(F.isnotnull("reason"))
 
 
 def monthly_load_audit(raw: DataFrame, zones: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def column_type_problems(raw: DataFrame) -> DataFrame:
         .groupBy("source_month", *checks)
         .count()
         .unpivot(["source_month", "count"], list(checks), "column_name", "problem")
-        .dropna(subset="problem")
+        .where(F.isnotnull("problem"))
         .groupBy("source_month", "column_name", F.get(F.lit(problems), "problem").alias("problem"))
         .agg(F.sum("count").alias("value_count"))
     )
@@ -278,7 +278,7 @@ def reconcile_zone_sources(raw: DataFrame, zone_list: DataFrame, shapes: DataFra
         return (F.count_if(flag) > 0).alias(flag)
 
     return (
-        sightings.dropna(subset="zone_id")
+        sightings.where(F.isnotnull("zone_id"))
         .groupBy("zone_id")
         .agg(
             ever("in_lookup"),

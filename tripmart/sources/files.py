@@ -1,18 +1,27 @@
 """Listing and inspecting files on any storage that Spark can reach."""
 
 import posixpath
+from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(name: str):
+    return getattr(SparkContext._jvm, name)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, seen through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = _java_class("org.apache.hadoop.fs.Path")
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = self._hadoop_path(self.path).getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.path, name)
@@ -33,6 +42,21 @@ class Folder:
         paths = [status.getPath().toString() for status in found]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def parquet_layout(self, name: str) -> str:
+        """The schema in the footer of a Parquet file, or of a folder's first part, as text.
+
+        Asking Spark for a schema costs a job per file; this reads a few kilobytes.
+        """
+        if self._fs.getFileStatus(self._entry(name)).isDirectory():
+            name = min(self.glob(f"{name}/[!._]*"), default=name)
+        source = _java_class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        options = _java_class("org.apache.parquet.HadoopReadOptions").builder(self._settings)
+        reader = _java_class("org.apache.parquet.hadoop.ParquetFileReader").open(
+            source.fromPath(self._entry(name), self._settings), options.build()
+        )
+        with closing(reader):
+            return reader.getFileMetaData().getSchema().toString()
+
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it exists."""
         self._fs.create(self._entry(name), False).close()
@@ -47,7 +71,7 @@ class Folder:
 
 def total_bytes_within(spark: SparkSession, uris: list[str], limit: int) -> bool:
     """Whether the files together take at most ``limit`` bytes. Stops looking once they do not."""
-    hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    hadoop_path, java_uri = _java_class("org.apache.hadoop.fs.Path"), _java_class("java.net.URI")
     settings = spark._jsc.hadoopConfiguration()
     total = 0
     for uri in uris:

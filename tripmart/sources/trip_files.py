@@ -7,7 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tripmart.months import parse_month
 from tripmart.schemas import RAW_TRIPS, TRIP_FILE
-from tripmart.session import concurrently, local_frame
+from tripmart.session import local_frame
 from tripmart.sources.files import Folder
 from tripmart.sources.scratch import Scratch
 
@@ -52,27 +52,27 @@ def scan_trip_months(
     """Read the given months, or all delivered ones, as one table with ``source_month``.
 
     Spark cannot read a column as an integer from one file and as a double from another in a
-    single scan. Files are therefore grouped by the types of their required columns, and each
-    group is one scan, cast to the declared schema. Names match in any case; other columns are
-    ignored. Raises ``MissingColumnsError`` before reading any rows.
+    single scan. Files are therefore grouped by the layout in their footers, and each group is
+    one scan, cast to the declared schema. Names match in any case; other columns are ignored.
+    Raises ``MissingColumnsError`` before reading any rows.
     """
     folder = Folder(spark, source)
     wanted = delivered_months(spark, source) if months is None else sorted(set(months))
-    names = [file_name(month) for month in wanted]
-    layouts = concurrently(spark, [partial(_layout, spark, folder / name) for name in names])
-
-    groups, missing = defaultdict(list), {}
-    for name, layout in zip(names, layouts, strict=True):
-        groups[layout].append(folder / name)
-        present = {field.name.lower() for field in layout}
+    groups = defaultdict(list)
+    for name in map(file_name, wanted):
+        groups[folder.parquet_layout(name)].append(name)
+
+    scans, missing = [], {}
+    for names in groups.values():
+        layout = _required_columns(spark.read.parquet(folder / names[0]).schema)
+        present = [name.lower() for name in layout.names]
         if absent := [column for column in TRIP_FILE.names if column not in present]:
-            missing[name] = absent
+            missing |= dict.fromkeys(names, absent)
+        else:
+            scans.append(_scan_group(spark, layout, [folder / name for name in names]))
     if missing:
         raise MissingColumnsError(missing)
-    if not groups:
-        return local_frame(spark, [], RAW_TRIPS).select(*_COLUMNS)
-    scans = [_scan_group(spark, layout, paths) for layout, paths in groups.items()]
-    return union_months(scans)
+    return union_months(scans or [local_frame(spark, [], RAW_TRIPS).select(*_COLUMNS)])
 
 
 def union_months(batches: Iterable[DataFrame]) -> DataFrame:
@@ -80,12 +80,12 @@ def union_months(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def _layout(spark: SparkSession, path: str) -> T.StructType:
+def _required_columns(file_schema: T.StructType) -> T.StructType:
     """The required columns as a file stores them, in the declared order.
 
     Timestamps are always read as wall-clock time, even where the file marks them as UTC.
     """
-    stored = {field.name.lower(): field for field in spark.read.parquet(path).schema}
+    stored = {field.name.lower(): field for field in file_schema}
     layout = T.StructType()
     for field in (stored[name] for name in TRIP_FILE.names if name in stored):
         zoned = isinstance(field.dataType, T.TimestampType)

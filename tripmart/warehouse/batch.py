@@ -68,6 +68,7 @@ class TripBatch:
         says that each input partition holds only a few months, as a scan of monthly files does;
         the facts are then written without a shuffle. Raises ``IntegrityError``.
         """
+        warehouse.require_created()
         if delivery is not None:
             raw = raw.withColumn("delivery", F.lit(delivery))
         zones = warehouse.zones()
@@ -127,8 +128,13 @@ class TripBatch:
         self.warehouse.datetime_dim.overwrite(self._one_task_per_month(self.dates))
 
     def _write_facts(self) -> None:
-        rows = self.raw if self.grouped_by_month else self.raw.hint("rebalance", "source_month")
-        self.warehouse.trip_fact.overwrite(cleaning.trip_facts(rows, self.zones))
+        rows = cleaning.keep_known_zones(cleaning.valid_trips(self.raw), self.zones)
+        if not self.grouped_by_month:
+            rows = rows.hint("rebalance", "source_month")
+        derived = cleaning.derive_trip_fields(rows)
+        self.warehouse.trip_fact.overwrite(
+            cleaning.project_trip_fact(derived, "source_month", "delivery")
+        )
 
     def _write_quarantine(self) -> None:
         months = [report.month for report in self.reports if report.quarantined]
@@ -166,8 +172,8 @@ def _profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
 def _check_keys(warehouse: Warehouse, profile: DataFrame, dates: DataFrame) -> None:
     facts = cleaning.with_route_key(cleaning.with_date_attributes(profile.where(F.isnull("reason"))))
     used = (
-        integrity.key_values(facts.dropna(subset="pickup_date"), [DATETIME_DIM.key])
-        .union(integrity.key_values(facts.dropna(subset="pickup_location_id"), [LOCATION_DIM.key]))
+        integrity.key_values(facts.where(F.isnotnull("pickup_date")), [DATETIME_DIM.key])
+        .union(integrity.key_values(facts.where(F.isnotnull("pickup_location_id")), [LOCATION_DIM.key]))
         .union(integrity.key_values(facts, CODE_KEYS))
     )
     members = warehouse.fixed_dimensions() | {DATETIME_DIM.name: dates}

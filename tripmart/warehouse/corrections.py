@@ -23,7 +23,7 @@ def update_zones(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     No zone is ever removed, so stored facts keep their keys.
     """
-    refused = dimensions.with_refusal_reason(updates).dropna(subset="reason")
+    refused = dimensions.with_refusal_reason(updates).where(F.isnotnull("reason"))
     for reason, count in sorted(refused.groupBy("reason").count().collect()):
         log.warning("%d zone updates refused: %s", count, reason)
     warehouse.write_zones(checkpoint(dimensions.apply_zone_updates(warehouse.zones(), updates)))
@@ -69,7 +69,7 @@ def late_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """
     content = [name for name in raw.columns if name != "source_month"]
     eligible = cleaning.keep_known_zones(cleaning.drop_negative_amounts(raw), zones)
-    dated = eligible.dropna(subset="lpep_pickup_datetime").select(
+    dated = eligible.where(F.isnotnull("lpep_pickup_datetime")).select(
         *content, cleaning.is_in_source_month().alias("at_home"), row_hash(content).alias("hash")
     )
     # Strays are usually few. Their hashes then spare nearly all other rows the shuffle below.

@@ -46,6 +46,11 @@ class Warehouse:
         self.location_dim = table(LOCATION_DIM.name, LOCATION_DIM.schema, "bucket int")
         self.code_dims = [table(code.dimension.name, code.dimension.schema) for code in CODES]
 
+    def require_created(self) -> None:
+        """Raise if the root holds no warehouse; loading there would quarantine every trip."""
+        if not all(table.is_written() for table in self.code_dims):
+            raise FileNotFoundError(f"there is no warehouse at {self.root}; backfill creates one")
+
     def create(self, zones: DataFrame) -> "Warehouse":
         """Create the seven tables and fill the route and code dimensions, where not yet done."""
         self.trip_fact.folder.create()

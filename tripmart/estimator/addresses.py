@@ -8,8 +8,8 @@ from tripmart.functions.keys import address_key
 from tripmart.operators.frequent import frequent_values
 from tripmart.operators.fuzzy import one_edit_candidates
 from tripmart.operators.integrity import require_primary_key
-from tripmart.operators.joins import Lookup
-from tripmart.operators.spatial import assign_zone
+from tripmart.operators.joins import Lookup, broadcast_if_small
+from tripmart.operators.spatial import assign_zone, nearest_zone_of_unplaced, zone_id_by_name
 from tripmart.schemas import TRIP_ENDS
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import ParquetTable
@@ -146,3 +146,24 @@ def match_misspelt_addresses(requests: DataFrame, gazetteer: DataFrame) -> DataF
     return unknown.join(matches, "text", "left").select(
         "address_key", F.zeroifnull("candidates").alias("candidates"), "best.*"
     )
+
+
+def tolerant_address_zones(requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Like ``address_zones``, but forgiving.
+
+    An address just outside every zone takes the nearest one, and each misspelt address of the
+    requests is added with the answer of its best match.
+    """
+    placed = checkpoint(address_zones(gazetteer, shapes))
+    nearest = (
+        nearest_zone_of_unplaced(placed.where(F.isnull("zone")), shapes, key="answer_id")
+        .join(broadcast_if_small(zone_id_by_name(shapes)), "zone")
+        .select("answer_id", F.struct("zone", "zone_id").alias("nearest"))
+    )
+    resolved = (
+        placed.join(nearest, "answer_id", "left")
+        .withColumns({name: F.coalesce(name, f"nearest.{name}") for name in ("zone", "zone_id")})
+        .select(*placed.columns)
+    )
+    matches = match_misspelt_addresses(requests, gazetteer).select("address_key", "answer_id")
+    return resolved.unionByName(matches.join(resolved.drop("address_key"), "answer_id"))

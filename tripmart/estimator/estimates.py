@@ -1,13 +1,14 @@
 """Estimating the duration and price of requested trips from the history of their routes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.estimator.addresses import address_zones, end_key
+from tripmart.estimator.addresses import address_zones, end_key, tolerant_address_zones
 from tripmart.functions.clock import typed_hour
 from tripmart.operators import routes
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import TRIP_ENDS
+from tripmart.sources.scratch import checkpoint
 from tripmart.warehouse.store import Warehouse
 
 ESTIMATES_SCHEMA = (
@@ -75,6 +76,14 @@ def estimate_trips(
     return answer_requests(requests, addresses, Lookup.of(routes.route_averages(facts)))
 
 
+def estimate_trips_tolerantly(
+    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, facts: DataFrame
+) -> DataFrame:
+    """Like ``estimate_trips``, but forgiving one typing error and places just outside a zone."""
+    addresses = address_lookup(checkpoint(tolerant_address_zones(requests, gazetteer, shapes)))
+    return answer_requests(requests, addresses, Lookup.of(routes.route_averages(facts)))
+
+
 def estimate_trips_by_hour(
     requests: DataFrame,
     gazetteer: DataFrame,
@@ -98,7 +107,7 @@ def estimate_trips_by_hour(
     answered = _with_history(requests, addresses, Lookup.of(history)).withColumn(
         "pickup_hour", typed_hour(F.col("pickup_time"))
     )
-    hourly: Column = F.try_element_at("hours", "pickup_hour")
+    hourly = F.try_element_at("hours", "pickup_hour")
     chosen = F.coalesce(hourly, estimate)
     return answered.select(
         "request_id",

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.session import shuffle_width
+
 
 def frequent_key_test(frame: DataFrame, keys: list[str], share: float) -> Column:
     """A condition that holds for every key with more than ``share`` of the frame's rows.
@@ -10,8 +12,9 @@ def frequent_key_test(frame: DataFrame, keys: list[str], share: float) -> Column
     It comes from a one-pass sketch of key hashes and admits at most ``1 / share`` of them, so it
     may also hold for some rare keys. Null is a key like any other.
     """
-    key_hash = F.xxhash64(*keys)
-    sketch = frame.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share)
+    hashed = frame.select(F.xxhash64(*keys).alias("key_hash"))
+    # Every task yields a sketch and one task merges them all, so their number is limited.
+    sketch = hashed.coalesce(shuffle_width(frame.sparkSession)).freqItems(["key_hash"], share)
     hashes = ", ".join(f"{value}L" for value in sketch.first()[0])
     quoted = ", ".join(f"`{name}`" for name in keys)
     # One parsed expression costs far less to build than thousands of literal columns.

@@ -82,6 +82,12 @@ def estimate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_trips(*tables, read_facts(spark, data_dir))
 
 
+def estimate_trips_tolerantly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates that also answer requests with a typing error or an address just outside a zone."""
+    tables = read_tables(spark, data_dir, "trip_requests", "gazetteer", "zone_shapes")
+    return estimates.estimate_trips_tolerantly(*tables, read_facts(spark, data_dir))
+
+
 def estimate_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """A duration and a price for every request, from its route's trips at that hour if possible."""
     tables = read_tables(spark, data_dir, "trip_requests", "gazetteer", "zone_shapes")

@@ -16,10 +16,12 @@ from tripmart.session import local_frame
 from tripmart.sources.dataset import read_table
 from tripmart.sources.scratch import Scratch
 from tripmart.sources.tables import ParquetTable
+from tripmart.sources.trip_files import file_name
 from tripmart.sources.zone_list import scan_zone_lookup, write_zone_csv
 from tripmart.warehouse import loading
-from tripmart.warehouse.batch import TripBatch
+from tripmart.warehouse.batch import MONTHLY_FILE, TripBatch
 from tripmart.warehouse.loading import FIRST_MONTH, LAST_BACKFILL_MONTH
+from tripmart.warehouse.store import Warehouse
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +92,21 @@ def backfill_half_sample(
     )
 
 
+def latest_loaded_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a warehouse with all the files stands, and which file it waits for."""
+    warehouse = inputs.loaded_warehouse(spark, data_dir)
+    latest, awaited = warehouse.latest_month(), loading.month_to_load(warehouse)
+    schema = "latest_month date, next_month date, next_file string"
+    return local_frame(spark, [(latest, awaited, file_name(awaited))], schema)
+
+
 def load_next_month(
     spark: SparkSession, data_dir: str, loaded_through: date = date(2024, 1, 1)
 ) -> DataFrame:
     """The facts that one monthly load adds to a warehouse that is loaded up to a month."""
     warehouse = inputs.loaded_warehouse(spark, data_dir, loaded_through)
     run = loading.load_next_month(warehouse, _pending_files(warehouse, data_dir), drop=0)
-    added = warehouse.trip_fact.read().where(F.col("source_month") == run.month)
+    added = warehouse.trip_fact.read([(run.month.isoformat(), MONTHLY_FILE)])
     return added.select(*TRIP_FACT.names)
 
 
@@ -118,7 +128,7 @@ def catch_up_months(
     )
 
 
-def _pending_files(warehouse: loading.Warehouse, data_dir: str) -> str:
+def _pending_files(warehouse: Warehouse, data_dir: str) -> str:
     """A source folder with the dataset's files that come after the warehouse's latest month."""
     raw = read_table(warehouse.spark, data_dir, "raw_trips")
     return inputs.staged_source(raw.where(F.col("source_month") >= loading.month_to_load(warehouse)))

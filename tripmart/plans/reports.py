@@ -7,7 +7,7 @@ from tripmart.functions.clock import month_start
 from tripmart.operators import routes as route_statistics
 from tripmart.operators.cleaning import trip_facts
 from tripmart.operators.sampling import DEFAULT_DROP, downsample
-from tripmart.plans.inputs import read_facts, read_zones
+from tripmart.plans.inputs import loaded_warehouse, read_facts, read_zones
 from tripmart.reports import demand, revenue, routes
 from tripmart.sources.dataset import read_table
 from tripmart.sources.scratch import Scratch
@@ -29,6 +29,11 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_summary(read_facts(spark, data_dir))
 
 
+def stored_revenue_by_year_and_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue by year and pickup borough, by SQL over the stored star schema."""
+    return loaded_warehouse(spark, data_dir).sql(revenue.REVENUE_BY_YEAR_AND_BOROUGH)
+
+
 def revenue_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year's revenue consists of, by vendor, rate, payment type and trip type."""
     return revenue.revenue_by_code(read_facts(spark, data_dir))

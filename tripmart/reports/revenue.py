@@ -31,6 +31,19 @@ EXTRACT_COLUMNS = (
     "trip_duration_minutes",
 )
 
+# For ``Warehouse.sql``: a report that joins the facts to two dimensions, as a BI tool would.
+REVENUE_BY_YEAR_AND_BOROUGH = """
+SELECT
+    pickup_year AS trip_year,
+    pickup_borough,
+    count(*) AS trips,
+    coalesce(sum(total_amount), 0) AS revenue
+FROM trip_fact
+JOIN datetime_dim USING (datetime_id)
+JOIN location_dim USING (location_id)
+GROUP BY pickup_year, pickup_borough
+"""
+
 
 def trips_and_revenue() -> list[Column]:
     """Aggregates for the number of ``trips`` and their ``revenue``."""

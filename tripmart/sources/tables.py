@@ -55,11 +55,23 @@ class ParquetTable:
             for path in self.folder.glob(pattern)
         }
 
-    def read(self) -> DataFrame:
-        """All rows with their partition columns; none if the table was never created."""
-        if not self.folder.exists():
+    def _partition_path(self, values: Partition) -> str:
+        levels = map("=".join, zip(self._partitions.names, values, strict=True))
+        return self.folder / "/".join(levels)
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows with their partition columns; none if the table was never created.
+
+        Naming ``partitions`` reads those of them that exist, without listing the others' files.
+        """
+        if partitions is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = sorted(map(self._partition_path, self.partitions().intersection(partitions)))
+        if not paths:
             return local_frame(self.spark, [], self._stored)
-        return self.spark.read.schema(self._stored).parquet(self.folder.path)
+        reader = self.spark.read.schema(self._stored).option("basePath", self.folder.path)
+        return reader.parquet(*paths)
 
     def rows(self) -> DataFrame:
         """All rows without the partition columns."""
@@ -89,8 +101,7 @@ class ParquetTable:
         nothing = local_frame(self.spark, [], self.schema)
 
         def write_nothing(values: Partition) -> None:
-            levels = map("=".join, zip(self._partitions.names, values, strict=True))
-            nothing.write.mode("overwrite").parquet(self.folder / "/".join(levels))
+            nothing.write.mode("overwrite").parquet(self._partition_path(values))
 
         stored = wanted & self.partitions()
         concurrently(self.spark, [partial(write_nothing, values) for values in stored])
@@ -98,13 +109,11 @@ class ParquetTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Update and insert rows by key, rewriting only the partitions that they fall in.
 
-        The table must have one partition column, which the keys determine. ``changes`` is read
-        more than once.
+        The keys must determine a row's partition. ``changes`` is read more than once.
         """
-        (partition,) = self._partitions.names
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
+        touched = changes.select(*self._partitions.names).distinct().collect()
         if touched:
-            stored = self.read().where(F.col(partition).isin(touched))
+            stored = self.read(tuple(map(str, values)) for values in touched)
             self.overwrite(stored.join(changes, list(keys), "left_anti").unionByName(changes))
 
 

@@ -113,9 +113,9 @@ class TripBatch:
     def add(self) -> None:
         """Add the batch to what its months already hold."""
         self.write_rows()
-        months = [report.month for report in self.reports if report.facts]
+        months = [(report.month.isoformat(),) for report in self.reports if report.facts]
         if months:
-            stored = self.warehouse.datetime_dim.read().where(F.col("source_month").isin(months))
+            stored = self.warehouse.datetime_dim.read(months)
             new = self.dates.join(stored, DATETIME_DIM.key, "left_anti")
             self.warehouse.datetime_dim.append(self._one_task_per_month(new))
 

@@ -48,7 +48,8 @@ class Warehouse:
 
     def require_created(self) -> None:
         """Raise if the root holds no warehouse; loading there would quarantine every trip."""
-        if not all(table.is_written() for table in self.code_dims):
+        has_codes = all(table.is_written() for table in self.code_dims)
+        if not (has_codes and self.location_dim.folder.exists()):
             raise FileNotFoundError(f"there is no warehouse at {self.root}; backfill creates one")
 
     def create(self, zones: DataFrame) -> "Warehouse":
@@ -127,7 +128,11 @@ class Warehouse:
         as a new year has begun.
         """
         latest = F.max(F.make_date("pickup_year", "pickup_month", F.lit(1)))
-        return self.datetime_dim.read().agg(latest).first()[0]
+        for partition in sorted(self.datetime_dim.partitions(), reverse=True):
+            # A month whose reissue had no facts is still listed, but empty.
+            if month := self.datetime_dim.read([partition]).agg(latest).first()[0]:
+                return month
+        return None
 
     def key_violations(self) -> DataFrame:
         """Every primary and foreign key violation among the stored tables."""

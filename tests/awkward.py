@@ -33,6 +33,7 @@ ZONE_UPDATES = [
     (8, 6, "NULL", "NA"),
 ]
 
+ISLAND = [box(3, 10, 4, 11)]
 SHAPES = [
     shape(10, "57", "Alder", [box(0, 0, 4, 4), box(1, 1, 2, 2)]),
     shape(11, "0112", "Birch", [box(3, 0, 7, 4)[::-1]], [box(10, 10, 12, 12)]),
@@ -41,7 +42,7 @@ SHAPES = [
     shape(15, "+5", "Bowtie", [[[8, 0], [12, 4], [12, 0], [8, 4], [8, 0]]]),
     shape(16, "6", None, [box(8, 5, 9, 6)]),
     shape(17, "9", "Enclave", [box(1.25, 1.25, 1.75, 1.75)]),
-    shape(18, "9" * 30, "Gappy", [[[0, 10], [2, None], [2, 12]], box(0, 10, 2, 12)], [box(3, 10, 4, 11)]),
+    shape(18, "9" * 30, "Gappy", [[[0, 10], [2, None], [2, 12]], box(0, 10, 2, 12)], ISLAND),
     shape(19, "10", "Thin", [[[5, 10], [6], [6, 11]]], [[[5, 10], [6, nan], [6, 11]]], [], None),
     (-1, "77", "Drawn Later", None, None),
     shape(20, "78", "Drawn Later", [box(5, 8, 7, 9)]),
@@ -181,7 +182,8 @@ def tables() -> dict[str, list]:
     dates = [None, datetime(2024, 3, 10).date(), datetime(2024, 8, 1).date()]
     places = [(x / 4, y / 4) for x in range(-1, 50) for y in range(-1, 50, 2)]
     places += [(x / 2, y / 2) for x in range(25) for y in range(25)]
-    places += [(-0.005, 2), (-0.005, -0.005), (-0.008, -0.008), (3.5, -2**-8), (7.009, 6), (2, 7.001)]
+    places += [(-0.005, 2), (-0.005, -0.005), (-0.008, -0.008), (7.009, 6), (2, 7.001)]
+    places += [(3.5, -1 / 256)]
     places += [(None, 1), (1, None), (nan, 1), (1, nan), (inf, 1), (1, -inf), (1e300, -1e300)]
     return {
         "raw_trips": raw,

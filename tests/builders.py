@@ -59,7 +59,8 @@ def zone_frame(spark, rows=tuple(ZONES)):
 
 
 def shape(feed_pos, location_id, zone, *polygons) -> tuple:
-    return feed_pos, location_id, zone, None, {"type": "MultiPolygon", "coordinates": list(polygons)}
+    geometry = {"type": "MultiPolygon", "coordinates": list(polygons)}
+    return feed_pos, location_id, zone, None, geometry
 
 
 def box(west, south, east, north) -> list:

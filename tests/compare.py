@@ -15,7 +15,8 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

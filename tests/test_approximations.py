@@ -15,7 +15,8 @@ def data_dir(request):
 
 
 def trips_of(spark, data_dir, *columns):
-    return read_facts(spark, data_dir).select("pickup_location_id", "dropoff_location_id", *columns).collect()
+    facts = read_facts(spark, data_dir)
+    return facts.select("pickup_location_id", "dropoff_location_id", *columns).collect()
 
 
 def test_route_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
@@ -23,7 +24,8 @@ def test_route_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
     for a, b, *measures in trips_of(spark, data_dir, "trip_duration_minutes", "total_amount"):
         by_route[min(a, b), max(a, b)].append(measures)
     rows = reports.approx_route_percentiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(each)) for key, each in by_route.items())
+    counts = [(*route, len(trips)) for route, trips in by_route.items()]
+    assert sorted(row[:3] for row in rows) == sorted(counts)
     for row in rows:
         for index, measure in enumerate(["duration", "price"]):
             values = [each[index] for each in by_route[row[:2]] if each[index] is not None]

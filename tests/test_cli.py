@@ -34,7 +34,8 @@ def test_from_files_to_a_quote(run, spark, tmp_path):
     pq.write_table(arrow_table([(1, 3, "South", "Cedar")], schemas.ZONE_UPDATES), updates)
     at = ("--warehouse", tmp_path / "warehouse")
 
-    loaded = run("backfill", *at, "--source", source, "--zones", zones, "--first", "2023-12", "--drop", 0)
+    options = ("--source", source, "--zones", zones, "--first", "2023-12", "--drop", 0)
+    loaded = run("backfill", *at, *options)
     assert "facts=1, quarantined=1" in loaded
     assert "loaded" in run("next-month", *at, "--source", source, "--drop", 0)
     assert "facts=1" in run("update-zones", *at, "--updates", updates)

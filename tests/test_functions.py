@@ -30,7 +30,8 @@ def any_ansi_mode(spark, request):
 def test_money_rounds_half_up_as_the_number_is_written(spark, any_ansi_mode):
     rng = random.Random(1)
     values = [1.005, 2.675, -1.005, 0.004, -0.0, 9999999999999.99, 9999999999999998.0]
-    values += [round(rng.uniform(-1, 1) * 10 ** rng.randrange(16), rng.randrange(5)) for _ in range(5000)]
+    for _ in range(5000):
+        values.append(round(rng.uniform(-1, 1) * 10 ** rng.randrange(16), rng.randrange(5)))
     expected = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
     assert evaluate(spark, numbers.to_money, "double", values) == expected
 
@@ -76,7 +77,8 @@ def test_keys_spell_out_missing_parts(spark):
 
 def test_address_key_changes_only_spaces_and_commas(spark):
     addresses = [" 1 Elm St,  North\t", ",", None]
-    assert evaluate(spark, keys.address_key, "string", addresses) == ["+1+Elm+St++North\t", "", None]
+    expected = ["+1+Elm+St++North\t", "", None]
+    assert evaluate(spark, keys.address_key, "string", addresses) == expected
 
 
 def test_numeric_ids_are_plain_digits(spark):

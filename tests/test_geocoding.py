@@ -18,7 +18,9 @@ def test_only_unanswered_addresses_are_asked_and_failures_are_resumed(spark, tmp
 
     def run() -> GeocodingRun:
         geocoder = http_geocoder(f"{tmp_path.as_uri()}/{{address}}.json")
-        return geocode_new_addresses(requests, gazetteer, geocoder, 2, chunk_size=2, backoff_seconds=0)
+        return geocode_new_addresses(
+            requests, gazetteer, geocoder, connections=2, chunk_size=2, backoff_seconds=0
+        )
 
     for key, place in {"Known+St": (9, 9), "New+St": (2, 2), "Rue+Émile+#2": (3, 3)}.items():
         (tmp_path / f"{key}.json").write_text(answer(place))

@@ -17,13 +17,18 @@ from tripmart.plans.inputs import read_facts, read_zones
 from tripmart.session import local_frame
 from tripmart.sources.dataset import read_table
 
-HISTORY = [trip("2022-03-01 08:00:00", 10, (1, 2))] * 30 + [trip("2021-03-06 22:00:00", 40, (1, 3))] * 30
+HISTORY = [trip("2022-03-01 08:00:00", 10, (1, 2)), trip("2021-03-06 22:00:00", 40, (1, 3))] * 30
 
 
-@pytest.mark.parametrize(("target", "summary", "bound"), [(DURATION, np.median, 0.7), (PRICE, np.mean, 0.8)])
-def test_models_beat_the_training_median_on_later_trips(spark, medium_dir, tmp_path, target, summary, bound):
+@pytest.mark.parametrize(
+    ("target", "summary", "bound"), [(DURATION, np.median, 0.7), (PRICE, np.mean, 0.8)]
+)
+def test_models_beat_the_training_median_on_later_trips(
+    spark, medium_dir, tmp_path, target, summary, bound
+):
     facts = read_facts(spark, medium_dir)
-    scored, evaluation = train_and_test(facts, read_zones(spark, medium_dir), target, 2023, str(tmp_path))
+    zones = read_zones(spark, medium_dir)
+    scored, evaluation = train_and_test(facts, zones, target, 2023, str(tmp_path))
     actual, predicted = np.array(scored.select(target.column, "predicted").collect(), dtype=float).T
     training = facts.where((F.col("pickup_year") < 2023) & (F.col(target.column) > 0))
     baseline = training.agg(F.median(target.column)).first()[0]
@@ -32,7 +37,8 @@ def test_models_beat_the_training_median_on_later_trips(spark, medium_dir, tmp_p
     assert summary(abs(predicted - actual)) <= bound * summary(abs(baseline - actual))
     assert evaluation.trips == len(actual)
     assert evaluation.mean_error == pytest.approx(np.mean(abs(predicted - actual)))
-    assert evaluation.baseline_mean_error == pytest.approx(np.mean(abs(baseline - actual)), rel=0.01)
+    baseline_error = np.mean(abs(baseline - actual))
+    assert evaluation.baseline_mean_error == pytest.approx(baseline_error, rel=0.01)
 
 
 def test_held_out_trips_do_not_influence_the_model(spark, zones, tmp_path):
@@ -63,8 +69,10 @@ def test_without_training_trips_predictions_are_null(spark, zones, tmp_path):
     assert_rows(scored.select("predicted"), [(None,)])
 
 
-@pytest.mark.parametrize(("plan", "target"), [(models.learn_trip_duration, DURATION), (models.learn_trip_price, PRICE)])
-def test_every_held_out_trip_gets_a_prediction_despite_absurd_values(spark, awkward_dir, plan, target):
+@pytest.mark.parametrize(
+    ("plan", "target"), [(models.learn_trip_duration, DURATION), (models.learn_trip_price, PRICE)]
+)
+def test_absurd_values_cost_no_held_out_trip_its_prediction(spark, awkward_dir, plan, target):
     rows = plan(spark, awkward_dir).collect()
     held_out = read_facts(spark, awkward_dir).where(f"pickup_year >= 2023 AND {target.column} > 0")
     columns = ["pickup_datetime", "pickup_location_id", "dropoff_location_id", target.column]
@@ -82,7 +90,8 @@ def test_requests_are_scored_if_zones_date_and_time_are_usable(spark, awkward_di
     assert any(row.scored for row in rows)
     for row in rows:
         has_zones = {row.pickup_zone_id, row.dropoff_zone_id} <= listed
-        assert row.scored == (has_zones and bool(row.pickup_date) and row.pickup_time in valid_times)
+        has_moment = bool(row.pickup_date) and row.pickup_time in valid_times
+        assert row.scored == (has_zones and has_moment)
         for value in (row.predicted_minutes, row.predicted_price):
             assert 0 < value < math.inf if row.scored else value is None
 
@@ -124,7 +133,8 @@ def test_sparse_histories_give_usable_forecasts(history):
 def test_every_zone_is_nearest_to_its_own_cluster_centre(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     rows = models.cluster_zones_by_hourly_demand(spark, data_dir).orderBy("zone_id").collect()
-    shares, ids = np.array([row.hour_shares for row in rows]), np.array([row.cluster_id for row in rows])
+    shares = np.array([row.hour_shares for row in rows])
+    ids = np.array([row.cluster_id for row in rows])
     assert list(dict.fromkeys(ids)) == [0, 1, 2, 3]
     assert shares.sum(axis=1) == pytest.approx(1)
     centres = np.array([shares[ids == cluster].mean(axis=0) for cluster in range(4)])
@@ -135,6 +145,8 @@ def test_every_zone_is_nearest_to_its_own_cluster_centre(spark, request, dataset
 
 @pytest.mark.parametrize(("hours", "expected"), [([8, 8, 8], [0, 0, 0]), ([9, 8, 9], [0, 1, 0])])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, zones, hours, expected):
-    trips = [trip(f"2023-12-05 {hour:02d}:00:00", route=(zone, 1)) for zone, hour in enumerate(hours, 1)]
+    trips = [
+        trip(datetime(2023, 12, 5, hour), route=(zone, 1)) for zone, hour in enumerate(hours, 1)
+    ]
     rows = cluster_zones(trip_facts(raw_frame(spark, trips), zones)).orderBy("zone_id").collect()
     assert [row.cluster_id for row in rows] == expected

@@ -65,7 +65,8 @@ def test_shortest_paths_cover_long_chains_and_separate_components(spark):
         lengths[a, b] = lengths[b, a] = length
     for via in range(32):
         lengths = np.minimum(lengths, lengths[:, [via]] + lengths[[via], :])
-    frame = local_frame(spark, [(*pair, length) for pair, length in links.items()], "a long, b long, length double")
+    rows = [(*pair, length) for pair, length in links.items()]
+    frame = local_frame(spark, rows, "a long, b long, length double")
     pairs = itertools.combinations(range(32), 2)
     expected = [(a, b, float(lengths[a, b])) for a, b in pairs if np.isfinite(lengths[a, b])]
     assert_rows(graphs.shortest_paths(frame), expected)
@@ -80,7 +81,8 @@ def test_flow_rank_is_the_walks_stationary_distribution(spark, zones, damping, m
         counts = np.zeros((size, size))
         for source, target in pairs:
             counts[source - 1, target - 1] += 1
-        follow = np.array([row / row.sum() if row.any() else np.full(size, 1 / size) for row in counts])
+        choices = np.where(counts.any(axis=1, keepdims=True), counts, 1)
+        follow = choices / choices.sum(axis=1, keepdims=True)
         scores = np.linalg.matrix_power(damping * follow + (1 - damping) / size, 1000)[0]
         expected += [(year, z + 1, int(counts[:, z].sum()), float(scores[z])) for z in range(size)]
     facts = trip_facts(raw_frame(spark, trips), zones)

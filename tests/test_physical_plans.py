@@ -50,7 +50,8 @@ def test_points_are_placed_without_being_shuffled(spark, awkward_dir):
 
 def test_the_route_filter_reaches_both_scans(spark, warehouse):
     load_trips(warehouse, raw_frame(spark, [trip()]))
-    assert explained(single_route_estimate(warehouse, 1, 2)).count("In(location_id, [1-2,2-1])") == 2
+    text = explained(single_route_estimate(warehouse, 1, 2))
+    assert text.count("In(location_id, [1-2,2-1])") == 2
 
 
 def test_the_code_for_a_fact_row_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir):

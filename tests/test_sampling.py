@@ -67,8 +67,9 @@ def test_sampled_trips_are_unchanged_rows_of_their_file(spark, awkward_dir):
 def test_a_sampled_backfill_accounts_for_every_row(spark, awkward_dir):
     with connect(awkward_dir) as connection:
         whole = connection.sql(sql_definition("resume_interrupted_backfill")).fetchall()
-        sizes = dict(connection.sql("SELECT source_month, count(*) FROM raw_trips GROUP BY 1").fetchall())
-    report = {row.source_month: row for row in loading.backfill_half_sample(spark, awkward_dir).collect()}
+        sizes = dict(connection.view("raw_trips").aggregate("source_month, count(*)").fetchall())
+    rows = loading.backfill_half_sample(spark, awkward_dir).collect()
+    report = {row.source_month: row for row in rows}
     assert set(report) == {month for month in sizes if date(2015, 1, 1) <= month < date(2024, 1, 1)}
     for month, facts, _, revenue in whole:
         if row := report.get(month):
@@ -84,7 +85,8 @@ def test_scaled_up_estimates_are_near_the_truth(spark, medium_dir):
         truth = trips.aggregate(
             "year(pickup_date), count(*), sum(total_amount)::DOUBLE, sum(total_amount::DOUBLE ^ 2)"
         ).fetchall()
-    estimates = {row.trip_year: row for row in reports.sampled_revenue_estimate(spark, medium_dir).collect()}
+    rows = reports.sampled_revenue_estimate(spark, medium_dir).collect()
+    estimates = {row.trip_year: row for row in rows}
     assert len(estimates) == len(truth)
     for year, facts, revenue, squares in truth:
         row = estimates[year]

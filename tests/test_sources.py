@@ -11,6 +11,7 @@ from tripmart.schemas import TRIP_FILE
 from tripmart.session import local_frame
 from tripmart.sources import trip_files
 from tripmart.sources.dataset import read_table
+from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch, shared_root
 from tripmart.sources.shape_feed import scan_zone_shapes, zone_outlines
 from tripmart.sources.tables import ParquetTable, Snapshots
@@ -51,7 +52,7 @@ def test_a_file_without_a_required_column_is_reported(spark, tmp_path):
     assert error.value.missing == {name: ["tip_amount"]}
 
 
-def test_monthly_files_round_trip_even_when_months_are_split_into_parts(spark, awkward_dir, tmp_path):
+def test_months_that_are_split_into_parts_round_trip(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "raw_trips")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
     try:
@@ -59,7 +60,8 @@ def test_monthly_files_round_trip_even_when_months_are_split_into_parts(spark, a
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert any(path.is_dir() for path in tmp_path.glob("*.parquet"))
-    assert_rows(trip_files.scan_trip_months(spark, tmp_path), raw.union(raw).drop("congestion_surcharge"))
+    expected = raw.union(raw).drop("congestion_surcharge")
+    assert_rows(trip_files.scan_trip_months(spark, tmp_path), expected)
 
 
 def test_writing_never_replaces_a_delivered_file(spark, tmp_path):
@@ -86,7 +88,7 @@ def test_a_zone_list_without_ids_is_refused(spark, tmp_path):
 def test_the_shape_feed_keeps_its_order(spark, tmp_path):
     ring = box(0.0, 0.0, 1.0, 1.0)
     records = [
-        {"location_id": "9", "zone": "Last", "area": 3, "the_geom": {"coordinates": [[ring, ring]]}},
+        {"location_id": "9", "zone": "Last", "area": 3, "the_geom": {"coordinates": [[ring] * 2]}},
         {"location_id": "x", "zone": "First"},
     ]
     (tmp_path / "feed.json").write_text(json.dumps(records, indent=2))
@@ -98,7 +100,8 @@ def test_a_failed_overwrite_leaves_a_partitioned_table_as_it_was(spark, tmp_path
     table = ParquetTable(spark, tmp_path, "numbers", "id long", "part int")
     table.overwrite(spark.range(4).selectExpr("1 AS part", "id"))
     with pytest.raises(Exception, match="task lost"):
-        table.overwrite(spark.range(4).selectExpr("1 AS part", "if(id = 3, raise_error('task lost'), 9) AS id"))
+        failing = "if(id = 3, raise_error('task lost'), 9) AS id"
+        table.overwrite(spark.range(4).selectExpr("1 AS part", failing))
     assert_rows(table.rows(), zip(range(4)))
 
 
@@ -129,3 +132,11 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.path.startswith(shared_root(spark))
     first.discard()
     assert (first.exists(), second.exists()) == (False, True)
+
+
+def test_only_scattered_rows_are_shuffled_before_a_partitioned_write(spark):
+    tasks = max(spark.sparkContext.defaultParallelism, 4)
+    in_order = spark.range(0, 10_000, 1, tasks).selectExpr("id div 100 AS part")
+    scattered = spark.range(0, 10_000, 1, tasks).selectExpr("id % 100 AS part")
+    assert grouped_for_writing(in_order, "part") is in_order
+    assert grouped_for_writing(scattered, "part") is not scattered

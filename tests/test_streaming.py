@@ -1,7 +1,6 @@
-"""Streams that are stopped at the worst moment: after a batch is written, before Spark records it."""
+"""Streams that stop at the worst moment: after a batch is written, before Spark records it."""
 
 from datetime import date
-from decimal import Decimal
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -49,7 +48,8 @@ class Inbox:
 
             return start(stream, write_then_fail, *args, **options)
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="was lost"):
+        crash = pytest.raises(StreamingQueryException, match="was lost")
+        with pytest.MonkeyPatch.context() as patch, crash:
             patch.setattr(runner, "start", start_doomed)
             self.drain(start_job)
 
@@ -75,19 +75,21 @@ def test_trips_are_loaded_exactly_once(inbox, warehouse):
 
 
 def test_the_live_cube_counts_each_trip_once(spark, inbox, zones, tmp_path):
-    inbox.feed_with_a_crash(ARRIVALS, partial(aggregates.start_revenue_cube, zones=zones, root=tmp_path))
+    job = partial(aggregates.start_revenue_cube, zones=zones, root=tmp_path)
+    inbox.feed_with_a_crash(ARRIVALS, job)
     cells = aggregates.revenue_cube_table(spark, tmp_path).read().where("grouping_level IN (1, 3)")
     assert_rows(
         cells.drop("payment_type", "grouping_level"),
-        [("North", 4, Decimal(40), 1.0), ("South", 1, Decimal(10), 0.0), (None, 5, Decimal(50), 0.75)],
+        [("North", 4, 40, 1.0), ("South", 1, 10, 0.0), (None, 5, 50, 0.75)],
     )
 
 
 def test_route_averages_keep_the_latest_pickup_whenever_it_arrived(spark, inbox, zones, tmp_path):
-    inbox.feed_with_a_crash(ARRIVALS, partial(aggregates.start_route_averages, zones=zones, root=tmp_path))
+    job = partial(aggregates.start_route_averages, zones=zones, root=tmp_path)
+    inbox.feed_with_a_crash(ARRIVALS, job)
     stored = aggregates.route_averages_table(spark, tmp_path).rows().collect()
     assert_rows(
-        [(row.zone_a, row.zone_b, row.trips, row.last_pickup.date(), row.avg_duration) for row in stored],
+        [(*row[:3], row.last_pickup.date(), row.avg_duration) for row in stored],
         [(1, 2, 4, date(2024, 1, 5), 50 / 3), (3, 3, 1, date(2023, 12, 6), 20.0)],
     )
 
@@ -101,9 +103,10 @@ def test_daily_demand_forgets_finished_months_but_loses_no_late_row(spark, inbox
     job = partial(aggregates.start_zone_daily_demand, zones=zones, root=tmp_path)
     query = inbox.feed_with_a_crash(arrivals, job)
     stored = aggregates.daily_demand_table(spark, tmp_path).rows().collect()
+    single_trip_days = ["2023-12-01", "2023-12-31", "2024-01-31"]
     assert_rows(
         [(str(row.trip_date), row.trips) for row in stored],
-        [("2023-11-01", 1), ("2023-11-30", 2), ("2023-12-01", 1), ("2023-12-31", 1), ("2024-01-31", 1)],
+        {"2023-11-01": 1, "2023-11-30": 2, **dict.fromkeys(single_trip_days, 1)}.items(),
     )
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
@@ -119,7 +122,8 @@ def test_each_request_is_answered_once(spark, tmp_path):
         ),
         root=tmp_path,
     )
-    arrivals = [[(number, "Home", end, None, None)] for number, end in enumerate(["Home", "Home", "Away"])]
+    arrivals = [[(n, "Home", end, None, None)] for n, end in enumerate(["Home", "Home", "Away"])]
     Inbox(spark, tmp_path, TRIP_REQUESTS).feed_with_a_crash(arrivals, job)
-    answers = estimates.answers_table(spark, tmp_path).rows().select("request_id", "status", "avg_price")
+    stored = estimates.answers_table(spark, tmp_path).rows()
+    answers = stored.select("request_id", "status", "avg_price")
     assert_rows(answers, [(0, "ok", 9.0), (1, "ok", 9.0), (2, "no_geocode", None)])

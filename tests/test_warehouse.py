@@ -79,7 +79,9 @@ def test_a_load_that_fails_before_its_dates_does_not_advance(warehouse, source,
 
 
 @pytest.mark.parametrize("only_write", [TripBatch.write_rows, TripBatch.write_dates])
-def test_a_backfill_finishes_a_half_written_month(spark, warehouse, backfilled, source, zones, only_write):
+def test_a_backfill_finishes_a_half_written_month(
+    spark, warehouse, backfilled, source, zones, only_write
+):
     only_write(TripBatch.prepare(warehouse, raw_frame(spark, TRIPS)).only({JANUARY}))
     loading.backfill(warehouse, source, zones, DECEMBER, FEBRUARY)
     assert_same_content(warehouse, backfilled)
@@ -174,7 +176,7 @@ def test_merging_late_trips_again_adds_nothing(spark, warehouse):
 
 
 def test_a_refreshed_cube_equals_a_fresh_one(spark, zones, tmp_path):
-    reissued = [trip("2024-01-09 10:00:00"), trip(file="2024-02"), trip("2024-01-09 10:00:00", file="2023-12")]
+    reissued = [trip("2024-01-09", file=month) for month in ("2023-12", "2024-01", "2024-02")]
     refreshed, fresh = (RevenueCube(spark, str(tmp_path / name)) for name in ("old", "new"))
     refreshed.refresh(raw_frame(spark, TRIPS), zones)
     fresh.refresh(raw_frame(spark, reissued), zones)

@@ -104,7 +104,12 @@ def test_the_position_is_the_latest_year_and_month_as_a_pair(loaded):
 
 @pytest.mark.parametrize(
     "expected",
-    [(1, 2, 3, 45.5 / 3, 43.4 / 3), (2, 1, 3, 45.5 / 3, 43.4 / 3), (4, 4, 1, 5.0, 5.5), (2, 5, 0, None, None)],
+    [
+        (1, 2, 3, 45.5 / 3, 43.4 / 3),
+        (2, 1, 3, 45.5 / 3, 43.4 / 3),
+        (4, 4, 1, 5.0, 5.5),
+        (2, 5, 0, None, None),
+    ],
 )
 def test_a_route_pools_both_directions(loaded, expected):
     assert_rows(single_route_estimate(loaded, *expected[:2]), [expected])

@@ -28,7 +28,8 @@ def end_key(end: str) -> Column:
 def request_ends(requests: DataFrame, *carried: str) -> DataFrame:
     """Two rows per request, each with its ``trip_end`` and ``address_key``."""
     ends = [
-        F.struct(F.lit(end).alias("trip_end"), end_key(end).alias("address_key")) for end in TRIP_ENDS
+        F.struct(F.lit(end).alias("trip_end"), end_key(end).alias("address_key"))
+        for end in TRIP_ENDS
     ]
     return requests.select("request_id", *carried, F.inline(F.array(*ends)))
 
@@ -148,7 +149,9 @@ def match_misspelt_addresses(requests: DataFrame, gazetteer: DataFrame) -> DataF
     )
 
 
-def tolerant_address_zones(requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame) -> DataFrame:
+def tolerant_address_zones(
+    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame
+) -> DataFrame:
     """Like ``address_zones``, but forgiving.
 
     An address just outside every zone takes the nearest one, and each misspelt address of the

@@ -8,7 +8,6 @@ from tripmart.functions.clock import typed_hour
 from tripmart.operators import routes
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import TRIP_ENDS
-from tripmart.sources.scratch import checkpoint
 from tripmart.warehouse.store import Warehouse
 
 ESTIMATES_SCHEMA = (
@@ -20,7 +19,7 @@ ESTIMATES_SCHEMA = (
 def address_lookup(resolved: DataFrame) -> Lookup:
     """The addresses that have coordinates, from the result of ``addresses.address_zones``."""
     located = resolved.where(F.isnotnull("longitude"))
-    return Lookup.of(located.select("address_key", "zone", "zone_id"))
+    return Lookup.measured(located.select("address_key", "zone", "zone_id"))
 
 
 def locate_requests(requests: DataFrame, addresses: Lookup) -> DataFrame:
@@ -80,7 +79,7 @@ def estimate_trips_tolerantly(
     requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, facts: DataFrame
 ) -> DataFrame:
     """Like ``estimate_trips``, but forgiving one typing error and places just outside a zone."""
-    addresses = address_lookup(checkpoint(tolerant_address_zones(requests, gazetteer, shapes)))
+    addresses = address_lookup(tolerant_address_zones(requests, gazetteer, shapes))
     return answer_requests(requests, addresses, Lookup.of(routes.route_averages(facts)))
 
 

@@ -18,7 +18,8 @@ def parse_response(response: Column, candidate_type: str = _CANDIDATE) -> Column
     response is therefore wrapped in an envelope whose last field is reached only if it is whole.
     """
     envelope = (
-        f"answers array<struct<addresses: array<{candidate_type}>>>, complete boolean, faulty string"
+        f"answers array<struct<addresses: array<{candidate_type}>>>, "
+        "complete boolean, faulty string"
     )
     wrapped = F.concat(F.lit('{"answers":['), response, F.lit('],"complete":true}'))
     return F.from_json(wrapped, envelope, _STRICT_JSON)
@@ -38,5 +39,6 @@ def first_candidate(response: Column, parsed: Column) -> Column:
 
 
 def _first_of_whole(parsed: Column) -> Column:
-    is_whole = parsed["faulty"].isNull() & parsed["complete"] & (F.array_size(parsed["answers"]) == 1)
+    is_single = F.array_size(parsed["answers"]) == 1
+    is_whole = parsed["faulty"].isNull() & parsed["complete"] & is_single
     return F.when(is_whole, F.get(F.get(parsed["answers"], 0)["addresses"], 0))

@@ -78,8 +78,7 @@ def edge_distance(x: Column, y: Column, edge: Column) -> Column:
     """The distance from a point to the nearest place on an edge."""
     run, rise = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
     east, north = x - edge["x1"], y - edge["y1"]
-    projected = F.try_divide(east * run + north * rise, run * run + rise * rise)
+    projected = F.try_divide(east * run + north * rise, run**2 + rise**2)
     # greatest skips the null that an edge of no length gives.
     along = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    off_x, off_y = east - along * run, north - along * rise
-    return F.sqrt(off_x * off_x + off_y * off_y)
+    return F.sqrt((east - along * run) ** 2 + (north - along * rise) ** 2)

@@ -48,7 +48,8 @@ def cluster_zones(facts: DataFrame, clusters: int = 4, seed: int = 42) -> DataFr
         F.min("zone_id").alias("lowest_zone"),
         F.array(*[F.avg(F.get("hour_shares", hour)) for hour in _HOURS]).alias("centre"),
     )
-    numbered = centres.withColumn("cluster_id", F.row_number().over(Window.orderBy("lowest_zone")) - 1)
+    number = F.row_number().over(Window.orderBy("lowest_zone")) - 1
+    numbered = centres.withColumn("cluster_id", number)
     squares = F.zip_with("hour_shares", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # One row per cluster is broadcast.

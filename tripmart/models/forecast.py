@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, months_apart
@@ -78,11 +78,15 @@ def forecast_pickups(
     series = np.array([city.get(month, 0) for month in past], dtype=float)
     projected = project_series(series, horizon)
 
+    # Months count by their age and not by their volume, so one freak month cannot dominate.
     decay = 0.5 ** (1 / _SHARE_HALF_LIFE_MONTHS)
-    city_weight = float(series @ decay ** np.arange(len(series), 0, -1))
-    weight = F.col("trips") * F.pow(F.lit(decay), months_apart(F.col("trip_month"), F.lit(start)))
-    shares = history.groupBy("zone_id").agg(
-        F.try_divide(F.sum(weight), F.lit(city_weight)).alias("share")
+    total_weight = float((series > 0) @ decay ** np.arange(len(series), 0, -1))
+    weight = F.pow(F.lit(decay), months_apart(F.col("trip_month"), F.lit(start)))
+    monthly_share = F.col("trips") / F.sum("trips").over(Window.partitionBy("trip_month"))
+    shares = (
+        history.withColumn("weighted", monthly_share * weight)
+        .groupBy("zone_id")
+        .agg(F.try_divide(F.sum("weighted"), F.lit(total_weight)).alias("share"))
     )
     return (
         zones.select(F.col("locationid").alias("zone_id"))

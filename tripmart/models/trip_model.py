@@ -1,13 +1,13 @@
 """Models that predict a trip's duration or price from its two zones and its pickup time.
 
-The logarithm of the target is a sum of effects: of the year, the hour, the boroughs and the route.
-Each effect is the mean of what the earlier ones leave unexplained, shrunk towards
-zero where trips are few, so a route without history falls back on its boroughs. Such a model
-needs only counts and sums. Training is two small aggregations, and scoring is a few lookups.
+The logarithm of the target is a sum of effects: of the boroughs, the route, the year and the hour.
+Each effect is the mean of what the earlier ones leave unexplained, shrunk towards zero where trips
+are few, so a route without history falls back on its boroughs. Such a model needs only counts and
+means: training aggregates the trips once by route and once by hour, and scoring is a few lookups.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from tripmart.operators.joins import Lookup
 from tripmart.schemas import ZONES
 from tripmart.session import concurrently, local_frame
 from tripmart.sources.scratch import checkpoint
-from tripmart.sources.tables import Snapshots
+from tripmart.sources.tables import ParquetTable, Snapshots
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,13 @@ class Evaluation:
     baseline_median_error: float | None
 
 
+_EVALUATION_SCHEMA = (
+    "trips bigint, mean_error double, baseline_mean_error double, "
+    "median_error double, baseline_median_error double"
+)
 _ZONE_IDS = ["pickup_location_id", "dropoff_location_id"]
 _TABLES = {
-    "spec": "intercept double, terms array<struct<name:string, level_sql:string, shrinkage:double>>",
+    "spec": "intercept double, terms array<struct<name:string,level_sql:string,shrinkage:double>>",
     "effects": "term string, level bigint, effect double",
     "zones": ZONES,
 }
@@ -134,22 +138,21 @@ class TripModel:
         trips = facts.where(value > 0).select(
             "pickup_datetime", *_ZONE_IDS, F.log(clipped).alias("unexplained")
         )
-        pickup = F.col("pickup_datetime")
-        pickup_hour = hour_start(calendar_date(pickup), F.hour(pickup)).alias("pickup_datetime")
-        hours = checkpoint(_summarise(trips, pickup_hour))
-        intercept, first_year, last_year = hours.agg(
-            F.sum(F.col("trips") * F.col("unexplained")) / F.sum("trips"),
-            F.year(F.min(pickup)),
-            F.year(F.max(pickup)),
-        ).first()
+        routes = checkpoint(with_zone_names(_summarise(trips, *_ZONE_IDS), zones))
+        overall_mean = F.sum(F.col("trips") * F.col("unexplained")) / F.sum("trips")
+        intercept = routes.agg(overall_mean).first()[0]
         if intercept is None:
             return cls(None, {}, zones)
-
         centred = {"unexplained": F.col("unexplained") - intercept}
-        of_time = _fit_terms(hours.withColumns(centred), _time_terms(first_year, last_year))
-        timeless = _add_effects(trips.withColumns(centred), of_time, "unexplained", -1)
-        routes = checkpoint(with_zone_names(_summarise(timeless, *_ZONE_IDS), zones))
-        return cls(intercept, of_time | _fit_terms(routes, _PLACE_TERMS), zones)
+        of_place = _fit_terms(routes.withColumns(centred), _PLACE_TERMS)
+
+        pickup = F.col("pickup_datetime")
+        pickup_hour = hour_start(calendar_date(pickup), F.hour(pickup)).alias("pickup_datetime")
+        named = with_zone_names(trips.withColumns(centred), zones)
+        remaining = _add_effects(named, of_place, "unexplained", -1)
+        hours = checkpoint(_summarise(remaining, pickup_hour))
+        years = hours.agg(F.year(F.min(pickup)), F.year(F.max(pickup))).first()
+        return cls(intercept, of_place | _fit_terms(hours, _time_terms(*years)), zones)
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's ``pickup_datetime`` and two ``*_location_id`` columns.
@@ -188,7 +191,9 @@ class TripModel:
         return cls(spec.intercept, effects, saved.read("zones"))
 
 
-def evaluate(model: TripModel, training: DataFrame, held_out: DataFrame, target: Target) -> Evaluation:
+def evaluate(
+    model: TripModel, training: DataFrame, held_out: DataFrame, target: Target
+) -> Evaluation:
     """Measure a model on trips that it has not seen. Medians are approximate."""
     actual = F.col(target.column).cast("double")
     baseline = training.where(actual > 0).agg(F.percentile_approx(actual, 0.5, 1000)).first()[0]
@@ -207,14 +212,19 @@ def evaluate(model: TripModel, training: DataFrame, held_out: DataFrame, target:
 def train_and_test(
     facts: DataFrame, zones: DataFrame, target: Target, first_test_year: int, path: str
 ) -> tuple[DataFrame, Evaluation]:
-    """Fit on earlier years, save under ``path``, and return the later trips with ``predicted``."""
+    """Fit on earlier years and return the later trips with ``predicted``.
+
+    The model is saved under ``path``, and its evaluation is added to ``evaluations`` there.
+    """
+    spark = facts.sparkSession
     usable = facts.where(F.col(target.column) > 0)
     is_training = F.col("pickup_year") < first_test_year
     training, held_out = usable.where(is_training), usable.where(~is_training)
     model = TripModel.fit(training, zones, target)
     evaluation, _ = concurrently(
-        facts.sparkSession,
-        [partial(evaluate, model, training, held_out, target), partial(model.save, path)],
+        spark, [partial(evaluate, model, training, held_out, target), partial(model.save, path)]
     )
     log.info("%s: %s", target.column, evaluation)
+    evaluations = ParquetTable(spark, path, "evaluations", _EVALUATION_SCHEMA)
+    evaluations.append(local_frame(spark, [astuple(evaluation)], evaluations.schema))
     return model.predict(held_out, "predicted"), evaluation

@@ -41,9 +41,8 @@ def zone_pairs(zones: DataFrame) -> DataFrame:
     own_block = F.pmod(F.hash("dropoff_location_id"), F.lit(blocks))
     pickups = zone_role(zones, "pickup").withColumn("block", every_block)
     dropoffs = zone_role(zones, "dropoff").withColumn("block", own_block)
-    return pickups.repartition(blocks, "block").join(dropoffs.hint("shuffle_hash"), "block").drop(
-        "block"
-    )
+    pairs = pickups.repartition(blocks, "block").join(dropoffs.hint("shuffle_hash"), "block")
+    return pairs.drop("block")
 
 
 def location_dimension(zones: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import shuffle_width
+
 _BLOCK_LENGTH = 512
 _NOTHING_DELETED = 0
 
@@ -42,7 +44,8 @@ def _variants(texts: DataFrame, block_length: int) -> DataFrame:
     text, start, width = F.col("text"), F.col("start"), F.col("width")
     starts = F.sequence(F.lit(0), F.length(text), F.lit(block_length))
     blocks = (
-        texts.withColumn("start", F.explode(starts))
+        texts.repartition(shuffle_width(texts.sparkSession), "id")
+        .withColumn("start", F.explode(starts))
         .withColumn("deletes", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("width", F.col("deletes").cast("int") + block_length)
         .select(

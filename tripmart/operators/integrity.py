@@ -54,7 +54,7 @@ def star_key_violations(used: DataFrame, dimensions: Mapping[str, DataFrame]) ->
         .when(F.col("members") > 1, "repeated_key")
         .when(F.col("members") == 0, "missing_member")
     )
-    return counts.select("key_name", "key_value", problem.alias("problem")).where(F.isnotnull("problem"))
+    return counts.withColumn("problem", problem).where(F.isnotnull("problem")).drop("members")
 
 
 def require_none(violations: DataFrame, subject: str) -> None:

@@ -4,8 +4,6 @@ Nothing is broadcast without a check of its size. ``spark.tripmart.broadcastByte
 """
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +32,21 @@ def _has_small_source(frame: DataFrame) -> bool:
     return bool(files) and total_bytes_within(frame.sparkSession, files, limit)
 
 
-def _size_in_memory(value: Column, kind: T.DataType) -> Column:
-    """An expression for the bytes that a value takes in a row."""
+def _size_sql(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in memory."""
     if isinstance(kind, T.StructType):
-        content = reduce(add, (_size_in_memory(value[f.name], f.dataType) for f in kind))
+        content = " + ".join(_size_sql(f"{value}.`{part.name}`", part.dataType) for part in kind)
     elif isinstance(kind, T.MapType):
         entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
-        content = _size_in_memory(F.map_entries(value), T.ArrayType(entry))
+        content = _size_sql(f"map_entries({value})", T.ArrayType(entry))
     elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(
-            value,
-            F.lit(0).cast("long"),
-            lambda total, item: total + _size_in_memory(item, kind.elementType),
-        )
+        item_size = _size_sql("item", kind.elementType)
+        content = f"aggregate({value}, 0L, (total, item) -> total + {item_size})"
     elif isinstance(kind, T.StringType | T.BinaryType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+        return str(_WORD_BYTES)
+    return f"ifnull({content}, 0) + {2 * _WORD_BYTES}"
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -78,7 +73,8 @@ class Lookup:
     def measured(cls, table: DataFrame) -> "Lookup":
         """For any table: compute it once and add up the size of its rows."""
         kept = checkpoint(table)
-        size = kept.agg(F.sum(_size_in_memory(F.struct("*"), kept.schema))).first()[0]
+        row_size = " + ".join(_size_sql(f"`{part.name}`", part.dataType) for part in kept.schema)
+        size = kept.selectExpr(f"sum({_WORD_BYTES} + {row_size})").first()[0]
         return cls(kept, (size or 0) <= _broadcast_limit(table))
 
     def select(self, *columns: Column | str) -> "Lookup":

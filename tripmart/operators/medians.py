@@ -29,7 +29,8 @@ def exact_medians(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
     values per bucket to find the buckets that hold the middle, and a second pass counts the
     distinct values of only those. Both are combined before their shuffle.
     """
-    bucketed = frame.where(F.isnotnull(value)).select(*keys, value, _bucket(F.col(value)).alias("bucket"))
+    present = frame.where(F.isnotnull(value))
+    bucketed = present.select(*keys, value, _bucket(F.col(value)).alias("bucket"))
     group = Window.partitionBy(*keys)
 
     histogram = bucketed.groupBy(*keys, "bucket").agg(F.count("*").alias("size"))

@@ -6,6 +6,7 @@ broadcast check the points are placed without a shuffle. Geometry is planar.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ _CELL_ASPECT = 8
 _EXTENT_QUANTILES = [0.01, 0.99]
 _EXTENT_MARGIN = 0.1
 
+_RING_ID = ("feed_pos", "polygon", "ring")
+
 
 @dataclass(frozen=True)
 class _Axis:
@@ -103,7 +106,7 @@ def _edges(shapes: DataFrame, outer_only: bool) -> DataFrame:
     vertices = F.col("vertices")
     usable = rings.where(geometry.is_usable_ring(vertices))
     return usable.withColumn("west", F.array_min(vertices)[0]).select(
-        "feed_pos", "polygon", "ring", "west", F.explode(geometry.ring_edges(vertices)).alias("edge")
+        *_RING_ID, "west", F.explode(geometry.ring_edges(vertices)).alias("edge")
     )
 
 
@@ -116,31 +119,29 @@ def _with_ring_sides(points: DataFrame, edges: DataFrame) -> DataFrame:
     in_sight = grid.cover(
         edges, F.col("west"), F.greatest("edge.x1", "edge.x2"), F.col("edge.y1"), F.col("edge.y2")
     )
-    ring_id = ["feed_pos", "polygon", "ring"]
     index = (
         in_sight.repartition("cell")
-        .groupBy("cell", *ring_id)
+        .groupBy("cell", *_RING_ID)
         .agg(F.collect_list("edge").alias("edges"))
         .groupBy("cell")
-        .agg(F.collect_list(F.struct(*ring_id, "edges")).alias("rings"))
+        .agg(F.collect_list(F.struct(*_RING_ID, "edges")).alias("rings"))
     )
 
     def side_of(ring: Column) -> Column:
         side = geometry.ring_side(F.col("longitude"), F.col("latitude"), ring["edges"])
-        return F.struct(*[ring[name].alias(name) for name in ring_id], side.alias("side"))
+        return F.struct(*[ring[name].alias(name) for name in _RING_ID], side.alias("side"))
 
     nearby = Lookup.measured(index).join(grid.locate(points), ["cell"])
     return nearby.select(*points.columns, F.transform("rings", side_of).alias("sides"))
 
 
-def _first_shape(qualifies) -> Column:
+def _first_shape(qualifies: Callable[[Column], Column]) -> Column:
     """The lowest ``feed_pos`` among the rings that contain the point and meet a condition."""
-    return F.array_min(
-        F.transform(
-            "sides",
-            lambda ring: F.when((ring["side"] == geometry.INSIDE) & qualifies(ring), ring["feed_pos"]),
-        )
-    )
+
+    def position_if_containing(ring: Column) -> Column:
+        return F.when((ring["side"] == geometry.INSIDE) & qualifies(ring), ring["feed_pos"])
+
+    return F.array_min(F.transform("sides", position_if_containing))
 
 
 def _is_outer_ring(ring: Column) -> Column:
@@ -158,7 +159,7 @@ def _with_labels(placed: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def zone_id_by_name(shapes: DataFrame) -> DataFrame:
-    """For each ``zone`` name, the ``first_feed_pos`` and ``zone_id`` of the first shape so named."""
+    """Per ``zone`` name, the ``first_feed_pos`` and ``zone_id`` of the first shape so named."""
     return (
         shapes.where(F.isnotnull("zone"))
         .groupBy("zone")

@@ -14,7 +14,7 @@ from tripmart.plans import inputs
 from tripmart.schemas import DATETIME_DIM, TRIP_FACT
 from tripmart.session import local_frame
 from tripmart.sources.dataset import read_table
-from tripmart.sources.scratch import Scratch
+from tripmart.sources.scratch import Scratch, checkpoint
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.trip_files import file_name
 from tripmart.sources.zone_list import scan_zone_lookup, write_zone_csv
@@ -25,7 +25,7 @@ from tripmart.warehouse.store import Warehouse
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaders' transform by itself: valid rows with conformed codes, calendar fields and keys."""
+    """The loaders' transform alone: valid rows with conformed codes, calendar fields and keys."""
     raw = read_table(spark, data_dir, "raw_trips")
     return cleaning.clean_trips(raw).select(*cleaning.CLEAN_COLUMNS)
 
@@ -48,8 +48,9 @@ def load_datetime_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension: every pair of pickup and dropoff dates among the facts."""
     root = Scratch(spark, "dates").path
     table = ParquetTable(spark, root, DATETIME_DIM.name, DATETIME_DIM.schema)
-    table.overwrite(datetime_dimension(inputs.read_facts(spark, data_dir)))
-    require_primary_key(table.rows(), DATETIME_DIM.key, table.name)
+    pairs = checkpoint(datetime_dimension(inputs.read_facts(spark, data_dir)))
+    require_primary_key(pairs, DATETIME_DIM.key, table.name)
+    table.overwrite(pairs)
     return table.rows()
 
 
@@ -131,7 +132,8 @@ def catch_up_months(
 def _pending_files(warehouse: Warehouse, data_dir: str) -> str:
     """A source folder with the dataset's files that come after the warehouse's latest month."""
     raw = read_table(warehouse.spark, data_dir, "raw_trips")
-    return inputs.staged_source(raw.where(F.col("source_month") >= loading.month_to_load(warehouse)))
+    is_pending = F.col("source_month") >= loading.month_to_load(warehouse)
+    return inputs.staged_source(raw.where(is_pending))
 
 
 def resume_interrupted_backfill(

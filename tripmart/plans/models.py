@@ -23,7 +23,8 @@ def _held_out_predictions(
     spark: SparkSession, data_dir: str, target: Target, actual: str, predicted: str
 ) -> DataFrame:
     facts, zones = read_facts(spark, data_dir), read_zones(spark, data_dir)
-    held_out, _ = train_and_test(facts, zones, target, FIRST_TEST_YEAR, Scratch(spark, "model").path)
+    path = Scratch(spark, "model").path
+    held_out, _ = train_and_test(facts, zones, target, FIRST_TEST_YEAR, path)
     return held_out.select(
         "pickup_datetime", "pickup_location_id", "dropoff_location_id", target.column, "predicted"
     ).toDF("pickup_datetime", "pulocationid", "dolocationid", actual, predicted)

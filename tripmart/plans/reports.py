@@ -10,6 +10,7 @@ from tripmart.operators.sampling import DEFAULT_DROP, downsample
 from tripmart.plans.inputs import loaded_warehouse, read_facts, read_zones
 from tripmart.reports import demand, revenue, routes
 from tripmart.sources.dataset import read_table
+from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch
 from tripmart.sources.tables import ParquetTable
 
@@ -63,9 +64,9 @@ def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat, labelled export of all trips for dashboards, stored in one folder per month."""
-    # Trips are grouped by month before the labels make their rows wide.
-    facts = read_facts(spark, data_dir).hint("rebalance", "source_month")
-    flat = revenue.labelled_trips(facts, read_zones(spark, data_dir))
+    raw = grouped_for_writing(read_table(spark, data_dir, "raw_trips"), "source_month")
+    zones = read_zones(spark, data_dir)
+    flat = revenue.labelled_trips(trip_facts(raw, zones), zones)
     root = Scratch(spark, "extract").path
     extract = ParquetTable(spark, root, "labelled_trips", flat.schema, "trip_month date")
     extract.overwrite(flat.withColumn("trip_month", month_start(F.col("pickup_date"))))

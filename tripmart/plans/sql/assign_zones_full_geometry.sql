@@ -5,7 +5,9 @@ WITH containing_polygons AS (
     HAVING bool_or(ring_no = 1 AND inside) AND NOT bool_or(ring_no > 1 AND (inside OR on_border))
 ),
 exact AS (
-    FROM (SELECT longitude, latitude, min(feed_pos) AS feed_pos FROM containing_polygons GROUP BY ALL)
+    FROM (
+        SELECT longitude, latitude, min(feed_pos) AS feed_pos FROM containing_polygons GROUP BY ALL
+    )
     JOIN shape_labels USING (feed_pos)
 )
 SELECT

@@ -1,6 +1,7 @@
 WITH RECURSIVE backfilled AS (FROM facts WHERE source_month <= DATE '2023-12-01'),
 runs (run_no, target_month) AS (
-    SELECT 1, coalesce(max(source_month) + INTERVAL 1 MONTH, DATE '2015-01-01')::DATE FROM backfilled
+    SELECT 1, coalesce(max(source_month) + INTERVAL 1 MONTH, DATE '2015-01-01')::DATE
+    FROM backfilled
     UNION ALL
     SELECT run_no + 1, (target_month + INTERVAL 1 MONTH)::DATE
     FROM runs JOIN file_totals ON source_month = target_month

@@ -1,7 +1,9 @@
 WITH lasting AS (FROM facts WHERE dropoff_datetime > pickup_datetime),
 levels AS (
     SELECT
-        moment, count(*) FILTER (step = 1) AS started, sum(sum(step)) OVER (ORDER BY moment) AS active
+        moment,
+        count(*) FILTER (step = 1) AS started,
+        sum(sum(step)) OVER (ORDER BY moment) AS active
     FROM (
         SELECT pickup_datetime AS moment, 1 AS step FROM lasting
         UNION ALL SELECT dropoff_datetime, -1 FROM lasting

@@ -4,9 +4,12 @@ WITH unknown_keys AS (
     FROM request_ends ANTI JOIN answers USING (address_key)
     WHERE address_key IS NOT NULL
 ),
-stored_keys AS (SELECT address_key AS matched_key, lower(address_key) AS known, answer_id FROM answers),
+stored_keys AS (
+    SELECT address_key AS matched_key, lower(address_key) AS known, answer_id FROM answers
+),
 near AS MATERIALIZED (
-    FROM unknown_keys JOIN stored_keys ON length(typed) BETWEEN length(known) - 1 AND length(known) + 1
+    FROM unknown_keys
+    JOIN stored_keys ON length(typed) BETWEEN length(known) - 1 AND length(known) + 1
     WHERE levenshtein(typed, known) <= 4
 ),
 matches AS (

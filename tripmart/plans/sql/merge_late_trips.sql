@@ -1,5 +1,6 @@
 WITH recovered AS (
-    SELECT * EXCLUDE (reason) REPLACE (date_trunc('month', lpep_pickup_datetime)::DATE AS source_month)
+    SELECT * EXCLUDE (reason)
+        REPLACE (date_trunc('month', lpep_pickup_datetime)::DATE AS source_month)
     FROM screened
     WHERE reason = 'outside_month'
         AND pulocationid IN (SELECT locationid FROM zones)

@@ -23,6 +23,7 @@ SELECT
     ))::DECIMAL(28, 2) AS year_to_date
 FROM series AS this
 LEFT JOIN series AS month_ago
-    ON month_ago.zone_id = this.zone_id AND month_ago.trip_month = this.trip_month - INTERVAL 1 MONTH
+    ON month_ago.zone_id = this.zone_id
+    AND month_ago.trip_month = this.trip_month - INTERVAL 1 MONTH
 LEFT JOIN series AS year_ago
     ON year_ago.zone_id = this.zone_id AND year_ago.trip_month = this.trip_month - INTERVAL 1 YEAR

@@ -7,7 +7,9 @@ projected AS (
     SELECT
         *,
         least(1, greatest(0, coalesce(
-            ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / nullif((x2 - x1) ^ 2 + (y2 - y1) ^ 2, 0), 0
+            ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1))
+                / nullif((x2 - x1) ^ 2 + (y2 - y1) ^ 2, 0),
+            0
         ))) AS along
     FROM unplaced
     JOIN ring_boxes

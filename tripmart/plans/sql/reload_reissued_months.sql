@@ -8,8 +8,7 @@ SELECT
 FROM (
     SELECT
         source_month,
-        CASE WHEN bool_and(reissued) THEN 'added' WHEN bool_or(reissued) THEN 'replaced' ELSE 'kept' END
-            AS action
+        if(bool_and(reissued), 'added', if(bool_or(reissued), 'replaced', 'kept')) AS action
     FROM editions
     GROUP BY source_month
 )

@@ -168,7 +168,8 @@ rings AS (
         list_transform(vertices, lambda vertex: vertex[1]) AS xs,
         list_transform(vertices, lambda vertex: vertex[2]) AS ys
     FROM (
-        SELECT feed_pos, polygon_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS vertices
+        SELECT
+            feed_pos, polygon_no, generate_subscripts(part, 1) AS ring_no, unnest(part) AS vertices
         FROM (
             SELECT
                 feed_pos,
@@ -241,7 +242,8 @@ estimates AS (
         zone_a, zone_b, trips
     FROM trip_requests
     LEFT JOIN address_zones AS pickup ON pickup.address_key = translate(pickup_address, ' ,', '+')
-    LEFT JOIN address_zones AS dropoff ON dropoff.address_key = translate(dropoff_address, ' ,', '+')
+    LEFT JOIN address_zones AS dropoff
+        ON dropoff.address_key = translate(dropoff_address, ' ,', '+')
     LEFT JOIN route_means
         ON zone_a = if(pickup.zone_id < dropoff.zone_id, pickup.zone_id, dropoff.zone_id)
         AND zone_b = if(pickup.zone_id < dropoff.zone_id, dropoff.zone_id, pickup.zone_id)

@@ -5,7 +5,8 @@ WITH merged AS (
         if(later.locationid IS NULL, earlier.zone, later.zone) AS zone,
         earlier.locationid IS NULL AS is_new,
         later.locationid IS NOT NULL AND (
-            later.borough IS DISTINCT FROM earlier.borough OR later.zone IS DISTINCT FROM earlier.zone
+            later.borough IS DISTINCT FROM earlier.borough
+            OR later.zone IS DISTINCT FROM earlier.zone
         ) AS is_renamed
     FROM zones AS earlier FULL JOIN accepted_updates AS later USING (locationid)
 )

@@ -33,7 +33,8 @@ def _trip_ends(facts: DataFrame) -> DataFrame:
             F.lit(name == "pickup").alias("is_pickup"),
         )
 
-    return facts.select(F.inline(F.array(end("pickup"), end("dropoff")))).where(F.isnotnull("moment"))
+    both = facts.select(F.inline(F.array(end("pickup"), end("dropoff"))))
+    return both.where(F.isnotnull("moment"))
 
 
 def _pickups_and_dropoffs() -> list[Column]:

@@ -95,7 +95,8 @@ def column_type_problems(raw: DataFrame) -> DataFrame:
 
     def number_problem(name: str, fits, units_per_one: int | None = None) -> Column:
         value = F.col(name)
-        problem = F.when(value.isNull(), null).when(F.isnan(value), nan).when(~fits(value), overflow)
+        missing = F.when(value.isNull(), null).when(F.isnan(value), nan)
+        problem = missing.when(~fits(value), overflow)
         if units_per_one is None:
             return problem
         units = (value - F.rint(value)) * units_per_one
@@ -130,7 +131,8 @@ def unknown_foreign_keys(raw: DataFrame, zones: DataFrame) -> DataFrame:
     offences = {"location_id": F.when(F.isnotnull("reason"), route)}
     for code in CODES:
         value = F.col(code.raw_column)
-        offences[code.key] = F.when(~F.isnan(value) & ~value.isin(*code.labels, UNKNOWN_CODE), value)
+        passes = F.isnan(value) | value.isin(*code.labels, UNKNOWN_CODE)
+        offences[code.key] = F.when(~passes, value)
 
     def entry(key: str) -> Column:
         is_route = key == "location_id"
@@ -180,13 +182,12 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
     """The trips delivered more than once, within or across files, with their copies and files.
 
     Two rows are the same trip if all columns but ``source_month`` are equal. A first pass
-    shuffles only row hashes; when few of them repeat, only those rows are compared in full.
+    counts row hashes, and only the rows whose hash repeats are compared in full.
     """
     content = [name for name in raw.columns if name != "source_month"]
     hashed = raw.withColumn("hash", row_hash(content))
     repeats = Lookup.of(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = repeats.join(hashed, ["hash"], "left_semi") if repeats.is_small else raw
-    per_file = suspects.groupBy(*raw.columns).count()
+    per_file = repeats.join(hashed, ["hash"], "left_semi").groupBy(*raw.columns).count()
     trips = per_file.groupBy(*content).agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("files"),
@@ -247,7 +248,7 @@ def reconcile_zone_sources(raw: DataFrame, zone_list: DataFrame, shapes: DataFra
     The estimator reaches a zone's history only if the zone is ``first_of_name``. Names are
     compared as delivered, so pass the zone list with its missing-value tokens in place.
     """
-    listed = zone_list.select(F.col("locationid").alias("zone_id"), F.col("zone").alias("listed_as"))
+    listed = zone_list.select("locationid", "zone").toDF("zone_id", "listed_as")
     firsts = zone_id_by_name(shapes).drop("zone_id")
     drawn = (
         shapes.select("feed_pos", "zone", numeric_id(F.col("location_id")).alias("zone_id"))

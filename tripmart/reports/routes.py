@@ -72,7 +72,8 @@ def backtest_route_estimates(facts: DataFrame) -> DataFrame:
         .select(*keys, *[F.sum(name).over(earlier).alias(name) for name in TOTALS])
         .select(*keys, *means())
     )
-    errors = Lookup.of(predictions).join(with_route(facts), keys).select(
+    predicted = Lookup.of(predictions).join(with_route(facts), keys)
+    errors = predicted.select(
         "source_month",
         F.abs(F.col("trip_duration_minutes") - F.col("avg_duration")).alias("duration"),
         F.abs(F.col("total_amount") - F.col("avg_price")).alias("price"),
@@ -100,16 +101,15 @@ def route_outlier_trips(facts: DataFrame, factor: int = 3, min_values: int = 5)
         }
     )
     values = trips.select(*ROUTE, F.posexplode(F.array(*measures)).alias("measure", "value"))
+    by_measure = [
+        F.max(F.when(F.col("measure") == index, F.col("twice_median"))).alias(f"twice_{name}")
+        for index, name in enumerate(measures)
+    ]
     medians = (
         exact_medians(values, [*ROUTE, "measure"], "value")
         .where(F.col("values") >= min_values)
         .groupBy(*ROUTE)
-        .agg(
-            *[
-                F.max(F.when(F.col("measure") == index, F.col("twice_median"))).alias(f"twice_{name}")
-                for index, name in enumerate(measures)
-            ]
-        )
+        .agg(*by_measure)
     )
 
     def is_excessive(name: str) -> Column:

@@ -32,6 +32,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
+    def local_path(self) -> str | None:
+        """The folder's absolute path if it lies on a mounted file system, else None."""
+        uri = self._fs.makeQualified(self._entry()).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def create(self) -> None:
         self._fs.mkdirs(self._entry())
 

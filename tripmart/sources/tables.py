@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.session import concurrently, local_frame
@@ -144,6 +143,8 @@ class Snapshots:
         """Store every table as the next version."""
         begun = [int(name[1:]) for name in self.folder.glob("v[0-9]*")]
         version = f"v{max(begun, default=0) + 1:08d}"
-        writes = [partial(self._table(version, name).append, tables[name]) for name in self._schemas]
+        writes = [
+            partial(self._table(version, name).append, tables[name]) for name in self._schemas
+        ]
         concurrently(self.spark, writes)
         self.folder.touch(f"{version}/{self._MARKER}")

@@ -17,6 +17,7 @@ from tripmart.months import parse_month
 from tripmart.schemas import RAW_TRIPS, TRIP_FILE
 from tripmart.session import local_frame
 from tripmart.sources.files import Folder
+from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch
 
 # Files are published as green_tripdata_YYYY-MM.parquet.
@@ -114,7 +115,7 @@ def write_trip_months(trips: DataFrame, target: str) -> None:
     """
     folder = Folder(trips.sparkSession, target)
     staging = Scratch(trips.sparkSession, "staging", parent=target)
-    by_month = trips.hint("rebalance", "source_month").write.partitionBy("source_month")
+    by_month = grouped_for_writing(trips, "source_month").write.partitionBy("source_month")
     by_month.parquet(staging / "months")
 
     parts = defaultdict(list)

@@ -30,6 +30,7 @@ def start_request_estimates(
     table = answers_table(requests.sparkSession, root)
 
     def answer(batch: DataFrame, number: int) -> None:
-        table.overwrite(answer_requests(batch, addresses, averages).withColumn("batch", F.lit(number)))
+        answers = answer_requests(batch, addresses, averages)
+        table.overwrite(answers.withColumn("batch", F.lit(number)))
 
     return runner.start(requests, answer, progress_dir, every=every)

@@ -5,14 +5,16 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.codes import CODE_KEYS
 from tripmart.operators import cleaning, integrity
 from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
+from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import ParquetTable
 from tripmart.warehouse.store import Warehouse
@@ -52,21 +54,15 @@ class TripBatch:
     zones: DataFrame
     dates: DataFrame
     reports: list[MonthReport]
-    grouped_by_month: bool
 
     @classmethod
     def prepare(
-        cls,
-        warehouse: Warehouse,
-        raw: DataFrame,
-        delivery: str | None = MONTHLY_FILE,
-        grouped_by_month: bool = False,
+        cls, warehouse: Warehouse, raw: DataFrame, delivery: str | None = MONTHLY_FILE
     ) -> "TripBatch":
         """Profile the rows in one pass and check all keys; nothing is written yet.
 
-        With ``delivery=None`` the rows bring their own ``delivery`` column. ``grouped_by_month``
-        says that each input partition holds only a few months, as a scan of monthly files does;
-        the facts are then written without a shuffle. Raises ``IntegrityError``.
+        With ``delivery=None`` the rows bring their own ``delivery`` column.
+        Raises ``IntegrityError`` if a key is unsound.
         """
         warehouse.require_created()
         if delivery is not None:
@@ -87,7 +83,7 @@ class TripBatch:
             log.warning("%d trips have unknown zones", quarantined)
         if unfit := sum(report.unfit_rows for report in reports):
             log.warning("%d trips have a value that does not fit its column", unfit)
-        return cls(warehouse, raw, zones, dates, reports, grouped_by_month)
+        return cls(warehouse, raw, zones, dates, reports)
 
     def only(self, months: Collection[date]) -> "TripBatch":
         """The part of the batch that belongs to the given months."""
@@ -128,10 +124,8 @@ class TripBatch:
         self.warehouse.datetime_dim.overwrite(self._one_task_per_month(self.dates))
 
     def _write_facts(self) -> None:
-        rows = cleaning.keep_known_zones(cleaning.valid_trips(self.raw), self.zones)
-        if not self.grouped_by_month:
-            rows = rows.hint("rebalance", "source_month")
-        derived = cleaning.derive_trip_fields(rows)
+        valid = cleaning.valid_trips(grouped_for_writing(self.raw, "source_month"))
+        derived = cleaning.derive_trip_fields(cleaning.keep_known_zones(valid, self.zones))
         self.warehouse.trip_fact.overwrite(
             cleaning.project_trip_fact(derived, "source_month", "delivery")
         )
@@ -164,16 +158,19 @@ def _profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
         list(CODE_KEYS),
     ]
     grouped = screened.withColumn("unfit", cleaning.has_unfit_value()).groupingSets(
-        [["reason", *names] for names in sets], "reason", *[name for names in sets for name in names]
+        [["reason", *names] for names in sets], "reason", *chain.from_iterable(sets)
     )
     return grouped.agg(F.count("*").alias("rows"), F.count_if("unfit").alias("unfit_rows"))
 
 
 def _check_keys(warehouse: Warehouse, profile: DataFrame, dates: DataFrame) -> None:
-    facts = cleaning.with_route_key(cleaning.with_date_attributes(profile.where(F.isnull("reason"))))
+    """Check the keys that the facts will get against the dimensions as they will be."""
+    facts = profile.where(F.isnull("reason"))
+    date_pairs = cleaning.with_date_attributes(facts.where(F.isnotnull("pickup_date")))
+    routes = cleaning.with_route_key(facts.where(F.isnotnull("pickup_location_id")))
     used = (
-        integrity.key_values(facts.where(F.isnotnull("pickup_date")), [DATETIME_DIM.key])
-        .union(integrity.key_values(facts.where(F.isnotnull("pickup_location_id")), [LOCATION_DIM.key]))
+        integrity.key_values(date_pairs, [DATETIME_DIM.key])
+        .union(integrity.key_values(routes, [LOCATION_DIM.key]))
         .union(integrity.key_values(facts, CODE_KEYS))
     )
     members = warehouse.fixed_dimensions() | {DATETIME_DIM.name: dates}
@@ -184,7 +181,7 @@ def _month_reports(days: DataFrame) -> list[MonthReport]:
     is_fact = F.isnull("reason")
     is_held = F.col("reason").eqNullSafe(cleaning.UNKNOWN_ZONE)
 
-    def total(condition, column):
+    def total(condition: Column, column: str) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
     months = days.groupBy("source_month", "delivery").agg(

@@ -51,7 +51,7 @@ def replay_quarantine(warehouse: Warehouse) -> list[MonthReport]:
 
     name = F.concat("delivery", F.lit("-replay-"), F.col("replays").cast("string"))
     released = held.where(is_released).withColumn("delivery", name).drop("reason", "replays")
-    batch = TripBatch.prepare(warehouse, released, delivery=None, grouped_by_month=True)
+    batch = TripBatch.prepare(warehouse, released, delivery=None)
     batch.add()
 
     remaining = Lookup.measured(affected).join(held.where(~is_released), partition, "left_semi")

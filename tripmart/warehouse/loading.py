@@ -69,7 +69,7 @@ def load_months(
             sample = ParquetTable(warehouse.spark, scratch.path, "trips", raw.schema)
             sample.append(downsample(raw, drop=drop, seed=seed))
             raw = sample.read()
-        batch = TripBatch.prepare(warehouse, raw, grouped_by_month=not drop)
+        batch = TripBatch.prepare(warehouse, raw)
         batch.replace_months(months)
     finally:
         scratch.discard()
@@ -164,9 +164,11 @@ def load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> list[MonthRepor
     """
     batch = TripBatch.prepare(warehouse, raw)
     refused = {report.month for report in batch.reports if is_refused(report)}
-    faults = cleaning.with_rejection_reason(
-        cleaning.valid_trips(batch.only(refused).raw), batch.zones
-    ).withColumns({"unknown_zone": F.isnotnull("reason"), "unfit_value": cleaning.has_unfit_value()})
-    violations_table(warehouse).overwrite(faults.where("unknown_zone OR unfit_value").hint("rebalance"))
+    suspects = cleaning.valid_trips(batch.only(refused).raw)
+    marked = cleaning.with_rejection_reason(suspects, batch.zones).withColumns(
+        {"unknown_zone": F.isnotnull("reason"), "unfit_value": cleaning.has_unfit_value()}
+    )
+    faults = marked.where(F.col("unknown_zone") | F.col("unfit_value"))
+    violations_table(warehouse).overwrite(faults.hint("rebalance"))
     batch.only({report.month for report in batch.reports} - refused).replace_months()
     return batch.reports

@@ -138,7 +138,8 @@ class Warehouse:
         """Every primary and foreign key violation among the stored tables."""
         tables = self.tables()
         keys = [dimension.key for dimension in DIMENSIONS]
-        return integrity.star_key_violations(integrity.key_values(tables["trip_fact"], keys), tables)
+        used = integrity.key_values(tables[self.trip_fact.name], keys)
+        return integrity.star_key_violations(used, tables)
 
     def verify(self) -> None:
         """Raise ``IntegrityError`` unless all keys are sound."""
@@ -151,7 +152,8 @@ class Warehouse:
             .groupBy("source_month")
             .agg(F.count("*").alias("facts"), money_sum("total_amount").alias("revenue"))
         )
-        pairs = self.datetime_dim.read().groupBy("source_month").agg(F.count("*").alias("date_pairs"))
+        dates = self.datetime_dim.read()
+        pairs = dates.groupBy("source_month").agg(F.count("*").alias("date_pairs"))
         totals = months.join(facts, "source_month", "left").join(pairs, "source_month", "left")
         measures = ["facts", "date_pairs", "revenue"]
         return totals.fillna(0, measures).select(*months.columns, *measures)

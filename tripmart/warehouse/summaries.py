@@ -1,5 +1,7 @@
 """Stored summaries that are kept current from new months alone, never from all trips again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ class RevenueCube:
     """Trips and revenue by pickup year and month, with all subtotals, stored under ``path``."""
 
     KEYS = ["trip_year", "trip_month"]
-    _SCHEMA = "trip_year int, trip_month int, grouping_level int, trips bigint, revenue decimal(28,2)"
+    _SCHEMA = "trip_year int, trip_month int, grouping_level int, trips long, revenue decimal(28,2)"
 
     def __init__(self, spark: SparkSession, path: str):
         self._snapshots = Snapshots(spark, path, {"cells": self._SCHEMA})
@@ -69,18 +71,20 @@ class RouteHistory:
         """Each route's trips, mean duration and mean price."""
         return self.totals().select(*routes.ROUTE, "trips", *routes.means())
 
-    def months(self) -> list:
+    def months(self) -> list[date]:
         """The months that have been merged, in order."""
         return sorted(row.source_month for row in self._snapshots.read("months").collect())
 
-    def merge(self, raw: DataFrame, zones: DataFrame) -> list:
+    def merge(self, raw: DataFrame, zones: DataFrame) -> list[date]:
         """Add the files of months that have not been merged yet, and return those months."""
         merged = self.months()
         offered = {row.source_month for row in raw.select("source_month").distinct().collect()}
         new = sorted(offered.difference(merged))
         if new:
-            added = routes.route_totals(trip_facts(raw.where(F.col("source_month").isin(new)), zones))
+            added = routes.route_totals(trip_facts(raw.where(raw.source_month.isin(new)), zones))
             totals = self.totals().unionByName(added).groupBy(*routes.ROUTE)
             months = local_frame(self._spark, [(month,) for month in merged + new], _MONTHS_SCHEMA)
-            self._snapshots.write(routes=totals.agg(*routes.merged_totals()), months=months.coalesce(1))
+            self._snapshots.write(
+                routes=totals.agg(*routes.merged_totals()), months=months.coalesce(1)
+            )
         return new

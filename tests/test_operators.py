@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import ZONES, raw_frame, trip
 from tests.compare import assert_rows
+from tripmart.estimator.addresses import match_misspelt_addresses
 from tripmart.operators import graphs
 from tripmart.operators.cleaning import trip_facts
 from tripmart.operators.frequent import frequent_values
@@ -18,6 +19,7 @@ from tripmart.operators.fuzzy import one_edit_candidates
 from tripmart.operators.joins import BROADCAST_SETTING, Lookup
 from tripmart.operators.medians import exact_medians
 from tripmart.reports.routes import zone_flow_rank
+from tripmart.schemas import GAZETTEER, TRIP_REQUESTS
 from tripmart.session import local_frame
 
 
@@ -56,7 +58,25 @@ def test_one_edit_join_finds_exactly_the_pairs_within_one_edit(spark, block_leng
     assert_rows(one_edit_candidates(frame, frame, block_length), expected)
 
 
-def test_shortest_paths_cover_long_chains_and_separate_components(spark):
+def test_misspelt_addresses_get_all_their_candidates_and_the_best_one(spark):
+    texts = ["".join(each) for size in range(5) for each in itertools.product("aéÉ🚕", repeat=size)]
+    random.Random(6).shuffle(texts)
+    stored, typed = texts[:60], texts[60:]
+    expected = []
+    for key in typed:
+        ranked = sorted((edit_distance(key.lower(), s.lower()), -n) for n, s in enumerate(stored))
+        near = [(stored[-n], -n, edits) for edits, n in ranked if edits <= 1]
+        expected.append((key, len(near), *(near[0] if near else [None] * 3)))
+    requests = [(n, key, None, None, None) for n, key in enumerate(texts)]
+    matches = match_misspelt_addresses(
+        local_frame(spark, requests, TRIP_REQUESTS),
+        local_frame(spark, [(n, key, None) for n, key in enumerate(stored)], GAZETTEER),
+    )
+    assert_rows(matches, expected)
+
+
+@pytest.mark.parametrize("max_nodes_per_task", [1000, 0])
+def test_shortest_paths_cover_long_chains_and_separate_components(spark, max_nodes_per_task):
     rng = random.Random(3)
     links = {(node, node + 1): rng.uniform(1, 2) for node in range(20)} | {(30, 31): 4.0}
     links |= {tuple(sorted(rng.sample(range(21), 2))): rng.uniform(5, 60) for _ in range(15)}
@@ -69,11 +89,11 @@ def test_shortest_paths_cover_long_chains_and_separate_components(spark):
     frame = local_frame(spark, rows, "a long, b long, length double")
     pairs = itertools.combinations(range(32), 2)
     expected = [(a, b, float(lengths[a, b])) for a, b in pairs if np.isfinite(lengths[a, b])]
-    assert_rows(graphs.shortest_paths(frame), expected)
+    assert_rows(graphs.shortest_paths(frame, max_nodes_per_task), expected)
 
 
-@pytest.mark.parametrize(("damping", "max_links_per_task"), [(0.85, 1000), (0.1, 0)])
-def test_flow_rank_is_the_walks_stationary_distribution(spark, zones, damping, max_links_per_task):
+@pytest.mark.parametrize(("damping", "max_nodes_per_task"), [(0.85, 1000), (0.1, 0)])
+def test_flow_rank_is_the_walks_stationary_distribution(spark, zones, damping, max_nodes_per_task):
     driven = {2022: [(1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (4, 1)], 2023: [(5, 5)]}
     trips = [trip(f"{year}-05-01 10:00:00", 5, route) for year in driven for route in driven[year]]
     size, expected = len(ZONES), []
@@ -86,7 +106,7 @@ def test_flow_rank_is_the_walks_stationary_distribution(spark, zones, damping, m
         scores = np.linalg.matrix_power(damping * follow + (1 - damping) / size, 1000)[0]
         expected += [(year, z + 1, int(counts[:, z].sum()), float(scores[z])) for z in range(size)]
     facts = trip_facts(raw_frame(spark, trips), zones)
-    assert_rows(zone_flow_rank(facts, zones, damping, max_links_per_task), expected)
+    assert_rows(zone_flow_rank(facts, zones, damping, max_nodes_per_task), expected)
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):

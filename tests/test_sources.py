@@ -1,11 +1,12 @@
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, box, data_files, raw_frame, trip
+from tests.builders import arrow_table, box, data_files, raw_frame, trip, zone_frame
 from tests.compare import assert_rows
 from tripmart.schemas import TRIP_FILE
 from tripmart.session import local_frame
@@ -15,7 +16,7 @@ from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch, shared_root
 from tripmart.sources.shape_feed import scan_zone_shapes, zone_outlines
 from tripmart.sources.tables import ParquetTable, Snapshots
-from tripmart.sources.zone_list import scan_zone_lookup
+from tripmart.sources.zone_list import scan_zone_lookup, write_zone_csv
 
 
 def retyped(table: pa.Table, **types) -> pa.Table:
@@ -140,3 +141,21 @@ def test_only_scattered_rows_are_shuffled_before_a_partitioned_write(spark):
     scattered = spark.range(0, 10_000, 1, tasks).selectExpr("id % 100 AS part")
     assert grouped_for_writing(in_order, "part") is in_order
     assert grouped_for_writing(scattered, "part") is not scattered
+
+
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, tmp_path):
+    abandoned = tmp_path / "numbers/_temporary/0/task_202401010000_0001_m_000000"
+    abandoned.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [99]}), abandoned / "part-00000.parquet")
+    table = ParquetTable(spark, tmp_path, "numbers", "id long")
+    table.append(spark.range(2))
+    assert_rows(table.rows(), [(0,), (1,)])
+
+
+def test_any_text_survives_the_zone_csv(spark, tmp_path):
+    # Made-up names from the characters that CSV parsers stumble over.
+    characters = ['"', "\\", ",", "\r", "\n", " ", "\t", "#", "\ufeff", "\x00", "é"]
+    names = ["".join(each) for size in (1, 2, 3) for each in product(characters, repeat=size)]
+    zones = zone_frame(spark, [(number, name, name) for number, name in enumerate(names)])
+    write_zone_csv(zones, str(tmp_path / "zones.csv"))
+    assert_rows(scan_zone_lookup(spark, str(tmp_path / "zones.csv")), zones)

@@ -71,7 +71,7 @@ def test_monthly_loads_across_the_new_year_equal_a_backfill(warehouse, backfille
 def test_a_load_that_fails_before_its_dates_does_not_advance(warehouse, source, monkeypatch):
     loading.load_months(warehouse, source, [DECEMBER], drop=0)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse.datetime_dim, "overwrite", fail)
+        patch.setattr(warehouse.datetime_dim, "write_partitions", fail)
         loading.load_next_month(warehouse, source, drop=0)
     assert loading.load_next_month(warehouse, source, drop=0).month == JANUARY
     assert warehouse.trip_fact.read().count() == 18

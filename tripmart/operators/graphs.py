@@ -1,4 +1,9 @@
-"""Shortest paths and random walks over links between zones."""
+"""Shortest paths and random walks over the links between zones.
+
+However many trips there are, they aggregate to at most one link per pair of zones. On a graph of
+that size, a Spark job per iteration would be nearly all overhead. So the nodes are counted first:
+small graphs are iterated inside tasks, and larger ones by distributed joins.
+"""
 
 import math
 
@@ -10,50 +15,75 @@ from pyspark.sql import functions as F
 from tripmart.operators.joins import Lookup
 from tripmart.sources.scratch import checkpoint
 
+# At most 4 million links, or a matrix of 32 MB.
+MAX_NODES_PER_TASK = 2_000
+
+_STARTS_PER_TASK = 64
 # A path must be shorter by more than floating-point noise to count as an improvement.
 _IMPROVEMENT = 1 - 1e-13
 _WALK_TOLERANCE = 1e-13
-MAX_LINKS_PER_TASK = 2_000_000
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def _count_nodes(links: DataFrame, *ends: str) -> int:
+    return links.select(F.explode(F.array(*ends))).distinct().count()
+
+
+def shortest_paths(links: DataFrame, max_nodes_per_task: int = MAX_NODES_PER_TASK) -> DataFrame:
     """The least total ``length`` between all connected nodes, over any number of links.
 
-    ``links`` and the result hold ``a``, ``b`` and a positive ``length``, with ``a`` below ``b``;
-    links work both ways. Each pass extends the paths that improved in the pass before by all
-    known paths. The number of links covered doubles every time, so the number of passes grows
-    only with the logarithm of the longest chain.
+    ``links`` and the result hold ``a``, ``b`` and a positive ``length``, with ``a`` below ``b``.
+    Links work both ways, and ``links`` is read more than once.
     """
-    tasks = links.sparkSession.sparkContext.defaultParallelism
-    paths = checkpoint(links.select("a", "b", "length", F.lit(True).alias("improved")))
+    nodes = _count_nodes(links, "a", "b")
+    if nodes <= max_nodes_per_task:
+        return _relax_within_tasks(links, blocks=nodes // _STARTS_PER_TASK + 1)
+    return _relax_by_joins(links)
+
+
+def _relax_within_tasks(links: DataFrame, blocks: int) -> DataFrame:
+    """Each task gets a copy of the links and finds the paths from its own block of nodes."""
+
+    def relax(graph: pd.DataFrame) -> pd.DataFrame:
+        ends = np.stack([graph["a"], graph["b"]])
+        nodes = np.unique(ends)
+        a, b = np.searchsorted(nodes, ends)
+        direct = np.full((len(nodes), len(nodes)), np.inf)
+        direct[a, b] = direct[b, a] = graph["length"]
+        starts = np.arange(graph["block"].iloc[0], len(nodes), blocks)
+        best, previous = direct[starts], None
+        while not np.array_equal(best, previous):
+            previous = best
+            for via, onward in enumerate(direct):
+                best = np.minimum(best, best[:, [via]] + onward)
+        row, end = np.nonzero(np.isfinite(best) & (starts[:, None] < np.arange(len(nodes))))
+        return pd.DataFrame({"a": nodes[starts[row]], "b": nodes[end], "length": best[row, end]})
+
+    copies = links.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    by_block = copies.repartition(blocks, "block").groupBy("block")
+    return by_block.applyInPandas(relax, "a long, b long, length double")
+
+
+def _relax_by_joins(links: DataFrame) -> DataFrame:
+    """Extend the paths that have just improved by one link, until none improves."""
+    both_ways = links.select("a", "b", "length").union(links.select("b", "a", "length"))
+    onward = Lookup.measured(both_ways.toDF("b", "next", "further"))
+    paths = checkpoint(both_ways.withColumn("improved", F.lit(True)))
+    best, known = F.min("length"), F.coalesce(F.min("known"), F.lit(math.inf))
     while not paths.where("improved").isEmpty():
-        first = _both_ways(paths.where("improved")).toDF("via", "start", "first")
-        second = _both_ways(paths).toDF("via", "end", "second")
-        # The join's output is far larger than its input, so its width is set by hand.
-        joined = first.repartition(tasks, "via").join(second.hint("shuffle_hash"), "via")
-        chained = joined.where(F.col("start") != F.col("end")).select(
-            F.least("start", "end").alias("a"),
-            F.greatest("start", "end").alias("b"),
-            (F.col("first") + F.col("second")).alias("length"),
-            F.lit(math.inf).alias("known"),
+        extended = onward.join(paths.where("improved"), ["b"], "inner").select(
+            "a", F.col("next").alias("b"), (F.col("length") + F.col("further")).alias("length")
         )
-        best, known = F.min("length"), F.min("known")
+        so_far = paths.select("a", "b", "length", F.col("length").alias("known"))
         paths = checkpoint(
-            chained.unionByName(paths.select("a", "b", "length", F.col("length").alias("known")))
+            so_far.unionByName(extended, allowMissingColumns=True)
             .groupBy("a", "b")
             .agg(best.alias("length"), (best < known * _IMPROVEMENT).alias("improved"))
         )
-    return paths.drop("improved")
-
-
-def _both_ways(paths: DataFrame) -> DataFrame:
-    forth = F.struct("a", "b")
-    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return paths.select(F.inline(F.array(forth, back)), "length")
+    return paths.where(F.col("a") < F.col("b")).drop("improved")
 
 
 def expected_visits(
-    links: DataFrame, damping: float, max_links_per_task: int = MAX_LINKS_PER_TASK
+    links: DataFrame, damping: float, max_nodes_per_task: int = MAX_NODES_PER_TASK
 ) -> DataFrame:
     """How often each ``node`` of each ``graph`` is visited if one walker starts at every node.
 
@@ -61,9 +91,6 @@ def expected_visits(
     more than once. At each step a walker follows a link with probability ``damping``, choosing
     by weight, and otherwise stops. A node left out of the result has only its own walker's one
     visit. Divided by their sum over all nodes, the ``visits`` are the weighted PageRank.
-
-    Graphs that are counted and found small are solved side by side, one per task. Otherwise each
-    step is a distributed join.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
@@ -72,13 +99,14 @@ def expected_visits(
     moves = links.select(
         "graph", "source", "target", (F.col("weight") / outflow * damping).alias("chance")
     )
-    largest = links.groupBy("graph").count().agg(F.max("count")).first()[0]
-    if (largest or 0) <= max_links_per_task:
+    if _count_nodes(links, "source", "target") <= max_nodes_per_task:
         return _walk_within_tasks(moves, steps)
     return _walk_by_joins(moves, steps)
 
 
 def _walk_within_tasks(moves: DataFrame, steps: int) -> DataFrame:
+    """Solve the graphs side by side, one per task."""
+
     def walk(graph: pd.DataFrame) -> pd.DataFrame:
         ends = np.stack([graph["source"], graph["target"]])
         nodes = np.unique(ends)

@@ -263,8 +263,7 @@ def _nearest_edge_contenders(edges: DataFrame, grid: _Grid, reach: float) -> Dat
     from_centre = F.coalesce(geometry.edge_distance(*centre, F.col("edge")), F.lit(0.0))
     return (
         in_box.select("cell", "feed_pos", "edge", from_centre.alias("from_centre"))
-        .where(F.col("from_centre") <= reach + slack)
         .withColumn("best", F.min("from_centre").over(Window.partitionBy("cell")))
-        .where(F.col("from_centre") <= F.col("best") + 2 * slack)
+        .where(F.col("from_centre") <= F.least(F.col("best") + slack, F.lit(reach)) + slack)
         .select("cell", "feed_pos", "edge")
     )

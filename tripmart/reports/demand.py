@@ -88,6 +88,7 @@ def daily_peak_active_trips(facts: DataFrame) -> DataFrame:
     days = _join_spans(_join_spans(instants, "day", "minute"), "day")
 
     midnight = F.col("day").cast("timestamp_ntz")
+    # This last level has one row per calendar day, whatever the number of trips.
     carried_in = F.sum("change").over(Window.orderBy("day")) - F.col("change")
     peaks_at_midnight = (F.col("start") > midnight) & (F.col("peak") <= 0)
     return days.select(

@@ -154,7 +154,7 @@ def zone_flow_rank(
     facts: DataFrame,
     zones: DataFrame,
     damping: float = 0.85,
-    max_links_per_task: int = graphs.MAX_LINKS_PER_TASK,
+    max_nodes_per_task: int = graphs.MAX_NODES_PER_TASK,
 ) -> DataFrame:
     """Each zone's yearly weighted PageRank: where a cab that follows passengers spends its time.
 
@@ -170,7 +170,7 @@ def zone_flow_rank(
     keys = ["trip_year", "zone_id"]
     every_zone = zones.select(F.explode(F.lit(years).cast("array<int>")), "locationid").toDF(*keys)
     arrivals = links.groupBy("graph", "target").agg(F.sum("weight")).toDF(*keys, "arrivals")
-    walked = graphs.expected_visits(links, damping, max_links_per_task).toDF(*keys, "visits")
+    walked = graphs.expected_visits(links, damping, max_nodes_per_task).toDF(*keys, "visits")
     visits = F.coalesce("visits", F.lit(1.0))
     return (
         every_zone.join(arrivals, keys, "left")

@@ -1,5 +1,6 @@
 """Stored Parquet tables whose writes can be repeated after a failure."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -81,7 +82,11 @@ class ParquetTable:
         return conformed.write.partitionBy(*self._partitions.names)
 
     def append(self, frame: DataFrame) -> None:
-        self._writer(frame).mode("append").parquet(self.folder.path)
+        """Add rows."""
+        # By default all jobs stage under one attempt number, and this one would then also commit
+        # the files that a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(frame).mode("append").options(**attempt).parquet(self.folder.path)
 
     def overwrite(self, frame: DataFrame) -> None:
         """Replace the partitions that the frame has rows for, or an unpartitioned table's rows.
@@ -92,6 +97,16 @@ class ParquetTable:
         writer = self._writer(frame).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path)
 
+    def write_partitions(self, frame: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Like ``overwrite``, for a frame whose partitions are known.
+
+        If all of them are new, there is nothing to swap and the files are moved only once.
+        """
+        if self.partitions().isdisjoint(partitions):
+            self.append(frame)
+        else:
+            self.overwrite(frame)
+
     def empty(self, partitions: Iterable[Partition]) -> None:
         """Overwrite stored partitions with no rows, which ``overwrite`` cannot express."""
         wanted = set(partitions)

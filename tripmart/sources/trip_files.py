@@ -95,14 +95,19 @@ def _required_columns(file_schema: T.StructType) -> T.StructType:
 
 
 def _scan_group(spark: SparkSession, layout: T.StructType, paths: list[str]) -> DataFrame:
-    declared = [
-        F.col(stored.name).try_cast(wanted.dataType).alias(wanted.name)
-        for stored, wanted in zip(layout, TRIP_FILE, strict=True)
-    ]
+    declared = [_as_declared(*fields) for fields in zip(layout, TRIP_FILE, strict=True)]
     month = _month_in_path(F.col("_metadata.file_path")).alias("source_month")
     return spark.read.schema(layout).parquet(*paths).select(month, *declared)
 
 
+def _as_declared(stored: T.StructField, wanted: T.StructField) -> Column:
+    """Cast a column. A value that its declared type cannot hold, such as zone 57.5, is null."""
+    value = F.col(stored.name)
+    if isinstance(stored.dataType, T.FractionalType) and wanted.dataType == T.LongType():
+        value = F.when(value == F.floor(value), value)
+    return value.try_cast(wanted.dataType).alias(wanted.name)
+
+
 def _month_in_path(path: Column) -> Column:
     return F.substring(F.substring_index(path, FILE_PREFIX, -1), 1, len("YYYY-MM")).cast("date")
 

@@ -6,8 +6,13 @@ from pyspark.sql import types as T
 from tripmart.operators.dimensions import conform_zone_names
 from tripmart.schemas import ZONES
 
-# RFC 4180: quotes are doubled, and quoted text keeps its spaces and line breaks.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: quotes are doubled, nothing else is escaped, and quoted text stays as it is.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_zone_csv(zones: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
 from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import checkpoint
-from tripmart.sources.tables import ParquetTable
+from tripmart.sources.tables import ParquetTable, Partition
 from tripmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class MonthReport:
     date_pairs: int
 
     @property
-    def partition(self) -> tuple[str, str]:
+    def partition(self) -> Partition:
         return self.month.isoformat(), self.delivery
 
 
@@ -85,6 +85,14 @@ class TripBatch:
             log.warning("%d trips have a value that does not fit its column", unfit)
         return cls(warehouse, raw, zones, dates, reports)
 
+    @property
+    def _fact_partitions(self) -> set[Partition]:
+        return {report.partition for report in self.reports if report.facts}
+
+    @property
+    def _date_partitions(self) -> set[Partition]:
+        return {(month,) for month, _ in self._fact_partitions}
+
     def only(self, months: Collection[date]) -> "TripBatch":
         """The part of the batch that belongs to the given months."""
         chosen = F.col("source_month").isin(list(months))
@@ -99,19 +107,17 @@ class TripBatch:
         """Make the batch the whole content of its months, or of the given ones."""
         names = {month.isoformat() for month in months or [each.month for each in self.reports]}
         self.write_rows()
-        with_facts = {report.partition for report in self.reports if report.facts}
         with_held = {report.partition for report in self.reports if report.quarantined}
-        _empty_others(self.warehouse.trip_fact, names, with_facts)
+        _empty_others(self.warehouse.trip_fact, names, self._fact_partitions)
         _empty_others(self.warehouse.quarantine, names, with_held)
         self.write_dates()
-        _empty_others(self.warehouse.datetime_dim, names, {(month,) for month, _ in with_facts})
+        _empty_others(self.warehouse.datetime_dim, names, self._date_partitions)
 
     def add(self) -> None:
         """Add the batch to what its months already hold."""
         self.write_rows()
-        months = [(report.month.isoformat(),) for report in self.reports if report.facts]
-        if months:
-            stored = self.warehouse.datetime_dim.read(months)
+        if self._date_partitions:
+            stored = self.warehouse.datetime_dim.read(self._date_partitions)
             new = self.dates.join(stored, DATETIME_DIM.key, "left_anti")
             self.warehouse.datetime_dim.append(self._one_task_per_month(new))
 
@@ -121,14 +127,14 @@ class TripBatch:
 
     def write_dates(self) -> None:
         """Overwrite the date dimension of the months that have facts."""
-        self.warehouse.datetime_dim.overwrite(self._one_task_per_month(self.dates))
+        dates = self._one_task_per_month(self.dates)
+        self.warehouse.datetime_dim.write_partitions(dates, self._date_partitions)
 
     def _write_facts(self) -> None:
         valid = cleaning.valid_trips(grouped_for_writing(self.raw, "source_month"))
         derived = cleaning.derive_trip_fields(cleaning.keep_known_zones(valid, self.zones))
-        self.warehouse.trip_fact.overwrite(
-            cleaning.project_trip_fact(derived, "source_month", "delivery")
-        )
+        facts = cleaning.project_trip_fact(derived, "source_month", "delivery")
+        self.warehouse.trip_fact.write_partitions(facts, self._fact_partitions)
 
     def _write_quarantine(self) -> None:
         months = [report.month for report in self.reports if report.quarantined]
@@ -145,7 +151,7 @@ class TripBatch:
         return dates.repartition(max(tasks, 1), "source_month")
 
 
-def _empty_others(table: ParquetTable, months: set[str], keep: set[tuple[str, ...]]) -> None:
+def _empty_others(table: ParquetTable, months: set[str], keep: set[Partition]) -> None:
     table.empty(each for each in table.partitions() - keep if each[0] in months)
 
 

@@ -70,15 +70,11 @@ class Warehouse:
     def write_zones(self, zones: DataFrame) -> None:
         """Check and store the route dimension of a zone list that has every stored zone."""
         routes = dimensions.location_dimension(zones)
-        overlong, _ = concurrently(
-            self.spark,
-            [
-                dimensions.overlong_zone_names(zones).count,
-                partial(integrity.require_primary_key, routes, LOCATION_DIM.key, LOCATION_DIM.name),
-            ],
-        )
-        if overlong:
-            log.warning("%d zones have a name of over %d characters", overlong, TEXT_LIMIT)
+        overlong = dimensions.overlong_zone_names(zones).select("locationid")
+        check_key = partial(integrity.require_primary_key, routes, LOCATION_DIM.key, "location_dim")
+        reported, _ = concurrently(self.spark, [overlong.collect, check_key])
+        for (zone_id,) in reported:
+            log.warning("zone %s has a name of over %d characters", zone_id, TEXT_LIMIT)
         bucket = F.pmod("pickup_location_id", F.lit(_ROUTE_BUCKETS)).cast("int")
         self.location_dim.overwrite(routes.withColumn("bucket", bucket).hint("rebalance", "bucket"))
 

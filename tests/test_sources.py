@@ -116,22 +116,32 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert data_files(tmp_path / "names/part=1") == untouched
 
 
+def test_what_an_earlier_run_stored_is_kept_when_it_is_replaced(spark, tmp_path):
+    earlier_run, this_run = (ParquetTable(spark, tmp_path, "numbers", "id long") for _ in range(2))
+    earlier_run.overwrite(spark.range(1))
+    this_run.overwrite(spark.range(2))
+    this_run.overwrite(spark.range(3))
+    (kept,) = (tmp_path / "_replaced").glob("*/numbers")
+    assert (spark.read.parquet(str(kept)).count(), this_run.read().count()) == (1, 3)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "numbers"]
+
+
 def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), {"left": "id long", "right": "id long"})
     snapshots.write(left=spark.range(1), right=spark.range(1))
     failing = spark.range(1).selectExpr("if(id = 0, raise_error('task lost'), id) AS id")
     with pytest.raises(Exception, match="task lost"):
         snapshots.write(left=spark.range(2), right=failing)
-    assert snapshots.read("left").count() == 1
+    assert snapshots.read()["left"].count() == 1
     snapshots.write(left=spark.range(3), right=spark.range(3))
-    assert snapshots.read("left").count() == 3
+    assert snapshots.read()["left"].count() == 3
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = Scratch(spark, "test"), Scratch(spark, "test")
-    assert first.path != second.path
-    assert first.path.startswith(shared_root(spark))
-    first.discard()
+    with Scratch(spark, "test") as first:
+        second = Scratch(spark, "test")
+        assert first.path != second.path
+        assert first.path.startswith(shared_root(spark))
     assert (first.exists(), second.exists()) == (False, True)
 
 

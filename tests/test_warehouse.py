@@ -87,6 +87,18 @@ def test_a_backfill_finishes_a_half_written_month(
     assert_same_content(warehouse, backfilled)
 
 
+def test_a_failed_backfill_keeps_the_steps_that_it_finished(warehouse, source, zones, monkeypatch):
+    load_months = loading.load_months
+
+    def load_until_january(target, folder, months, *options):
+        return fail() if JANUARY in months else load_months(target, folder, months, *options)
+
+    monkeypatch.setattr(loading, "load_months", load_until_january)
+    with pytest.raises(OSError):
+        loading.backfill(warehouse, source, zones, DECEMBER, FEBRUARY, drop=0, step_bytes=1)
+    assert loading.completed_months(warehouse) == {DECEMBER}
+
+
 def test_a_reissue_without_facts_empties_its_month(spark, warehouse):
     raw = raw_frame(spark, [*TRIPS, trip("2024-02-20 10:00:00", file="2024-01")])
     loading.load_trips(warehouse, raw)

@@ -20,7 +20,7 @@ from tripmart.session import build_session, local_frame
 from tripmart.sources.database import Database
 from tripmart.sources.shape_feed import scan_zone_shapes
 from tripmart.sources.tables import ParquetTable
-from tripmart.sources.trip_files import scan_trip_months
+from tripmart.sources.trip_files import delivered_months, scan_trip_months
 from tripmart.sources.zone_list import scan_zone_lookup
 from tripmart.streaming.loading import start_trip_load
 from tripmart.streaming.runner import read_inbox
@@ -115,8 +115,10 @@ def _load(spark: SparkSession, args: Namespace) -> list:
 @_command("merge-late", "--warehouse", "--source")
 def _merge_late(spark: SparkSession, args: Namespace) -> list:
     """Add trips that came in another month's file to their own month."""
-    raw = scan_trip_months(spark, args.source)
-    return corrections.merge_late_trips(_existing_warehouse(spark, args), raw)
+    warehouse = _existing_warehouse(spark, args)
+    first_pending = loading.month_to_load(warehouse)
+    loaded = [month for month in delivered_months(spark, args.source) if month < first_pending]
+    return corrections.merge_late_trips(warehouse, scan_trip_months(spark, args.source, loaded))
 
 
 @_command("update-zones", "--warehouse", "--updates")

@@ -1,6 +1,7 @@
 """Asking an outside geocoder for the addresses that the gazetteer lacks."""
 
 import logging
+import math
 import time
 import urllib.parse
 import urllib.request
@@ -56,41 +57,41 @@ def geocode_new_addresses(
     ``chunk_size`` addresses, and the work list is whatever the gazetteer still lacks, so running
     the job again resumes it and retries the addresses that failed.
     """
-    spark = requests.sparkSession
     pending = checkpoint(unknown_address_keys(requests, gazetteer.read()))
-    total = pending.count()
-    chunks = -(-total // chunk_size)
-    if not chunks:
-        return GeocodingRun(0, 0)
-
-    scratch = Scratch(spark, "geocoding")
-    work = ParquetTable(spark, scratch.path, "work", "address_key string", "chunk int")
-    chunk_of = F.pmod(F.xxhash64("address_key"), F.lit(chunks))
-    work.append(pending.withColumn("chunk", chunk_of).hint("rebalance", "chunk"))
-    work_list = work.read()
+    total, answered = pending.count(), 0
+    last_id = gazetteer.read().agg(F.max("answer_id")).first()[0] or 0
     ask_all = _patiently(geocoder, attempts, backoff_seconds)
 
-    answered = 0
-    last_id = gazetteer.read().agg(F.max("answer_id")).first()[0] or 0
-    for chunk in range(chunks):
-        keys = work_list.where(F.col("chunk") == chunk).repartition(connections, "address_key")
+    for keys in _in_chunks(pending, math.ceil(total / chunk_size)):
         # The checkpoint makes sure that the geocoder is not asked again by later steps.
         answers = checkpoint(
-            keys.mapInPandas(ask_all, "address string, response string")
+            keys.repartition(connections, "address_key")
+            .mapInPandas(ask_all, "address string, response string")
             .where(F.isnotnull("response"))
             .withColumn("answer_id", F.monotonically_increasing_id() + last_id + 1)
         )
         gazetteer.append(answers)
         count, highest = answers.agg(F.count("*"), F.max("answer_id")).first()
-        answered, last_id = answered + count, highest or last_id
-    scratch.discard()
+        answered, last_id = answered + count, highest if count else last_id
 
     if answered < total:
         log.warning("%d addresses got no answer and are left for the next run", total - answered)
     return GeocodingRun(answered, total - answered)
 
 
-def _patiently(geocoder: Geocoder, attempts: int, backoff_seconds: float):
+def _in_chunks(keys: DataFrame, chunks: int) -> Iterator[DataFrame]:
+    """Split the keys once, into a scratch table, so that each chunk reads only its own."""
+    if not chunks:
+        return
+    with Scratch(keys.sparkSession, "geocoding") as scratch:
+        work = ParquetTable(keys.sparkSession, scratch.path, "work", keys.schema, "chunk int")
+        chunk_of = F.pmod(F.xxhash64("address_key"), F.lit(chunks))
+        work.append(keys.withColumn("chunk", chunk_of).hint("rebalance", "chunk"))
+        for partition in sorted(work.partitions()):
+            yield work.read([partition])
+
+
+def _patiently(geocoder: Geocoder, attempts: int, backoff_seconds: float) -> Callable:
     """A ``mapInPandas`` function that retries each address and gives null if all attempts fail."""
 
     def ask(key: str) -> str | None:

@@ -8,6 +8,7 @@ means: training aggregates the trips once by route and once by hour, and scoring
 
 import logging
 from dataclasses import astuple, dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -179,16 +180,16 @@ class TripModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TripModel":
         """The newest model saved under ``path``."""
-        saved = Snapshots(spark, path, _TABLES)
-        spec = saved.read("spec").first()
+        saved = Snapshots(spark, path, _TABLES).read()
+        spec = saved["spec"].first()
         if spec is None:
             raise FileNotFoundError(f"no model is saved under {path}")
-        stored = saved.read("effects")
+        stored = saved["effects"]
         effects = {
             Term(**term.asDict()): Lookup.of(stored.where(F.col("term") == term.name).drop("term"))
             for term in spec.terms
         }
-        return cls(spec.intercept, effects, saved.read("zones"))
+        return cls(spec.intercept, effects, saved["zones"])
 
 
 def evaluate(
@@ -209,6 +210,15 @@ def evaluate(
     return Evaluation(*figures.first())
 
 
+def split_by_year(facts: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The facts picked up before a year, and the others.
+
+    A fact lies in its file's month, and a filter on that column lets the scan skip whole files.
+    """
+    is_earlier = F.col("source_month") < date(year, 1, 1)
+    return facts.where(is_earlier), facts.where(~is_earlier)
+
+
 def train_and_test(
     facts: DataFrame, zones: DataFrame, target: Target, first_test_year: int, path: str
 ) -> tuple[DataFrame, Evaluation]:
@@ -217,9 +227,7 @@ def train_and_test(
     The model is saved under ``path``, and its evaluation is added to ``evaluations`` there.
     """
     spark = facts.sparkSession
-    usable = facts.where(F.col(target.column) > 0)
-    is_training = F.col("pickup_year") < first_test_year
-    training, held_out = usable.where(is_training), usable.where(~is_training)
+    training, held_out = split_by_year(facts, first_test_year)
     model = TripModel.fit(training, zones, target)
     evaluation, _ = concurrently(
         spark, [partial(evaluate, model, training, held_out, target), partial(model.save, path)]
@@ -227,4 +235,4 @@ def train_and_test(
     log.info("%s: %s", target.column, evaluation)
     evaluations = ParquetTable(spark, path, "evaluations", _EVALUATION_SCHEMA)
     evaluations.append(local_frame(spark, [astuple(evaluation)], evaluations.schema))
-    return model.predict(held_out, "predicted"), evaluation
+    return model.predict(held_out.where(F.col(target.column) > 0), "predicted"), evaluation

@@ -3,14 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.estimator.addresses import address_zones
 from tripmart.estimator.estimates import address_lookup
+from tripmart.models import trip_model
 from tripmart.models.clusters import cluster_zones
 from tripmart.models.forecast import backtest_year
 from tripmart.models.scoring import score_requests
-from tripmart.models.trip_model import DURATION, PRICE, Target, TripModel, train_and_test
+from tripmart.models.trip_model import DURATION, PRICE, Target, TripModel
 from tripmart.plans.inputs import read_facts, read_zones
 from tripmart.session import concurrently
 from tripmart.sources.dataset import read_tables
@@ -24,7 +24,7 @@ def _held_out_predictions(
 ) -> DataFrame:
     facts, zones = read_facts(spark, data_dir), read_zones(spark, data_dir)
     path = Scratch(spark, "model").path
-    held_out, _ = train_and_test(facts, zones, target, FIRST_TEST_YEAR, path)
+    held_out, _ = trip_model.train_and_test(facts, zones, target, FIRST_TEST_YEAR, path)
     return held_out.select(
         "pickup_datetime", "pickup_location_id", "dropoff_location_id", target.column, "predicted"
     ).toDF("pickup_datetime", "pulocationid", "dolocationid", actual, predicted)
@@ -42,7 +42,7 @@ def learn_trip_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered by duration and price models that were saved and loaded again."""
-    training = read_facts(spark, data_dir).where(F.col("pickup_year") < FIRST_TEST_YEAR)
+    training, _ = trip_model.split_by_year(read_facts(spark, data_dir), FIRST_TEST_YEAR)
     zones, models = read_zones(spark, data_dir), Scratch(spark, "models")
 
     def through_storage(target: Target) -> TripModel:

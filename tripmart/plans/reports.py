@@ -69,7 +69,7 @@ def labelled_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = revenue.labelled_trips(trip_facts(raw, zones), zones)
     root = Scratch(spark, "extract").path
     extract = ParquetTable(spark, root, "labelled_trips", flat.schema, "trip_month date")
-    extract.overwrite(flat.withColumn("trip_month", month_start(F.col("pickup_date"))))
+    extract.append(flat.withColumn("trip_month", month_start(F.col("pickup_date"))))
     return extract.rows()
 
 

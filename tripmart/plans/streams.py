@@ -52,10 +52,7 @@ def stream_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, root = read_table(spark, data_dir, "raw_trips"), Scratch(spark, "live").path
     job = partial(aggregates.start_revenue_cube, zones=read_zones(spark, data_dir), root=root)
     replay_in_waves(raw, _scattered("lpep_pickup_datetime"), job)
-    cells = aggregates.revenue_cube_table(spark, root).read()
-    return cells.select(
-        "pickup_borough", "payment_type", "grouping_level", "num_trips", "revenue", "avg_tip_amount"
-    )
+    return aggregates.revenue_cube_table(spark, root).rows()
 
 
 def stream_route_averages(spark: SparkSession, data_dir: str) -> DataFrame:

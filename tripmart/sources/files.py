@@ -37,8 +37,13 @@ class Folder:
         uri = self._fs.makeQualified(self._entry()).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._entry())
+    def create(self, name: str = "") -> None:
+        """Make this folder, or one within it."""
+        self._fs.mkdirs(self._entry(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a pattern, relative to this folder and sorted."""
@@ -70,6 +75,7 @@ class Folder:
         """Rename an entry within this folder, never onto something that exists."""
         if self.exists(new_name):
             raise FileExistsError(self / new_name)
+        self.create(posixpath.dirname(new_name))
         if not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 

@@ -15,12 +15,12 @@ def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
     reads only that one column. The shuffle spreads a large value over many tasks.
     """
     pieces = frame.groupBy(F.spark_partition_id().alias("task"), column).count()
-    files, rows, last_task, values = pieces.agg(
-        F.count("*"), F.sum("count"), F.max("task"), F.approx_count_distinct(column)
+    files, rows, tasks, values = pieces.agg(
+        F.count("*"), F.sum("count"), *map(F.approx_count_distinct, ("task", column))
     ).first()
     if not files:
         return frame
-    is_scattered = files > 2 * values + rows / _ROWS_OF_A_WORTHWHILE_FILE
-    usable_tasks = min(values, frame.sparkSession.sparkContext.defaultParallelism)
-    is_cramped = last_task + 1 <= usable_tasks / 2
+    worthwhile_files = values + rows // _ROWS_OF_A_WORTHWHILE_FILE
+    usable_tasks = min(worthwhile_files, frame.sparkSession.sparkContext.defaultParallelism)
+    is_scattered, is_cramped = files > 2 * worthwhile_files, 2 * tasks <= usable_tasks
     return frame.hint("rebalance", column) if is_scattered or is_cramped else frame

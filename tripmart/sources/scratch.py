@@ -32,9 +32,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder that is removed when the application ends.
+    """A new, uniquely named folder in the shared folder, unless a ``parent`` is given.
 
-    It lies in the shared folder unless a ``parent`` is given.
+    It is removed at the end of a ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
@@ -44,6 +44,9 @@ class Scratch(Folder):
         self.create()
         self._fs.deleteOnExit(self._entry())
 
-    def discard(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
         self._fs.delete(self._entry(), True)
+        self._fs.cancelDeleteOnExit(self._entry())

@@ -1,17 +1,22 @@
-"""Stored Parquet tables whose writes can be repeated after a failure."""
+"""Stored Parquet tables whose writes can be repeated after a failure and destroy nothing."""
 
 import secrets
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.session import concurrently, local_frame
 from tripmart.sources.files import Folder
+from tripmart.sources.scratch import Scratch
 
+# The values of a table's partition columns, as text. A table without any has the one partition ().
 Partition = tuple[str, ...]
 
+REPLACED = "_replaced"
+
 
 def _as_struct(schema: StructType | str) -> StructType:
     if isinstance(schema, StructType):
@@ -23,7 +28,8 @@ class ParquetTable:
     """The table ``name`` under ``root``: plain Parquet with a declared schema.
 
     Columns are written by name. ``partitions`` declares further columns that become folders.
-    One writer at a time is assumed.
+    Stored rows that a write replaces are kept in the root's ``_replaced`` folder, so that a bad
+    delivery can be undone. One writer at a time is assumed.
     """
 
     def __init__(
@@ -36,48 +42,49 @@ class ParquetTable:
     ):
         self.spark = spark
         self.name = name
-        self.folder = Folder(spark, f"{root}/{name}")
         self.schema = _as_struct(schema)
+        self._root = Folder(spark, root)
         self._partitions = _as_struct(partitions)
         self._stored = StructType([*self.schema, *self._partitions])
+        self._overwritten: set[Partition] = set()
 
-    def is_written(self) -> bool:
-        """Whether any write has been committed."""
-        if self._partitions.names:
-            return bool(self.partitions())
-        return bool(self.folder.glob("*.parquet"))
+    def create(self) -> None:
+        """Make the table's folder."""
+        self._root.create(self.name)
 
-    def partitions(self) -> set[Partition]:
-        """The stored partitions' values as text, from the folder names alone."""
-        pattern = "/".join(f"{name}=*" for name in self._partitions.names)
-        return {
-            tuple(level.partition("=")[2] for level in path.split("/"))
-            for path in self.folder.glob(pattern)
-        }
+    def exists(self) -> bool:
+        return self._root.exists(self.name)
+
+    def _path(self, partition: Partition) -> str:
+        """A partition's folder, relative to the root."""
+        levels = map("=".join, zip(self._partitions.names, partition, strict=True))
+        return "/".join([self.name, *levels])
 
-    def _partition_path(self, values: Partition) -> str:
-        levels = map("=".join, zip(self._partitions.names, values, strict=True))
-        return self.folder / "/".join(levels)
+    def _partitions_in(self, root: Folder) -> set[Partition]:
+        found = root.glob(self._path(("*",) * len(self._partitions)))
+        return {tuple(level.partition("=")[2] for level in path.split("/")[1:]) for path in found}
+
+    def partitions(self) -> set[Partition]:
+        """The stored partitions, from the folder names alone."""
+        return self._partitions_in(self._root)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows with their partition columns; none if the table was never created.
 
         Naming ``partitions`` reads those of them that exist, without listing the others' files.
         """
-        if partitions is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = sorted(map(self._partition_path, self.partitions().intersection(partitions)))
+        wanted = [self.name] if partitions is None else sorted(map(self._path, partitions))
+        paths = [self._root / path for path in wanted if self._root.exists(path)]
         if not paths:
             return local_frame(self.spark, [], self._stored)
-        reader = self.spark.read.schema(self._stored).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(self._stored).option("basePath", self._root / self.name)
         return reader.parquet(*paths)
 
     def rows(self) -> DataFrame:
         """All rows without the partition columns."""
         return self.read().select(*self.schema.names)
 
-    def _writer(self, frame: DataFrame):
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
         conformed = frame.select(*self._stored.names).to(self._stored)
         return conformed.write.partitionBy(*self._partitions.names)
 
@@ -86,39 +93,41 @@ class ParquetTable:
         # By default all jobs stage under one attempt number, and this one would then also commit
         # the files that a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(frame).mode("append").options(**attempt).parquet(self.folder.path)
+        self._writer(frame).mode("append").options(**attempt).parquet(self._root / self.name)
 
     def overwrite(self, frame: DataFrame) -> None:
         """Replace the partitions that the frame has rows for, or an unpartitioned table's rows.
 
-        Spark stages new partitions and swaps them in when the job commits. A failed job
-        therefore leaves a partitioned table as it was, and the frame may read from it.
+        The new rows are written aside and swapped in once they are complete. A failed Spark job
+        therefore leaves the table as it was, and the frame may read from the table.
         """
-        writer = self._writer(frame).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
+        with Scratch(self.spark, "_staging", parent=self._root.path) as staging:
+            self._writer(frame).parquet(staging / self.name)
+            written = self._partitions_in(staging)
+            # What this very object wrote earlier, as a stream does in every batch, is not kept.
+            self._move(written & self._overwritten, to=f"{staging.name}/superseded/")
+            self.withdraw(written)
+            self._move(written, source=f"{staging.name}/")
+        self._overwritten |= written
 
     def write_partitions(self, frame: DataFrame, partitions: Iterable[Partition]) -> None:
         """Like ``overwrite``, for a frame whose partitions are known.
 
-        If all of them are new, there is nothing to swap and the files are moved only once.
+        If all of them are new, there is nothing to swap and they are written in place.
         """
         if self.partitions().isdisjoint(partitions):
             self.append(frame)
         else:
             self.overwrite(frame)
 
-    def empty(self, partitions: Iterable[Partition]) -> None:
-        """Overwrite stored partitions with no rows, which ``overwrite`` cannot express."""
-        wanted = set(partitions)
-        if not wanted:
-            return
-        nothing = local_frame(self.spark, [], self.schema)
-
-        def write_nothing(values: Partition) -> None:
-            nothing.write.mode("overwrite").parquet(self._partition_path(values))
+    def withdraw(self, partitions: Iterable[Partition]) -> None:
+        """Take partitions out of the table and keep them under ``_replaced/<time>``."""
+        self._move(partitions, to=f"{REPLACED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}/")
 
-        stored = wanted & self.partitions()
-        concurrently(self.spark, [partial(write_nothing, values) for values in stored])
+    def _move(self, partitions: Iterable[Partition], source: str = "", to: str = "") -> None:
+        for path in sorted(map(self._path, partitions)):
+            if self._root.exists(source + path):
+                self._root.move(source + path, to + path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Update and insert rows by key, rewriting only the partitions that they fall in.
@@ -139,27 +148,27 @@ class Snapshots:
 
     _MARKER = "_COMPLETE"
 
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, str]):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, StructType | str]):
+        self._spark = spark
+        self._folder = Folder(spark, path)
         self._schemas = schemas
 
-    def _table(self, version: str, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, self.folder / version, name, self._schemas[name])
+    def _table(self, version: int, name: str) -> ParquetTable:
+        return ParquetTable(self._spark, self._folder / f"v{version}", name, self._schemas[name])
+
+    def _highest_version(self, pattern: str) -> int:
+        return max((int(path.split("/")[0][1:]) for path in self._folder.glob(pattern)), default=0)
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the newest complete version; it has no rows before the first."""
-        markers = self.folder.glob(f"v[0-9]*/{self._MARKER}")
-        if not markers:
-            return local_frame(self.spark, [], self._schemas[name])
-        return self._table(markers[-1].split("/")[0], name).read()
+    def read(self) -> dict[str, DataFrame]:
+        """The tables of the newest complete version; they have no rows before the first."""
+        version = self._highest_version(f"v[0-9]*/{self._MARKER}")
+        return {name: self._table(version, name).read() for name in self._schemas}
 
     def write(self, **tables: DataFrame) -> None:
         """Store every table as the next version."""
-        begun = [int(name[1:]) for name in self.folder.glob("v[0-9]*")]
-        version = f"v{max(begun, default=0) + 1:08d}"
+        version = self._highest_version("v[0-9]*") + 1
         writes = [
             partial(self._table(version, name).append, tables[name]) for name in self._schemas
         ]
-        concurrently(self.spark, writes)
-        self.folder.touch(f"{version}/{self._MARKER}")
+        concurrently(self._spark, writes)
+        self._folder.touch(f"v{version}/{self._MARKER}")

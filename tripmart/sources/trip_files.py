@@ -47,6 +47,21 @@ def delivered_months(spark: SparkSession, source: str) -> list[date]:
     return [parse_month(match[1]) for match in matches if match]
 
 
+def split_by_size(
+    spark: SparkSession, source: str, months: Iterable[date], max_bytes: int
+) -> list[list[date]]:
+    """The months in order, in runs whose files take at most ``max_bytes`` or are a single one."""
+    folder, runs, filled = Folder(spark, source), [], 0
+    for month in sorted(months):
+        size = folder.size(file_name(month))
+        if not runs or filled + size > max_bytes:
+            runs.append([])
+            filled = 0
+        runs[-1].append(month)
+        filled += size
+    return runs
+
+
 def scan_trip_months(
     spark: SparkSession, source: str, months: Iterable[date] | None = None
 ) -> DataFrame:
@@ -119,14 +134,12 @@ def write_trip_months(trips: DataFrame, target: str) -> None:
     under its final name only when it is complete, and no existing file is replaced.
     """
     folder = Folder(trips.sparkSession, target)
-    staging = Scratch(trips.sparkSession, "staging", parent=target)
     by_month = grouped_for_writing(trips, "source_month").write.partitionBy("source_month")
-    by_month.parquet(staging / "months")
-
-    parts = defaultdict(list)
-    for path in folder.glob(f"{staging.name}/months/source_month=*/*.parquet"):
-        parts[path.rpartition("/")[0]].append(path)
-    for partition, paths in parts.items():
-        month = date.fromisoformat(partition.rpartition("=")[2])
-        folder.move(paths[0] if len(paths) == 1 else partition, file_name(month))
-    staging.discard()
+    with Scratch(trips.sparkSession, "_staging", parent=target) as staging:
+        by_month.parquet(staging / "months")
+        parts = defaultdict(list)
+        for path in folder.glob(f"{staging.name}/months/source_month=*/*.parquet"):
+            parts[path.rpartition("/")[0]].append(path)
+        for partition, paths in parts.items():
+            month = date.fromisoformat(partition.rpartition("=")[2])
+            folder.move(paths[0] if len(paths) == 1 else partition, file_name(month))

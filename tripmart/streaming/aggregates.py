@@ -23,10 +23,10 @@ _SECONDS_PER_DAY = 86_400
 
 def revenue_cube_table(spark: SparkSession, root: str) -> ParquetTable:
     schema = (
-        "pickup_borough string, payment_type int, num_trips bigint, revenue decimal(28,2), "
-        "avg_tip_amount double"
+        "pickup_borough string, payment_type int, grouping_level int, num_trips bigint, "
+        "revenue decimal(28,2), avg_tip_amount double"
     )
-    return ParquetTable(spark, root, "live_revenue_cube", schema, "grouping_level int")
+    return ParquetTable(spark, root, "live_revenue_cube", schema)
 
 
 def route_averages_table(spark: SparkSession, root: str) -> ParquetTable:
@@ -43,7 +43,7 @@ def daily_demand_table(spark: SparkSession, root: str) -> ParquetTable:
 
 
 def _upsert_into(table: ParquetTable, keys: list[str]) -> runner.Sink:
-    def upsert(changes: DataFrame, _: int) -> None:
+    def upsert(changes: DataFrame, _: str) -> None:
         changes.persist()
         try:
             table.upsert(changes, keys)
@@ -72,7 +72,7 @@ def start_revenue_cube(
     )
     table = revenue_cube_table(raw.sparkSession, root)
 
-    def store(all_cells: DataFrame, _: int) -> None:
+    def store(all_cells: DataFrame, _: str) -> None:
         totals = cube(
             all_cells,
             keys,

@@ -11,7 +11,7 @@ from tripmart.streaming import runner
 
 
 def answers_table(spark: SparkSession, root: str) -> ParquetTable:
-    return ParquetTable(spark, root, "trip_estimates", ESTIMATES_SCHEMA, "batch bigint")
+    return ParquetTable(spark, root, "trip_estimates", ESTIMATES_SCHEMA, "batch string")
 
 
 def start_request_estimates(
@@ -29,8 +29,8 @@ def start_request_estimates(
     addresses, averages = address_lookup(address_zones), Lookup.of(route_averages)
     table = answers_table(requests.sparkSession, root)
 
-    def answer(batch: DataFrame, number: int) -> None:
+    def answer(batch: DataFrame, name: str) -> None:
         answers = answer_requests(batch, addresses, averages)
-        table.overwrite(answers.withColumn("batch", F.lit(number)))
+        table.overwrite(answers.withColumn("batch", F.lit(name)))
 
     return runner.start(requests, answer, progress_dir, every=every)

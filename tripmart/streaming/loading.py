@@ -1,7 +1,5 @@
 """Loading trips into the warehouse continuously."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +16,8 @@ def start_trip_load(
     Each batch is a delivery of its own, named after the stream and the batch number. A batch that
     is repeated after a failure overwrites its own partitions and adds no date pair twice.
     """
-    stream_name = hashlib.sha256(progress_dir.encode()).hexdigest()[:8]
 
-    def load(batch: DataFrame, number: int) -> None:
-        TripBatch.prepare(warehouse, batch, f"stream-{stream_name}-{number}").add()
+    def load(batch: DataFrame, name: str) -> None:
+        TripBatch.prepare(warehouse, batch, delivery=name).add()
 
     return runner.start(raw, load, progress_dir, every=every)

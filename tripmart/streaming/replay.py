@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.sources.files import Folder
 from tripmart.sources.scratch import Scratch
 from tripmart.streaming.runner import read_inbox
 
@@ -19,15 +18,10 @@ def replay_in_waves(
     it has caught up, as it would under a scheduler. Every later start is thus a restart.
     """
     spark = rows.sparkSession
-    scratch = Scratch(spark, "replay")
-    try:
+    with Scratch(spark, "replay") as scratch:
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(scratch / "pending")
-        inbox = Folder(spark, scratch / "inbox")
-        inbox.create()
         numbers = sorted(int(path.rpartition("=")[2]) for path in scratch.glob("pending/wave=*"))
         for number in numbers:
             scratch.move(f"pending/wave={number}", f"inbox/wave-{number}")
-            stream = read_inbox(spark, inbox.path, rows.schema)
+            stream = read_inbox(spark, scratch / "inbox", rows.schema)
             start_job(stream, scratch / "progress").awaitTermination()
-    finally:
-        scratch.discard()

@@ -1,12 +1,14 @@
 """Reading an inbox of arriving files and running a sink over it."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-Sink = Callable[[DataFrame, int], None]
+# Takes a batch and its name, which is unique across streams and the same if the batch is repeated.
+Sink = Callable[[DataFrame, str], None]
 
 
 def read_inbox(
@@ -28,6 +30,12 @@ def start(
     resumes. The query polls at the interval ``every``, such as ``"1 minute"``. Without one it
     handles what has arrived and then stops.
     """
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        # Spark keeps a query's id in its progress folder, so the id survives restarts.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        sink(batch, f"stream-{uuid.UUID(query_id).hex}-{number}")
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_dir)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(sink).start()
+    return timed.foreachBatch(deliver).start()

@@ -108,10 +108,10 @@ class TripBatch:
         names = {month.isoformat() for month in months or [each.month for each in self.reports]}
         self.write_rows()
         with_held = {report.partition for report in self.reports if report.quarantined}
-        _empty_others(self.warehouse.trip_fact, names, self._fact_partitions)
-        _empty_others(self.warehouse.quarantine, names, with_held)
+        _withdraw_others(self.warehouse.trip_fact, names, self._fact_partitions)
+        _withdraw_others(self.warehouse.quarantine, names, with_held)
         self.write_dates()
-        _empty_others(self.warehouse.datetime_dim, names, self._date_partitions)
+        _withdraw_others(self.warehouse.datetime_dim, names, self._date_partitions)
 
     def add(self) -> None:
         """Add the batch to what its months already hold."""
@@ -151,8 +151,8 @@ class TripBatch:
         return dates.repartition(max(tasks, 1), "source_month")
 
 
-def _empty_others(table: ParquetTable, months: set[str], keep: set[Partition]) -> None:
-    table.empty(each for each in table.partitions() - keep if each[0] in months)
+def _withdraw_others(table: ParquetTable, months: set[str], keep: set[Partition]) -> None:
+    table.withdraw(each for each in table.partitions() - keep if each[0] in months)
 
 
 def _profile(raw: DataFrame, zones: DataFrame) -> DataFrame:

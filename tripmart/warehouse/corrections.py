@@ -57,7 +57,7 @@ def replay_quarantine(warehouse: Warehouse) -> list[MonthReport]:
     remaining = Lookup.measured(affected).join(held.where(~is_released), partition, "left_semi")
     warehouse.quarantine.overwrite(remaining.withColumn("replays", F.col("replays") + 1))
     drained = affected.where("all").select(*partition).collect()
-    warehouse.quarantine.empty((month.isoformat(), delivery) for month, delivery in drained)
+    warehouse.quarantine.withdraw((month.isoformat(), delivery) for month, delivery in drained)
     return batch.reports
 
 
@@ -87,13 +87,13 @@ def late_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
 def merge_late_trips(warehouse: Warehouse, raw: DataFrame) -> list[MonthReport]:
     """Add the late and early trips to their own months, without rewriting those months' facts.
 
-    ``raw`` must hold all delivered files. The result replaces that of any earlier merge, so
+    ``raw`` must hold all loaded files. The result replaces that of any earlier merge, so
     merging again adds nothing.
     """
     batch = TripBatch.prepare(warehouse, checkpoint(late_trips(raw, warehouse.zones())), LATE)
     batch.add()
     current = {report.partition for report in batch.reports}
-    warehouse.trip_fact.empty(
+    warehouse.trip_fact.withdraw(
         each for each in warehouse.trip_fact.partitions() - current if each[1] == LATE
     )
     return batch.reports

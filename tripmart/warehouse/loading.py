@@ -15,7 +15,7 @@ from tripmart.operators.sampling import DEFAULT_DROP, DEFAULT_SEED, downsample
 from tripmart.schemas import TRIP_FILE
 from tripmart.sources.scratch import Scratch
 from tripmart.sources.tables import ParquetTable
-from tripmart.sources.trip_files import delivered_months, scan_trip_months
+from tripmart.sources.trip_files import delivered_months, scan_trip_months, split_by_size
 from tripmart.warehouse.batch import MONTHLY_FILE, MonthReport, TripBatch
 from tripmart.warehouse.store import Warehouse
 
@@ -27,6 +27,8 @@ LAST_BACKFILL_MONTH = date(2023, 12, 1)
 
 LOADED, NO_FILE, NO_FACTS = "loaded", "no_file", "no_facts"
 
+_STEP_BYTES = 2**40
+
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -62,8 +64,7 @@ def load_months(
     if not months:
         return []
     raw = scan_trip_months(warehouse.spark, source, months)
-    scratch = Scratch(warehouse.spark, "sample")
-    try:
+    with Scratch(warehouse.spark, "sample") as scratch:
         if drop:
             # The load reads its input up to three times, and sampling costs a shuffle each time.
             sample = ParquetTable(warehouse.spark, scratch.path, "trips", raw.schema)
@@ -71,8 +72,6 @@ def load_months(
             raw = sample.read()
         batch = TripBatch.prepare(warehouse, raw)
         batch.replace_months(months)
-    finally:
-        scratch.discard()
     return batch.reports
 
 
@@ -97,18 +96,23 @@ def backfill(
     last: date = LAST_BACKFILL_MONTH,
     drop: float = DEFAULT_DROP,
     seed: int = DEFAULT_SEED,
+    step_bytes: int = _STEP_BYTES,
 ) -> list[MonthReport]:
     """Create the warehouse if need be and load every delivered month from ``first`` to ``last``.
 
-    Completed months are skipped, so a rerun changes nothing and an interrupted backfill is
-    resumed by running it again.
+    Months are loaded together, in steps of up to ``step_bytes`` of files. Completed months are
+    skipped, so a rerun changes nothing, and an interrupted backfill that is run again repeats at
+    most one step.
     """
     warehouse.create(zones)
     wanted = set(month_range(first, last)) - completed_months(warehouse)
     delivered = wanted.intersection(delivered_months(warehouse.spark, source))
     if absent := sorted(wanted - delivered):
         log.warning("no file for %s", ", ".join(f"{month:%Y-%m}" for month in absent))
-    return load_months(warehouse, source, delivered, drop, seed)
+    reports = []
+    for months in split_by_size(warehouse.spark, source, delivered, step_bytes):
+        reports += load_months(warehouse, source, months, drop, seed)
+    return reports
 
 
 def month_to_load(warehouse: Warehouse) -> date:

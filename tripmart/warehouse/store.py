@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.codes import CODES
+from tripmart.functions.codes import CODE_KEYS, CODES
 from tripmart.functions.numbers import money_sum
 from tripmart.operators import dimensions, integrity
 from tripmart.schemas import (
@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 # a replay and so on. Repeating a delivery overwrites its own partition and nothing else.
 _BY_DELIVERY = "source_month date, delivery string"
 _QUARANTINE = T.StructType([*TRIP_FILE, T.StructField("replays", T.IntegerType())])
-_ROUTE_BUCKETS = 4
 
 
 class Warehouse:
@@ -43,26 +42,25 @@ class Warehouse:
         self.trip_fact = table("trip_fact", TRIP_FACT, _BY_DELIVERY)
         self.quarantine = table("quarantine", _QUARANTINE, _BY_DELIVERY)
         self.datetime_dim = table(DATETIME_DIM.name, DATETIME_DIM.schema, "source_month date")
-        self.location_dim = table(LOCATION_DIM.name, LOCATION_DIM.schema, "bucket int")
+        self.location_dim = table(LOCATION_DIM.name, LOCATION_DIM.schema)
         self.code_dims = [table(code.dimension.name, code.dimension.schema) for code in CODES]
 
     def require_created(self) -> None:
         """Raise if the root holds no warehouse; loading there would quarantine every trip."""
-        has_codes = all(table.is_written() for table in self.code_dims)
-        if not (has_codes and self.location_dim.folder.exists()):
+        if not all(table.exists() for table in (self.location_dim, *self.code_dims)):
             raise FileNotFoundError(f"there is no warehouse at {self.root}; backfill creates one")
 
     def create(self, zones: DataFrame) -> "Warehouse":
         """Create the seven tables and fill the route and code dimensions, where not yet done."""
-        self.trip_fact.folder.create()
-        self.datetime_dim.folder.create()
+        self.trip_fact.create()
+        self.datetime_dim.create()
         members = dimensions.code_dimensions(self.spark)
         writes = [
             partial(table.overwrite, members[table.name].coalesce(1))
             for table in self.code_dims
-            if not table.is_written()
+            if not table.exists()
         ]
-        if not self.location_dim.is_written():
+        if not self.location_dim.exists():
             writes.append(partial(self.write_zones, zones))
         concurrently(self.spark, writes)
         return self
@@ -75,8 +73,7 @@ class Warehouse:
         reported, _ = concurrently(self.spark, [overlong.collect, check_key])
         for (zone_id,) in reported:
             log.warning("zone %s has a name of over %d characters", zone_id, TEXT_LIMIT)
-        bucket = F.pmod("pickup_location_id", F.lit(_ROUTE_BUCKETS)).cast("int")
-        self.location_dim.overwrite(routes.withColumn("bucket", bucket).hint("rebalance", "bucket"))
+        self.location_dim.overwrite(routes)
 
     def zones(self) -> DataFrame:
         """The zone list that the route dimension was built from."""
@@ -124,18 +121,16 @@ class Warehouse:
         as a new year has begun.
         """
         latest = F.max(F.make_date("pickup_year", "pickup_month", F.lit(1)))
-        for partition in sorted(self.datetime_dim.partitions(), reverse=True):
-            # A month whose reissue had no facts is still listed, but empty.
-            if month := self.datetime_dim.read([partition]).agg(latest).first()[0]:
-                return month
-        return None
+        last_partition = sorted(self.datetime_dim.partitions())[-1:]
+        return self.datetime_dim.read(last_partition).agg(latest).first()[0]
 
     def key_violations(self) -> DataFrame:
         """Every primary and foreign key violation among the stored tables."""
         tables = self.tables()
+        sets = [[DATETIME_DIM.key], [LOCATION_DIM.key], list(CODE_KEYS)]
         keys = [dimension.key for dimension in DIMENSIONS]
-        used = integrity.key_values(tables[self.trip_fact.name], keys)
-        return integrity.star_key_violations(used, tables)
+        distinct = tables[self.trip_fact.name].groupingSets(sets, *keys).count()
+        return integrity.star_key_violations(integrity.key_values(distinct, keys), tables)
 
     def verify(self) -> None:
         """Raise ``IntegrityError`` unless all keys are sound."""

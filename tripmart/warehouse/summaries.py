@@ -26,7 +26,7 @@ class RevenueCube:
 
     def read(self) -> DataFrame:
         """The cube as it is now; later refreshes do not change the returned frame."""
-        return self._snapshots.read("cells")
+        return self._snapshots.read()["cells"]
 
     def refresh(self, raw: DataFrame, zones: DataFrame) -> None:
         """Let each given file replace its whole month. Cells left without facts disappear."""
@@ -65,7 +65,7 @@ class RouteHistory:
 
     def totals(self) -> DataFrame:
         """The totals as they are now; later merges do not change the returned frame."""
-        return self._snapshots.read("routes")
+        return self._snapshots.read()["routes"]
 
     def averages(self) -> DataFrame:
         """Each route's trips, mean duration and mean price."""
@@ -73,7 +73,7 @@ class RouteHistory:
 
     def months(self) -> list[date]:
         """The months that have been merged, in order."""
-        return sorted(row.source_month for row in self._snapshots.read("months").collect())
+        return sorted(row.source_month for row in self._snapshots.read()["months"].collect())
 
     def merge(self, raw: DataFrame, zones: DataFrame) -> list[date]:
         """Add the files of months that have not been merged yet, and return those months."""

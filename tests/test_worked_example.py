@@ -123,6 +123,15 @@ def test_sql_binds_parameters(loaded):
     assert loaded.sql(query, {"name": "Credit card"}).first()[0] == 4
 
 
+def test_sql_may_have_its_own_subqueries_cubes_and_order(spark, loaded):
+    query = """
+        WITH dated AS (SELECT * FROM Trip_Fact JOIN datetime_dim USING (datetime_id))
+        SELECT pickup_year AS y, count(*), '{}' FROM dated GROUP BY CUBE (y) ORDER BY y DESC;
+    """
+    assert in_order(loaded.sql(query)) == [(2024, 2, "{}"), (2023, 5, "{}"), (None, 7, "{}")]
+    assert not spark.catalog.tableExists("trip_fact")
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -17,11 +17,8 @@ class IntegrityError(ValueError):
 
 def key_values(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The given columns in long form: one ``key_name`` and textual ``key_value`` per value."""
-    entries = [
-        F.struct(F.lit(key).alias("key_name"), F.col(key).cast("string").alias("key_value"))
-        for key in keys
-    ]
-    return frame.select(F.inline(F.array(*entries)))
+    entries = [f"'{key}', cast(`{key}` AS string)" for key in keys]
+    return frame.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (key_name, key_value)")
 
 
 def primary_key_violations(frame: DataFrame, key: str) -> DataFrame:

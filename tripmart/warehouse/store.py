@@ -97,10 +97,14 @@ class Warehouse:
         }
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
-        """Run SQL over the seven tables, registered as temporary views; ``args`` bind ``:name``."""
-        for name, table in self.tables().items():
-            table.createOrReplaceTempView(name)
-        return self.spark.sql(query, args)
+        """Run one SQL query over the seven tables; ``args`` bind its ``:name`` parameters.
+
+        The table names exist only within the query, so the session's own views are left alone.
+        """
+        tables = self.tables()
+        names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {names} (\n{body}\n)", args, **tables)
 
     def trips(self, dates: bool = True, places: bool = True) -> DataFrame:
         """The stored facts joined to the date and route dimensions, ready for any report."""

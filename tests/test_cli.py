@@ -49,6 +49,10 @@ def test_from_files_to_a_quote(run, spark, tmp_path):
     quote = spark.read.parquet(str(tmp_path / "quote")).first()
     assert (quote.dropoff_zone, quote.avg_duration, quote.avg_price) == ("Birch", 15.0, 12.5)
 
+    history = tmp_path / "history"
+    assert run("merge-history", history, *at).split() == ["2023-12-01", "2024-01-01"]
+    assert "12.5" in run("quote", "2 Oak St", "1 Elm St", *at, *sources, "--history", history)
+
 
 def test_plans_run_by_name(run, awkward_dir):
     assert "green_tripdata_2019-06.parquet" in run("plan", "month_manifest", awkward_dir)

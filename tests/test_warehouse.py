@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import ZONES, data_files, raw_frame, trip, write_monthly_files, zone_frame
 from tests.compare import assert_rows
+from tripmart.operators.cleaning import trip_facts
 from tripmart.operators.integrity import IntegrityError
 from tripmart.schemas import ZONE_UPDATES
 from tripmart.session import local_frame
@@ -200,7 +201,8 @@ def test_a_refreshed_cube_equals_a_fresh_one(spark, zones, tmp_path):
 
 def test_route_history_takes_each_month_once(spark, zones, tmp_path):
     history = RouteHistory(spark, str(tmp_path))
-    assert history.merge(raw_frame(spark, TRIPS[:11]), zones) == [DECEMBER]
-    assert history.merge(raw_frame(spark, TRIPS), zones) == [JANUARY, FEBRUARY]
-    assert history.merge(raw_frame(spark, TRIPS), zones) == []
+    facts = trip_facts(raw_frame(spark, TRIPS), zones)
+    assert history.merge(facts, [DECEMBER]) == [DECEMBER]
+    assert history.merge(facts, [DECEMBER, JANUARY, FEBRUARY]) == [JANUARY, FEBRUARY]
+    assert history.merge(facts, [FEBRUARY]) == []
     assert history.totals().agg(F.sum("trips")).first()[0] == 27

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 from tripmart.estimator import estimates, geocoding
+from tripmart.estimator.addresses import address_zones
 from tripmart.months import parse_month
+from tripmart.operators.joins import Lookup
+from tripmart.operators.routes import route_averages
 from tripmart.operators.sampling import DEFAULT_DROP, DEFAULT_SEED
 from tripmart.reports import revenue
 from tripmart.session import build_session, local_frame
@@ -26,6 +29,7 @@ from tripmart.streaming.loading import start_trip_load
 from tripmart.streaming.runner import read_inbox
 from tripmart.warehouse import corrections, loading, publishing
 from tripmart.warehouse.store import Warehouse
+from tripmart.warehouse.summaries import RouteHistory
 
 _PLAN_MODULES = ("reports", "quality", "loading", "maintenance", "estimator", "models", "streams")
 _DATABASE_VARIABLES = {"user": "TRIPMART_DB_USER", "password": "TRIPMART_DB_PASSWORD"}
@@ -43,6 +47,7 @@ _ARGUMENTS = {
     "--requests": {"required": True, "help": "trip requests as Parquet"},
     "--gazetteer": {"required": True, "help": "stored geocoder answers as Parquet"},
     "--shapes": {"required": True, "help": "the JSON feed of zone shapes"},
+    "--history": {"help": "use these stored route statistics instead of scanning the trips"},
     "--geocoder-url": {"required": True, "help": "URL in which {address} stands for the address"},
     "--jdbc-url": {"required": True, "help": "the database, without credentials"},
     "--inbox": {"required": True, "help": "folder in which Parquet files of raw trips arrive"},
@@ -53,12 +58,14 @@ _ARGUMENTS = {
     "months": {"type": parse_month, "nargs": "+", "metavar": "YYYY-MM"},
     "report": {"choices": ["time", "place", "payment"]},
     "query": {"help": "SQL over the seven tables"},
+    "history": {"help": "folder of the stored route statistics"},
     "zone_ids": {"type": int, "nargs": 2, "metavar": "ZONE_ID"},
     "addresses": {"nargs": 2, "metavar": "ADDRESS"},
     "plan": {"help": "name of a function in tripmart.plans"},
     "data_dir": {"help": "dataset folder"},
 }
 _LOAD = ("--warehouse", "--source", "--drop", "--seed")
+_ESTIMATE = ("--warehouse", "--gazetteer", "--shapes", "--history")
 _RESULT = ("--output", "--show")
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | list | None]
@@ -169,22 +176,33 @@ def _route(spark: SparkSession, args: Namespace) -> DataFrame:
     return estimates.single_route_estimate(_existing_warehouse(spark, args), *args.zone_ids)
 
 
+@_command("merge-history", "--warehouse", "history")
+def _merge_history(spark: SparkSession, args: Namespace) -> list:
+    """Add newly loaded months to stored route statistics, for estimates that scan no trips."""
+    warehouse = _existing_warehouse(spark, args)
+    history = RouteHistory(spark, args.history)
+    return history.merge(warehouse.trips(dates=False), loading.completed_months(warehouse))
+
+
 def _estimates_for(requests: DataFrame, args: Namespace) -> DataFrame:
     spark = requests.sparkSession
+    if args.history:
+        averages = RouteHistory(spark, args.history).averages()
+    else:
+        averages = route_averages(_existing_warehouse(spark, args).trips(dates=False))
     gazetteer = spark.read.schema(schemas.GAZETTEER).parquet(args.gazetteer)
-    history = _existing_warehouse(spark, args).trips(dates=False)
-    return estimates.estimate_trips(
-        requests, gazetteer, scan_zone_shapes(spark, args.shapes), history
-    )
+    resolved = address_zones(gazetteer, scan_zone_shapes(spark, args.shapes))
+    addresses = estimates.address_lookup(resolved)
+    return estimates.answer_requests(requests, addresses, Lookup.of(averages))
 
 
-@_command("estimate", "--warehouse", "--gazetteer", "--shapes", "--requests", *_RESULT)
+@_command("estimate", *_ESTIMATE, "--requests", *_RESULT)
 def _estimate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Duration and price for a table of trip requests."""
     return _estimates_for(spark.read.schema(schemas.TRIP_REQUESTS).parquet(args.requests), args)
 
 
-@_command("quote", "--warehouse", "--gazetteer", "--shapes", "addresses", *_RESULT)
+@_command("quote", *_ESTIMATE, "addresses", *_RESULT)
 def _quote(spark: SparkSession, args: Namespace) -> DataFrame:
     """Duration and price between two addresses."""
     request = (1, *args.addresses, None, None)

@@ -192,12 +192,17 @@ class TripModel:
         return cls(spec.intercept, effects, saved["zones"])
 
 
+def approx_median(facts: DataFrame, target: Target) -> float | None:
+    """About the median of a target's positive values."""
+    value = F.col(target.column).cast("double")
+    return facts.agg(F.percentile_approx(F.when(value > 0, value), 0.5, 1000)).first()[0]
+
+
 def evaluate(
-    model: TripModel, training: DataFrame, held_out: DataFrame, target: Target
+    model: TripModel, held_out: DataFrame, target: Target, baseline: float | None
 ) -> Evaluation:
-    """Measure a model on trips that it has not seen. Medians are approximate."""
+    """Measure a model and a constant on trips that neither has seen. Medians are approximate."""
     actual = F.col(target.column).cast("double")
-    baseline = training.where(actual > 0).agg(F.percentile_approx(actual, 0.5, 1000)).first()[0]
     errors = model.predict(held_out.where(actual > 0), "predicted").select(
         F.abs(actual - F.col("predicted")).alias("model"),
         F.abs(actual - F.lit(baseline)).alias("baseline"),
@@ -228,9 +233,12 @@ def train_and_test(
     """
     spark = facts.sparkSession
     training, held_out = split_by_year(facts, first_test_year)
-    model = TripModel.fit(training, zones, target)
+    model, baseline = concurrently(
+        spark,
+        [partial(TripModel.fit, training, zones, target), partial(approx_median, training, target)],
+    )
     evaluation, _ = concurrently(
-        spark, [partial(evaluate, model, training, held_out, target), partial(model.save, path)]
+        spark, [partial(evaluate, model, held_out, target, baseline), partial(model.save, path)]
     )
     log.info("%s: %s", target.column, evaluation)
     evaluations = ParquetTable(spark, path, "evaluations", _EVALUATION_SCHEMA)

@@ -23,9 +23,7 @@ DISTANCE_TOLERANCE = 1e-12
 
 # Rays run east, so containment is quickest in cells that are wide and flat.
 _CELL_ASPECT = 8
-# The grid is laid over the bulk of the vertices, so that one stray vertex cannot stretch it.
-_EXTENT_QUANTILES = [0.01, 0.99]
-_EXTENT_MARGIN = 0.1
+_QUARTILES = [0.0, 0.25, 0.75, 1.0]
 
 _RING_ID = ("feed_pos", "polygon", "ring")
 
@@ -40,7 +38,7 @@ class _Axis:
 
     @classmethod
     def covering(cls, low: float, high: float, step: float, margin: float) -> "_Axis":
-        margin += step + (high - low) * _EXTENT_MARGIN
+        margin += 2 * step
         return cls(low - margin, step, math.ceil((high - low + 2 * margin) / step))
 
     def index(self, coordinate: Column) -> Column:
@@ -55,6 +53,13 @@ class _Axis:
         return F.when(index.between(1, self.steps - 2), (index + 0.5) * self.step + self.origin)
 
 
+def _bulk(quartiles: list[float] | None) -> tuple[float, float]:
+    """The range of a coordinate without its outliers, so that stray shapes stretch no grid."""
+    least, lower, upper, greatest = quartiles or [0.0] * len(_QUARTILES)
+    fence = 1.5 * (upper - lower)
+    return max(least, lower - fence), min(greatest, upper + fence)
+
+
 @dataclass(frozen=True)
 class _Grid:
     x: _Axis
@@ -65,10 +70,10 @@ class _Grid:
         """Cells about as high as an edge is long, but no smaller than half the ``reach``."""
         count, xs, ys = edges.agg(
             F.count("*"),
-            F.percentile_approx("edge.x1", _EXTENT_QUANTILES, 1000),
-            F.percentile_approx("edge.y1", _EXTENT_QUANTILES, 1000),
+            F.percentile_approx("edge.x1", _QUARTILES, 1000),
+            F.percentile_approx("edge.y1", _QUARTILES, 1000),
         ).first()
-        (west, east), (south, north) = xs or (0, 0), ys or (0, 0)
+        (west, east), (south, north) = _bulk(xs), _bulk(ys)
         span = max(east - west, north - south) or 1.0
         step = max(span / (2 * math.sqrt(count or 1)), reach / 2)
         return cls(

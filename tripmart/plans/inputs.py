@@ -26,6 +26,12 @@ def file_months(raw: DataFrame) -> DataFrame:
     return raw.select("source_month").distinct()
 
 
+def dataset_months(spark: SparkSession, data_dir: str) -> list[date]:
+    """The months of the dataset's trip files, in order."""
+    months = file_months(read_table(spark, data_dir, "raw_trips")).collect()
+    return sorted(row.source_month for row in months)
+
+
 def staged_source(raw: DataFrame) -> str:
     """A scratch folder with the rows laid out as the monthly files that loads read."""
     source = Scratch(raw.sparkSession, "trip-files").path

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         source_month,
         reason,
@@ -21,5 +21,5 @@ SELECT
     count(*) FILTER (is_clean AND is_unfit) AS type_violations,
     if(key_violations + type_violations > 0, 'refused', 'loaded') AS status,
     if(status = 'loaded', clean_rows, 0) AS facts_stored
-FROM judged
+FROM marked
 GROUP BY source_month

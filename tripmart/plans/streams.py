@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.estimator.addresses import store_address_zones
 from tripmart.functions.clock import months_apart
 from tripmart.functions.numbers import money_sum
-from tripmart.plans.inputs import empty_warehouse, read_zones
+from tripmart.plans.inputs import dataset_months, empty_warehouse, read_facts, read_zones
 from tripmart.sources.dataset import read_table, read_tables
 from tripmart.sources.scratch import Scratch
 from tripmart.streaming import aggregates, estimates
@@ -73,12 +73,12 @@ def stream_zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers once all requests have arrived."""
-    raw, requests, gazetteer, shapes = read_tables(
-        spark, data_dir, "raw_trips", "trip_requests", "gazetteer", "zone_shapes"
+    requests, gazetteer, shapes = read_tables(
+        spark, data_dir, "trip_requests", "gazetteer", "zone_shapes"
     )
     root = Scratch(spark, "estimator")
     history = RouteHistory(spark, root / "route_history")
-    history.merge(raw, read_zones(spark, data_dir))
+    history.merge(read_facts(spark, data_dir), dataset_months(spark, data_dir))
     job = partial(
         estimates.start_request_estimates,
         address_zones=store_address_zones(gazetteer, shapes, root.path).read(),

@@ -39,6 +39,7 @@ class ParquetTable:
         name: str,
         schema: StructType | str,
         partitions: str = "",
+        write_options: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.name = name
@@ -46,6 +47,7 @@ class ParquetTable:
         self._root = Folder(spark, root)
         self._partitions = _as_struct(partitions)
         self._stored = StructType([*self.schema, *self._partitions])
+        self._write_options = write_options or {}
         self._overwritten: set[Partition] = set()
 
     def create(self) -> None:
@@ -86,7 +88,7 @@ class ParquetTable:
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         conformed = frame.select(*self._stored.names).to(self._stored)
-        return conformed.write.partitionBy(*self._partitions.names)
+        return conformed.write.options(**self._write_options).partitionBy(*self._partitions.names)
 
     def append(self, frame: DataFrame) -> None:
         """Add rows."""

@@ -17,6 +17,8 @@ from tripmart.reports.revenue import trips_and_revenue
 from tripmart.sources.tables import ParquetTable
 from tripmart.streaming import runner
 
+# The state grows with the zones, never with the trips.
+_STATE_PARTITIONS = 4
 _ROUTE_BUCKETS = 4
 _SECONDS_PER_DAY = 86_400
 
@@ -82,7 +84,7 @@ def start_revenue_cube(
         )
         table.overwrite(totals.where(F.col("num_trips") > 0))
 
-    return runner.start(cells, store, progress_dir, "complete", every)
+    return runner.start(cells, store, progress_dir, "complete", every, _STATE_PARTITIONS)
 
 
 def start_route_averages(
@@ -97,7 +99,7 @@ def start_route_averages(
         .withColumn("bucket", F.pmod("zone_a", F.lit(_ROUTE_BUCKETS)).cast("int"))
     )
     sink = _upsert_into(route_averages_table(raw.sparkSession, root), routes.ROUTE)
-    return runner.start(changed, sink, progress_dir, "update", every)
+    return runner.start(changed, sink, progress_dir, "update", every, _STATE_PARTITIONS)
 
 
 def start_zone_daily_demand(
@@ -125,4 +127,4 @@ def start_zone_daily_demand(
         .select("zone_id", "trip_date", "trips", "revenue", F.year("trip_date").alias("trip_year"))
     )
     sink = _upsert_into(daily_demand_table(raw.sparkSession, root), ["zone_id", "trip_date"])
-    return runner.start(changed, sink, progress_dir, "update", every)
+    return runner.start(changed, sink, progress_dir, "update", every, _STATE_PARTITIONS)

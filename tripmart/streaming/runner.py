@@ -1,5 +1,6 @@
 """Reading an inbox of arriving files and running a sink over it."""
 
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -10,25 +11,34 @@ from pyspark.sql.types import StructType
 # Takes a batch and its name, which is unique across streams and the same if the batch is repeated.
 Sink = Callable[[DataFrame, str], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """A stream of the Parquet files that appear, complete, anywhere under a folder."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch).parquet(
-        inbox
-    )
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def start(
-    stream: DataFrame, sink: Sink, progress_dir: str, mode: str = "append", every: str | None = None
+    stream: DataFrame,
+    sink: Sink,
+    progress_dir: str,
+    mode: str = "append",
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Feed each batch to a sink, which must tolerate getting its last batch again.
 
     ``progress_dir`` is where Spark records what has been read; starting again with the same one
     resumes. The query polls at the interval ``every``, such as ``"1 minute"``. Without one it
     handles what has arrived and then stops.
+
+    Spark keeps one state store per shuffle partition and commits each of them in every batch.
+    ``state_partitions`` spares a small state the thousands that a large cluster is set up for.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
@@ -38,4 +48,12 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_dir)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(deliver).start()
+    settings = stream.sparkSession.conf
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with _starting:
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return timed.foreachBatch(deliver).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)

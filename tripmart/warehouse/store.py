@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 # A month's rows are filed by the delivery that brought them: its monthly file, a stream batch,
 # a replay and so on. Repeating a delivery overwrites its own partition and nothing else.
 _BY_DELIVERY = "source_month date, delivery string"
+# Times of day are too many for a Parquet dictionary; trying one costs a quarter of the write.
+_FACT_ENCODING = {f"parquet.enable.dictionary#{end}_time": "false" for end in TRIP_ENDS}
 _QUARANTINE = T.StructType([*TRIP_FILE, T.StructField("replays", T.IntegerType())])
 
 
@@ -39,7 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         table = partial(ParquetTable, spark, self.root)
-        self.trip_fact = table("trip_fact", TRIP_FACT, _BY_DELIVERY)
+        self.trip_fact = table("trip_fact", TRIP_FACT, _BY_DELIVERY, _FACT_ENCODING)
         self.quarantine = table("quarantine", _QUARANTINE, _BY_DELIVERY)
         self.datetime_dim = table(DATETIME_DIM.name, DATETIME_DIM.schema, "source_month date")
         self.location_dim = table(LOCATION_DIM.name, LOCATION_DIM.schema)

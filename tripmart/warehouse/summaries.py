@@ -1,5 +1,6 @@
 """Stored summaries that are kept current from new months alone, never from all trips again."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +76,12 @@ class RouteHistory:
         """The months that have been merged, in order."""
         return sorted(row.source_month for row in self._snapshots.read()["months"].collect())
 
-    def merge(self, raw: DataFrame, zones: DataFrame) -> list[date]:
-        """Add the files of months that have not been merged yet, and return those months."""
+    def merge(self, facts: DataFrame, offered: Iterable[date]) -> list[date]:
+        """Add the facts of the offered months that are not merged yet, and return those months."""
         merged = self.months()
-        offered = {row.source_month for row in raw.select("source_month").distinct().collect()}
-        new = sorted(offered.difference(merged))
+        new = sorted(set(offered).difference(merged))
         if new:
-            added = routes.route_totals(trip_facts(raw.where(raw.source_month.isin(new)), zones))
+            added = routes.route_totals(facts.where(F.col("source_month").isin(new)))
             totals = self.totals().unionByName(added).groupBy(*routes.ROUTE)
             months = local_frame(self._spark, [(month,) for month in merged + new], _MONTHS_SCHEMA)
             self._snapshots.write(

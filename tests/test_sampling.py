@@ -47,7 +47,7 @@ def test_a_row_repeated_very_often_neither_biases_the_rest_nor_changes_the_sampl
     assert kept[1, None, None] in (1000, 1001)
     for remainder in range(4):
         assert abs(sum(row[2] == remainder for row in kept) - 500) <= 3 * math.sqrt(1000)
-    assert sampled(files(spark, rows), max_copies_per_task=64) == kept
+    assert sampled(files(spark, rows), crowd_size=64) == kept
 
 
 def test_the_share_must_be_a_fraction(spark):

@@ -5,6 +5,7 @@ from itertools import product
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, box, data_files, raw_frame, trip, zone_frame
 from tests.compare import assert_rows
@@ -169,3 +170,15 @@ def test_any_text_survives_the_zone_csv(spark, tmp_path):
     zones = zone_frame(spark, [(number, name, name) for number, name in enumerate(names)])
     write_zone_csv(zones, str(tmp_path / "zones.csv"))
     assert_rows(scan_zone_lookup(spark, str(tmp_path / "zones.csv")), zones)
+
+
+def test_a_hot_value_is_written_by_many_tasks(spark):
+    rows = spark.range(0, 300_000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS part")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        grouped = grouped_for_writing(rows.repartition(8, "id"), "part")
+        sizes = [row["count"] for row in grouped.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 100_000

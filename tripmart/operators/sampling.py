@@ -22,7 +22,7 @@ def downsample(
     by: str = "source_month",
     drop: float = DEFAULT_DROP,
     seed: int = DEFAULT_SEED,
-    max_copies_per_task: int = 100_000,
+    crowd_size: int = 10_000,
 ) -> DataFrame:
     """Remove exactly ``floor(n * drop)`` random rows from each group of ``n`` rows.
 
@@ -32,7 +32,8 @@ def downsample(
 
     No task sees a whole group. The hash space is cut into ranges; a counting pass gives each
     range its starting position, and the ranges are then numbered independently in one shuffle.
-    A range swollen by very many copies of a row is shuffled as distinct rows with their counts.
+    A range that copies of a row swell beyond ``crowd_size`` is shuffled as distinct rows with
+    their counts.
     """
     if not 0 <= drop <= 1:
         raise ValueError(f"drop must be between 0 and 1, not {drop}")
@@ -44,7 +45,7 @@ def downsample(
     hashed = frame.withColumns(
         {"_hash": row_hash(frame.columns, seed), "_tie": row_hash(frame.columns, ~seed)}
     ).withColumn("_range", F.shiftright("_hash", 64 - bits))
-    ranges = Lookup.measured(_range_positions(hashed, by, 2**bits, max_copies_per_task))
+    ranges = Lookup.measured(_range_positions(hashed, by, 2**bits, crowd_size))
     placed = ranges.join(hashed, keys)
     in_line = Window.partitionBy(*keys).orderBy("_hash", "_tie")
 
@@ -63,7 +64,7 @@ def downsample(
     lined_up = counted.withColumn("_end", F.col("_start") + F.sum("_copies").over(so_far))
     survivors = _survivors(F.col("_end"), F.col("_copies"), drop)
     thinned = lined_up.select(*frame.columns, survivors.alias("_copies"))
-    return sample.unionByName(_repeat_rows(thinned, max_copies_per_task))
+    return sample.unionByName(_repeat_rows(thinned, crowd_size))
 
 
 def sample_size(rows: Column, drop: float = DEFAULT_DROP) -> Column:
@@ -71,7 +72,7 @@ def sample_size(rows: Column, drop: float = DEFAULT_DROP) -> Column:
     return _survivors(rows, rows, drop)
 
 
-def _range_positions(hashed: DataFrame, by: str, ranges: int, max_copies: int) -> DataFrame:
+def _range_positions(hashed: DataFrame, by: str, ranges: int, crowd_size: int) -> DataFrame:
     """How many rows of its group come before each hash range, and whether it is crowded."""
     sizes = hashed.groupBy("_range", by).agg(F.count("*").alias("_size"))
     group = Window.partitionBy(by)
@@ -80,7 +81,7 @@ def _range_positions(hashed: DataFrame, by: str, ranges: int, max_copies: int) -
         "_range",
         by,
         (F.sum(size).over(group.orderBy("_range")) - size).alias("_start"),
-        ((size > max_copies) & (size > usual * _CROWDING_FACTOR)).alias("_crowded"),
+        ((size > crowd_size) & (size > usual * _CROWDING_FACTOR)).alias("_crowded"),
     )
 
 
@@ -96,10 +97,11 @@ def _survivors(end: Column, length: Column, drop: float) -> Column:
 
 def _repeat_rows(counted: DataFrame, chunk: int) -> DataFrame:
     """Turn ``_copies`` back into rows, in chunks that are dealt out to different tasks."""
-    copies = F.col("_copies")
-    starts = F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(chunk).cast("long"))
-    chunks = counted.where(copies > 0).withColumn("_from", F.explode(starts))
-    dealt = chunks.repartition(shuffle_width(counted.sparkSession), *chunks.columns)
-    length = F.least(copies - F.col("_from"), F.lit(chunk)).cast("int")
-    repeated = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
-    return repeated.drop("_copies", "_from", "_copy")
+    width, copies = shuffle_width(counted.sparkSession), F.col("_copies")
+    hands = F.least(F.ceil(copies / chunk), F.lit(width))
+    shares = counted.where(copies > 0).withColumn("_hand", F.explode(F.sequence(F.lit(1), hands)))
+    starts = F.sequence((F.col("_hand") - 1) * chunk, copies - 1, hands * chunk)
+    chunks = shares.repartition(width, *shares.columns).withColumn("_from", F.explode(starts))
+    length = F.least(copies - F.col("_from"), F.lit(chunk))
+    repeated = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
+    return repeated.drop("_copies", "_hand", "_from", "_copy")

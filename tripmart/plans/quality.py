@@ -40,7 +40,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Scratch(spark, "quarantine").path
     quarantine = ParquetTable(spark, root, "rejected_trips", raw.schema, "reason string")
     rejected = quality.rejected_trips(raw, read_zones(spark, data_dir))
-    quarantine.append(rejected.hint("rebalance", "reason"))
+    quarantine.append(rejected.hint("rebalance"))
     return quarantine.read()
 
 

@@ -48,8 +48,8 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a pattern, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._entry(pattern)) or []
-        paths = [status.getPath().toString() for status in found]
+        found = self._fs.globStatus(self._entry(pattern))
+        paths = map(str, _java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found) or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def parquet_layout(self, name: str) -> str:

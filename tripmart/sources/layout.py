@@ -1,9 +1,15 @@
-"""Deciding whether rows must be shuffled before a partitioned write."""
+"""Arranging rows for a partitioned write."""
+
+import math
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import shuffle_width
+
 _ROWS_OF_A_WORTHWHILE_FILE = 100_000
+_FEWEST_ROWS_WORTH_A_TASK = 10_000
 
 
 def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
@@ -12,15 +18,32 @@ def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
     Every task writes one file for each value that it holds. Rows that already lie in order, as
     those of monthly files do, give few large files and need no shuffle. Scattered rows would give
     a flood of tiny files, and rows in too few tasks would leave the cluster idle. Finding out
-    reads only that one column. The shuffle spreads a large value over many tasks.
+    reads only that one column, which must not be null.
     """
     pieces = frame.groupBy(F.spark_partition_id().alias("task"), column).count()
-    files, rows, tasks, values = pieces.agg(
-        F.count("*"), F.sum("count"), *map(F.approx_count_distinct, ("task", column))
-    ).first()
-    if not files:
+    counted = pieces.rollup(column).agg(
+        F.sum("count"), F.count("*"), F.approx_count_distinct("task")
+    )
+    figures = {value: measures for value, *measures in counted.collect()}
+    if not figures:
         return frame
-    worthwhile_files = values + rows // _ROWS_OF_A_WORTHWHILE_FILE
+    rows, files, tasks = figures.pop(None)
+    worthwhile_files = len(figures) + rows // _ROWS_OF_A_WORTHWHILE_FILE
     usable_tasks = min(worthwhile_files, frame.sparkSession.sparkContext.defaultParallelism)
     is_scattered, is_cramped = files > 2 * worthwhile_files, 2 * tasks <= usable_tasks
-    return frame.hint("rebalance", column) if is_scattered or is_cramped else frame
+    if is_scattered or is_cramped:
+        return _regroup(frame, column, {value: size for value, (size, *_) in figures.items()})
+    return frame
+
+
+def _regroup(frame: DataFrame, column: str, sizes: dict) -> DataFrame:
+    """Shuffle by a column, salting each value that has more than a task's share of the rows."""
+    fair_share = sum(sizes.values()) / (2 * shuffle_width(frame.sparkSession))
+    per_task = max(fair_share, _FEWEST_ROWS_WORTH_A_TASK)
+    salts = {value: math.ceil(size / per_task) for value, size in sizes.items() if size > per_task}
+    if not salts:
+        return frame.hint("rebalance", column)
+    by_value = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
+    choices = F.coalesce(F.try_element_at(by_value, column), F.lit(1))
+    salt = F.pmod(F.hash(*frame.columns, F.spark_partition_id()), choices)
+    return frame.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")

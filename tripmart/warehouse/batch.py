@@ -16,7 +16,7 @@ from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
 from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import checkpoint
-from tripmart.sources.tables import ParquetTable, Partition
+from tripmart.sources.tables import Partition
 from tripmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,6 +89,10 @@ class TripBatch:
     def _fact_partitions(self) -> set[Partition]:
         return {report.partition for report in self.reports if report.facts}
 
+    @property
+    def _quarantine_partitions(self) -> set[Partition]:
+        return {report.partition for report in self.reports if report.quarantined}
+
     @property
     def _date_partitions(self) -> set[Partition]:
         return {(month,) for month, _ in self._fact_partitions}
@@ -106,12 +110,20 @@ class TripBatch:
     def replace_months(self, months: Collection[date] | None = None) -> None:
         """Make the batch the whole content of its months, or of the given ones."""
         names = {month.isoformat() for month in months or [each.month for each in self.reports]}
+        facts, held, dates = (
+            self.warehouse.trip_fact,
+            self.warehouse.quarantine,
+            self.warehouse.datetime_dim,
+        )
+        outdated = {
+            table: {partition for partition in table.partitions() if partition[0] in names}
+            for table in (facts, held, dates)
+        }
         self.write_rows()
-        with_held = {report.partition for report in self.reports if report.quarantined}
-        _withdraw_others(self.warehouse.trip_fact, names, self._fact_partitions)
-        _withdraw_others(self.warehouse.quarantine, names, with_held)
+        facts.withdraw(outdated[facts] - self._fact_partitions)
+        held.withdraw(outdated[held] - self._quarantine_partitions)
         self.write_dates()
-        _withdraw_others(self.warehouse.datetime_dim, names, self._date_partitions)
+        dates.withdraw(outdated[dates] - self._date_partitions)
 
     def add(self) -> None:
         """Add the batch to what its months already hold."""
@@ -151,10 +163,6 @@ class TripBatch:
         return dates.repartition(max(tasks, 1), "source_month")
 
 
-def _withdraw_others(table: ParquetTable, months: set[str], keep: set[Partition]) -> None:
-    table.withdraw(each for each in table.partitions() - keep if each[0] in months)
-
-
 def _profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Row counts by rejection reason and, separately, by date pair, by route and by codes."""
     screened = cleaning.derive_trip_fields(cleaning.with_rejection_reason(raw, zones))

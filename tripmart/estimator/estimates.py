@@ -1,5 +1,8 @@
 """Estimating the duration and price of requested trips from the history of their routes."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from tripmart.functions.clock import typed_hour
 from tripmart.operators import routes
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import TRIP_ENDS
+from tripmart.session import concurrently
 from tripmart.warehouse.store import Warehouse
 
 ESTIMATES_SCHEMA = (
@@ -24,6 +28,7 @@ def address_lookup(resolved: DataFrame) -> Lookup:
 
 def locate_requests(requests: DataFrame, addresses: Lookup) -> DataFrame:
     """Add each end's ``_zone`` and ``_zone_id``, and ``_located``, which is true or null."""
+    located = requests
     for end in TRIP_ENDS:
         side = addresses.select(
             "address_key",
@@ -31,9 +36,16 @@ def locate_requests(requests: DataFrame, addresses: Lookup) -> DataFrame:
             F.col("zone").alias(f"{end}_zone"),
             F.col("zone_id").alias(f"{end}_zone_id"),
         )
-        keyed = requests.withColumn("address_key", end_key(end))
-        requests = side.join(keyed, ["address_key"]).drop("address_key")
-    return requests
+        key = {"address_key": end_key(end)}
+        located = side.join(located.withColumns(key), [*key], same_keys=requests.withColumns(key))
+    return located.drop("address_key")
+
+
+def _lookups(resolve: Callable[[], DataFrame], history: DataFrame) -> list[Lookup]:
+    """The address and the route lookup, computed side by side."""
+    return concurrently(
+        history.sparkSession, [lambda: address_lookup(resolve()), partial(Lookup.measured, history)]
+    )
 
 
 def _with_history(requests: DataFrame, addresses: Lookup, history: Lookup) -> DataFrame:
@@ -71,16 +83,16 @@ def estimate_trips(
     Every request keeps its row. ``status`` names the first link that failed: ``no_geocode``,
     ``no_zone`` or ``no_history``; otherwise it is ``ok``. The pickup time is only echoed.
     """
-    addresses = address_lookup(address_zones(gazetteer, shapes))
-    return answer_requests(requests, addresses, Lookup.of(routes.route_averages(facts)))
+    resolve = partial(address_zones, gazetteer, shapes)
+    return answer_requests(requests, *_lookups(resolve, routes.route_averages(facts)))
 
 
 def estimate_trips_tolerantly(
     requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, facts: DataFrame
 ) -> DataFrame:
     """Like ``estimate_trips``, but forgiving one typing error and places just outside a zone."""
-    addresses = address_lookup(tolerant_address_zones(requests, gazetteer, shapes))
-    return answer_requests(requests, addresses, Lookup.of(routes.route_averages(facts)))
+    resolve = partial(tolerant_address_zones, requests, gazetteer, shapes)
+    return answer_requests(requests, *_lookups(resolve, routes.route_averages(facts)))
 
 
 def estimate_trips_by_hour(
@@ -102,8 +114,8 @@ def estimate_trips_by_hour(
         .groupBy(*routes.ROUTE)
         .agg(*routes.merged_totals(), F.map_from_entries(F.collect_list(busy_hour)).alias("hours"))
     )
-    addresses = address_lookup(address_zones(gazetteer, shapes))
-    answered = _with_history(requests, addresses, Lookup.of(history)).withColumn(
+    lookups = _lookups(partial(address_zones, gazetteer, shapes), history)
+    answered = _with_history(requests, *lookups).withColumn(
         "pickup_hour", typed_hour(F.col("pickup_time"))
     )
     hourly = F.try_element_at("hours", "pickup_hour")

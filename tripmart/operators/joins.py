@@ -81,21 +81,33 @@ class Lookup:
         """The same lookup with fewer or renamed columns."""
         return replace(self, table=self.table.select(*columns))
 
-    def join(self, rows: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-        """Join ``rows``, as the left side, to the table on equally named and typed keys."""
+    def join(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        how: str = "left",
+        same_keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows``, as the left side, to the table on equally named and typed keys.
+
+        A large table takes an extra pass to find the hot keys. If ``rows`` is costly to compute,
+        ``same_keys`` can name a cheaper frame with the same key values for that pass.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        return _salted_join(rows, self.table, keys, how)
+        is_hot = frequent_key_test(rows if same_keys is None else same_keys, keys, _HOT_KEY_SHARE)
+        return _salted_join(rows, self.table, keys, how, is_hot)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
+) -> DataFrame:
     """A shuffle join that spreads each hot key over many tasks and copies its table rows to them.
 
     The salt is the number of the partition that a row comes from. Unlike a hash of the row it
     separates identical rows, and unlike a random number it is the same when a task is retried.
     """
     salts = shuffle_width(rows.sparkSession)
-    is_hot = frequent_key_test(rows, keys, _HOT_KEY_SHARE)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -27,6 +27,7 @@ def duration_micros(pickup: Column, dropoff: Column) -> Column:
 
 
 def calendar_date(moment: Column) -> Column:
+    """The day on the wall clock."""
     return moment.cast("date")
 
 
@@ -36,6 +37,7 @@ def month_start(moment: Column) -> Column:
 
 
 def year_month(moment: Column) -> tuple[Column, Column]:
+    """The year and the month number of a date or timestamp."""
     return F.year(moment), F.month(moment)
 
 

@@ -25,6 +25,7 @@ class Code:
 
     @property
     def members(self) -> list[tuple[int, str | None]]:
+        """The rows of the dimension, the unknown member included."""
         return [*self.labels.items(), (UNKNOWN_CODE, None)]
 
     def conformed(self) -> Column:

@@ -22,10 +22,12 @@ def is_finite(value: Column) -> Column:
 
 
 def nan_to_null(value: Column) -> Column:
+    """Files mark a missing number as null or as NaN; the warehouse only as null."""
     return F.nanvl(value, F.lit(None))
 
 
 def fits_money(value: Column) -> Column:
+    """Whether the value is a number within the range of stored amounts."""
     return F.abs(value) < _MONEY_LIMIT
 
 

@@ -9,11 +9,13 @@ def parse_month(text: str) -> date:
 
 
 def add_months(month: date, count: int) -> date:
+    """The month that lies ``count`` months later, or earlier if negative."""
     year, index = divmod(month.year * 12 + month.month - 1 + count, 12)
     return date(year, index + 1, 1)
 
 
 def next_month(month: date) -> date:
+    """The following month; December rolls over into the new year."""
     return add_months(month, 1)
 
 

@@ -118,6 +118,7 @@ def with_rejection_reason(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def rename_trip_columns(raw: DataFrame) -> DataFrame:
+    """Give the timestamps and zone ids their warehouse names."""
     return raw.withColumnsRenamed(_RENAMED)
 
 

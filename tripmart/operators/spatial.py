@@ -1,8 +1,8 @@
 """Point-in-polygon and nearest-polygon joins, as equi-joins on the cells of a grid.
 
-Shapes are cut into edges and indexed by cell. A point meets only its own cell's edges, so its
-cost does not depend on how many zones or vertices there are, and as long as the index passes the
-broadcast check the points are placed without a shuffle. Geometry is planar.
+Shapes are cut into edges and indexed by cell. A point meets only the few edges that its own cell
+lists, and as long as the index passes the broadcast check the points are placed without a shuffle.
+Geometry is planar.
 """
 
 import math
@@ -67,7 +67,7 @@ class _Grid:
 
     @classmethod
     def fit(cls, edges: DataFrame, aspect: float = 1, reach: float = 0) -> "_Grid":
-        """Cells about as high as an edge is long, but no smaller than half the ``reach``."""
+        """Cells that shrink as the edges grow in number, but not below half the ``reach``."""
         count, xs, ys = edges.agg(
             F.count("*"),
             F.percentile_approx("edge.x1", _QUARTILES, 1000),

@@ -13,6 +13,7 @@ _SHARED = "shared_views"
 
 
 def has_sql_definition(plan: str) -> bool:
+    """False for plans whose result is open, such as samples, sketches and models."""
     return (_SQL / f"{plan}.sql").is_file()
 
 

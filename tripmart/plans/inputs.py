@@ -15,14 +15,17 @@ from tripmart.warehouse.store import Warehouse
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's zone list, with missing-value tokens as null."""
     return conform_zone_names(read_table(spark, data_dir, "zone_lookup"))
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of all the dataset's files, unsampled and computed on the fly."""
     return trip_facts(read_table(spark, data_dir, "raw_trips"), read_zones(spark, data_dir))
 
 
 def file_months(raw: DataFrame) -> DataFrame:
+    """One ``source_month`` per file."""
     return raw.select("source_month").distinct()
 
 
@@ -40,6 +43,7 @@ def staged_source(raw: DataFrame) -> str:
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in a new scratch folder, not yet created."""
     return Warehouse(spark, Scratch(spark, "warehouse").path)
 
 

@@ -38,6 +38,7 @@ class MissingColumnsError(ValueError):
 
 
 def file_name(month: date) -> str:
+    """The name under which a month's file is delivered."""
     return FILE_FORMAT % (month.year, month.month)
 
 

@@ -24,6 +24,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def revenue_cube_table(spark: SparkSession, root: str) -> ParquetTable:
+    """The table that ``start_revenue_cube`` keeps under ``root``."""
     schema = (
         "pickup_borough string, payment_type int, grouping_level int, num_trips bigint, "
         "revenue decimal(28,2), avg_tip_amount double"
@@ -32,6 +33,7 @@ def revenue_cube_table(spark: SparkSession, root: str) -> ParquetTable:
 
 
 def route_averages_table(spark: SparkSession, root: str) -> ParquetTable:
+    """The table that ``start_route_averages`` keeps under ``root``."""
     schema = (
         "zone_a bigint, zone_b bigint, trips bigint, last_pickup timestamp_ntz, "
         "avg_duration double, avg_price double"
@@ -40,6 +42,7 @@ def route_averages_table(spark: SparkSession, root: str) -> ParquetTable:
 
 
 def daily_demand_table(spark: SparkSession, root: str) -> ParquetTable:
+    """The table that ``start_zone_daily_demand`` keeps under ``root``."""
     schema = "zone_id bigint, trip_date date, trips bigint, revenue decimal(28,2)"
     return ParquetTable(spark, root, "zone_daily_demand", schema, "trip_year int")
 

@@ -11,6 +11,7 @@ from tripmart.streaming import runner
 
 
 def answers_table(spark: SparkSession, root: str) -> ParquetTable:
+    """The table that ``start_request_estimates`` fills under ``root``."""
     return ParquetTable(spark, root, "trip_estimates", ESTIMATES_SCHEMA, "batch string")
 
 

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# The jobs give the same results under any settings; these only make them faster.
+# The jobs give the same results under any settings; these save time and storage.
 _DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,6 +1,7 @@
 """The commands, in the order in which a team would first use them."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +54,44 @@ def test_from_files_to_a_quote(run, spark, tmp_path):
     assert run("merge-history", history, *at).split() == ["2023-12-01", "2024-01-01"]
     assert "12.5" in run("quote", "2 Oak St", "1 Elm St", *at, *sources, "--history", history)
 
+    requests = tmp_path / "requests.parquet"
+    request = (7, "1 Elm St", "Nowhere", None, None)
+    pq.write_table(arrow_table([request], schemas.TRIP_REQUESTS), requests)
+    assert "no_geocode" in run("estimate", *at, *sources, "--requests", requests)
+
+
+def test_late_and_streamed_trips_reach_the_warehouse(run, tmp_path):
+    late = trip("2023-11-20 08:00:00", file="2023-12")
+    early = trip("2024-01-02 08:00:00", file="2023-12")
+    trips = [trip("2023-11-05 08:00:00"), trip(), late, early, trip("2024-01-05 08:00:00")]
+    source = write_monthly_files(tmp_path / "source", trips)
+    zones, inbox = tmp_path / "zones.csv", tmp_path / "inbox"
+    zones.write_text("LocationID,Borough,Zone\n1,North,Alder\n2,North,Birch\n")
+    inbox.mkdir()
+    pq.write_table(arrow_table([trip()] * 2, schemas.RAW_TRIPS), inbox / "arrival.parquet")
+    at = ("--warehouse", tmp_path / "warehouse")
+
+    run("backfill", *at, "--source", source, "--zones", zones, "--first", "2023-11", "--drop", 0)
+    run("merge-late", *at, "--source", source)
+    run("stream", *at, "--inbox", inbox, "--progress", tmp_path / "progress")
+
+    # January is not loaded yet, so its early trip must not make it look loaded.
+    query = (
+        "SELECT concat(pickup_month, '=', count(*)) AS trips "
+        "FROM trip_fact JOIN datetime_dim USING (datetime_id) GROUP BY pickup_month ORDER BY 1"
+    )
+    assert re.findall(r"\d+=\d+", run("sql", query, *at)) == ["11=2", "12=3"]
+
+
+def test_the_gazetteer_is_filled_from_a_geocoder(run, spark, tmp_path):
+    requests, gazetteer = tmp_path / "requests.parquet", tmp_path / "gazetteer"
+    request = (1, "1 Elm St", None, None, None)
+    pq.write_table(arrow_table([request], schemas.TRIP_REQUESTS), requests)
+    (tmp_path / "1+Elm+St").write_text(answer((1.5, 0.5)))
+    url = tmp_path.as_uri() + "/{address}"
+    run("geocode", "--requests", requests, "--gazetteer", gazetteer, "--geocoder-url", url)
+    assert spark.read.parquet(str(gazetteer)).first().response == answer((1.5, 0.5))
+
 
 def test_plans_run_by_name(run, awkward_dir):
     assert "green_tripdata_2019-06.parquet" in run("plan", "month_manifest", awkward_dir)

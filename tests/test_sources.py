@@ -1,6 +1,6 @@
 import json
 from datetime import date, datetime
-from itertools import product
+from itertools import count, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from tripmart.schemas import TRIP_FILE
 from tripmart.session import local_frame
 from tripmart.sources import trip_files
 from tripmart.sources.dataset import read_table
+from tripmart.sources.files import Folder
 from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch, shared_root
 from tripmart.sources.shape_feed import scan_zone_shapes, zone_outlines
@@ -127,6 +128,22 @@ def test_what_an_earlier_run_stored_is_kept_when_it_is_replaced(spark, tmp_path)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "numbers"]
 
 
+def test_a_swap_that_fails_halfway_puts_the_old_rows_back(spark, tmp_path, monkeypatch):
+    table = ParquetTable(spark, tmp_path, "numbers", "id long")
+    table.overwrite(spark.range(1))
+    move, moves = Folder.move, count(1)
+
+    def fail_the_second_move(folder, name, new_name):
+        if next(moves) == 2:
+            raise OSError("storage is unreachable")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", fail_the_second_move)
+    with pytest.raises(OSError, match="unreachable"):
+        table.overwrite(spark.range(5))
+    assert_rows(table.rows(), [(0,)])
+
+
 def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), {"left": "id long", "right": "id long"})
     snapshots.write(left=spark.range(1), right=spark.range(1))

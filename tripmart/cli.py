@@ -187,7 +187,10 @@ def _merge_history(spark: SparkSession, args: Namespace) -> list:
 def _estimates_for(requests: DataFrame, args: Namespace) -> DataFrame:
     spark = requests.sparkSession
     if args.history:
-        averages = RouteHistory(spark, args.history).averages()
+        history = RouteHistory(spark, args.history)
+        if not history.months():
+            raise FileNotFoundError(f"there are no route statistics at {args.history}")
+        averages = history.averages()
     else:
         averages = route_averages(_existing_warehouse(spark, args).trips(dates=False))
     gazetteer = spark.read.schema(schemas.GAZETTEER).parquet(args.gazetteer)

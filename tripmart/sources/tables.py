@@ -15,7 +15,9 @@ from tripmart.sources.scratch import Scratch
 # The values of a table's partition columns, as text. A table without any has the one partition ().
 Partition = tuple[str, ...]
 
-REPLACED = "_replaced"
+
+def _new_archive() -> str:
+    return f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -28,8 +30,8 @@ class ParquetTable:
     """The table ``name`` under ``root``: plain Parquet with a declared schema.
 
     Columns are written by name. ``partitions`` declares further columns that become folders.
-    Stored rows that a write replaces are kept in the root's ``_replaced`` folder, so that a bad
-    delivery can be undone. One writer at a time is assumed.
+    Rows from earlier runs that a write replaces are kept in the root's ``_replaced`` folder, so
+    that a bad delivery can be undone. One writer at a time is assumed.
     """
 
     def __init__(
@@ -100,17 +102,29 @@ class ParquetTable:
     def overwrite(self, frame: DataFrame) -> None:
         """Replace the partitions that the frame has rows for, or an unpartitioned table's rows.
 
-        The new rows are written aside and swapped in once they are complete. A failed Spark job
-        therefore leaves the table as it was, and the frame may read from the table.
+        The new rows are written aside and then swapped in partition by partition. After a failure
+        each partition is therefore either old or new, and the frame may read from the table.
         """
+        archive = _new_archive()
         with Scratch(self.spark, "_staging", parent=self._root.path) as staging:
             self._writer(frame).parquet(staging / self.name)
-            written = self._partitions_in(staging)
-            # What this very object wrote earlier, as a stream does in every batch, is not kept.
-            self._move(written & self._overwritten, to=f"{staging.name}/superseded/")
-            self.withdraw(written)
-            self._move(written, source=f"{staging.name}/")
-        self._overwritten |= written
+            for partition in sorted(self._partitions_in(staging)):
+                # What this very object wrote before, as a stream does in every batch, is not kept.
+                aside = f"{staging.name}/old" if partition in self._overwritten else archive
+                self._swap_in(self._path(partition), staging.name, aside)
+                self._overwritten.add(partition)
+
+    def _swap_in(self, path: str, staged: str, aside: str) -> None:
+        """Put the staged version of a folder in its place, or else leave the old one there."""
+        replaces = self._root.exists(path)
+        if replaces:
+            self._root.move(path, f"{aside}/{path}")
+        try:
+            self._root.move(f"{staged}/{path}", path)
+        except BaseException:
+            if replaces:
+                self._root.move(f"{aside}/{path}", path)
+            raise
 
     def write_partitions(self, frame: DataFrame, partitions: Iterable[Partition]) -> None:
         """Like ``overwrite``, for a frame whose partitions are known.
@@ -124,12 +138,9 @@ class ParquetTable:
 
     def withdraw(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table and keep them under ``_replaced/<time>``."""
-        self._move(partitions, to=f"{REPLACED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}/")
-
-    def _move(self, partitions: Iterable[Partition], source: str = "", to: str = "") -> None:
-        for path in sorted(map(self._path, partitions)):
-            if self._root.exists(source + path):
-                self._root.move(source + path, to + path)
+        archive = _new_archive()
+        for path in filter(self._root.exists, map(self._path, partitions)):
+            self._root.move(path, f"{archive}/{path}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Update and insert rows by key, rewriting only the partitions that they fall in.

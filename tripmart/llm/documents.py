@@ -22,6 +22,12 @@ def _own_columns(docs: DataFrame) -> dict[str, Column]:
     return {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns}
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, at most one per ``document``, each with that document's ``text``."""
+    texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
+    return texts.join(wanted, "document")
+
+
 def drop_documents(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
     """The rows of ``docs`` whose key is not among ``rejected.document``."""
     keys = stored(rejected.select("document"), "rejected")

@@ -10,8 +10,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, packing, quality_rules, sharding
+from tripmart.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_rules,
+    sharding,
+    substring_dedup,
+)
 from tripmart.llm.expressions import text_or_empty
+from tripmart.llm.minhash import MinMaxHash
 
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
@@ -37,6 +46,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest doc_id among its near duplicates, by shingles of four words."""
+    method = MinMaxHash(shingle_words=4)
+    return near_dedup.group_near_duplicates(read_table(spark, data_dir), method).select(
+        "document.doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        F.col("document.doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its shard and slot among eight shards, and its shard if a ninth is added."""
     described = read_table(spark, data_dir).select(
@@ -78,3 +98,27 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_report`` of all documents."""
     return packing_report(read_table(spark, data_dir))
+
+
+def substring_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words repeat earlier documents, and a digest of those that stay."""
+    words = F.regexp_extract_all(text_or_empty(), F.lit(r"\S+"), 0)
+    docs = read_table(spark, data_dir).withColumn("n_words", F.size(words).cast("long"))
+    return (
+        substring_dedup.remove_repeated_spans(docs)
+        .select("doc_id", "n_words", words.alias("kept"))
+        .select(
+            "doc_id",
+            "n_words",
+            (F.col("n_words") - F.size("kept")).alias("n_removed"),
+            F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+        )
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the lines that occur earlier, and the bytes that went."""
+    docs = read_table(spark, data_dir).withColumn("n_bytes", F.octet_length(text_or_empty()))
+    removed = (F.col("n_bytes") - F.octet_length(text_or_empty())).cast("long")
+    cleaned = line_dedup.remove_repeated_lines(docs)
+    return cleaned.select("doc_id", "text", removed.alias("n_bytes_removed"))

@@ -1,0 +1,126 @@
+"""SimHash fingerprints, their pigeonhole keys and edit similarity, in built-in functions."""
+
+from dataclasses import dataclass
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.llm.expressions import positions
+
+BITS = 64
+# Votes are counted three bits to a long. A line has too few distinct features to overflow a lane.
+_LANE_BITS = 21
+_LANE_MASK = 2**_LANE_BITS - 1
+_LANE_ONES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
+# For edit distances each word becomes one of the 2^20 characters beyond the basic plane.
+_FIRST_SIGN, _SIGNS = 0x10000, 2**20
+_STRETCH_WORDS = 1000
+
+
+def normalised_words(line: Column) -> Column:
+    """A line's runs of letters, marks and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+
+
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with their array of ``words`` replaced by its ``fingerprint``.
+
+    Every distinct word votes on each bit with its hash; a draw goes by the smallest hash. Rows
+    without words are left out. The other columns must tell rows with different words apart, and
+    no row may be repeated.
+    """
+    keys = [name for name in rows.columns if name != "words"]
+    features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), _LANE_MASK)))
+    votes = rows.select(*keys, F.explode(features).alias("feature"))
+    vote = F.col("vote")
+    lanes = [F.shiftright(vote, lane).bitwiseAND(_LANE_ONES) for lane in range(_LANE_BITS)]
+    counted = (
+        votes.withColumn("vote", F.xxhash64("feature"))
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(lane).alias(f"lanes{number}") for number, lane in enumerate(lanes)),
+            F.sum(F.shiftrightunsigned(vote, BITS - 1)).alias("top"),
+            F.count("*").alias("voters"),
+            F.xxhash64(F.min(vote)).alias("draw"),
+        )
+    )
+
+    def bit(place: int) -> str:
+        lane, column = divmod(place, _LANE_BITS)
+        ayes = f"(shiftright(lanes{column}, {lane * _LANE_BITS}) & {_LANE_MASK})"
+        doubled = f"shiftleft({'top' if place == BITS - 1 else ayes}, 1)"
+        won = f"({doubled} | shiftright(draw, {place}) & 1) > voters"
+        return f"if({won}, shiftleft(1L, {place}), 0L)"
+
+    # Grouped by bytes, because a chain of 64 operators makes for a very deep expression.
+    octets = (" | ".join(map(bit, range(low, low + 8))) for low in range(0, BITS, 8))
+    fingerprint = F.expr(" | ".join(f"({octet})" for octet in octets))
+    return counted.select(*keys, fingerprint.alias("fingerprint"))
+
+
+def spelling(words: Column) -> Column:
+    """A string with one character per word, so that edit distances count words."""
+
+    def sign(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), _SIGNS) + _FIRST_SIGN), 8, "0")
+
+    return F.decode(F.unhex(F.concat_ws("", F.transform(words, sign))), "UTF-32")
+
+
+@dataclass(frozen=True)
+class LineSimilarity:
+    """When two lines are linked.
+
+    Fingerprints are cut into ``blocks``. Lines are candidates if all but ``radius`` of the blocks
+    are equal, as they must be when at most ``radius`` bits differ, and at most ``max_bits`` bits
+    differ in all. Candidates are linked if their edit similarity, one less the edit distance in
+    words over the longer length, is at least ``min_percent`` percent.
+
+    Five blocks give 10 keys of 26 bits, enough for some hundred million distinct lines. Use six
+    (20 keys of 32 bits) or eight (56 keys of 40 bits) for more, or chance meetings will dominate.
+    """
+
+    blocks: int = 5
+    radius: int = 3
+    max_bits: int = 10
+    min_percent: int = 80
+
+    def __post_init__(self):
+        if not 0 <= self.radius < self.blocks <= BITS or self.max_bits < self.radius:
+            raise ValueError(f"radius must be below blocks and at most max_bits: {self}")
+
+    def key_masks(self) -> list[int]:
+        """The bits of each choice of blocks that may be the equal ones."""
+        edges = [BITS * block // self.blocks for block in range(self.blocks + 1)]
+        blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+        return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.radius)]
+
+    def keys(self, fingerprint: Column) -> Column:
+        """One bucket per choice of blocks."""
+        signed = [mask - (mask >> (BITS - 1) << BITS) for mask in self.key_masks()]
+        return F.array(*(F.xxhash64(fingerprint.bitwiseAND(mask), F.lit(mask)) for mask in signed))
+
+    def may_match(self, one: Column, other: Column) -> Column:
+        """The cheap part of the test, on structs of ``fingerprint`` and ``n_words``."""
+        lengths = one["n_words"], other["n_words"]
+        differing = F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"]))
+        alike_in_length = 100 * F.least(*lengths) >= self.min_percent * F.greatest(*lengths)
+        return (differing <= self.max_bits) & alike_in_length
+
+    def matches(self, one: Column, other: Column) -> Column:
+        """Whether two spellings are similar enough.
+
+        The distances of stretches at equal places add up to an upper bound. It accepts close
+        copies of very long lines in linear time; otherwise the exact distance decides.
+        """
+        longer = F.greatest(F.length(one), F.length(other))
+        allowed = F.floor(longer.cast("long") * (100 - self.min_percent) / 100).cast("int")
+
+        def add_stretch(total: Column, number: Column) -> Column:
+            place = number * _STRETCH_WORDS + 1, F.lit(_STRETCH_WORDS)
+            return total + F.levenshtein(one.substr(*place), other.substr(*place))
+
+        bound = F.aggregate(positions(F.ceil(longer / _STRETCH_WORDS)), F.lit(0), add_stretch)
+        within = F.call_function("levenshtein", one, other, allowed) >= 0
+        return F.when((longer > _STRETCH_WORDS) & (bound <= allowed), True).otherwise(within)

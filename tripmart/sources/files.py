@@ -32,6 +32,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
+    def qualified_path(self) -> str:
+        """The folder's path with its scheme, as Spark reports the files within it."""
+        return self._fs.makeQualified(self._entry()).toString()
+
     def local_path(self) -> str | None:
         """The folder's absolute path if it lies on a mounted file system, else None."""
         uri = self._fs.makeQualified(self._entry()).toUri()

@@ -35,14 +35,20 @@ def drop_documents(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFram
 
 
 def edit_texts(
-    docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]
+    docs: DataFrame,
+    edits: DataFrame,
+    apply: Callable[[Column, Column], Column],
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """``docs`` with ``apply(text, edit)`` as the text of each row that has an edit.
 
-    ``edits`` has the columns ``document`` and ``edit``, and at most one row per document.
+    ``edits`` has the columns ``document`` and ``edit``, and at most one row per document. With
+    ``drop_emptied``, rows go if their edit leaves nothing but white space.
     """
     edits = stored(edits.select("document", "edit"), "edits")
     text, edit = docs["text"], edits["edit"]
     edited = F.when(edit.isNull(), text).otherwise(apply(text, edit)).alias("text")
     joined = docs.join(edits, document_key() == edits["document"], "left")
+    if drop_emptied:
+        joined = joined.where(edit.isNull() | apply(text, edit).rlike(r"\S"))
     return joined.select(*(_own_columns(docs) | {"text": edited}).values())

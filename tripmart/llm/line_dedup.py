@@ -147,12 +147,13 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 
 def remove_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), drop_emptied: bool = False
 ) -> DataFrame:
-    """All rows, without the repeated lines. A text that loses all its lines becomes empty."""
+    """The rows without the repeated lines. A text that loses all becomes empty, or is dropped."""
 
     def cut(text: Column, line_numbers: Column) -> Column:
         return F.concat_ws("\n", without_positions(F.split(text, "\n"), line_numbers))
 
     repeats = find_repeated_lines(docs, similarity).groupBy("document")
-    return edit_texts(docs, repeats.agg(F.collect_list("line_no").alias("edit")), cut)
+    edits = repeats.agg(F.collect_list("line_no").alias("edit"))
+    return edit_texts(docs, edits, cut, drop_emptied)

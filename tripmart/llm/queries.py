@@ -7,7 +7,7 @@ compact reports, with counts and digests in place of the texts, to compare and a
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import (
@@ -15,12 +15,15 @@ from tripmart.llm import (
     line_dedup,
     near_dedup,
     packing,
+    pii,
+    quality_classifier,
     quality_rules,
     sharding,
     substring_dedup,
 )
 from tripmart.llm.expressions import text_or_empty
 from tripmart.llm.minhash import MinMaxHash
+from tripmart.llm.pii_examples import made_up_examples
 
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
@@ -57,6 +60,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its certain spans, and a list of all its spans."""
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.concat_ws(",", named)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    model = pii.fit_span_model(made_up_examples(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return pii.find_personal_data(read_table(spark, data_dir), model).select(
+        "document.doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its shard and slot among eight shards, and its shard if a ninth is added."""
     described = read_table(spark, data_dir).select(
@@ -100,6 +123,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(read_table(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its learned quality. A third of the labels is held out, to judge that by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    model = quality_classifier.fit_quality_model(docs, labels.where(~held_out))
+    return quality_classifier.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("bad_lines").alias("n_bad_lines"),
+    )
+
+
 def substring_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words repeat earlier documents, and a digest of those that stay."""
     words = F.regexp_extract_all(text_or_empty(), F.lit(r"\S+"), 0)

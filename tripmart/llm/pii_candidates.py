@@ -148,8 +148,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
         return F.when(text.rlike(needs), F.concat(*found)).otherwise(F.array())
 
     found = F.concat(*map(matches_needing, dict.fromkeys(one.needs for one in GENERATORS)))
-    rows = docs.select(document_key().alias("document"), F.explode_outer(found).alias("found"))
-    rows = rows.select("document", "found.*").distinct()
+    rows = docs.select(document_key().alias("document"), F.inline_outer(found)).distinct()
 
     number, value, certain = F.col("generator"), F.col("value"), F.lit(None).cast("boolean")
     for place, generator in enumerate(GENERATORS):
@@ -159,7 +158,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     return rows.repartition("document").select(
         "document",
         "generator",
-        F.lit([one.kind for one in GENERATORS])[number].alias("kind"),
+        F.get(F.lit([one.kind for one in GENERATORS]), number).alias("kind"),
         (end - F.length(value)).cast("int").alias("start"),
         end.cast("int").alias("end"),
         "value",

@@ -20,7 +20,7 @@ _CHARACTER_CLASSES = {
 }
 _SHORT_WORD_BYTES = 2, 3
 
-OWN_FEATURES = (
+FEATURES = (
     *_CHARACTER_CLASSES,
     "log_words",
     "log_word_length",
@@ -29,8 +29,18 @@ OWN_FEATURES = (
     "recurring_phrases",
     "ends_sentence",
 )
-# A constant, the line's own features, and for each neighbour its features and whether it is absent.
-FEATURE_COUNT = 1 + len(OWN_FEATURES) + 2 * (len(OWN_FEATURES) + 1)
+
+
+def with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A constant, each line's own features, and for both neighbours theirs and whether they exist.
+
+    Chain i has the lines from ``bounds[i]`` on. At its ends, a line stands in for its neighbour.
+    """
+    owners, columns = owners_of(np.diff(bounds)), [np.ones(len(own)), own]
+    for shift, edge in ((1, bounds[owners]), (-1, bounds[owners + 1] - 1)):
+        exists = np.arange(len(own)) != edge
+        columns += [np.where(exists[:, None], np.roll(own, shift, axis=0), own), exists]
+    return np.column_stack(columns)
 
 
 @dataclass(frozen=True)
@@ -54,16 +64,11 @@ class Lines:
         return owners_of(np.diff(self.bounds))
 
     def features(self) -> np.ndarray:
-        """One row of ``FEATURE_COUNT`` numbers per line."""
+        """One row of ``FEATURES`` per line."""
         if not len(self.strings):
-            return np.empty((0, FEATURE_COUNT))
+            return np.empty((0, len(FEATURES)))
         named = self._character_features() | self._word_features()
-        own, owners = np.column_stack([named[name] for name in OWN_FEATURES]), self.owners
-        columns = [np.ones(len(own)), own]
-        for shift, edge in ((1, self.bounds[owners]), (-1, self.bounds[owners + 1] - 1)):
-            absent = np.arange(len(own)) == edge
-            columns += [np.where(absent[:, None], own, np.roll(own, shift, axis=0)), absent]
-        return np.column_stack(columns)
+        return np.column_stack([named[name] for name in FEATURES])
 
     def _character_features(self) -> dict[str, np.ndarray]:
         sizes = pc.binary_length(self.strings).to_numpy()

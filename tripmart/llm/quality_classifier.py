@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import binary_runs, bounds_of, ranges, sliced
 from tripmart.llm.crf import ChainModel, fit_chain_model
-from tripmart.llm.line_features import FEATURE_COUNT, Lines
+from tripmart.llm.line_features import FEATURES, Lines, with_neighbours
 
 
 def _training_sample(
@@ -35,7 +35,7 @@ def _training_sample(
             taken = np.minimum(counts, max_lines)
             starts = lines.bounds[:-1] + batch["rank"].to_numpy() % (counts - taken + 1)
             rows = lines.features()[ranges(starts, taken)].astype(np.float32)
-            packed = binary_runs(rows.ravel(), bounds_of(taken) * FEATURE_COUNT)
+            packed = binary_runs(rows.ravel(), bounds_of(taken) * len(FEATURES))
             yield batch.select(["rank", "quality"]).append_column("features", packed)
 
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -44,7 +44,7 @@ def _training_sample(
     chosen = present.orderBy("rank", "quality").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = texts.mapInArrow(describe, "rank long, quality int, features binary")
-    # Ids may be reused, so the bound is applied again, after a shuffle that keeps it per task.
+    # An id may stand for several rows, so the bound is applied again.
     return described.distinct().orderBy("rank", "quality", "features").limit(max_documents)
 
 
@@ -54,18 +54,18 @@ def fit_quality_model(
     """Learn from ``labels`` with a ``doc_id`` and a ``quality`` of 0 or 1.
 
     The sample is bounded: the ``max_documents`` labelled documents that come first by a hash, and
-    of each a stretch of up to ``max_lines`` lines. Lines inherit their document's label. Documents
-    are chained in pairs, so that the model also learns that a label can change within a text.
+    of each a stretch of up to ``max_lines`` lines. Lines inherit their document's label. Every
+    second document is set into the middle of another, so that labels also change within a chain.
     """
     sample = _training_sample(docs, labels, max_documents, max_lines).collect()
-    blocks = [np.frombuffer(row.features, np.float32).reshape(-1, FEATURE_COUNT) for row in sample]
-    sizes = np.array([len(block) for block in blocks], np.int64)
-    bounds = bounds_of(sizes)
-    return fit_chain_model(
-        np.concatenate([np.empty((0, FEATURE_COUNT)), *blocks]),
-        np.append(bounds[:-1:2], bounds[-1]),
-        np.repeat([row.quality for row in sample], sizes),
-    )
+    blocks = [np.empty((0, 1 + len(FEATURES)))] * (2 - len(sample) % 2)
+    for row in sample:
+        features = np.frombuffer(row.features, np.float32).reshape(-1, len(FEATURES))
+        blocks.append(np.insert(features, 0, row.quality, axis=1))
+    pairs = zip(blocks[::2], blocks[1::2], strict=True)
+    chains = [np.insert(outer, len(outer) // 2, inner, axis=0) for outer, inner in pairs]
+    lines, bounds = np.concatenate(chains), bounds_of(np.array([len(x) for x in chains]))
+    return fit_chain_model(with_neighbours(lines[:, 1:], bounds), bounds, lines[:, 0])
 
 
 def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
@@ -74,7 +74,7 @@ def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             lines = Lines.of(batch["text"])
-            good = model.marginals(lines.features(), lines.bounds)
+            good = model.marginals(with_neighbours(lines.features(), lines.bounds), lines.bounds)
             lengths = pc.utf8_length(lines.strings).to_numpy()
             good_length, length, bad_count = (
                 np.bincount(lines.owners, weights, len(batch))

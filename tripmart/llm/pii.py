@@ -45,6 +45,12 @@ class SpanModel:
         return F.create_map(*(F.lit(x) for item in self.thresholds.items() for x in item))[kind]
 
 
+def _is_covered(span: Column) -> Column:
+    """Whether a proposal is of a true span's kind and hides all of it."""
+    within = (span["start"] >= F.col("start")) & (span["end"] <= F.col("end"))
+    return (span["kind"] == F.col("kind")) & within
+
+
 def fit_span_model(
     examples: DataFrame, max_candidates: int = 50_000, miss_cost: float = 2.0
 ) -> SpanModel:
@@ -55,7 +61,7 @@ def fit_span_model(
     """
     features = span_features()
     truth = examples.select(document_key().alias("document"), "spans")
-    label = F.coalesce(F.array_contains("spans", F.struct("kind", "start", "end")), F.lit(False))
+    label = F.coalesce(F.exists("spans", _is_covered), F.lit(False))
     held_out = F.xxhash64("document") % _CALIBRATION_STRIDE == 0
     sample = (
         propose_spans(examples)

@@ -95,7 +95,7 @@ GENERATORS = (
     Generator("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Generator("birth_date", _DIGIT_RUN + r"\d{1,4}[./-]\d{1,2}[./-]\d{2,4}(?!\d)"),
     Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}"),
-    Generator("secret", r"""(?<=[:=] ?["']?)[^\s"':=,;]{6,}+""", needs="[:=]"),
+    Generator("secret", r"""(?<=[:=] ?["']?)[^\s"':=,;]{6,}(?<![.)])""", needs="[:=]"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 

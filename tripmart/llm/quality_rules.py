@@ -40,7 +40,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_symbol_percent: int = 10
+    max_symbols_per_100_words: int = 10
     max_duplicate_line_percent: int = 50
     max_host_failure_rate: float = 0.5
     max_host_excess: float = 0.1
@@ -123,7 +123,7 @@ def _failed_rules(rules: Rules) -> Column:
     broken = {
         "too_short": F.col("n_words") < rules.min_words,
         "repetitive": above("n_repeat_words", "n_words", rules.max_repeat_word_percent),
-        "symbols": above("n_symbols", "word_chars", rules.max_symbol_percent),
+        "symbols": above("n_symbols", "n_words", rules.max_symbols_per_100_words),
         "duplicate_lines": above("n_dup_lines", "n_lines", rules.max_duplicate_line_percent),
     }
     return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))

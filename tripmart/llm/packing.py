@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.llm.tokens import cut_into_pieces
+from tripmart.llm.tokens import PIECES, piece_cutter
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
@@ -27,12 +27,15 @@ OPEN_BINS = 4096
 # Every task ends with a few half-filled sequences, which matter little among this many documents.
 _DOCUMENTS_PER_TASK = 2000
 _SEQUENCES_PER_TASK = 2**32
+_PLACE = "sequence_id long, offset long"
 
 
 class BestFit:
     """At most ``open_bins`` bins, found by a bitset whose bit f says that one has f free."""
 
     def __init__(self, capacity: int, open_bins: int):
+        if open_bins < 1:
+            raise ValueError(f"at least one bin must be open, not {open_bins}")
         self._capacity, self._limit = capacity, open_bins
         self._free_bits = 0
         self._bins_by_free: dict[int, list[int]] = defaultdict(list)
@@ -80,9 +83,16 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield waiting
 
 
-def merge_small_partitions(docs: DataFrame) -> DataFrame:
-    """The documents in partitions large enough to pack well, without a shuffle."""
-    return docs.coalesce(max(docs.count() // _DOCUMENTS_PER_TASK, 1))
+def _pack(
+    batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int
+) -> Iterator[pa.RecordBatch]:
+    first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
+    bins = BestFit(capacity, open_bins)
+    for run in _runs(batches, 2 * open_bins):
+        run = run.sort_by([("length", "descending")])
+        places = np.array([bins.place(size) for size in run["length"].to_pylist()], np.int64)
+        numbered = run.append_column("sequence_id", pa.array(first_id + places[:, 0]))
+        yield numbered.append_column("offset", pa.array(places[:, 1]))
 
 
 def pack_pieces(
@@ -93,21 +103,9 @@ def pack_pieces(
     Pieces arrive in runs of twice ``open_bins``. Each run is offered longest first, so that the
     short pieces fill the gaps that the long ones leave.
     """
-    if open_bins < 1:
-        raise ValueError(f"at least one bin must be open, not {open_bins}")
     pieces = pieces.drop("sequence_id", "offset")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        bins = BestFit(capacity, open_bins)
-        for run in _runs(batches, 2 * open_bins):
-            run = run.sort_by([("length", "descending")])
-            places = np.array([bins.place(size) for size in run["length"].to_pylist()], np.int64)
-            numbered = run.append_column("sequence_id", pa.array(first_id + places[:, 0]))
-            yield numbered.append_column("offset", pa.array(places[:, 1]))
-
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return pieces.mapInArrow(pack, schema)
+    schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACE)])
+    return pieces.mapInArrow(lambda batches: _pack(batches, capacity, open_bins), schema)
 
 
 def pack_documents(
@@ -118,9 +116,13 @@ def pack_documents(
     end_id: int = 0,
     by_word: bool = False,
 ) -> DataFrame:
-    """Tokenize, cut and pack: the columns of ``cut_into_pieces``, and each piece's place."""
-    pieces = cut_into_pieces(merge_small_partitions(docs), tokenizer_file, capacity, end_id, by_word)
-    return pack_pieces(pieces, capacity, open_bins)
+    """``cut_into_pieces`` and ``pack_pieces`` in one step. Very small partitions are merged."""
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, capacity, end_id, by_word)
+    return (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .coalesce(max(docs.count() // _DOCUMENTS_PER_TASK, 1))
+        .mapInArrow(lambda texts: _pack(cut(texts), capacity, open_bins), f"{PIECES}, {_PLACE}")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -3,23 +3,33 @@
 Ids travel as a binary column of little-endian unsigned 32-bit numbers.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmart.llm.batches import Words, binary_runs, bounds_of, owners_of, ranges, sliced
+from tripmart.llm.batches import (
+    Words,
+    binary_runs,
+    bounds_of,
+    owners_of,
+    ranges,
+    sliced,
+    string_hashes,
+)
 
 ID_TYPE = np.dtype("<u4")
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 8 * 2**20
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 256
 
 
@@ -45,55 +55,68 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """Encodes each distinct word once. Right for tokenizers that split at and drop white space."""
+    """Encodes each distinct word once. Right for tokenizers that split at and drop white space.
+
+    Up to ``max_words`` words and their ids are remembered in flat arrays. A table of two slots per
+    hash value points into them; a word whose slot was taken over is merely encoded again.
+    """
 
     def __init__(self, definition: str, max_words: int = _REMEMBERED_WORDS):
         super().__init__(definition)
         self._max_words = max_words
-        self._words = pa.array([], pa.string())
-        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._slots = np.zeros((2, 2 * max_words), np.int32)
+        # Entry 0 is the empty string, which is no word and so marks a free slot.
+        self._words = pa.array([""])
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(2, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._words) > self._max_words:
+            self._forget_latest()
         words = Words.of(texts.cast(pa.string()))
-        numbers = self._learn(words.strings)
-        spelt = pa.LargeListArray.from_arrays(self._bounds, self._ids).take(numbers)
+        coded = words.strings.dictionary_encode()
+        entries = self._entries(coded.dictionary)
+        distinct = pa.LargeListArray.from_arrays(self._bounds, self._ids).take(entries)
+        spelt = distinct.take(coded.indices)
         return spelt.values.to_numpy(), spelt.offsets.to_numpy()[words.bounds]
 
-    def _learn(self, words: pa.Array) -> pa.Array:
-        """Encode the words that are new, and return each word's number in the memory."""
-        if len(self._words) > self._max_words:
-            # The words met first are mostly the frequent ones.
-            kept = self._max_words * 3 // 4
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = super().encode(coded.dictionary[known:])
-        self._words = coded.dictionary
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after encoding those that were not."""
+        slot = (string_hashes(words) % np.uint64(self._slots.shape[1])).astype(np.int64)
+        entries = np.zeros(len(words), np.int32)
+        for guess in self._slots[:, slot]:
+            is_right = pc.equal(self._words.take(guess), words).to_numpy(zero_copy_only=False)
+            entries = np.where(is_right, guess, entries)
+
+        new = np.flatnonzero(entries == 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._slots[np.sign(self._slots[0, slot[new]]), slot[new]] = entries[new]
+        ids, bounds = super().encode(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
-        return coded.indices[known:]
+        return entries
 
+    def _forget_latest(self) -> None:
+        """Make room. The words met first are mostly the frequent ones, so they stay."""
+        kept = self._max_words * 7 // 8 + 1
+        self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+        self._slots[self._slots >= kept] = 0
 
-def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, by_word: bool = False
-) -> DataFrame:
-    """Per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    A document is its token ids followed by ``end_id``. Only documents longer than ``capacity`` are
-    cut, into full pieces and a rest. ``by_word`` saves most of the time, and is right for
-    tokenizers that split at white space and drop it. Only the Spark driver opens the file.
-
-    Odd input: a null or empty text is one piece that holds the end id. Every row is encoded,
-    whether it is repeated or lacks a ``doc_id``. Memory grows with the longest single text.
-    """
+def piece_cutter(
+    spark: SparkSession, tokenizer_file: str, capacity: int, end_id: int, by_word: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task of ``cut_into_pieces`` does, for jobs that go on in the same Python process."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker process keeps a broadcast value between tasks, and with it the encoder's memory.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
         if "encoder" not in state:
+            # A task owns one core, so more threads would only wait for each other.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = (WordEncoder if by_word else Encoder)(state["definition"])
         for batch in sliced(batches, _SLICE_BYTES):
             ids, bounds = state["encoder"].encode(batch["text"])
@@ -111,4 +134,20 @@ def cut_into_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return cut
+
+
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, by_word: bool = False
+) -> DataFrame:
+    """Per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
+
+    A document is its token ids followed by ``end_id``. Only documents longer than ``capacity`` are
+    cut, into full pieces and a rest. ``by_word`` saves most of the time, and is right for
+    tokenizers that split at white space and drop it. Only the Spark driver opens the file.
+
+    Odd input: a null or empty text is one piece that holds the end id. Every row is encoded,
+    whether it is repeated or lacks a ``doc_id``. Memory grows with the longest single text.
+    """
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, capacity, end_id, by_word)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)

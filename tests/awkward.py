@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from math import inf, nan
 
 from tests.builders import answer, box, shape, trip
+from tripmart.functions.codes import CODE_KEYS, CODES
 from tripmart.schemas import AMOUNTS
 
 HUGE_ID = 2**40
@@ -77,6 +78,9 @@ RESPONSES = {
     "Later Fault": answer((0.5, 3), ("east", {"degrees": 1})),
     "Later Junk": '{"addresses":[{"latitude":1e0,"longitude":3},7,"x",[1],null],"meta":{}}',
     "Not A List": '{"addresses":{"latitude":1,"longitude":1}}',
+    "Closes Early": answer((1, 1)) + '],"x":[1',
+    "Forged End": answer((1, 1)) + '],"complete":true,"seal":"0"} junk',
+    "Quoted Candidate": r'{"addresses":["{\"latitude\":1,\"longitude\":2}"]}',
     "Null First": '{"addresses":[null,{"latitude":1,"longitude":1}]}',
 }
 
@@ -162,6 +166,44 @@ def _raw_trips(rng: random.Random) -> list[dict]:
     ]
 
 
+def _geocoder_replies() -> list[tuple]:
+    found, other = (200, answer((1, 1))), (200, answer((6, 6)))
+    scripts = [[(429, "slow"), (None, None), found, other], [(404, "no"), found], [(200, None)]]
+    scripts += [[(503, "down")], []]
+    keys = [x.replace(" ", "+").replace(",", "") for x in [*UNKNOWN_ADDRESSES, "Nowhere"] if x]
+    replies = [(key, *x) for at, key in enumerate(keys[::-1]) for x in scripts[at % len(scripts)]]
+    return [(number, *reply) for number, reply in enumerate(replies)]
+
+
+def _damaged_export(rng: random.Random) -> dict:
+    days = ["2020-01-05-2020-01-05", "2021-02-01-NaT", "", None]
+    unlisted = ["2020-02-29-2020-03-01", "2022-01-01-NaT", "2021-02-29-NaT", "2020-1-5-2020-1-5"]
+    unlisted += ["2020-01-05-2020-13-01", "2022-01-01-nat", "2022-01-01-NaT\n", " " + days[0]]
+    choices = {
+        "datetime_id": days * 3 + unlisted,
+        "location_id": ["1-2", "1-2", "2-1", "3-3", "1-2 ", None],
+        "total_amount": [10.0, 0.125, None, nan, 1e30],
+        "tip_amount": [1.0, 2.5, None, nan],
+        **{key: [1, 1, 2, 7, 8, 99, None] for key in CODE_KEYS},
+    }
+
+    def records(names: str, *rows: tuple) -> list[dict]:
+        return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+    dates = [(days[0], 2020, 1), (days[0], 2020, 2), (days[1], None, 2), ("", 9, 1), (None, 1, 1)]
+    routes = [("1-2", "A", "North")] * 2 + [("2-1", "A", None), ("3-3", None, "South")]
+    rows = {
+        "trip_fact": [{name: rng.choice(x) for name, x in choices.items()} for _ in range(300)],
+        "datetime_dim": records("datetime_id pickup_year pickup_month", *dates),
+        "location_dim": records("location_id pickup_zone pickup_borough", *routes),
+        **{x.dimension.name: records(x.key, *zip([7, 1, None, 1, None])) for x in CODES},
+    }
+    return {
+        f"stored_{name}": [row | {"row_id": -number} for number, row in enumerate(table)]
+        for name, table in rows.items()
+    }
+
+
 def tables() -> dict[str, list]:
     rng = random.Random(7)
     raw = _raw_trips(rng)
@@ -197,4 +239,6 @@ def tables() -> dict[str, list]:
             for number, journey in enumerate(journeys)
         ],
         "map_points": [(number, *place) for number, place in enumerate(places)],
+        "geocoder_replies": _geocoder_replies(),
+        **_damaged_export(rng),
     }

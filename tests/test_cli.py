@@ -6,9 +6,19 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import answer, arrow_table, box, trip, write_monthly_files
+from tests.builders import (
+    answer,
+    arrow_table,
+    box,
+    raw_frame,
+    trip,
+    write_monthly_files,
+    zone_frame,
+)
 from tripmart import schemas
 from tripmart.cli import main
+from tripmart.warehouse.loading import load_trips
+from tripmart.warehouse.store import Warehouse
 
 
 @pytest.fixture
@@ -31,14 +41,15 @@ def test_from_files_to_a_quote(run, spark, tmp_path):
     ]
     feed.write_text(json.dumps(records))
     answers = [(1, "1 Elm St", answer((1.5, 0.5))), (2, "2 Oak St", answer((2.5, 0.5)))]
-    pq.write_table(arrow_table(answers, schemas.GAZETTEER), gazetteer)
+    gazetteer.mkdir()
+    pq.write_table(arrow_table(answers, schemas.GAZETTEER), gazetteer / "answers.parquet")
     pq.write_table(arrow_table([(1, 3, "South", "Cedar")], schemas.ZONE_UPDATES), updates)
     at = ("--warehouse", tmp_path / "warehouse")
 
     options = ("--source", source, "--zones", zones, "--first", "2023-12", "--drop", 0)
     loaded = run("backfill", *at, *options)
     assert "facts=1, quarantined=1" in loaded
-    assert "loaded" in run("next-month", *at, "--source", source, "--drop", 0)
+    assert "loaded" in run("next-month", *at, "--source", source)
     assert "facts=1" in run("update-zones", *at, "--updates", updates)
     assert "sound" in run("verify", *at)
     assert "35.00" in run("report", "time", *at)
@@ -58,6 +69,14 @@ def test_from_files_to_a_quote(run, spark, tmp_path):
     request = (7, "1 Elm St", "Nowhere", None, None)
     pq.write_table(arrow_table([request], schemas.TRIP_REQUESTS), requests)
     assert "no_geocode" in run("estimate", *at, *sources, "--requests", requests)
+    (tmp_path / "Nowhere").write_text(answer((2.5, 0.5)))
+    online = ("--geocoder-url", tmp_path.as_uri() + "/{address}")
+    assert "12.5" in run("estimate", *at, *sources, "--requests", requests, *online)
+    assert "guessed" in run("quote", "1 elm st", "2 Oak St", *at, *sources, "--tolerant")
+
+    run("load", "2024-01", *at, "--source", source)
+    with pytest.raises(SystemExit, match="merge-history"):
+        run("quote", "2 Oak St", "1 Elm St", *at, *sources, "--history", history)
 
 
 def test_late_and_streamed_trips_reach_the_warehouse(run, tmp_path):
@@ -93,6 +112,14 @@ def test_the_gazetteer_is_filled_from_a_geocoder(run, spark, tmp_path):
     assert spark.read.parquet(str(gazetteer)).first().response == answer((1.5, 0.5))
 
 
+def test_a_long_report_is_printed_down_to_its_grand_total(run, spark, tmp_path):
+    zones = zone_frame(spark, [(number, "North", f"Zone {number}") for number in range(150)])
+    warehouse = Warehouse(spark, tmp_path).create(zones)
+    load_trips(warehouse, raw_frame(spark, [trip(route=(number, 1)) for number in range(150)]))
+    lines = run("report", "place", "--warehouse", tmp_path).replace(" ", "").split()
+    assert len(lines) == 302 + 4 and lines[-2] == "|NULL|NULL|3|1500.00|"
+
+
 def test_plans_run_by_name(run, awkward_dir):
     assert "green_tripdata_2019-06.parquet" in run("plan", "month_manifest", awkward_dir)
     with pytest.raises(SystemExit, match="choose from"):

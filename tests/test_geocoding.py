@@ -1,30 +1,61 @@
-"""Filling the gazetteer. The geocoder is a folder of made-up answers, fetched by file URL."""
+"""Filling the gazetteer. All answers are made up, and no call leaves the process."""
 
-from tests.builders import answer
+from http.client import IncompleteRead
+from urllib.error import HTTPError
+
+import pytest
+
+from tests.builders import answer, box, shape
 from tests.compare import assert_rows
 from tripmart import schemas
+from tripmart.estimator import estimates, geocoding
 from tripmart.estimator.addresses import newest_answers
-from tripmart.estimator.geocoding import GeocodingRun, geocode_new_addresses, http_geocoder
+from tripmart.estimator.geocoding import GeocodingRun, calling_geocoder, geocode_new_addresses
 from tripmart.session import local_frame
-from tripmart.sources.tables import ParquetTable
 
 
-def test_only_unanswered_addresses_are_asked_and_failures_are_resumed(spark, tmp_path):
-    gazetteer = ParquetTable(spark, tmp_path, "gazetteer", schemas.GAZETTEER)
-    gazetteer.append(local_frame(spark, [(5, "Known St", answer((1, 1)))], schemas.GAZETTEER))
-    journeys = [("Known St", "New St"), ("New St,", "Rue Émile #2"), ("Busy St", None)]
+@pytest.fixture
+def gazetteer(spark, tmp_path):
+    table = geocoding.gazetteer_table(spark, tmp_path / "gazetteer")
+    table.append(local_frame(spark, [(5, "Known St", answer((1, 1)), None)], table.schema))
+    return table
+
+
+def request_frame(spark, *journeys):
     rows = [(number, *ends, None, None) for number, ends in enumerate(journeys)]
-    requests = local_frame(spark, rows, schemas.TRIP_REQUESTS)
+    return local_frame(spark, rows, schemas.TRIP_REQUESTS)
+
+
+def scripted(folder, script):
+    """A geocoder whose calls end as the script says, and leave a note in a folder."""
+    folder.mkdir()
+    response = answer((2, 2))
+
+    def call(key):
+        number = len(list(folder.iterdir()))
+        (folder / f"{number}-{key}").touch()
+        if script[number] == "cut off":
+            raise IncompleteRead(b"{")
+        if script[number] != 200:
+            raise HTTPError("", script[number], "", None, None)
+        return response
+
+    return calling_geocoder(call, connections=1, backoff_seconds=0)
+
+
+def test_only_unanswered_addresses_are_asked_and_failures_are_resumed(spark, gazetteer, tmp_path):
+    journeys = [("Known St", "New St"), ("New St,", "Rue Émile #2"), ("Busy St", None)]
+    requests = request_frame(spark, *journeys)
 
     def run() -> GeocodingRun:
-        geocoder = http_geocoder(f"{tmp_path.as_uri()}/{{address}}.json")
-        return geocode_new_addresses(
-            requests, gazetteer, geocoder, connections=2, chunk_size=2, backoff_seconds=0
-        )
+        call = geocoding.http_call(f"{tmp_path.as_uri()}/{{address}}.json")
+        geocoder = calling_geocoder(call, connections=2, backoff_seconds=0)
+        return geocode_new_addresses(requests, gazetteer, geocoder, chunk_size=2)
 
     for key, place in {"Known+St": (9, 9), "New+St": (2, 2), "Rue+Émile+#2": (3, 3)}.items():
         (tmp_path / f"{key}.json").write_text(answer(place))
-    assert run() == GeocodingRun(answered=2, failed=1)
+    assert (first := run()) == GeocodingRun(answered=2, failed=1)
+    assert_rows(first.unanswered(), [("Busy+St", "unavailable")])
     (tmp_path / "Busy+St.json").write_text(answer((4, 4)))
     assert run() == GeocodingRun(answered=1, failed=0)
     assert run() == GeocodingRun(answered=0, failed=0)
@@ -36,3 +67,44 @@ def test_only_unanswered_addresses_are_asked_and_failures_are_resumed(spark, tmp
         newest_answers(gazetteer.read()).select("address_key", "longitude"),
         [("Known+St", 1.0), ("New+St", 2.0), ("Rue+Émile+#2", 3.0), ("Busy+St", 4.0)],
     )
+
+
+@pytest.mark.parametrize(("script", "answered"), [(["cut off", 429, 503, 200], 1), ([404], 0)])
+def test_only_temporary_failures_are_tried_again(spark, gazetteer, tmp_path, script, answered):
+    geocoder = scripted(tmp_path / "calls", script)
+    run = geocode_new_addresses(request_frame(spark, ("New St", "New St")), gazetteer, geocoder)
+    assert run.answered == answered
+    assert len(list((tmp_path / "calls").iterdir())) == len(script)
+
+
+def test_rejected_credentials_stop_the_run_and_keep_its_answers(spark, gazetteer, tmp_path):
+    requests = request_frame(spark, ("A", "B"), ("C", "D"))
+    with pytest.raises(PermissionError):
+        geocode_new_addresses(requests, gazetteer, scripted(tmp_path / "calls", [200, 401]))
+    assert len(list((tmp_path / "calls").iterdir())) == gazetteer.read().count() == 2
+
+
+def test_estimates_say_where_each_end_came_from_also_when_resumed(spark, gazetteer):
+    log = [("Slow+St", 429, "x"), ("Slow+St", None, None), ("Slow+St", 200, answer((2, 2)))]
+    log += [("Slow+St", 200, answer((9, 9))), ("Gone", 404, "x"), ("Gone", 200, answer((2, 2)))]
+    log += [("Blank", 200, None), ("Known+St", 200, answer((9, 9)))]
+    replies = local_frame(spark, [(n, *x) for n, x in enumerate(log)], schemas.GEOCODER_REPLIES)
+    shapes = local_frame(spark, [shape(0, "1", "Alder", [box(0, 0, 3, 3)])], schemas.ZONE_SHAPES)
+    history = "zone_a long, zone_b long, trips long, avg_duration double, avg_price double"
+    averages = local_frame(spark, [(1, 1, 3, 5.0, 9.0)], history)
+    expected = {
+        "Known St": ("stored", 9.0, "ok"),
+        "Slow, St": ("fetched", 9.0, "ok"),
+        "Blank": ("fetched", None, "no_geocode"),
+        **dict.fromkeys(["Gone", "Unheard Of", None], ("none", None, "no_geocode")),
+    }
+    requests = request_frame(spark, *(("Known St", end) for end in expected))
+    for newly_answered in (2, 0):
+        geocoder = geocoding.recorded_geocoder(replies)
+        inputs = requests, gazetteer, geocoder, shapes, averages
+        answers, run = estimates.geocode_and_estimate(*inputs)
+        assert run.answered == newly_answered
+        assert_rows(
+            answers.select("request_id", "pickup_source", "dropoff_source", "avg_price", "status"),
+            [(number, "stored", *row) for number, row in enumerate(expected.values())],
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.builders import raw_frame, trip
 from tests.compare import assert_rows
-from tripmart.models import forecast
+from tripmart.models import clusters, forecast
 from tripmart.models.clusters import cluster_zones
 from tripmart.models.trip_model import DURATION, PRICE, TripModel, train_and_test
 from tripmart.operators.cleaning import trip_facts
@@ -20,13 +20,15 @@ from tripmart.sources.dataset import read_table
 HISTORY = [trip("2022-03-01 08:00:00", 10, (1, 2)), trip("2021-03-06 22:00:00", 40, (1, 3))] * 30
 
 
+@pytest.mark.parametrize("unit", [1, 100, 0.01])
 @pytest.mark.parametrize(
     ("target", "summary", "bound"), [(DURATION, np.median, 0.7), (PRICE, np.mean, 0.8)]
 )
 def test_models_beat_the_training_median_on_later_trips(
-    spark, medium_dir, tmp_path, target, summary, bound
+    spark, medium_dir, tmp_path, target, summary, bound, unit
 ):
-    facts = read_facts(spark, medium_dir)
+    rescaled = F.col(target.column).cast("double") * unit
+    facts = read_facts(spark, medium_dir).withColumn(target.column, rescaled)
     zones = read_zones(spark, medium_dir)
     scored, evaluation = train_and_test(facts, zones, target, 2023, str(tmp_path))
     actual, predicted = np.array(scored.select(target.column, "predicted").collect(), dtype=float).T
@@ -96,14 +98,16 @@ def test_requests_are_scored_if_zones_date_and_time_are_usable(spark, awkward_di
             assert 0 < value < math.inf if row.scored else value is None
 
 
-def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
+def test_the_forecast_beats_repeating_last_year(spark, medium_dir, tmp_path):
     zones = read_zones(spark, medium_dir)
-    result, error = forecast.backtest_year(read_facts(spark, medium_dir), zones, 2023)
+    result, error = forecast.backtest_year(read_facts(spark, medium_dir), zones, 2023, tmp_path)
     rows = result.collect()
     assert len({row[:2] for row in rows}) == len(rows) == 12 * zones.count()
     assert all(0 <= row.forecast_trips < math.inf for row in rows)
     assert error.forecast == pytest.approx(sum((row[2] - row[3]) ** 2 for row in rows))
     assert error.forecast < error.same_month_last_year
+    reported = forecast.errors_table(spark, tmp_path).read()
+    assert_rows(reported, [(2023, error.forecast, error.same_month_last_year)])
 
 
 def test_the_forecast_sees_no_later_month(spark, zones):
@@ -150,3 +154,9 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, zones, hours,
     ]
     rows = cluster_zones(trip_facts(raw_frame(spark, trips), zones)).orderBy("zone_id").collect()
     assert [row.cluster_id for row in rows] == expected
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_zones(read_facts(spark, medium_dir))

@@ -92,7 +92,7 @@ def test_shortest_paths_cover_long_chains_and_separate_components(spark, max_nod
     assert_rows(graphs.shortest_paths(frame, max_nodes_per_task), expected)
 
 
-@pytest.mark.parametrize(("damping", "max_nodes_per_task"), [(0.85, 1000), (0.1, 0)])
+@pytest.mark.parametrize(("damping", "max_nodes_per_task"), [(0.85, 1000), (0.85, 0), (0.1, 0)])
 def test_flow_rank_is_the_walks_stationary_distribution(spark, zones, damping, max_nodes_per_task):
     driven = {2022: [(1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (4, 1)], 2023: [(5, 5)]}
     trips = [trip(f"{year}-05-01 10:00:00", 5, route) for year in driven for route in driven[year]]

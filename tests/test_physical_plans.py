@@ -3,15 +3,18 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 
-from tests.builders import raw_frame, trip
+from tests.builders import raw_frame, trip, write_monthly_files, zone_frame
+from tests.measure import measured_work
 from tripmart.estimator.estimates import single_route_estimate
 from tripmart.operators import cleaning
-from tripmart.plans import estimator, loading, reports
+from tripmart.plans import estimator, loading, quality, reports
 from tripmart.sources.dataset import read_table
-from tripmart.warehouse.loading import load_trips
+from tripmart.warehouse.loading import load_months, load_trips
+from tripmart.warehouse.store import Warehouse
 
 
 def explained(frame, mode="formatted") -> str:
@@ -54,6 +57,31 @@ def test_the_route_filter_reaches_both_scans(spark, warehouse):
     assert text.count("In(location_id, [1-2,2-1])") == 2
 
 
+def test_a_load_reads_its_files_twice_and_a_route_reads_few_facts(spark, tmp_path):
+    zones = zone_frame(spark, [(number, "North", "Zone") for number in range(40)])
+    warehouse = Warehouse(spark, tmp_path / "warehouse").create(zones)
+    trips = [trip(route=(n % 40, n // 40 % 40), total_amount=n / 100) for n in range(16_000)]
+    source = write_monthly_files(tmp_path / "source", trips)
+    spark.conf.set("parquet.block.size", "16384")
+    try:
+        with measured_work(spark) as load:
+            load_months(warehouse, source, [date(2023, 12, 1)])
+    finally:
+        spark.conf.unset("parquet.block.size")
+    assert load.read.count(len(trips)) == 2 and load.read.count(40 * 40) == 1
+    assert sum(load.shuffled) < 100
+
+    with measured_work(spark) as estimate:
+        assert single_route_estimate(warehouse, 7, 31).first().trips == 20
+    assert sum(estimate.read) < len(trips) / 4
+
+
+def test_finding_repeats_takes_two_scans_without_broadcasts(spark, medium_dir, no_broadcast):
+    with measured_work(spark) as work:
+        quality.repeated_trips(spark, medium_dir).collect()
+    assert work.read.count(read_table(spark, medium_dir, "raw_trips").count()) == 2
+
+
 def test_the_code_for_a_fact_row_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir):
     clean = cleaning.clean_trips(read_table(spark, awkward_dir, "raw_trips"))
     code = explained(cleaning.project_trip_fact(clean, "source_month"), "codegen")

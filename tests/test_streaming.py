@@ -7,13 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, trip
+from tests.builders import ZONES, arrow_table, trip, write_dataset
 from tests.compare import assert_rows
 from tripmart.estimator.addresses import ADDRESS_ZONES_SCHEMA
+from tripmart.operators.sampling import Sampling
+from tripmart.plans.streams import stream_zone_daily_demand
 from tripmart.schemas import RAW_TRIPS, TRIP_REQUESTS
 from tripmart.session import local_frame
 from tripmart.streaming import aggregates, estimates, runner
 from tripmart.streaming.loading import start_trip_load
+from tripmart.warehouse.store import Warehouse
 
 ARRIVALS = [
     [trip("2024-01-05 08:00:00", 30, (2, 1), tip_amount=3.0), trip("2023-12-05 08:00:00", 10)],
@@ -35,7 +38,7 @@ class Inbox:
     def drain(self, start_job):
         stream = runner.read_inbox(self.spark, str(self.folder / "inbox"), self.schema)
         query = start_job(stream, str(self.folder / "progress"))
-        query.awaitTermination()
+        runner.supervise(query)
         return query
 
     def drain_and_crash(self, start_job):
@@ -111,6 +114,41 @@ def test_daily_demand_forgets_finished_months_but_loses_no_late_row(spark, inbox
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_a_file_that_comes_after_its_month_was_closed_is_an_error(inbox, zones, tmp_path):
+    job = partial(aggregates.start_zone_daily_demand, zones=zones, root=tmp_path)
+    inbox.deliver([trip("2024-01-05")])
+    inbox.drain(job)
+    inbox.deliver([trip("2023-11-05")])
+    with pytest.raises(runner.LateRowsError):
+        inbox.drain(job)
+
+
+def test_a_replay_in_batches_of_one_file_loses_no_trip(spark, tmp_path):
+    days = [date(2023, month, day) for month in (9, 12, 8, 11, 10) for day in (1, 2)]
+    write_dataset(tmp_path, {"zone_lookup": ZONES})
+    folder = tmp_path / "in_parts"
+    (folder / "raw_trips.parquet").mkdir(parents=True)
+    (folder / "zone_lookup.parquet").symlink_to(tmp_path / "zone_lookup.parquet")
+    for part in range(3):
+        rows = arrow_table([trip(str(day)) for day in days[part::3]], RAW_TRIPS)
+        pq.write_table(rows, folder / f"raw_trips.parquet/{part}.parquet")
+    demand = stream_zone_daily_demand(spark, str(folder), max_files_per_batch=1)
+    assert_rows(demand, [(1, day, 1, 10) for day in days])
+
+
+def test_a_stream_has_its_own_copy_of_the_settings(spark, inbox):
+    own = runner.read_inbox(spark, str(inbox.folder / "inbox"), RAW_TRIPS).sparkSession
+    assert own.conf.getAll == spark.conf.getAll
+    own.conf.set("spark.sql.shuffle.partitions", "3")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_sampled_warehouse_takes_no_stream(spark, inbox, zones, tmp_path):
+    sampled = Warehouse(spark, tmp_path / "sampled").create(zones, Sampling(0.5))
+    with pytest.raises(ValueError, match="sampled"):
+        inbox.drain(partial(start_trip_load, warehouse=sampled))
+
+
 def test_each_request_is_answered_once(spark, tmp_path):
     job = partial(
         estimates.start_request_estimates,

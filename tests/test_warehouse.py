@@ -9,11 +9,14 @@ from tests.builders import ZONES, data_files, raw_frame, trip, write_monthly_fil
 from tests.compare import assert_rows
 from tripmart.operators.cleaning import trip_facts
 from tripmart.operators.integrity import IntegrityError
+from tripmart.operators.routes import route_averages
+from tripmart.operators.sampling import DEFAULT_DROP, Sampling
+from tripmart.reports import revenue
 from tripmart.schemas import ZONE_UPDATES
 from tripmart.session import local_frame
 from tripmart.warehouse import corrections, loading
 from tripmart.warehouse.batch import TripBatch
-from tripmart.warehouse.store import Warehouse
+from tripmart.warehouse.store import UnfinishedLoadError, Warehouse
 from tripmart.warehouse.summaries import RevenueCube, RouteHistory
 
 DECEMBER, JANUARY, FEBRUARY = date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)
@@ -50,23 +53,69 @@ def backfilled(spark, source, tmp_path_factory):
     return warehouse
 
 
+@pytest.fixture
+def sampled(spark, zones, tmp_path):
+    return Warehouse(spark, tmp_path / "sampled").create(zones, Sampling(DEFAULT_DROP))
+
+
 def test_a_second_backfill_writes_nothing(backfilled, source, zones):
     before = data_files(backfilled.root)
     assert loading.backfill(backfilled, source, zones, DECEMBER, FEBRUARY) == []
     assert data_files(backfilled.root) == before
 
 
-def test_monthly_loads_across_the_new_year_equal_a_backfill(warehouse, backfilled, source, zones):
-    loading.backfill(warehouse, source, zones, DECEMBER, DECEMBER)
-    before = data_files(warehouse.root)
-    runs = loading.catch_up(warehouse, source)
+def test_monthly_loads_across_the_new_year_equal_a_backfill(sampled, backfilled, source, zones):
+    loading.backfill(sampled, source, zones, DECEMBER, DECEMBER)
+    before = data_files(sampled.root)
+    runs = loading.catch_up(sampled, source)
     assert [(run.month, run.outcome) for run in runs] == [
         (JANUARY, "loaded"),
         (FEBRUARY, "loaded"),
         (date(2024, 3, 1), "no_file"),
     ]
-    assert before <= data_files(warehouse.root)
-    assert_same_content(warehouse, backfilled)
+    assert before <= data_files(sampled.root)
+    assert_same_content(sampled, backfilled)
+
+
+def test_later_loads_keep_to_the_share_of_the_first(spark, source, zones, tmp_path, backfilled):
+    loading.backfill(Warehouse(spark, tmp_path), source, zones, DECEMBER, DECEMBER, drop=0)
+    reopened = Warehouse(spark, tmp_path)
+    loading.load_months(reopened, source, [DECEMBER])
+    loading.catch_up(reopened, source)
+    assert reopened.trip_fact.read().count() == 27
+    mismatches = [(reopened, {"drop": 0.5}), (backfilled, {"drop": 0}), (backfilled, {"seed": 1})]
+    for warehouse, other in mismatches:
+        with pytest.raises(ValueError, match="was built with"):
+            loading.load_months(warehouse, source, [DECEMBER], **other)
+
+
+def test_a_streamed_trip_does_not_make_its_months_file_be_skipped(spark, warehouse, source):
+    loading.load_months(warehouse, source, [DECEMBER])
+    TripBatch.prepare(warehouse, raw_frame(spark, [TRIPS[11], TRIPS[22]]), "stream").add()
+    assert [run.facts for run in loading.catch_up(warehouse, source)] == [9, 9, 0]
+    assert warehouse.trips().count() == warehouse.trip_fact.read().count() == 27
+
+
+def test_an_interrupted_reissue_is_noticed_and_finished(warehouse, source, tmp_path, monkeypatch):
+    loading.load_months(warehouse, source, [DECEMBER, JANUARY])
+    reissue = write_monthly_files(tmp_path / "reissue", [trip("2023-12-24 08:00:00")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TripBatch, "write_dates", fail)
+        loading.load_months(warehouse, reissue, [DECEMBER])
+    assert warehouse.completed_months() == {JANUARY}
+    with pytest.raises(UnfinishedLoadError, match="2023-12"):
+        warehouse.trips()
+    assert [run.month for run in loading.catch_up(warehouse, reissue)] == [DECEMBER, FEBRUARY]
+    assert warehouse.trips().count() == 10
+    warehouse.verify()
+
+
+def test_reports_over_the_stored_star_equal_those_over_the_files(spark, warehouse, zones):
+    loading.load_trips(warehouse, raw_frame(spark, TRIPS))
+    tables, facts = warehouse.tables(), trip_facts(raw_frame(spark, TRIPS), zones)
+    assert_rows(revenue.stored_cube_time(tables), revenue.revenue_cube_time(facts))
+    assert_rows(revenue.stored_cube_place(tables), revenue.revenue_cube_place(facts, zones))
+    assert_rows(revenue.stored_payment_summary(tables), revenue.payment_summary(facts))
 
 
 def test_a_load_that_fails_before_its_dates_does_not_advance(warehouse, source, monkeypatch):
@@ -81,11 +130,11 @@ def test_a_load_that_fails_before_its_dates_does_not_advance(warehouse, source,
 
 @pytest.mark.parametrize("only_write", [TripBatch.write_rows, TripBatch.write_dates])
 def test_a_backfill_finishes_a_half_written_month(
-    spark, warehouse, backfilled, source, zones, only_write
+    spark, sampled, backfilled, source, zones, only_write
 ):
-    only_write(TripBatch.prepare(warehouse, raw_frame(spark, TRIPS)).only({JANUARY}))
-    loading.backfill(warehouse, source, zones, DECEMBER, FEBRUARY)
-    assert_same_content(warehouse, backfilled)
+    only_write(TripBatch.prepare(sampled, raw_frame(spark, TRIPS)).only({JANUARY}))
+    loading.backfill(sampled, source, zones, DECEMBER, FEBRUARY)
+    assert_same_content(sampled, backfilled)
 
 
 def test_a_failed_backfill_keeps_the_steps_that_it_finished(warehouse, source, zones, monkeypatch):
@@ -97,7 +146,7 @@ def test_a_failed_backfill_keeps_the_steps_that_it_finished(warehouse, source, z
     monkeypatch.setattr(loading, "load_months", load_until_january)
     with pytest.raises(OSError):
         loading.backfill(warehouse, source, zones, DECEMBER, FEBRUARY, drop=0, step_bytes=1)
-    assert loading.completed_months(warehouse) == {DECEMBER}
+    assert warehouse.completed_months() == {DECEMBER}
 
 
 def test_a_reissue_without_facts_empties_its_month(spark, warehouse):
@@ -157,6 +206,13 @@ def test_broken_keys_are_found_and_stop_a_load_before_it_writes(spark, warehouse
     assert data_files(warehouse.root) == before
 
 
+def test_a_damaged_route_dimension_stops_a_load(spark, warehouse):
+    routes = warehouse.location_dim
+    routes.overwrite(routes.rows().where("location_id <> '1-2'"))
+    with pytest.raises(IntegrityError, match="'1-2', 'missing_member'"):
+        loading.load_trips(warehouse, raw_frame(spark, TRIPS))
+
+
 def test_quarantined_trips_are_released_exactly_once(spark, warehouse, monkeypatch):
     trips = [trip(f"2023-12-{zone:02d} 10:00:00", route=(1, zone)) for zone in (1, 6, 6, 7, 8)]
     loading.load_trips(warehouse, raw_frame(spark, trips))
@@ -206,3 +262,14 @@ def test_route_history_takes_each_month_once(spark, zones, tmp_path):
     assert history.merge(facts, [DECEMBER, JANUARY, FEBRUARY]) == [JANUARY, FEBRUARY]
     assert history.merge(facts, [FEBRUARY]) == []
     assert history.totals().agg(F.sum("trips")).first()[0] == 27
+
+
+def test_route_history_follows_reissued_added_and_emptied_months(spark, warehouse, tmp_path):
+    history = RouteHistory(spark, str(tmp_path / "history"))
+    loading.load_trips(warehouse, raw_frame(spark, [*TRIPS, trip("2023-11-05")]))
+    history.refresh(warehouse)
+    loading.load_trips(warehouse, raw_frame(spark, [trip(minutes=77), trip(file="2024-02")]))
+    TripBatch.prepare(warehouse, raw_frame(spark, [trip("2024-01-20")]), "stream").add()
+    assert history.refresh(warehouse) == [DECEMBER, JANUARY, FEBRUARY]
+    assert history.outdated_months(warehouse) == []
+    assert_rows(history.averages(), route_averages(warehouse.trips()))

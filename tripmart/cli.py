@@ -5,7 +5,6 @@ import importlib
 import inspect
 import logging
 import os
-import posixpath
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -13,25 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 from tripmart.estimator import estimates, geocoding
-from tripmart.estimator.addresses import address_zones
 from tripmart.months import parse_month
-from tripmart.operators.joins import Lookup
 from tripmart.operators.routes import route_averages
-from tripmart.operators.sampling import DEFAULT_DROP, DEFAULT_SEED
+from tripmart.operators.sampling import UNSAMPLED
 from tripmart.reports import revenue
 from tripmart.session import build_session, local_frame
 from tripmart.sources.database import Database
+from tripmart.sources.dataset import read_export
 from tripmart.sources.shape_feed import scan_zone_shapes
-from tripmart.sources.tables import ParquetTable
 from tripmart.sources.trip_files import delivered_months, scan_trip_months
 from tripmart.sources.zone_list import scan_zone_lookup
 from tripmart.streaming.loading import start_trip_load
-from tripmart.streaming.runner import read_inbox
-from tripmart.warehouse import corrections, loading, publishing
+from tripmart.streaming.runner import read_inbox, supervise
+from tripmart.warehouse import corrections, importing, loading, publishing, repair
 from tripmart.warehouse.store import Warehouse
 from tripmart.warehouse.summaries import RouteHistory
 
-_PLAN_MODULES = ("reports", "quality", "loading", "maintenance", "estimator", "models", "streams")
+_PLAN_MODULES = "reports quality loading maintenance exports estimator models streams".split()
 _DATABASE_VARIABLES = {"user": "TRIPMART_DB_USER", "password": "TRIPMART_DB_PASSWORD"}
 _GEOCODER_VARIABLES = {"Authorization": "TRIPMART_GEOCODER_KEY"}
 
@@ -41,32 +38,39 @@ _ARGUMENTS = {
     "--zones": {"required": True, "help": "the zone list as CSV"},
     "--first": {"type": parse_month, "default": loading.FIRST_MONTH, "metavar": "YYYY-MM"},
     "--last": {"type": parse_month, "default": loading.LAST_BACKFILL_MONTH, "metavar": "YYYY-MM"},
-    "--drop": {"type": float, "default": DEFAULT_DROP, "help": "share of each file to discard"},
-    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed that picks the discarded rows"},
+    "--drop": {"type": float, "help": "share of each file to discard; fixed by the first backfill"},
+    "--seed": {"type": int, "help": "seed that picks the discarded rows"},
     "--updates": {"required": True, "help": "zone updates as Parquet"},
     "--requests": {"required": True, "help": "trip requests as Parquet"},
     "--gazetteer": {"required": True, "help": "stored geocoder answers as Parquet"},
     "--shapes": {"required": True, "help": "the JSON feed of zone shapes"},
     "--history": {"help": "use these stored route statistics instead of scanning the trips"},
-    "--geocoder-url": {"required": True, "help": "URL in which {address} stands for the address"},
+    "--geocoder-url": {"help": "URL in which {address} stands for an address that is not stored"},
+    "--tolerant": {"action": "store_true", "help": "guess at misspelt and nearby addresses"},
     "--jdbc-url": {"required": True, "help": "the database, without credentials"},
+    "--connections": {"type": int, "default": 8, "help": "tasks that use the database at once"},
+    "--prefix": {"default": "", "help": "what the names of the exported tables begin with"},
     "--inbox": {"required": True, "help": "folder in which Parquet files of raw trips arrive"},
     "--progress": {"required": True, "help": "folder in which the stream records its progress"},
     "--every": {"help": "polling interval such as '1 minute'; without it, stop once caught up"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
-    "--show": {"type": int, "default": 200, "help": "rows to print when there is no --output"},
+    "--show": {"type": int, "help": "print only so many rows, instead of all"},
     "months": {"type": parse_month, "nargs": "+", "metavar": "YYYY-MM"},
     "report": {"choices": ["time", "place", "payment"]},
     "query": {"help": "SQL over the seven tables"},
     "history": {"help": "folder of the stored route statistics"},
     "zone_ids": {"type": int, "nargs": 2, "metavar": "ZONE_ID"},
     "addresses": {"nargs": 2, "metavar": "ADDRESS"},
+    "export": {"help": "folder with the seven tables of another system, as <table>.parquet"},
+    "target": {"help": "new folder for the repaired tables"},
     "plan": {"help": "name of a function in tripmart.plans"},
     "data_dir": {"help": "dataset folder"},
 }
 _LOAD = ("--warehouse", "--source", "--drop", "--seed")
-_ESTIMATE = ("--warehouse", "--gazetteer", "--shapes", "--history")
+_ESTIMATE = ("--warehouse", "--gazetteer", "--shapes", "--history", "--geocoder-url", "--tolerant")
+_DATABASE = ("--warehouse", "--jdbc-url", "--connections")
 _RESULT = ("--output", "--show")
+_MOST_ROWS_PRINTED = 100_000
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | list | None]
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -92,7 +96,10 @@ def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 @_command("backfill", *_LOAD, "--zones", "--first", "--last")
 def _backfill(spark: SparkSession, args: Namespace) -> list:
-    """Create a warehouse and load a range of months; run it again to resume."""
+    """Create a warehouse and load a range of months; run it again to resume.
+
+    A new warehouse discards half of each file unless --drop says otherwise.
+    """
     warehouse, zones = Warehouse(spark, args.warehouse), scan_zone_lookup(spark, args.zones)
     return loading.backfill(
         warehouse, args.source, zones, args.first, args.last, args.drop, args.seed
@@ -123,6 +130,7 @@ def _load(spark: SparkSession, args: Namespace) -> list:
 def _merge_late(spark: SparkSession, args: Namespace) -> list:
     """Add trips that came in another month's file to their own month."""
     warehouse = _existing_warehouse(spark, args)
+    warehouse.require_whole()
     first_pending = loading.month_to_load(warehouse)
     loaded = [month for month in delivered_months(spark, args.source) if month < first_pending]
     return corrections.merge_late_trips(warehouse, scan_trip_months(spark, args.source, loaded))
@@ -142,7 +150,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load raw trips into an existing warehouse as their files arrive."""
     raw = read_inbox(spark, args.inbox, schemas.RAW_TRIPS)
     warehouse = _existing_warehouse(spark, args)
-    start_trip_load(raw, args.progress, warehouse, args.every).awaitTermination()
+    supervise(start_trip_load(raw, args.progress, warehouse, args.every))
 
 
 @_command("verify", "--warehouse")
@@ -156,12 +164,8 @@ def _verify(spark: SparkSession, args: Namespace) -> list:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Revenue by time or by place, or the summary of payment types."""
     warehouse = _existing_warehouse(spark, args)
-    trips = warehouse.trips(dates=args.report == "time", places=args.report == "place")
-    if args.report == "time":
-        return revenue.revenue_cube_time(trips)
-    if args.report == "place":
-        return revenue.revenue_cube_place(trips, warehouse.zones())
-    return revenue.payment_summary(trips)
+    warehouse.require_whole()
+    return revenue.STORED_REPORTS[args.report](warehouse.tables())
 
 
 @_command("sql", "--warehouse", "query", *_RESULT)
@@ -178,25 +182,31 @@ def _route(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("merge-history", "--warehouse", "history")
 def _merge_history(spark: SparkSession, args: Namespace) -> list:
-    """Add newly loaded months to stored route statistics, for estimates that scan no trips."""
-    warehouse = _existing_warehouse(spark, args)
-    history = RouteHistory(spark, args.history)
-    return history.merge(warehouse.trips(dates=False), loading.completed_months(warehouse))
+    """Bring stored route statistics up to date, for estimates that scan no trips."""
+    return RouteHistory(spark, args.history).refresh(_existing_warehouse(spark, args))
+
+
+def _fill_gazetteer(requests: DataFrame, args: Namespace) -> geocoding.GeocodingRun:
+    gazetteer = geocoding.gazetteer_table(requests.sparkSession, args.gazetteer)
+    call = geocoding.http_call(args.geocoder_url, _from_environment(_GEOCODER_VARIABLES))
+    return geocoding.geocode_new_addresses(requests, gazetteer, geocoding.calling_geocoder(call))
 
 
 def _estimates_for(requests: DataFrame, args: Namespace) -> DataFrame:
     spark = requests.sparkSession
+    warehouse = _existing_warehouse(spark, args)
     if args.history:
         history = RouteHistory(spark, args.history)
-        if not history.months():
-            raise FileNotFoundError(f"there are no route statistics at {args.history}")
+        if outdated := history.outdated_months(warehouse):
+            raise SystemExit(f"{len(outdated)} months have changed; run merge-history first")
         averages = history.averages()
     else:
-        averages = route_averages(_existing_warehouse(spark, args).trips(dates=False))
+        averages = route_averages(warehouse.trips(dates=False))
+    if args.geocoder_url:
+        _fill_gazetteer(requests, args)
     gazetteer = spark.read.schema(schemas.GAZETTEER).parquet(args.gazetteer)
-    resolved = address_zones(gazetteer, scan_zone_shapes(spark, args.shapes))
-    addresses = estimates.address_lookup(resolved)
-    return estimates.answer_requests(requests, addresses, Lookup.of(averages))
+    estimate = estimates.estimate_trips_tolerantly if args.tolerant else estimates.estimate_trips
+    return estimate(requests, gazetteer, scan_zone_shapes(spark, args.shapes), averages)
 
 
 @_command("estimate", *_ESTIMATE, "--requests", *_RESULT)
@@ -212,22 +222,45 @@ def _quote(spark: SparkSession, args: Namespace) -> DataFrame:
     return _estimates_for(local_frame(spark, [request], schemas.TRIP_REQUESTS), args)
 
 
-@_command("geocode", "--requests", "--gazetteer", "--geocoder-url")
-def _geocode(spark: SparkSession, args: Namespace) -> list:
-    """Ask a geocoder for unknown addresses; TRIPMART_GEOCODER_KEY authorises the calls."""
+@_command("geocode", "--requests", "--gazetteer", "--geocoder-url", *_RESULT)
+def _geocode(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask a geocoder, with TRIPMART_GEOCODER_KEY, for unknown addresses; list those left over."""
+    if not args.geocoder_url:
+        raise SystemExit("geocode needs --geocoder-url")
     requests = spark.read.schema(schemas.TRIP_REQUESTS).parquet(args.requests)
-    root, name = posixpath.split(args.gazetteer.rstrip("/"))
-    gazetteer = ParquetTable(spark, root or ".", name, schemas.GAZETTEER)
-    geocoder = geocoding.http_geocoder(args.geocoder_url, _from_environment(_GEOCODER_VARIABLES))
-    return [geocoding.geocode_new_addresses(requests, gazetteer, geocoder)]
+    return _fill_gazetteer(requests, args).unanswered()
 
 
-@_command("publish", "--warehouse", "--jdbc-url", *_RESULT)
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, args.jdbc_url, _from_environment(_DATABASE_VARIABLES), args.connections)
+
+
+@_command("publish", *_DATABASE, *_RESULT)
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the star schema to a database, as TRIPMART_DB_USER with TRIPMART_DB_PASSWORD."""
-    database = Database(spark, args.jdbc_url, _from_environment(_DATABASE_VARIABLES))
-    publishing.publish(_existing_warehouse(spark, args), database)
-    return publishing.published_figures(database)
+    """Send new and changed months to a database, as TRIPMART_DB_USER with TRIPMART_DB_PASSWORD."""
+    publishing.publish(_existing_warehouse(spark, args), _database(spark, args))
+    return publishing.published_figures(_database(spark, args))
+
+
+@_command("import", *_DATABASE, "--drop", "--seed")
+def _import(spark: SparkSession, args: Namespace) -> list:
+    """Copy a database's star schema into a warehouse; --drop says if it was loaded from samples."""
+    warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args)
+    sampling = UNSAMPLED.overridden(args.drop, args.seed)
+    counts = importing.import_warehouse(database, warehouse, args.connections, sampling)
+    return [f"{name}: {rows} rows" for name, rows in counts.items()]
+
+
+@_command("audit-export", "export", "--prefix", *_RESULT)
+def _audit_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the key violations of an exported star schema."""
+    return repair.audit_keys(read_export(spark, args.export, args.prefix))
+
+
+@_command("repair-export", "export", "target", "--prefix", *_RESULT)
+def _repair_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a copy of an exported star schema whose keys hold, and list the changes."""
+    return repair.repair_keys(read_export(spark, args.export, args.prefix), args.target)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -261,6 +294,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_whole(result: DataFrame) -> None:
+    rows = result.limit(_MOST_ROWS_PRINTED + 1).toArrow()
+    if len(rows) > _MOST_ROWS_PRINTED:
+        raise SystemExit("the result is too long to print; use --output, or --show for a part")
+    result.sparkSession.createDataFrame(rows, result.schema).show(len(rows), truncate=False)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print or store its result."""
     args = _parser().parse_args(argv)
@@ -272,5 +312,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(line)
     elif args.output:
         result.write.parquet(args.output)
-    else:
+    elif args.show is not None:
         result.show(args.show, truncate=False)
+    else:
+        _print_whole(result)

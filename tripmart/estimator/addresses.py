@@ -8,7 +8,7 @@ from tripmart.functions.keys import address_key
 from tripmart.operators.frequent import frequent_values
 from tripmart.operators.fuzzy import one_edit_candidates
 from tripmart.operators.integrity import require_primary_key
-from tripmart.operators.joins import Lookup, broadcast_if_small
+from tripmart.operators.joins import Lookup
 from tripmart.operators.spatial import assign_zone, nearest_zone_of_unplaced, zone_id_by_name
 from tripmart.schemas import TRIP_ENDS
 from tripmart.sources.scratch import checkpoint
@@ -57,7 +57,7 @@ def newest_answers(gazetteer: DataFrame) -> DataFrame:
 
 def geocode_requests(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Both ends of every request with their newest answer and its coordinates."""
-    answers = Lookup.of(newest_answers(gazetteer))
+    answers = Lookup.measured(newest_answers(gazetteer))
     return answers.join(request_ends(requests), ["address_key"]).select(
         "request_id", "trip_end", "address_key", "answer_id", "longitude", "latitude"
     )
@@ -108,7 +108,9 @@ def frequent_addresses(requests: DataFrame, share: float = 0.001) -> DataFrame:
 def unknown_address_keys(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The distinct requested address keys that the gazetteer has never been asked for."""
     requested = request_ends(requests).select("address_key").dropna().distinct()
-    return requested.join(newest_answers(gazetteer), "address_key", "left_anti")
+    stored = gazetteer.groupBy(address_key(F.col("address")).alias("address_key")).count()
+    # An anti join would be moved below the distinct, and then shuffle every request.
+    return requested.join(stored, "address_key", "left").where(F.isnull("count")).drop("count")
 
 
 def match_misspelt_addresses(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -155,18 +157,18 @@ def tolerant_address_zones(
     """Like ``address_zones``, but forgiving.
 
     An address just outside every zone takes the nearest one, and each misspelt address of the
-    requests is added with the answer of its best match.
+    requests is added with the answer of its best match. ``matched_key`` and ``snap_degrees`` are
+    null unless such a guess was made.
     """
     placed = checkpoint(address_zones(gazetteer, shapes))
-    nearest = (
-        nearest_zone_of_unplaced(placed.where(F.isnull("zone")), shapes, key="answer_id")
-        .join(broadcast_if_small(zone_id_by_name(shapes)), "zone")
-        .select("answer_id", F.struct("zone", "zone_id").alias("nearest"))
-    )
+    snapped = nearest_zone_of_unplaced(placed.where(F.isnull("zone")), shapes, key="answer_id")
+    nearest = Lookup.of(zone_id_by_name(shapes)).join(snapped, ["zone"], "inner")
+    nearest = nearest.select("answer_id", F.struct("*").alias("nearest"))
     resolved = (
         placed.join(nearest, "answer_id", "left")
         .withColumns({name: F.coalesce(name, f"nearest.{name}") for name in ("zone", "zone_id")})
-        .select(*placed.columns)
+        .select(*placed.columns, F.col("nearest.distance_degrees").alias("snap_degrees"))
     )
-    matches = match_misspelt_addresses(requests, gazetteer).select("address_key", "answer_id")
-    return resolved.unionByName(matches.join(resolved.drop("address_key"), "answer_id"))
+    matches = match_misspelt_addresses(requests, gazetteer).drop("candidates", "edits")
+    guessed = matches.join(resolved.drop("address_key"), "answer_id")
+    return resolved.unionByName(guessed, allowMissingColumns=True)

@@ -7,35 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.estimator.addresses import address_zones, end_key, tolerant_address_zones
+from tripmart.estimator.geocoding import CHUNK_SIZE, Geocoder, GeocodingRun, geocode_new_addresses
 from tripmart.functions.clock import typed_hour
+from tripmart.functions.keys import address_key
 from tripmart.operators import routes
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import TRIP_ENDS
 from tripmart.session import concurrently
+from tripmart.sources.tables import ParquetTable
 from tripmart.warehouse.store import Warehouse
 
 ESTIMATES_SCHEMA = (
     "request_id bigint, pickup_zone string, dropoff_zone string, pickup_time string, "
     "avg_duration double, avg_price double, status string"
 )
+_GUESSES = ("matched_key", "snap_degrees")
 
 
 def address_lookup(resolved: DataFrame) -> Lookup:
     """The addresses that have coordinates, from the result of ``addresses.address_zones``."""
     located = resolved.where(F.isnotnull("longitude"))
-    return Lookup.measured(located.select("address_key", "zone", "zone_id"))
+    guesses = [name for name in _GUESSES if name in located.columns]
+    return Lookup.measured(located.select("address_key", "zone", "zone_id", *guesses))
 
 
 def locate_requests(requests: DataFrame, addresses: Lookup) -> DataFrame:
     """Add each end's ``_zone`` and ``_zone_id``, and ``_located``, which is true or null."""
     located = requests
     for end in TRIP_ENDS:
-        side = addresses.select(
-            "address_key",
-            F.lit(True).alias(f"{end}_located"),
-            F.col("zone").alias(f"{end}_zone"),
-            F.col("zone_id").alias(f"{end}_zone_id"),
-        )
+        found = (F.col(name).alias(f"{end}_{name}") for name in addresses.table.columns[1:])
+        side = addresses.select("address_key", F.lit(True).alias(f"{end}_located"), *found)
         key = {"address_key": end_key(end)}
         located = side.join(located.withColumns(key), [*key], same_keys=requests.withColumns(key))
     return located.drop("address_key")
@@ -62,10 +63,13 @@ def _with_history(requests: DataFrame, addresses: Lookup, history: Lookup) -> Da
     return history.join(routed, routes.ROUTE).withColumn("status", status)
 
 
-def answer_requests(requests: DataFrame, addresses: Lookup, averages: Lookup) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, addresses: Lookup, averages: Lookup, *carried: str
+) -> DataFrame:
     """One estimate per request, from prepared addresses and route averages."""
     return _with_history(requests, addresses, averages).select(
         "request_id",
+        *carried,
         "pickup_zone",
         "dropoff_zone",
         "pickup_time",
@@ -76,23 +80,56 @@ def answer_requests(requests: DataFrame, addresses: Lookup, averages: Lookup) ->
 
 
 def estimate_trips(
-    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, facts: DataFrame
+    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, averages: DataFrame
 ) -> DataFrame:
-    """Address to coordinates to zone to the means of all trips between the two zones.
+    """Address to coordinates to zone to the ``routes.route_averages`` between the two zones.
 
     Every request keeps its row. ``status`` names the first link that failed: ``no_geocode``,
     ``no_zone`` or ``no_history``; otherwise it is ``ok``. The pickup time is only echoed.
     """
     resolve = partial(address_zones, gazetteer, shapes)
-    return answer_requests(requests, *_lookups(resolve, routes.route_averages(facts)))
+    return answer_requests(requests, *_lookups(resolve, averages))
 
 
 def estimate_trips_tolerantly(
-    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, facts: DataFrame
+    requests: DataFrame, gazetteer: DataFrame, shapes: DataFrame, averages: DataFrame
 ) -> DataFrame:
-    """Like ``estimate_trips``, but forgiving one typing error and places just outside a zone."""
+    """Like ``estimate_trips``, but forgiving one typing error and places just outside a zone.
+
+    An estimate that rests on such a guess has the status ``guessed``. Each end then shows the
+    stored key that it was taken for, or how many degrees it was moved.
+    """
     resolve = partial(tolerant_address_zones, requests, gazetteer, shapes)
-    return answer_requests(requests, *_lookups(resolve, routes.route_averages(facts)))
+    guesses = [f"{end}_{name}" for end in TRIP_ENDS for name in _GUESSES]
+    answers = answer_requests(requests, *_lookups(resolve, averages), *guesses)
+    is_guess = (F.col("status") == "ok") & F.greatest(*map(F.isnotnull, guesses))
+    return answers.withColumn("status", F.when(is_guess, "guessed").otherwise(F.col("status")))
+
+
+def geocode_and_estimate(
+    requests: DataFrame,
+    gazetteer: ParquetTable,
+    geocoder: Geocoder,
+    shapes: DataFrame,
+    averages: DataFrame,
+    chunk_size: int | None = CHUNK_SIZE,
+) -> tuple[DataFrame, GeocodingRun]:
+    """``estimate_trips`` after the geocoder has been asked for the addresses that are not stored.
+
+    Each end's ``_source`` is ``stored``, ``fetched`` or ``none``. An answer that a stopped run
+    fetched still counts as fetched, so resuming changes no row.
+    """
+    run = geocode_new_addresses(requests, gazetteer, geocoder, chunk_size)
+    answers, sourced = gazetteer.read(), requests
+    source = F.when(F.bool_and(F.col("fetched").eqNullSafe(True)), "fetched").otherwise("stored")
+    by_key = answers.groupBy(address_key(F.col("address")).alias("address_key"))
+    sources = Lookup.measured(by_key.agg(source.alias("source")))
+    columns = [f"{end}_source" for end in TRIP_ENDS]
+    for end, column in zip(TRIP_ENDS, columns, strict=True):
+        side = sources.select("address_key", F.col("source").alias(column))
+        sourced = side.join(sourced.withColumn("address_key", end_key(end)), ["address_key"])
+    lookups = _lookups(partial(address_zones, answers, shapes), averages)
+    return answer_requests(sourced.fillna("none", columns), *lookups, *columns), run
 
 
 def estimate_trips_by_hour(

@@ -2,111 +2,171 @@
 
 import logging
 import math
+import posixpath
 import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from urllib.error import HTTPError
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.estimator.addresses import unknown_address_keys
+from tripmart.schemas import GAZETTEER
 from tripmart.sources.scratch import Scratch, checkpoint
 from tripmart.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
-# Takes an address key and returns the response text; raises OSError if there is no answer now.
-Geocoder = Callable[[str], str]
+CHUNK_SIZE = 100_000
+
+# What came of asking for a key. Only the first adds to the gazetteer; the last ends the run.
+ANSWERED, REFUSED, UNAVAILABLE, DENIED = "answered", "refused", "unavailable", "denied"
+_OUTCOMES = "address_key string, outcome string, response string"
+
+# HTTP statuses: success, a rejected API key, too many requests, and the first of the server errors.
+_OK, _BAD_CREDENTIALS, _THROTTLED, _SERVER_ERROR = 200, (401, 403), 429, 500
+
+# Takes distinct rows of ``address_key`` and returns each with its ``outcome`` and ``response``.
+Geocoder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class GeocodingRun:
-    """How many addresses one run stored an answer for, and how many it left for the next."""
+    """How many keys one run stored an answer for and how many not, and each one's outcome."""
 
     answered: int
     failed: int
+    outcomes: DataFrame | None = field(default=None, compare=False, repr=False)
+
+    def unanswered(self) -> DataFrame:
+        """The keys that are left for the next run, with the reason."""
+        return self.outcomes.where(F.col("outcome") != ANSWERED).drop("response")
 
 
-def http_geocoder(url_template: str, headers: dict | None = None, timeout: float = 10) -> Geocoder:
-    """A geocoder that fetches ``url_template`` with ``{address}`` replaced by the quoted key."""
+def gazetteer_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The gazetteer in a Parquet folder. Answers that this module added are marked ``fetched``."""
+    root, name = posixpath.split(str(path).rstrip("/"))
+    schema = StructType(list(GAZETTEER)).add("fetched", "boolean")
+    return ParquetTable(spark, root or ".", name, schema)
 
-    def ask(key: str) -> str:
+
+def http_call(
+    url_template: str, headers: dict | None = None, timeout: float = 10
+) -> Callable[[str], str]:
+    """A function that fetches ``url_template`` with ``{address}`` replaced by a quoted key."""
+
+    def call(key: str) -> str:
         url = url_template.replace("{address}", urllib.parse.quote(key, safe="+"))
         request = urllib.request.Request(url, headers=headers or {})
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return response.read().decode(errors="replace")
 
-    return ask
+    return call
+
+
+def calling_geocoder(
+    call: Callable[[str], str], connections: int = 8, attempts: int = 4, backoff_seconds: float = 1
+) -> Geocoder:
+    """A geocoder that makes one call per key, with at most ``connections`` in flight.
+
+    Broken connections, cut-off replies, throttling and server errors are tried again after growing
+    pauses. Other refusals are final. Once its credentials are rejected, a task calls no more.
+    """
+
+    def ask(key: str) -> tuple[str, str | None]:
+        for attempt in range(attempts):
+            time.sleep(backoff_seconds * 2 ** (attempt - 1) if attempt else 0)
+            try:
+                return ANSWERED, call(key)
+            except HTTPError as error:
+                if error.code != _THROTTLED and error.code < _SERVER_ERROR:
+                    return DENIED if error.code in _BAD_CREDENTIALS else REFUSED, None
+            except (OSError, HTTPException):
+                continue
+        return UNAVAILABLE, None
+
+    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        outcome = None
+        for batch in batches:
+            rows = []
+            for key in batch["address_key"]:
+                outcome, response = (DENIED, None) if outcome == DENIED else ask(key)
+                rows.append((key, outcome, response))
+            yield pd.DataFrame(rows, columns=["address_key", "outcome", "response"])
+
+    return lambda keys: keys.repartition(connections, "address_key").mapInPandas(ask_all, _OUTCOMES)
+
+
+def recorded_geocoder(replies: DataFrame) -> Geocoder:
+    """A geocoder that answers from a log of replies, where there is no network.
+
+    A key gets its replies in the order of their ``reply_id``, until one is no temporary failure.
+    """
+    status = F.col("http_status")
+    lasting = (
+        replies.where((status != _THROTTLED) & (status < _SERVER_ERROR))
+        .groupBy("address_key")
+        .agg(F.min_by(F.struct(status, "response"), "reply_id").alias("reply"))
+        .select("address_key", "reply.*")
+    )
+    outcome = F.when(status == _OK, ANSWERED).when(status.isNull(), UNAVAILABLE).otherwise(REFUSED)
+    columns = "address_key", outcome.alias("outcome"), "response"
+    return lambda keys: keys.join(lasting, "address_key", "left").select(*columns)
 
 
 def geocode_new_addresses(
     requests: DataFrame,
     gazetteer: ParquetTable,
     geocoder: Geocoder,
-    connections: int = 8,
-    chunk_size: int = 100_000,
-    attempts: int = 3,
-    backoff_seconds: float = 1.0,
+    chunk_size: int | None = CHUNK_SIZE,
 ) -> GeocodingRun:
     """Ask for each requested address without a stored answer, once, and append the answers.
 
-    At most ``connections`` calls are in flight. Answers are stored after every chunk of about
-    ``chunk_size`` addresses, and the work list is whatever the gazetteer still lacks, so running
-    the job again resumes it and retries the addresses that failed.
+    Answers are stored after every chunk of about ``chunk_size`` addresses, or all at once. The
+    work list is whatever the gazetteer still lacks, so running the job again resumes it and retries
+    the addresses that failed. Rejected credentials raise ``PermissionError``, after the answers
+    received until then have been stored.
     """
+    spark = requests.sparkSession
     pending = checkpoint(unknown_address_keys(requests, gazetteer.read()))
     total, answered = pending.count(), 0
     last_id = gazetteer.read().agg(F.max("answer_id")).first()[0] or 0
-    ask_all = _patiently(geocoder, attempts, backoff_seconds)
+    outcomes = ParquetTable(spark, Scratch(spark, "geocoding").path, "outcomes", _OUTCOMES)
+    is_answered = F.col("outcome") == ANSWERED
+    as_answer = {"address": F.col("address_key"), "fetched": F.lit(True)}
 
-    for keys in _in_chunks(pending, math.ceil(total / chunk_size)):
+    for keys in _in_chunks(pending, math.ceil(total / (chunk_size or total or 1))):
         # The checkpoint makes sure that the geocoder is not asked again by later steps.
-        answers = checkpoint(
-            keys.repartition(connections, "address_key")
-            .mapInPandas(ask_all, "address string, response string")
-            .where(F.isnotnull("response"))
-            .withColumn("answer_id", F.monotonically_increasing_id() + last_id + 1)
-        )
-        gazetteer.append(answers)
-        count, highest = answers.agg(F.count("*"), F.max("answer_id")).first()
-        answered, last_id = answered + count, highest if count else last_id
+        new_id = F.monotonically_increasing_id() + last_id + 1
+        replies = checkpoint(geocoder(keys).withColumn("answer_id", new_id))
+        gazetteer.append(replies.where(is_answered).withColumns(as_answer))
+        outcomes.append(replies)
+        count, last_id, denied = replies.agg(
+            F.count_if(is_answered), F.max("answer_id"), F.bool_or(F.col("outcome") == DENIED)
+        ).first()
+        answered += count
+        if denied:
+            raise PermissionError(f"the geocoder rejected the credentials after {answered} answers")
 
     if answered < total:
         log.warning("%d addresses got no answer and are left for the next run", total - answered)
-    return GeocodingRun(answered, total - answered)
+    return GeocodingRun(answered, total - answered, outcomes.read())
 
 
 def _in_chunks(keys: DataFrame, chunks: int) -> Iterator[DataFrame]:
     """Split the keys once, into a scratch table, so that each chunk reads only its own."""
-    if not chunks:
+    if chunks < 2:
+        yield from [keys] * chunks
         return
     with Scratch(keys.sparkSession, "geocoding") as scratch:
         work = ParquetTable(keys.sparkSession, scratch.path, "work", keys.schema, "chunk int")
         chunk_of = F.pmod(F.xxhash64("address_key"), F.lit(chunks))
         work.append(keys.withColumn("chunk", chunk_of).hint("rebalance", "chunk"))
         for partition in sorted(work.partitions()):
-            yield work.read([partition])
-
-
-def _patiently(geocoder: Geocoder, attempts: int, backoff_seconds: float) -> Callable:
-    """A ``mapInPandas`` function that retries each address and gives null if all attempts fail."""
-
-    def ask(key: str) -> str | None:
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            try:
-                return geocoder(key)
-            except OSError:
-                continue
-        return None
-
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = batch["address_key"]
-            yield pd.DataFrame({"address": keys, "response": keys.map(ask)})
-
-    return ask_all
+            yield work.read([partition]).drop("chunk")

@@ -16,12 +16,14 @@ def parse_response(response: Column, candidate_type: str = _CANDIDATE) -> Column
 
     Spark's parser ignores text after a value and salvages what it can from a cut-off one. The
     response is therefore wrapped in an envelope whose last field is reached only if it is whole.
+    That field holds the response's own hash, which no response can supply to close it early.
     """
     envelope = (
         f"answers array<struct<addresses: array<{candidate_type}>>>, "
-        "complete boolean, faulty string"
+        "seal string, faulty string"
     )
-    wrapped = F.concat(F.lit('{"answers":['), response, F.lit('],"complete":true}'))
+    closing = F.lit('],"seal":"'), F.md5(response), F.lit('"}')
+    wrapped = F.concat(F.lit('{"answers":['), response, *closing)
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
@@ -32,13 +34,16 @@ def first_candidate(response: Column, parsed: Column) -> Column:
     did not fit the schema are read again with their candidates as text, so that a fault in a
     later candidate does not spoil the first.
     """
-    as_text = _first_of_whole(parse_response(response, "string"))
-    return F.when(parsed["faulty"].isNull(), _first_of_whole(parsed)).otherwise(
-        F.from_json(as_text, _CANDIDATE, _STRICT_JSON)
+    as_text = _first_of_whole(response, parse_response(response, "string"))
+    # As text, an object looks the same as a string that spells one.
+    is_object = F.get_json_object(response, "$.addresses[0].latitude").isNotNull()
+    is_object |= F.get_json_object(response, "$.addresses[0].longitude").isNotNull()
+    return F.when(parsed["faulty"].isNull(), _first_of_whole(response, parsed)).when(
+        is_object, F.from_json(as_text, _CANDIDATE, _STRICT_JSON)
     )
 
 
-def _first_of_whole(parsed: Column) -> Column:
+def _first_of_whole(response: Column, parsed: Column) -> Column:
     is_single = F.array_size(parsed["answers"]) == 1
-    is_whole = parsed["faulty"].isNull() & parsed["complete"] & is_single
+    is_whole = parsed["faulty"].isNull() & (parsed["seal"] == F.md5(response)) & is_single
     return F.when(is_whole, F.get(F.get(parsed["answers"], 0)["addresses"], 0))

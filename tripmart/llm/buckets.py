@@ -2,47 +2,58 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.workspace import Workspace
 from tripmart.operators.joins import Lookup
+from tripmart.session import shuffle_width
 
 # A bucket is taken as crowded if it has this many members among one node in _PROBE_STRIDE.
 _CROWD_IN_PROBE = 8
 _PROBE_STRIDE = 64
+_ENTRIES_IN_MEMORY = 1_000_000
 
 
 def shared_buckets(
-    entries: DataFrame, worth_keeping: Callable[[WindowSpec], Column] | None = None
+    entries: DataFrame, are_mates: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
     """The ``bucket`` and ``node`` of the entries that are not alone in their bucket.
 
-    Nearly all entries are alone, so they are shuffled only once. Crowded buckets are spotted
-    beforehand among a few of the nodes; their entries are known to stay and are never gathered.
-    ``worth_keeping`` may prune the others, given the window of an entry's bucket.
+    Nearly all entries are alone, so they are shuffled only once, and each stops at its first mate.
+    Crowded buckets are spotted beforehand among a few of the nodes; their entries all stay and are
+    never gathered. ``are_mates`` may prune the others, given two entries as structs.
     """
-    probe = entries.where(F.xxhash64("node") % _PROBE_STRIDE == 0).groupBy("bucket").count()
-    crowds = probe.where(F.col("count") >= _CROWD_IN_PROBE).select("bucket", F.lit(True))
-    marked = Lookup.measured(crowds.toDF("bucket", "crowded")).join(entries, ["bucket"])
-    salted = marked.withColumn("salt", F.when(F.col("crowded"), F.col("node"))).drop("crowded")
+    probe = entries.where(F.xxhash64("node") % _PROBE_STRIDE == 0)
+    crowds = probe.groupBy("bucket").count().where(F.col("count") >= _CROWD_IN_PROBE)
+    # An entry travels to its bucket, or else to a place of its own and takes its bucket along.
+    place = F.when(F.isnull("count"), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
+    dealt = (
+        Lookup.measured(crowds)
+        .join(entries, ["bucket"])
+        .withColumns({"place": place, "bucket": F.when(F.isnotnull("count"), F.col("bucket"))})
+        .drop("count")
+    )
+    per_task = probe.count() * _PROBE_STRIDE / shuffle_width(entries.sparkSession)
+    strategy = "shuffle_hash" if per_task <= _ENTRIES_IN_MEMORY else "merge"
 
-    bucket, crowded = Window.partitionBy("bucket", "salt"), F.col("salt").isNotNull()
-    shared = salted.withColumn("members", F.count("*").over(bucket))
-    shared = shared.where(crowded | (F.col("members") > 1))
-    if worth_keeping:
-        shared = shared.withColumn("worth", worth_keeping(bucket)).where(crowded | F.col("worth"))
-    return shared.select("bucket", "node")
+    one, other = (F.struct(*(f"{side}.{x}" for x in dealt.columns)) for side in ("one", "other"))
+    is_crowded = one["bucket"].isNotNull() & other["bucket"].isNotNull()
+    is_mate = (one["node"] != other["node"]) & (are_mates(one, other) if are_mates else True)
+    meet = (F.col("one.place") == F.col("other.place")) & (is_crowded | is_mate)
+    shared = dealt.alias("one").join(dealt.hint(strategy).alias("other"), meet, "left_semi")
+    return shared.select(F.coalesce("bucket", "place").alias("bucket"), "node")
 
 
-def bucket_hubs(members: DataFrame) -> DataFrame:
+def bucket_hubs(members: DataFrame, work: Workspace) -> DataFrame:
     """Per ``bucket``: its ``hub``, the member with the most bucket mates overall (``mates``).
 
     Among many altered copies, that is the one closest to the original.
     """
-    sizes = members.groupBy("bucket").count()
+    sizes = work.store(members.groupBy("bucket").count())
     mates = members.join(sizes, "bucket").groupBy("node").agg(F.sum("count").alias("mates"))
     best = F.max(F.struct("mates", (-F.col("node")).alias("negated")))
-    return (
+    return work.store(
         members.join(mates, "node")
         .groupBy("bucket")
         .agg((-best["negated"]).alias("hub"), best["mates"].alias("mates"))

@@ -29,20 +29,18 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Each ``node`` at the ``left`` or ``right`` of a link, and the node naming its ``component``.
 
     This is randomised contraction (Bögeholz et al., 2020): every node takes the name of the first
-    among itself and its neighbours, until no link is left. The first step orders nodes by number,
-    which settles stars at once. Later steps order them by fresh hashes, so that even a long chain
-    shrinks by a constant factor each time.
+    among itself and its neighbours, until no link is left. The first step prefers left ends, which
+    settles stars around them at once. Later steps order the nodes by fresh hashes, so that even a
+    long chain shrinks by a constant factor each time.
     """
     links, steps = work.store(links.select("left", "right")), []
     while not links.isEmpty():
         left, right = F.col("left"), F.col("right")
-        ranks = [F.xxhash64(end, F.lit(len(steps))) if steps else end for end in (left, right)]
-        offers = links.select(
-            F.explode(F.array(left, right)).alias("node"),
-            F.when(ranks[0] < ranks[1], left).otherwise(right).alias("name"),
-            F.least(*ranks).alias("rank"),
-        )
-        merged = work.store(offers.groupBy("node").agg(F.min_by("name", "rank").alias("component")))
+        ranks = [F.xxhash64(end, F.lit(len(steps))) for end in (left, right)]
+        name = F.when(ranks[0] < ranks[1], left).otherwise(right) if steps else left
+        offers = links.select(F.explode(F.array(left, right)).alias("node"), name.alias("name"))
+        first = F.min_by("name", F.xxhash64("name", F.lit(len(steps))))
+        merged = work.store(offers.groupBy("node").agg(first.alias("component")))
         steps.append(merged)
         links = work.store(_contract(links, merged))
     if not steps:

@@ -23,9 +23,11 @@ def _own_columns(docs: DataFrame) -> dict[str, Column]:
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``wanted``, at most one per ``document``, each with that document's ``text``."""
-    texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
-    return texts.join(wanted, "document")
+    """The rows of ``wanted``, each with the ``text`` of its ``document``, which must have an id."""
+    # Joining on the key's fields lets the join reuse the shuffle that removes repeated rows.
+    fields = ["doc_id", "content"]
+    texts = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+    return texts.dropDuplicates(fields).join(wanted.select("*", "document.*"), fields).drop(*fields)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:

@@ -14,7 +14,7 @@ are rows without a ``doc_id``, which take no part. Repeated rows are one documen
 alike. Different texts under one ``doc_id`` are ordered by a hash. An empty table gives no rows.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.buckets import bucket_hubs, shared_buckets
@@ -26,8 +26,6 @@ from tripmart.llm.workspace import Workspace, stored
 
 # Together these identify a normalised line by 128 bits.
 _LINE = ["digest", "fingerprint", "n_words"]
-# In buckets up to this size, lines that met by chance are weeded out on the spot.
-_SMALL_BUCKET = 16
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -45,26 +43,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return fingerprints(described).drop("row")
 
 
-def _sketch() -> Column:
-    return F.struct("node", "fingerprint", "n_words")
-
-
 def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def has_likely_mate(bucket: WindowSpec) -> Column:
-        nearby = bucket.orderBy("node").rowsBetween(-_SMALL_BUCKET, _SMALL_BUCKET)
-        return (F.col("members") > _SMALL_BUCKET) | F.exists(
-            F.collect_list(_sketch()).over(nearby),
-            lambda mate: (mate["node"] != F.col("node")) & similarity.may_match(mate, _sketch()),
-        )
-
     bucket = F.explode(similarity.keys(F.col("fingerprint"))).alias("bucket")
-    return shared_buckets(nodes.select("node", "fingerprint", "n_words", bucket), has_likely_mate)
+    entries = nodes.select("node", "fingerprint", "n_words", bucket)
+    return shared_buckets(entries, similarity.may_match)
 
 
 def _spellings(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Per ``node``: its ``sketch`` and its ``spelling``, read from one document that has it."""
     wanted = nodes.groupBy(F.struct("doc_id", "content").alias("document")).agg(
-        F.collect_list(F.struct("line_no", _sketch().alias("sketch"))).alias("wanted")
+        F.collect_list(F.struct("line_no", F.struct("node", *_LINE).alias("sketch"))).alias("wanted")
     )
 
     def pick(lines: Column) -> Column:
@@ -107,15 +95,17 @@ def _unconnected_mates(
 def _link_lines(
     nodes: DataFrame, docs: DataFrame, similarity: LineSimilarity, work: Workspace
 ) -> DataFrame:
+    """The identity and the ``component`` of every line that is linked to another."""
     members = work.store(_candidates(nodes, similarity))
     lines = work.store(_spellings(nodes.join(members, "node", "left_semi"), docs))
-    spokes = members.join(bucket_hubs(members).drop("mates"), "bucket")
-    spokes = work.store(spokes.where(F.col("node") != F.col("hub")))
+    spokes = members.join(bucket_hubs(members, work).drop("mates"), "bucket")
+    spokes = spokes.where(F.col("node") != F.col("hub"))
 
     to_hubs = spokes.select(F.col("hub").alias("left"), F.col("node").alias("right"))
     components = connected_components(_verified(to_hubs, lines, similarity), work)
     rest = _unconnected_mates(spokes, lines, components, similarity)
-    return add_links(components, _verified(rest, lines, similarity), work)
+    components = add_links(components, _verified(rest, lines, similarity), work)
+    return lines.select("sketch.*").join(components, "node").drop("node")
 
 
 def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -128,14 +118,13 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
             .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in place))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        components = _link_lines(nodes, docs, similarity, work)
         recurring = (
-            nodes.join(components, "node", "left")
-            .where((F.col("copies") > 1) | F.col("component").isNotNull())
+            nodes.where(F.col("copies") > 1)
+            .join(_link_lines(nodes, docs, similarity, work), _LINE, "full")
             .select(*_LINE, F.coalesce("component", "node").alias("group"))
         )
         grouped = work.store(occurrences.join(recurring, _LINE).select("group", *place))
-        firsts = grouped.groupBy("group").agg(F.min(F.struct(*place)).alias("kept"))
+        firsts = work.store(grouped.groupBy("group").agg(F.min(F.struct(*place)).alias("kept")))
         repeats = grouped.join(firsts, "group").where(F.struct(*place) != F.col("kept"))
         named = repeats.select(
             F.struct("doc_id", "content").alias("document"),

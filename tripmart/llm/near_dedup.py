@@ -69,15 +69,15 @@ def _shingle_sets(texts: DataFrame, method: MinMaxHash) -> DataFrame:
     return texts.select("node", "text").mapInArrow(shingle, "node long, set binary")
 
 
-def _cells(members: DataFrame, nodes: DataFrame, cell_documents: int) -> DataFrame:
+def _cells(members: DataFrame, nodes: DataFrame, cell_documents: int, work: Workspace) -> DataFrame:
     """Each candidate ``node`` and its ``cell``: a hub, and one of the parts around that hub."""
     hub = F.max(F.struct("mates", "hub"))["hub"].alias("hub")
     places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)).alias("places")
-    gathered = members.join(bucket_hubs(members), "bucket").groupBy("node").agg(hub)
-    gathered = gathered.join(nodes.select("node", places), "node")
+    gathered = members.join(bucket_hubs(members, work), "bucket").groupBy("node").agg(hub)
+    gathered = work.store(gathered.join(nodes.select("node", places), "node"))
     parts = gathered.groupBy("hub").agg(F.ceil(F.sum("places") / cell_documents).alias("parts"))
     cell = F.struct("hub", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
-    return gathered.join(parts, "hub").select("node", cell.alias("cell"))
+    return gathered.join(work.store(parts), "hub").select("node", cell.alias("cell"))
 
 
 def _seats_within_cells(cells: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def _seats_within_cells(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("cell").alias("table"), node, F.lit(False).alias("right")).distinct()
 
 
-def _seats_between_cells(members: DataFrame, cells: DataFrame, components: DataFrame) -> DataFrame:
+def _seats_between_cells(
+    members: DataFrame, cells: DataFrame, components: DataFrame, work: Workspace
+) -> DataFrame:
     """Every node at a table with each other cell that holds an unconnected bucket mate of it."""
     placed = members.join(with_component(cells, components), "node")
     present = placed.groupBy("bucket", F.col("cell").alias("other")).agg(
@@ -96,7 +98,7 @@ def _seats_between_cells(members: DataFrame, cells: DataFrame, components: DataF
     unconnected = (component != F.col("lowest")) | (component != F.col("highest"))
     table = F.struct(F.least(cell, other).alias("left"), F.greatest(cell, other).alias("right"))
     return (
-        placed.join(present, "bucket")
+        placed.join(work.store(present), "bucket")
         .where((cell != other) & unconnected)
         .select(table.alias("table"), "node", (cell > other).alias("right"))
         .distinct()
@@ -123,14 +125,14 @@ def _link_nodes(
     nodes: DataFrame, docs: DataFrame, method: MinMaxHash, cell_documents: int, work: Workspace
 ) -> DataFrame:
     members = work.store(shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket"))))
-    cells = work.store(_cells(members, nodes, cell_documents))
+    cells = work.store(_cells(members, nodes, cell_documents, work))
     candidates = nodes.join(cells, "node", "left_semi").select("node", "document")
     sets = work.store(_shingle_sets(with_texts(candidates, docs), method))
 
     components = connected_components(
         _confirmed_links(_seats_within_cells(cells), sets, method), work
     )
-    open_seats = work.store(_seats_between_cells(members, cells, components))
+    open_seats = work.store(_seats_between_cells(members, cells, components, work))
     return add_links(components, _confirmed_links(open_seats, sets, method), work)
 
 
@@ -153,7 +155,7 @@ def group_near_duplicates(
         )
         components = _link_nodes(nodes, docs, method, cell_documents, work)
         grouped = work.store(with_component(nodes.select("node", "digest", "document"), components))
-        firsts = grouped.groupBy("component").agg(F.min("document").alias("first"))
+        firsts = work.store(grouped.groupBy("component").agg(F.min("document").alias("first")))
         by_digest = grouped.join(firsts, "component").select("digest", "first")
         linked = sketches.where(comparable).join(by_digest, "digest")
         alone = sketches.where(~comparable).withColumn("first", F.col("document"))

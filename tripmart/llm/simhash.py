@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,55 +10,62 @@ from pyspark.sql import functions as F
 from tripmart.llm.expressions import positions
 
 BITS = 64
-# Votes are counted three bits to a long. A line has too few distinct features to overflow a lane.
-_LANE_BITS = 21
-_LANE_MASK = 2**_LANE_BITS - 1
-_LANE_ONES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
+# Votes are added many bits at a time: first seven words in nibbles, then all in 16-bit lanes.
+_WORDS_AT_ONCE = 7
+_NIBBLE_ONES = 0x1111_1111_1111_1111
+_LANE_BITS = 16
+_LANE_ONES = 0x0001_0001_0001_0001
+# A margin of n votes is about the root of n, so it stays below this bit even in enormous lines.
+_SIGN_BIT = 14
 # For edit distances each word becomes one of the 2^20 characters beyond the basic plane.
 _FIRST_SIGN, _SIGNS = 0x10000, 2**20
 _STRETCH_WORDS = 1000
 
 
-def normalised_words(line: Column) -> Column:
+def normalised_words(line: Column | str) -> Column:
     """A line's runs of letters, marks and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+    # Whole phrases are matched at once, and most characters are spared the slow Unicode tests.
+    phrase = F.lit(rf"(?:[{ascii_lowercase} ]+|[\p{{L}}\p{{M}}\p{{N}}])++")
+    joined = F.concat_ws(" ", F.regexp_extract_all(F.lower(line), phrase, 0))
+    return F.array_remove(F.split(joined, " "), "")
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
-    """The distinct rows, with their array of ``words`` replaced by its ``fingerprint``.
+    """The rows, with their array of ``words`` replaced by its ``fingerprint``.
 
     Every distinct word votes on each bit with its hash; a draw goes by the smallest hash. Rows
-    without words are left out. The other columns must tell rows with different words apart, and
-    no row may be repeated.
+    without words are left out. The other columns must tell all rows apart.
     """
     keys = [name for name in rows.columns if name != "words"]
-    features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), _LANE_MASK)))
-    votes = rows.select(*keys, F.explode(features).alias("feature"))
-    vote = F.col("vote")
-    lanes = [F.shiftright(vote, lane).bitwiseAND(_LANE_ONES) for lane in range(_LANE_BITS)]
-    counted = (
-        votes.withColumn("vote", F.xxhash64("feature"))
+    votes = [f"vote{seat}" for seat in range(_WORDS_AT_ONCE)]
+
+    def vote(seat: int) -> str:
+        return f"if(first + {seat} < size(words), xxhash64(words[first + {seat}]), NULL) vote{seat}"
+
+    def nibbles(shift: int) -> str:
+        ayes = (f"(shiftright(ifnull({name}, 0), {shift}) & {_NIBBLE_ONES})" for name in votes)
+        return f"{' + '.join(ayes)} AS nibbles{shift}"
+
+    def margins(shift: int) -> Column:
+        ayes = f"shiftright(nibbles{shift % 4}, {shift - shift % 4}) & {15 * _LANE_ONES}"
+        return F.expr(f"sum(shiftleft({ayes}, 1) - voters) AS margins{shift}")
+
+    def won(shift: int) -> str:
+        bias = f"{(2**_SIGN_BIT - 1) * _LANE_ONES} + (shiftright(draw, {shift}) & {_LANE_ONES})"
+        return f"shiftleft(shiftright(margins{shift} + {bias}, {_SIGN_BIT}) & {_LANE_ONES}, {shift})"
+
+    voters = f"least(size(words) - first, {_WORDS_AT_ONCE}) * {_LANE_ONES} AS voters"
+    return (
+        rows.withColumn("words", F.array_distinct("words"))
+        .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_AT_ONCE})) AS first")
+        .where("first < size(words)")
+        .selectExpr(*keys, voters, *map(vote, range(_WORDS_AT_ONCE)))
+        .selectExpr("*", *map(nibbles, range(4)))
         .groupBy(*keys)
-        .agg(
-            *(F.sum(lane).alias(f"lanes{number}") for number, lane in enumerate(lanes)),
-            F.sum(F.shiftrightunsigned(vote, BITS - 1)).alias("top"),
-            F.count("*").alias("voters"),
-            F.xxhash64(F.min(vote)).alias("draw"),
-        )
+        .agg(*map(margins, range(_LANE_BITS)), F.xxhash64(F.min(F.least(*votes))).alias("draw"))
+        .selectExpr(*keys, " | ".join(map(won, range(_LANE_BITS))) + " AS fingerprint")
     )
 
-    def bit(place: int) -> str:
-        lane, column = divmod(place, _LANE_BITS)
-        ayes = f"(shiftright(lanes{column}, {lane * _LANE_BITS}) & {_LANE_MASK})"
-        doubled = f"shiftleft({'top' if place == BITS - 1 else ayes}, 1)"
-        won = f"({doubled} | shiftright(draw, {place}) & 1) > voters"
-        return f"if({won}, shiftleft(1L, {place}), 0L)"
-
-    # Grouped by bytes, because a chain of 64 operators makes for a very deep expression.
-    octets = (" | ".join(map(bit, range(low, low + 8))) for low in range(0, BITS, 8))
-    fingerprint = F.expr(" | ".join(f"({octet})" for octet in octets))
-    return counted.select(*keys, fingerprint.alias("fingerprint"))
-
 
 def spelling(words: Column) -> Column:
     """A string with one character per word, so that edit distances count words."""

@@ -36,6 +36,7 @@ from tripmart.llm.expressions import let
 from tripmart.llm.fm_index import FMIndex
 from tripmart.llm.spans import merge_spans
 from tripmart.llm.workspace import Workspace, stored
+from tripmart.operators.joins import Lookup
 
 MIN_WORDS = 50
 SHARD_WORDS = 250_000
@@ -108,21 +109,22 @@ def _with_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
     return with_texts(by_document, docs).select("text", "wanted").mapInArrow(read, schema)
 
 
-def _shared(holdings: DataFrame) -> DataFrame:
+def _shared(holdings: DataFrame, work: Workspace) -> DataFrame:
     """The holdings whose anchor occurs under more than one ``doc_id``, the least being ``oldest``."""
-    doc_id = F.col("document.doc_id")
+    holdings, doc_id = work.store(holdings), F.col("document.doc_id")
     anchors = holdings.groupBy("anchor").agg(
         F.min(doc_id).alias("oldest"), F.max(doc_id).alias("newest")
     )
-    return holdings.join(anchors.where(F.col("oldest") < F.col("newest")).drop("newest"), "anchor")
+    shared = work.store(anchors.where(F.col("oldest") < F.col("newest")).drop("newest"))
+    return work.store(holdings.join(shared, "anchor"))
 
 
-def _distinct_passages(holdings: DataFrame) -> DataFrame:
+def _distinct_passages(holdings: DataFrame, *carried: str) -> DataFrame:
     """Each passage at its first place, with the ``newest`` doc_id that holds it."""
     return (
         holdings.groupBy(*_PASSAGE, "oldest")
         .agg(
-            F.min(F.struct("document", "start")).alias("first"),
+            F.min(F.struct("document", "start", *carried)).alias("first"),
             F.max("document.doc_id").alias("newest"),
         )
         .select(*_PASSAGE, "first.*", "oldest", "newest")
@@ -130,23 +132,30 @@ def _distinct_passages(holdings: DataFrame) -> DataFrame:
 
 
 def _dissolve(
-    holdings: DataFrame, crowded: DataFrame, docs: DataFrame, min_words: int
-) -> DataFrame:
-    """The holdings of the crowded passages, with every window as a passage of its own."""
+    holdings: DataFrame, crowded: DataFrame, min_words: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """New holdings and passages, in which each window of the crowded passages stands alone."""
 
     def digests(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - min_words + 1)
         return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, min_words)))
 
-    windows = let(F.split("words", " "), digests).alias("windows")
-    held = holdings.join(_with_words(crowded, docs).select(*_PASSAGE, windows), _PASSAGE)
-    return held.select("*", F.posexplode("windows").alias("offset", "window")).select(
+    words = F.split("words", " ")
+    held = holdings.join(crowded.select(*_PASSAGE, let(words, digests).alias("windows")), _PASSAGE)
+    windows = held.select("*", F.posexplode("windows").alias("offset", "window")).select(
         "document",
         (F.col("start") + F.col("offset")).alias("start"),
         F.xxhash64("anchor", "window").alias("anchor"),
         F.col("window").alias("digest"),
         F.lit(min_words).alias("length"),
+        F.struct(*_PASSAGE).alias("source"),
+        "offset",
     )
+    windows, origin = _shared(windows, work), ("source", "offset")
+    sources = crowded.select(F.struct(*_PASSAGE).alias("source"), "words")
+    own_words = F.concat_ws(" ", F.slice(words, F.col("offset") + 1, min_words))
+    passages = _distinct_passages(windows, *origin).join(sources, "source")
+    return windows.drop(*origin), passages.withColumn("words", own_words).drop(*origin)
 
 
 def _searcher(min_words: int) -> Callable[[pa.Table], pa.Table]:
@@ -180,14 +189,13 @@ def _searcher(min_words: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def _matches(passages: DataFrame, docs: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     shards = (passages.agg(F.sum("length")).first()[0] or 0) // shard_words + 1
     owner = F.col("document.doc_id").cast("long").alias("owner")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     found = "anchor long, digest long, length int, owner long"
     return (
-        _with_words(passages, docs)
-        .select(*_PASSAGE, owner, "oldest", "newest", "words", shard)
+        passages.select(*_PASSAGE, owner, "oldest", "newest", "words", shard)
         .groupBy("shard")
         .applyInArrow(_searcher(min_words), f"{found}, for_later boolean, offset int, matched int")
     )
@@ -203,20 +211,19 @@ def find_repeated_spans(
     if min_words < 1:
         raise ValueError(f"a repeat needs at least one word, not {min_words}")
     with Workspace(docs.sparkSession, "substrings") as work:
-        holdings = work.store(_shared(work.store(_cut_passages(docs, min_words))))
-        passages = work.store(_distinct_passages(holdings))
+        holdings = _shared(_cut_passages(docs, min_words), work)
+        passages = work.store(_with_words(_distinct_passages(holdings), docs))
         loads = passages.groupBy("anchor").agg(F.sum("length").alias("load"))
-        crowds = work.store(loads.where(F.col("load") > shard_words))
-        if not crowds.isEmpty():
-            crowded = passages.join(crowds, "anchor", "left_semi")
-            windows = work.store(_shared(work.store(_dissolve(holdings, crowded, docs, min_words))))
-            holdings = holdings.unionByName(windows)
-            others = passages.join(crowds, "anchor", "left_anti")
-            passages = work.store(others.unionByName(_distinct_passages(windows)))
+        crowds = Lookup.measured(loads.where(F.col("load") > shard_words))
+        if not crowds.table.isEmpty():
+            crowded = work.store(crowds.join(passages, ["anchor"], "left_semi"))
+            more_holdings, windows = _dissolve(holdings, crowded, min_words, work)
+            holdings = holdings.unionByName(more_holdings)
+            passages = crowds.join(passages, ["anchor"], "left_anti").unionByName(work.store(windows))
 
         start = F.col("start") + F.col("offset")
         spans = (
-            holdings.join(_matches(passages, docs, min_words, shard_words), _PASSAGE)
+            holdings.join(_matches(passages, min_words, shard_words), _PASSAGE)
             .where(F.col("for_later") == (F.col("document.doc_id") > F.col("owner")))
             .select("document", start.alias("start"), (start + F.col("matched")).alias("end"))
         )

@@ -30,7 +30,11 @@ class Workspace(Scratch):
         self._numbers = count()
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Compute the frame once and read it back, without its lineage."""
+        """Compute the frame once and read it back, without its lineage.
+
+        Storing an aggregate also lets Spark split the hot keys of a join back to its rows, which
+        it cannot do while the join shares a stage with the aggregation.
+        """
         path = self / f"table-{next(self._numbers)}"
         with _releasing_shuffles(self.spark):
             frame.write.parquet(path)

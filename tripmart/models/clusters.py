@@ -67,6 +67,8 @@ def _assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
         model = KMeans(
             predictionCol="group", k=groups, tol=0.0, maxIter=_MAX_ITERATIONS, seed=seed + restart
         ).fit(vectors)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
         if all(model.summary.clusterSizes):
             return model.transform(vectors).drop("features")
     raise RuntimeError(f"found no {groups} non-empty clusters in {_RESTARTS} starts")

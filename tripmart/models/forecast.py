@@ -5,16 +5,18 @@ the city's series is projected, and each zone gets its recent share of it.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start, months_apart
 from tripmart.months import add_months, month_range
+from tripmart.session import local_frame
 from tripmart.sources.scratch import checkpoint
+from tripmart.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +102,19 @@ def forecast_pickups(
     )
 
 
-def backtest_year(facts: DataFrame, zones: DataFrame, year: int) -> tuple[DataFrame, ForecastError]:
-    """Forecast a year from the years before it, beside the ``actual_trips``."""
+def errors_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The errors of every backtest that was reported to ``path``."""
+    schema = "test_year int, squared_error double, baseline_squared_error double"
+    return ParquetTable(spark, path, "evaluations", schema)
+
+
+def backtest_year(
+    facts: DataFrame, zones: DataFrame, year: int, path: str
+) -> tuple[DataFrame, ForecastError]:
+    """Forecast a year from the years before it, beside the ``actual_trips``.
+
+    The error and the baseline's are added to ``errors_table``.
+    """
     pickups = checkpoint(monthly_pickups(facts))
     keys = ["zone_id", "trip_month"]
     a_year_on = pickups.withColumn("trip_month", F.add_months("trip_month", _YEAR))
@@ -117,4 +130,6 @@ def backtest_year(facts: DataFrame, zones: DataFrame, year: int) -> tuple[DataFr
     ]
     error = ForecastError(*compared.agg(*squared_errors).first())
     log.info("pickups in %d: %s", year, error)
+    errors = errors_table(facts.sparkSession, path)
+    errors.append(local_frame(facts.sparkSession, [(year, *astuple(error))], errors.schema))
     return compared.select(*keys, "actual_trips", "forecast_trips"), error

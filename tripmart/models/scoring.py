@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.estimator.estimates import locate_requests
 from tripmart.functions.clock import typed_hour
 from tripmart.models.trip_model import TripModel
-from tripmart.operators.joins import Lookup, broadcast_if_small
+from tripmart.operators.joins import Lookup
 from tripmart.schemas import TRIP_ENDS
 
 
@@ -22,10 +22,10 @@ def score_requests(
     trips = locate_requests(requests, addresses).withColumn(
         "pickup_datetime", F.when(is_valid_time, typed.try_cast("timestamp_ntz"))
     )
-    known = broadcast_if_small(duration_model.zones.select("locationid"))
+    known = Lookup.of(duration_model.zones)
     for end in TRIP_ENDS:
-        name = f"{end}_location_id"
-        trips = trips.join(known.toDF(name), F.col(name) == F.col(f"{end}_zone_id"), "left")
+        names = f"{end}_zone_id", f"{end}_location_id"
+        trips = known.select(*map(F.col("locationid").alias, names)).join(trips, [names[0]])
 
     scored = (
         F.isnotnull("pickup_datetime")

@@ -27,15 +27,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Target:
-    """What to predict. For training, values are clipped to the plausible range."""
+    """What to predict."""
 
     column: str
-    lowest: float
-    highest: float
 
 
-DURATION = Target("trip_duration_minutes", lowest=0.5, highest=240.0)
-PRICE = Target("total_amount", lowest=1.0, highest=500.0)
+DURATION = Target("trip_duration_minutes")
+PRICE = Target("total_amount")
+
+# For training, values are pulled in to this factor beyond the outer percentiles of their kind.
+_OUTER_PERCENTILES = [0.01, 0.99]
+_PLAUSIBLE_FACTOR = 2.0
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ _EVALUATION_SCHEMA = (
 )
 _ZONE_IDS = ["pickup_location_id", "dropoff_location_id"]
 _TABLES = {
-    "spec": "intercept double, terms array<struct<name:string,level_sql:string,shrinkage:double>>",
+    "spec": "intercept double, plausible_range array<double>, "
+    "terms array<struct<name:string,level_sql:string,shrinkage:double>>",
     "effects": "term string, level bigint, effect double",
     "zones": ZONES,
 }
@@ -128,22 +131,25 @@ class TripModel:
     """A fitted model with everything that its features are made from."""
 
     intercept: float | None
+    plausible_range: list[float] | None
     effects: dict[Term, Lookup]
     zones: DataFrame
 
     @classmethod
     def fit(cls, facts: DataFrame, zones: DataFrame, target: Target) -> "TripModel":
-        """Learn from the facts whose target is positive."""
+        """Learn from the facts whose target is positive, in whatever unit it comes."""
         value = F.col(target.column).cast("double")
-        clipped = F.least(F.greatest(value, F.lit(target.lowest)), F.lit(target.highest))
+        outer = _approx_percentile(facts, target, _OUTER_PERCENTILES)
+        if outer is None:
+            return cls(None, None, {}, zones)
+        lowest, highest = outer[0] / _PLAUSIBLE_FACTOR, outer[1] * _PLAUSIBLE_FACTOR
+        clipped = F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
         trips = facts.where(value > 0).select(
             "pickup_datetime", *_ZONE_IDS, F.log(clipped).alias("unexplained")
         )
         routes = checkpoint(with_zone_names(_summarise(trips, *_ZONE_IDS), zones))
         overall_mean = F.sum(F.col("trips") * F.col("unexplained")) / F.sum("trips")
         intercept = routes.agg(overall_mean).first()[0]
-        if intercept is None:
-            return cls(None, {}, zones)
         centred = {"unexplained": F.col("unexplained") - intercept}
         of_place = _fit_terms(routes.withColumns(centred), _PLACE_TERMS)
 
@@ -153,7 +159,8 @@ class TripModel:
         remaining = _add_effects(named, of_place, "unexplained", -1)
         hours = checkpoint(_summarise(remaining, pickup_hour))
         years = hours.agg(F.year(F.min(pickup)), F.year(F.max(pickup))).first()
-        return cls(intercept, of_place | _fit_terms(hours, _time_terms(*years)), zones)
+        effects = of_place | _fit_terms(hours, _time_terms(*years))
+        return cls(intercept, [lowest, highest], effects, zones)
 
     def predict(self, trips: DataFrame, output: str) -> DataFrame:
         """Add the prediction for each row's ``pickup_datetime`` and two ``*_location_id`` columns.
@@ -169,7 +176,7 @@ class TripModel:
         """Store the model as a new version under ``path``."""
         spark = self.zones.sparkSession
         terms = [vars(term) for term in self.effects]
-        spec = local_frame(spark, [(self.intercept, terms)], _TABLES["spec"])
+        spec = local_frame(spark, [(self.intercept, self.plausible_range, terms)], _TABLES["spec"])
         parts = [
             lookup.table.select(F.lit(term.name).alias("term"), "level", "effect")
             for term, lookup in self.effects.items()
@@ -189,13 +196,15 @@ class TripModel:
             Term(**term.asDict()): Lookup.of(stored.where(F.col("term") == term.name).drop("term"))
             for term in spec.terms
         }
-        return cls(spec.intercept, effects, saved["zones"])
+        return cls(spec.intercept, spec.plausible_range, effects, saved["zones"])
 
 
-def approx_median(facts: DataFrame, target: Target) -> float | None:
-    """About the median of a target's positive values."""
+def _approx_percentile(
+    facts: DataFrame, target: Target, share: float | list[float]
+) -> float | list[float] | None:
+    """One or more percentiles of a target's positive values, if it has any."""
     value = F.col(target.column).cast("double")
-    return facts.agg(F.percentile_approx(F.when(value > 0, value), 0.5, 1000)).first()[0]
+    return facts.agg(F.percentile_approx(F.when(value > 0, value), share, 1000)).first()[0]
 
 
 def evaluate(
@@ -233,10 +242,8 @@ def train_and_test(
     """
     spark = facts.sparkSession
     training, held_out = split_by_year(facts, first_test_year)
-    model, baseline = concurrently(
-        spark,
-        [partial(TripModel.fit, training, zones, target), partial(approx_median, training, target)],
-    )
+    median = partial(_approx_percentile, training, target, 0.5)
+    model, baseline = concurrently(spark, [partial(TripModel.fit, training, zones, target), median])
     evaluation, _ = concurrently(
         spark, [partial(evaluate, model, held_out, target, baseline), partial(model.save, path)]
     )

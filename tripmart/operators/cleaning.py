@@ -15,7 +15,7 @@ from tripmart.functions import clock, numbers
 from tripmart.functions.codes import CODES
 from tripmart.functions.keys import datetime_key, route_key
 from tripmart.functions.text import is_too_long
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import Lookup
 from tripmart.schemas import AMOUNTS, TRIP_ENDS, TRIP_FACT
 
 # Why a raw row is not a fact, in the order in which the rules apply.
@@ -93,28 +93,28 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return keep_source_month(drop_negative_amounts(raw))
 
 
-def keep_known_zones(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def keep_known_zones(raw: DataFrame, zones: DataFrame | Lookup) -> DataFrame:
     """Drop rows with a zone id that is null or not in the zone list."""
-    ids = broadcast_if_small(zones.select("locationid"))
-    known = raw
+    listed, known = Lookup.of(zones), raw
     for column in RAW_ZONE_COLUMNS:
-        known = known.join(ids.toDF(column), column, "left_semi")
+        ids = listed.select(F.col("locationid").alias(column))
+        known = ids.join(known, [column], "left_semi", same_keys=raw)
     return known.select(*raw.columns)
 
 
-def with_rejection_reason(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def with_rejection_reason(raw: DataFrame, zones: DataFrame | Lookup) -> DataFrame:
     """Add ``reason``: the first rule that keeps a row from being a fact, null for a fact."""
-    ids = broadcast_if_small(zones.select("locationid"))
-    probed = raw.join(ids.toDF("_pickup"), F.col("pulocationid") == F.col("_pickup"), "left").join(
-        ids.toDF("_dropoff"), F.col("dolocationid") == F.col("_dropoff"), "left"
-    )
+    listed, probed = Lookup.of(zones), raw
+    for column, end in zip(RAW_ZONE_COLUMNS, TRIP_ENDS, strict=True):
+        ids = listed.select(F.col("locationid").alias(column), F.lit(True).alias(f"_{end}"))
+        probed = ids.join(probed, [column], same_keys=raw)
     reason = (
         F.when(has_negative_amount(), NEGATIVE_AMOUNT)
         .when(F.isnull("lpep_pickup_datetime"), NO_PICKUP_TIME)
         .when(~is_in_source_month(), OUTSIDE_MONTH)
         .when(F.isnull("_pickup") | F.isnull("_dropoff"), UNKNOWN_ZONE)
     )
-    return probed.withColumn("reason", reason).drop("_pickup", "_dropoff")
+    return probed.select(*raw.columns, reason.alias("reason"))
 
 
 def rename_trip_columns(raw: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def conform_types(trips: DataFrame) -> DataFrame:
     return trips.withColumns(_typed_measures())
 
 
-def trip_facts(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def trip_facts(raw: DataFrame, zones: DataFrame | Lookup) -> DataFrame:
     """The facts of a batch or stream of raw rows, computed without a shuffle.
 
     Besides the fact table's columns, the result has the timestamps, calendar fields and zone ids

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.codes import CODES
 from tripmart.functions.text import is_too_long, token_to_null
 from tripmart.operators.cleaning import with_date_attributes, with_route_key
-from tripmart.operators.joins import Lookup, broadcast_if_small
+from tripmart.operators.joins import Lookup
 from tripmart.schemas import DATETIME_DIM, LOCATION_DIM, TRIP_ENDS, Dimension
 from tripmart.session import local_frame
 
@@ -74,10 +74,11 @@ def with_zone_names(
     trips: DataFrame, zones: DataFrame, ends: tuple[str, ...] = TRIP_ENDS
 ) -> DataFrame:
     """Add the zone and borough of the given ends, by their zone ids."""
-    names = broadcast_if_small(zones)
+    names, named = Lookup.of(zones), trips
     for end in ends:
-        trips = trips.join(zone_role(names, end), f"{end}_location_id", "left")
-    return trips
+        role = Lookup(zone_role(names.table, end), names.is_small)
+        named = role.join(named, [f"{end}_location_id"], same_keys=trips)
+    return named
 
 
 def with_code_labels(facts: DataFrame) -> DataFrame:

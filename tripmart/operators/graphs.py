@@ -22,6 +22,8 @@ _STARTS_PER_TASK = 64
 # A path must be shorter by more than floating-point noise to count as an improvement.
 _IMPROVEMENT = 1 - 1e-13
 _WALK_TOLERANCE = 1e-13
+_SETTLED = 1 + 1e-12
+_STEPS_PER_JOB = 8
 
 
 def _count_nodes(links: DataFrame, *ends: str) -> int:
@@ -120,12 +122,22 @@ def _walk_within_tasks(moves: DataFrame, steps: int) -> DataFrame:
     return moves.groupBy("graph").applyInPandas(walk, "graph int, node long, visits double")
 
 
-def _walk_by_joins(moves: DataFrame, steps: int) -> DataFrame:
-    moves = checkpoint(moves)
-    reached = moves.withColumn("visits", F.lit(1.0))
-    inflow = F.sum(F.coalesce("visits", F.lit(1.0)) * F.col("chance"))
-    for _ in range(steps):
-        arrivals = reached.groupBy("graph", F.col("target").alias("source"))
-        visits = Lookup.measured(arrivals.agg((inflow + 1).alias("visits")))
-        reached = visits.join(moves, ["graph", "source"])
-    return visits.table.withColumnRenamed("source", "node")
+def _walk_by_joins(moves: DataFrame, max_steps: int) -> DataFrame:
+    """Take several steps per job, until no node's visits change any more."""
+    moves, keys = checkpoint(moves), ["graph", "source"]
+    starts = moves.select("graph", F.col("target").alias("source"), F.lit(1.0).alias("visits"))
+    # Every step has the same rows, so one measurement holds for all.
+    first = Lookup.measured(starts.distinct())
+    visits, inflow = first.table, F.sum(F.coalesce("visits", F.lit(1.0)) * F.col("chance"))
+    totals = None
+    for _ in range(0, max_steps, _STEPS_PER_JOB):
+        for _ in range(_STEPS_PER_JOB):
+            reached = moves.join(F.broadcast(visits) if first.is_small else visits, keys, "left")
+            arrivals = reached.groupBy("graph", F.col("target").alias("source"))
+            visits = arrivals.agg((inflow + 1).alias("visits"))
+        visits = checkpoint(visits)
+        # Visits only grow, so the growth of their sum bounds that of each.
+        before, totals = totals, dict(visits.groupBy("graph").sum("visits").collect())
+        if before is not None and all(totals[x] <= before[x] * _SETTLED for x in totals):
+            break
+    return visits.withColumnRenamed("source", "node")

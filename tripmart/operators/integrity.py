@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.schemas import DIMENSIONS
+from tripmart.functions.codes import CODE_KEYS
+from tripmart.schemas import DATETIME_DIM, DIMENSIONS, LOCATION_DIM
 
 _EXAMPLES_SHOWN = 5
 
@@ -15,10 +16,11 @@ class IntegrityError(ValueError):
     """A key constraint does not hold."""
 
 
-def key_values(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
+def key_values(frame: DataFrame, keys: Iterable[str], *carried: str) -> DataFrame:
     """The given columns in long form: one ``key_name`` and textual ``key_value`` per value."""
     entries = [f"'{key}', cast(`{key}` AS string)" for key in keys]
-    return frame.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (key_name, key_value)")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (key_name, key_value)"
+    return frame.selectExpr(stacked, *carried)
 
 
 def primary_key_violations(frame: DataFrame, key: str) -> DataFrame:
@@ -38,7 +40,7 @@ def star_key_violations(used: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     ``problem``: ``null_key`` or ``repeated_key`` in a dimension, or ``missing_member`` if facts
     use it and its dimension lacks it. As in SQL, a null foreign key passes.
     """
-    listed = [key_values(dimensions[dimension.name], [dimension.key]) for dimension in DIMENSIONS]
+    listed = [key_values(dimensions[x.name], [x.key]) for x in DIMENSIONS if x.name in dimensions]
     members = reduce(DataFrame.union, listed).withColumn("is_member", F.lit(True))
     uses = used.where(F.isnotnull("key_value")).withColumn("is_member", F.lit(False))
     counts = (
@@ -54,6 +56,14 @@ def star_key_violations(used: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     return counts.withColumn("problem", problem).where(F.isnotnull("problem")).drop("members")
 
 
+def stored_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``star_key_violations`` among all seven tables, given by name."""
+    sets = [[DATETIME_DIM.key], [LOCATION_DIM.key], list(CODE_KEYS)]
+    keys = [dimension.key for dimension in DIMENSIONS]
+    distinct = tables["trip_fact"].groupingSets(sets, *keys).count()
+    return star_key_violations(key_values(distinct, keys), tables)
+
+
 def require_none(violations: DataFrame, subject: str) -> None:
     """Raise ``IntegrityError``, with a few examples, if there are any violations."""
     if examples := violations.take(_EXAMPLES_SHOWN):

@@ -49,14 +49,6 @@ def _size_sql(value: str, kind: T.DataType) -> str:
     return f"ifnull({content}, 0) + {2 * _WORD_BYTES}"
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a filter, projection or aggregate of small files for broadcast.
-
-    Any other frame is left to Spark, which shuffles it and splits skewed partitions.
-    """
-    return F.broadcast(frame) if _has_small_source(frame) else frame
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table to look rows up in, with the outcome of its size check."""
@@ -65,8 +57,10 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
-        """For a table no larger than the files it is computed from: small files settle it."""
+    def of(cls, table: "DataFrame | Lookup") -> "Lookup":
+        """For a table of short values that grows with the zones only: small files settle it."""
+        if isinstance(table, Lookup):
+            return table
         return cls(table, True) if _has_small_source(table) else cls.measured(table)
 
     @classmethod
@@ -91,10 +85,13 @@ class Lookup:
         """Join ``rows``, as the left side, to the table on equally named and typed keys.
 
         A large table takes an extra pass to find the hot keys. If ``rows`` is costly to compute,
-        ``same_keys`` can name a cheaper frame with the same key values for that pass.
+        ``same_keys`` can name a cheaper frame with the same key values for that pass. A stream
+        allows no such pass, so all its keys are taken as hot.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
+        if rows.isStreaming:
+            return _salted_join(rows, self.table, keys, how, is_hot=F.lit(True))
         is_hot = frequent_key_test(rows if same_keys is None else same_keys, keys, _HOT_KEY_SHARE)
         return _salted_join(rows, self.table, keys, how, is_hot)
 

@@ -1,5 +1,6 @@
 """Exact, seeded sampling of files of any size."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from tripmart.functions.keys import row_hash
 from tripmart.operators.joins import Lookup
 from tripmart.session import shuffle_width
 
-# Unless told otherwise, loads discard half of every file, chosen with this seed.
+# Unless told otherwise, a backfill discards half of every file, chosen with this seed.
 DEFAULT_DROP = 0.5
 DEFAULT_SEED = 42
 
@@ -17,6 +18,25 @@ _MAX_RANGE_BITS = 14
 _CROWDING_FACTOR = 4
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """The share of each file that loads discard, and the seed that picks the rows."""
+
+    drop: float
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if not 0 <= self.drop <= 1:
+            raise ValueError(f"drop must be between 0 and 1, not {self.drop}")
+
+    def overridden(self, drop: float | None, seed: int | None) -> "Sampling":
+        """These settings, but for those that are given."""
+        return Sampling(self.drop if drop is None else drop, self.seed if seed is None else seed)
+
+
+UNSAMPLED = Sampling(0.0)
+
+
 def downsample(
     frame: DataFrame,
     by: str = "source_month",

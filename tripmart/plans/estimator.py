@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.estimator import addresses, estimates
+from tripmart.estimator import addresses, estimates, geocoding
 from tripmart.functions.clock import hours_since_midnight
 from tripmart.operators import spatial
+from tripmart.operators.routes import route_averages
 from tripmart.plans.inputs import loaded_warehouse, read_facts
 from tripmart.sources import shape_feed
 from tripmart.sources.dataset import read_table, read_tables
 from tripmart.sources.scratch import Scratch
+from tripmart.sources.tables import ParquetTable
 
 
 def scan_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +81,40 @@ def request_hours_since_midnight(spark: SparkSession, data_dir: str) -> DataFram
 def estimate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A duration and a price for every request, from all trips on its route."""
     tables = read_tables(spark, data_dir, "trip_requests", "gazetteer", "zone_shapes")
-    return estimates.estimate_trips(*tables, read_facts(spark, data_dir))
+    return estimates.estimate_trips(*tables, route_averages(read_facts(spark, data_dir)))
+
+
+def _gazetteer_copy(spark: SparkSession, data_dir: str) -> ParquetTable:
+    copy = geocoding.gazetteer_table(spark, Scratch(spark, "gazetteer") / "gazetteer")
+    copy.append(read_table(spark, data_dir, "gazetteer").withColumn("fetched", F.lit(False)))
+    return copy
+
+
+def geocode_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the gazetteer, extended by the recorded replies for the addresses it lacked."""
+    requests, replies = read_tables(spark, data_dir, "trip_requests", "geocoder_replies")
+    gazetteer, geocoder = _gazetteer_copy(spark, data_dir), geocoding.recorded_geocoder(replies)
+    geocoding.geocode_new_addresses(requests, gazetteer, geocoder, chunk_size=None)
+    return gazetteer.read()
+
+
+def geocode_and_estimate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's estimate after unknown addresses were looked up in the recorded replies."""
+    requests, replies, shapes = read_tables(
+        spark, data_dir, "trip_requests", "geocoder_replies", "zone_shapes"
+    )
+    gazetteer, geocoder = _gazetteer_copy(spark, data_dir), geocoding.recorded_geocoder(replies)
+    averages = route_averages(read_facts(spark, data_dir))
+    answers, _ = estimates.geocode_and_estimate(
+        requests, gazetteer, geocoder, shapes, averages, chunk_size=None
+    )
+    return answers
 
 
 def estimate_trips_tolerantly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates that also answer requests with a typing error or an address just outside a zone."""
     tables = read_tables(spark, data_dir, "trip_requests", "gazetteer", "zone_shapes")
-    return estimates.estimate_trips_tolerantly(*tables, read_facts(spark, data_dir))
+    return estimates.estimate_trips_tolerantly(*tables, route_averages(read_facts(spark, data_dir)))
 
 
 def estimate_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from tripmart.sources.tables import ParquetTable
 from tripmart.sources.trip_files import file_name
 from tripmart.sources.zone_list import scan_zone_lookup, write_zone_csv
 from tripmart.warehouse import loading
-from tripmart.warehouse.batch import MONTHLY_FILE, TripBatch
+from tripmart.warehouse.batch import TripBatch
 from tripmart.warehouse.loading import FIRST_MONTH, LAST_BACKFILL_MONTH
-from tripmart.warehouse.store import Warehouse
+from tripmart.warehouse.store import MONTHLY_FILE, Warehouse
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +80,13 @@ def backfill_half_sample(
     reports = loading.backfill(warehouse, inputs.staged_source(raw), zones, first, last, drop, seed)
     sampled = local_frame(
         spark,
-        [(report.month, report.rows) for report in reports],
-        "source_month date, rows_sampled bigint",
+        [(report.month, report.rows, report.rejected) for report in reports],
+        "source_month date, rows_sampled bigint, rows_rejected bigint",
     )
     files = raw.groupBy("source_month").agg(F.count("*").alias("rows_read"))
-    counted = files.join(sampled, "source_month", "left").fillna(0, "rows_sampled")
-    return warehouse.month_totals(counted).select(
-        *counted.columns,
-        (F.col("rows_sampled") - F.col("facts")).alias("rows_rejected"),
-        F.col("facts").alias("facts_loaded"),
-        "revenue",
-    )
+    counted = files.join(sampled, "source_month", "left").fillna(0)
+    stored = F.col("facts").alias("facts_loaded")
+    return warehouse.month_totals(counted).select(*counted.columns, stored, "revenue")
 
 
 def latest_loaded_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,16 @@ def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataF
     return score_requests(requests, address_lookup(address_zones(gazetteer, shapes)), *saved)
 
 
-def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's monthly pickups forecast a year ahead, beside what happened."""
+def forecast_zone_demand(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
+    """Each zone's monthly pickups forecast a year ahead, beside what happened.
+
+    The forecast's error and that of repeating the year before are stored under ``report_dir``.
+    """
     facts, zones = read_facts(spark, data_dir), read_zones(spark, data_dir)
-    forecast, _ = backtest_year(facts, zones, FIRST_TEST_YEAR)
+    report_dir = report_dir or Scratch(spark, "forecast").path
+    forecast, _ = backtest_year(facts, zones, FIRST_TEST_YEAR, report_dir)
     return forecast
 
 

@@ -126,6 +126,22 @@ route_means AS (
     FROM facts
     GROUP BY zone_a, zone_b
 ),
+stored_members (table_name, key_name, key_value, row_id) AS (
+    SELECT 'datetime_dim', 'datetime_id', datetime_id, row_id FROM stored_datetime_dim
+    UNION ALL SELECT 'location_dim', 'location_id', location_id, row_id FROM stored_location_dim
+    UNION ALL SELECT 'vendor_dim', 'vendor_id', vendor_id::TEXT, row_id FROM stored_vendor_dim
+    UNION ALL
+    SELECT 'ratecode_dim', 'ratecode_id', ratecode_id::TEXT, row_id FROM stored_ratecode_dim
+    UNION ALL
+    SELECT 'payment_dim', 'payment_type', payment_type::TEXT, row_id FROM stored_payment_dim
+    UNION ALL SELECT 'trip_dim', 'trip_type', trip_type::TEXT, row_id FROM stored_trip_dim
+),
+stored_references AS (
+    UNPIVOT (
+        SELECT row_id, COLUMNS('^(datetime|location|vendor|ratecode)_id|_type$')::TEXT
+        FROM stored_trip_fact
+    ) ON COLUMNS(* EXCLUDE (row_id)) INTO NAME key_name VALUE key_value
+),
 request_ends AS (
     SELECT request_id, trip_end, translate(address, ' ,', '+') AS address_key
     FROM (

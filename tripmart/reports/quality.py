@@ -182,15 +182,15 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
     """The trips delivered more than once, within or across files, with their copies and files.
 
     Two rows are the same trip if all columns but ``source_month`` are equal. A first pass
-    counts row hashes, and only the rows whose hash repeats are compared in full.
+    counts row hashes. If few repeat, they spare all other rows the shuffle of the second pass.
     """
     content = [name for name in raw.columns if name != "source_month"]
     hashed = raw.withColumn("hash", row_hash(content))
-    repeats = Lookup.of(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    per_file = repeats.join(hashed, ["hash"], "left_semi").groupBy(*raw.columns).count()
-    trips = per_file.groupBy(*content).agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("files"),
+    repeats = Lookup.measured(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = repeats.join(hashed, ["hash"], "left_semi") if repeats.is_small else raw
+    trips = suspects.groupBy(*content).agg(
+        F.count("*").alias("copies"),
+        F.size(F.collect_set("source_month")).cast("long").alias("files"),
         F.min("source_month").alias("first_month"),
         F.max("source_month").alias("last_month"),
     )
@@ -211,7 +211,7 @@ def match_refunds(raw: DataFrame) -> DataFrame:
         *cleaning.RAW_ZONE_COLUMNS,
         total,
     ).withColumn("hash", F.xxhash64(*trip[:-1]))
-    refunded = Lookup.of(rows.where(total < 0).select("hash").distinct())
+    refunded = Lookup.measured(rows.where(total < 0).select("hash").distinct())
     if refunded.is_small:
         rows = refunded.join(rows, ["hash"], "left_semi")
     groups = (

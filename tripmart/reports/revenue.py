@@ -4,16 +4,18 @@
 reduces the trips to one row per zone, route or month; names are joined to those rows only.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_sequence, month_start
 from tripmart.functions.codes import CODE_KEYS, CODES
-from tripmart.functions.numbers import money_mean, money_sum, ratio
+from tripmart.functions.numbers import money_mean, money_sum, ratio, to_money
 from tripmart.operators.cubes import cube, sort_cube
 from tripmart.operators.dimensions import with_code_labels, with_zone_names
 from tripmart.operators.sampling import sample_size
-from tripmart.schemas import AMOUNTS, MONEY_SUM
+from tripmart.schemas import AMOUNTS, DATETIME_DIM, LOCATION_DIM, MONEY_SUM, Dimension
 from tripmart.sources.scratch import checkpoint
 
 _DIRECTED_ROUTE = ["pickup_location_id", "dropoff_location_id"]
@@ -77,6 +79,43 @@ def payment_summary(facts: DataFrame) -> DataFrame:
     return summary.orderBy(F.desc("num_trips"), "payment_type")
 
 
+def _stored_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact table of a star, with exact amounts even if it was exported with doubles."""
+    facts = tables["trip_fact"]
+    doubles = [name for name, kind in facts.dtypes if name in AMOUNTS and kind == "double"]
+    return facts.withColumns({name: to_money(F.col(name)) for name in doubles})
+
+
+def _amounts_by(tables: Mapping[str, DataFrame], dimension: Dimension) -> DataFrame:
+    """A dimension's rows that have facts, with their ``amount``. Only sums are joined."""
+    sums = _stored_facts(tables).groupBy(dimension.key).agg(F.sum("total_amount").alias("amount"))
+    return sums.join(tables[dimension.name], dimension.key)
+
+
+def stored_cube_time(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``revenue_cube_time`` from the tables of a star, given by name."""
+    keys = {"pickup_year": "trip_year", "pickup_month": "trip_month"}
+    cells = _amounts_by(tables, DATETIME_DIM).withColumnsRenamed(keys)
+    return _transaction_cube(cells, list(keys.values()))
+
+
+def stored_cube_place(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``revenue_cube_place`` from the tables of a star, given by name."""
+    return _transaction_cube(_amounts_by(tables, LOCATION_DIM), ["pickup_borough", "pickup_zone"])
+
+
+def stored_payment_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``payment_summary`` from the tables of a star, given by name."""
+    return payment_summary(_stored_facts(tables))
+
+
+STORED_REPORTS = {
+    "time": stored_cube_time,
+    "place": stored_cube_place,
+    "payment": stored_payment_summary,
+}
+
+
 def revenue_by_code(facts: DataFrame) -> DataFrame:
     """Each year's seven amounts by each of the four codes, with the code's share of revenue."""
     sums = [money_sum(name).alias(name) for name in AMOUNTS]

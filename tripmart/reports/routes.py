@@ -10,7 +10,7 @@ from tripmart.operators.dimensions import zone_pairs
 from tripmart.operators.joins import Lookup
 from tripmart.operators.medians import exact_medians
 from tripmart.operators.routes import ROUTE, TOTALS, means, route_totals, with_route
-from tripmart.sources.scratch import checkpoint
+from tripmart.sources.scratch import checkpoint, stored
 
 _MICROS_PER_MINUTE = 60_000_000
 # 2^14 registers give a standard error of about 0.8%.
@@ -72,7 +72,7 @@ def backtest_route_estimates(facts: DataFrame) -> DataFrame:
         .select(*keys, *[F.sum(name).over(earlier).alias(name) for name in TOTALS])
         .select(*keys, *means())
     )
-    predicted = Lookup.of(predictions).join(with_route(facts), keys)
+    predicted = Lookup.measured(predictions).join(with_route(facts), keys)
     errors = predicted.select(
         "source_month",
         F.abs(F.col("trip_duration_minutes") - F.col("avg_duration")).alias("duration"),
@@ -100,6 +100,8 @@ def route_outlier_trips(facts: DataFrame, factor: int = 3, min_values: int = 5)
             "cents": (F.col("total_amount") * 100).cast("long"),
         }
     )
+    shown = ["pickup_datetime", "trip_duration_minutes", "total_amount"]
+    trips = stored(trips.select(*ROUTE, *shown, *measures), "route-values")
     values = trips.select(*ROUTE, F.posexplode(F.array(*measures)).alias("measure", "value"))
     by_measure = [
         F.max(F.when(F.col("measure") == index, F.col("twice_median"))).alias(f"twice_{name}")

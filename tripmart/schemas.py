@@ -70,6 +70,7 @@ SHAPE_RECORD = _struct(
 ZONE_SHAPES = T.StructType([T.StructField("feed_pos", _LONG), *SHAPE_RECORD])
 
 GAZETTEER = _struct(answer_id=_LONG, address=_TEXT, response=_TEXT)
+GEOCODER_REPLIES = _struct(reply_id=_LONG, address_key=_TEXT, http_status=_LONG, response=_TEXT)
 MAP_POINTS = _struct(point_id=_LONG, longitude=_DOUBLE, latitude=_DOUBLE)
 TRIP_REQUESTS = _struct(
     request_id=_LONG,
@@ -146,3 +147,13 @@ TRIP_FACT = _struct(
 )
 
 TRIP_ENDS = ("pickup", "dropoff")
+TIMES_OF_DAY = tuple(f"{end}_time" for end in TRIP_ENDS)
+
+# The seven tables by name, dimensions first.
+STAR = {dimension.name: dimension.schema for dimension in DIMENSIONS} | {"trip_fact": TRIP_FACT}
+
+
+def exported(schema: T.StructType) -> T.StructType:
+    """A table as other systems export it: numbered rows, wide integers and amounts as doubles."""
+    wider = {_INT: _LONG, MONEY: _DOUBLE}
+    return _struct(row_id=_LONG, **{x.name: wider.get(x.dataType, x.dataType) for x in schema})

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 
+EXPORT_PREFIX = "stored_"
+
 TABLES = {
     "raw_trips": schemas.RAW_TRIPS,
     "reissued_trips": schemas.RAW_TRIPS,
@@ -15,6 +17,8 @@ TABLES = {
     "gazetteer": schemas.GAZETTEER,
     "trip_requests": schemas.TRIP_REQUESTS,
     "map_points": schemas.MAP_POINTS,
+    "geocoder_replies": schemas.GEOCODER_REPLIES,
+    **{EXPORT_PREFIX + name: schemas.exported(schema) for name, schema in schemas.STAR.items()},
 }
 
 
@@ -26,3 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a dataset, in the given order."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_export(
+    spark: SparkSession, folder: str, prefix: str = EXPORT_PREFIX
+) -> dict[str, DataFrame]:
+    """The seven tables of an exported star schema, from ``<prefix><table>.parquet``, by name."""
+    return {
+        name: spark.read.schema(schemas.exported(schema)).parquet(
+            posixpath.join(folder, f"{prefix}{name}.parquet")
+        )
+        for name, schema in schemas.STAR.items()
+    }

@@ -1,6 +1,7 @@
 """Listing and inspecting files on any storage that Spark can reach."""
 
 import posixpath
+import uuid
 from contextlib import closing
 from functools import cache
 
@@ -71,6 +72,18 @@ class Folder:
         with closing(reader):
             return reader.getFileMetaData().getSchema().toString()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all; it is an error if it exists."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._entry(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move(draft, name)
+
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it exists."""
         self._fs.create(self._entry(name), False).close()

@@ -50,3 +50,10 @@ class Scratch(Folder):
     def __exit__(self, *_) -> None:
         self._fs.delete(self._entry(), True)
         self._fs.cancelDeleteOnExit(self._entry())
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for large frames: as Parquet, which stays until the application ends."""
+    path = Scratch(frame.sparkSession, purpose) / "rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,8 @@
 """Stored Parquet tables whose writes can be repeated after a failure and destroy nothing."""
 
+import hashlib
 import secrets
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from functools import partial
@@ -72,6 +74,16 @@ class ParquetTable:
         """The stored partitions, from the folder names alone."""
         return self._partitions_in(self._root)
 
+    def versions(self) -> dict[str, str]:
+        """Per value of the first partition column, or for ``""``, a mark that every write changes.
+
+        Spark never reuses a file name, so the names suffice and no rows are read.
+        """
+        marks = defaultdict(hashlib.sha256)
+        for path in self._root.glob(self._path(("*",) * len(self._partitions)) + "/[!._]*"):
+            marks[path.split("/")[1].partition("=")[2]].update(path.encode())
+        return {value: mark.hexdigest() for value, mark in marks.items()}
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows with their partition columns; none if the table was never created.
 

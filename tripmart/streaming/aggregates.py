@@ -113,7 +113,8 @@ def start_zone_daily_demand(
     Files must arrive in month order; a file's rows may come in any order and in many batches.
     The watermark follows the files' months rather than the meters' clocks, so a wrong clock closes
     nothing. A month's state is dropped once a later month has facts. Open days are stored with
-    their totals so far, so the table is complete whenever the stream stops.
+    their totals so far, so the table is complete whenever the stream stops. Wait for the query
+    with ``runner.supervise``, which raises if a file comes after its month was closed.
     """
     file_time = F.timestamp_seconds(F.unix_date("source_month").cast("long") * _SECONDS_PER_DAY)
     changed = (

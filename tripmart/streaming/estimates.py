@@ -27,7 +27,7 @@ def start_request_estimates(
 
     Each batch has its own partition, which a repeat of the batch overwrites.
     """
-    addresses, averages = address_lookup(address_zones), Lookup.of(route_averages)
+    addresses, averages = address_lookup(address_zones), Lookup.measured(route_averages)
     table = answers_table(requests.sparkSession, root)
 
     def answer(batch: DataFrame, name: str) -> None:

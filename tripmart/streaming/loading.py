@@ -11,11 +11,13 @@ from tripmart.warehouse.store import Warehouse
 def start_trip_load(
     raw: DataFrame, progress_dir: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving raw rows to the warehouse, unsampled and exactly once, in any order.
+    """Add arriving raw rows to an unsampled warehouse, exactly once and in any order.
 
     Each batch is a delivery of its own, named after the stream and the batch number. A batch that
     is repeated after a failure overwrites its own partitions and adds no date pair twice.
     """
+    if warehouse.sampling().drop:
+        raise ValueError("only whole files can be sampled, so a sampled warehouse takes no stream")
 
     def load(batch: DataFrame, name: str) -> None:
         TripBatch.prepare(warehouse, batch, delivery=name).add()

@@ -1,27 +1,57 @@
 """Feeding a stored table through a streaming job, to build its tables from history."""
 
-from collections.abc import Callable
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.sources.scratch import Scratch
-from tripmart.streaming.runner import read_inbox
+from tripmart.streaming.runner import MAX_FILES_PER_BATCH, read_inbox, supervise
+
+# A wave, and a turn within it.
+Parcel = tuple[int, int]
 
 
 def replay_in_waves(
-    rows: DataFrame, wave: Column, start_job: Callable[[DataFrame, str], StreamingQuery]
+    rows: DataFrame,
+    wave: Column,
+    start_job: Callable[[DataFrame, str], StreamingQuery],
+    turn: Column | None = None,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> None:
     """Deliver all rows to an inbox in waves, in the order of the non-null integer ``wave``.
 
-    After each wave the job is started, given the stream and its progress folder, and runs until
-    it has caught up, as it would under a scheduler. Every later start is thus a restart.
+    After each delivery the job is started, given the stream and its progress folder, and runs
+    until it has caught up, as it would under a scheduler. Every later start is thus a restart.
+
+    Within a wave, no row reaches the job in an earlier batch than a row of a lower ``turn``,
+    however many files there are.
     """
     spark = rows.sparkSession
+    labels = {"wave": wave, "turn": F.lit(0) if turn is None else turn}
     with Scratch(spark, "replay") as scratch:
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(scratch / "pending")
-        numbers = sorted(int(path.rpartition("=")[2]) for path in scratch.glob("pending/wave=*"))
-        for number in numbers:
-            scratch.move(f"pending/wave={number}", f"inbox/wave-{number}")
-            stream = read_inbox(spark, scratch / "inbox", rows.schema)
-            start_job(stream, scratch / "progress").awaitTermination()
+        rows.withColumns(labels).write.partitionBy(*labels).parquet(scratch / "pending")
+        paths = scratch.glob("pending/wave=*/turn=*/*.parquet")
+        files = Counter(tuple(map(int, re.findall(r"=(-?\d+)/", path))) for path in paths)
+        for delivery in _deliveries(files, max_files_per_batch):
+            for parcel in delivery:
+                pending = "pending/wave={}/turn={}".format(*parcel)
+                scratch.move(pending, "inbox/wave{}-turn{}".format(*parcel))
+            stream = read_inbox(spark, scratch / "inbox", rows.schema, max_files_per_batch)
+            supervise(start_job(stream, scratch / "progress"))
+
+
+def _deliveries(files: Counter[Parcel], max_files: int) -> Iterator[list[Parcel]]:
+    """Runs of one wave's parcels that either fit in one batch or are a single parcel."""
+    run, filled = [], 0
+    for parcel, count in sorted(files.items()):
+        if run and (parcel[0] != run[0][0] or filled + count > max_files):
+            yield run
+            run, filled = [], 0
+        run.append(parcel)
+        filled += count
+    if run:
+        yield run

@@ -1,6 +1,5 @@
 """Reading an inbox of arriving files and running a sink over it."""
 
-import threading
 import uuid
 from collections.abc import Callable
 
@@ -11,16 +10,32 @@ from pyspark.sql.types import StructType
 # Takes a batch and its name, which is unique across streams and the same if the batch is repeated.
 Sink = Callable[[DataFrame, str], None]
 
+MAX_FILES_PER_BATCH = 10_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+_POLL_SECONDS = 1
+
+
+class LateRowsError(RuntimeError):
+    """Rows arrived after their month had been closed, and are missing from the result."""
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, max_files_per_batch: int = 10_000
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the Parquet files that appear, complete, anywhere under a folder."""
+    """A stream of the Parquet files that appear, complete, anywhere under a folder.
+
+    Files are taken oldest first. The stream has a copy of the session to itself, so the settings
+    it is started with reach no other query.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    return own.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def start(
@@ -50,10 +65,20 @@ def start(
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = stream.sparkSession.conf
     # A query copies the session's settings as it starts, so they can be put back at once.
-    with _starting:
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
-            return timed.foreachBatch(deliver).start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        return timed.foreachBatch(deliver).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def supervise(query: StreamingQuery) -> None:
+    """Wait for a query to end. Stop it and raise ``LateRowsError`` if a watermark drops any row."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                query.stop()
+                raise LateRowsError(f"batch {progress.batchId} had rows behind the watermark")

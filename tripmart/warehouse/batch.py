@@ -5,32 +5,31 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.codes import CODE_KEYS
+from tripmart.functions.codes import CODE_KEYS, CODES
 from tripmart.operators import cleaning, integrity
+from tripmart.operators.joins import Lookup
 from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
 from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Partition
-from tripmart.warehouse.store import Warehouse
+from tripmart.warehouse.store import MONTHLY_FILE, Warehouse
 
 log = logging.getLogger(__name__)
 
-MONTHLY_FILE = "file"
-
 
 @dataclass(frozen=True, order=True)
 class MonthReport:
-    """What one delivery holds for one month."""
+    """What one delivery holds for one month. The quarantined rows are among the rejected."""
 
     month: date
     delivery: str
     rows: int
+    rejected: int
     facts: int
     quarantined: int
     unfit_rows: int
@@ -45,45 +44,49 @@ class MonthReport:
 class TripBatch:
     """Raw rows that have been counted and key-checked and can now be written.
 
-    Every write can be repeated. The date dimension goes last, so a month that has dates also has
-    its facts, and a load that fails halfway never advances the warehouse's position.
+    Every write can be repeated. A month's old dates are withdrawn first and its new ones written
+    last, so a month that has dates is whole, and a load that fails halfway is seen as unfinished.
     """
 
     warehouse: Warehouse
     raw: DataFrame
-    zones: DataFrame
+    zones: Lookup
     dates: DataFrame
     reports: list[MonthReport]
+    in_month_order: bool
 
     @classmethod
     def prepare(
-        cls, warehouse: Warehouse, raw: DataFrame, delivery: str | None = MONTHLY_FILE
+        cls,
+        warehouse: Warehouse,
+        raw: DataFrame,
+        delivery: str | None = MONTHLY_FILE,
+        in_month_order: bool = False,
     ) -> "TripBatch":
         """Profile the rows in one pass and check all keys; nothing is written yet.
 
-        With ``delivery=None`` the rows bring their own ``delivery`` column.
+        With ``delivery=None`` the rows bring their own ``delivery`` column. Rows known to lie
+        ``in_month_order``, like those of monthly files, are written without a look at their layout.
         Raises ``IntegrityError`` if a key is unsound.
         """
         warehouse.require_created()
         if delivery is not None:
             raw = raw.withColumn("delivery", F.lit(delivery))
-        zones = warehouse.zones()
+        zones = Lookup.measured(warehouse.zones())
         profile = checkpoint(_profile(raw, zones))
-        days = profile.where(F.isnotnull("source_month"))
+        facts = profile.where(F.isnull("reason"))
         dates = cleaning.with_date_attributes(
-            days.where(F.isnull("reason"))
-            .select("source_month", "pickup_date", "dropoff_date")
-            .distinct()
-        )
-        reports, _ = concurrently(
-            warehouse.spark,
-            [partial(_month_reports, days), partial(_check_keys, warehouse, profile, dates)],
+            facts.select("source_month", "pickup_date", "dropoff_date").distinct()
         )
+        steps = [partial(_month_reports, profile), partial(_check_keys, warehouse, facts, dates)]
+        if not warehouse.has_checked_routes():
+            steps.append(partial(_check_routes, warehouse, raw, zones))
+        reports, *_ = concurrently(warehouse.spark, steps)
         if quarantined := sum(report.quarantined for report in reports):
             log.warning("%d trips have unknown zones", quarantined)
         if unfit := sum(report.unfit_rows for report in reports):
             log.warning("%d trips have a value that does not fit its column", unfit)
-        return cls(warehouse, raw, zones, dates, reports)
+        return cls(warehouse, raw, zones, dates, reports, in_month_order)
 
     @property
     def _fact_partitions(self) -> set[Partition]:
@@ -119,11 +122,11 @@ class TripBatch:
             table: {partition for partition in table.partitions() if partition[0] in names}
             for table in (facts, held, dates)
         }
+        dates.withdraw(outdated[dates])
         self.write_rows()
         facts.withdraw(outdated[facts] - self._fact_partitions)
         held.withdraw(outdated[held] - self._quarantine_partitions)
         self.write_dates()
-        dates.withdraw(outdated[dates] - self._date_partitions)
 
     def add(self) -> None:
         """Add the batch to what its months already hold."""
@@ -143,10 +146,11 @@ class TripBatch:
         self.warehouse.datetime_dim.write_partitions(dates, self._date_partitions)
 
     def _write_facts(self) -> None:
-        valid = cleaning.valid_trips(grouped_for_writing(self.raw, "source_month"))
+        raw = self.raw if self.in_month_order else grouped_for_writing(self.raw, "source_month")
+        valid = cleaning.valid_trips(raw)
         derived = cleaning.derive_trip_fields(cleaning.keep_known_zones(valid, self.zones))
         facts = cleaning.project_trip_fact(derived, "source_month", "delivery")
-        self.warehouse.trip_fact.write_partitions(facts, self._fact_partitions)
+        self.warehouse.write_facts(facts, self._fact_partitions)
 
     def _write_quarantine(self) -> None:
         months = [report.month for report in self.reports if report.quarantined]
@@ -163,31 +167,45 @@ class TripBatch:
         return dates.repartition(max(tasks, 1), "source_month")
 
 
-def _profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Row counts by rejection reason and, separately, by date pair, by route and by codes."""
+def _code_bit(code: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
+
+
+def _profile(raw: DataFrame, zones: Lookup) -> DataFrame:
+    """Row counts by rejection reason and date pair, with the codes in use as sets of bits."""
     screened = cleaning.derive_trip_fields(cleaning.with_rejection_reason(raw, zones))
-    sets = [
-        ["source_month", "delivery", "pickup_date", "dropoff_date"],
-        ["pickup_location_id", "dropoff_location_id"],
-        list(CODE_KEYS),
-    ]
-    grouped = screened.withColumn("unfit", cleaning.has_unfit_value()).groupingSets(
-        [["reason", *names] for names in sets], "reason", *chain.from_iterable(sets)
-    )
-    return grouped.agg(F.count("*").alias("rows"), F.count_if("unfit").alias("unfit_rows"))
-
-
-def _check_keys(warehouse: Warehouse, profile: DataFrame, dates: DataFrame) -> None:
-    """Check the keys that the facts will get against the dimensions as they will be."""
-    facts = profile.where(F.isnull("reason"))
-    date_pairs = cleaning.with_date_attributes(facts.where(F.isnotnull("pickup_date")))
-    routes = cleaning.with_route_key(facts.where(F.isnotnull("pickup_location_id")))
-    used = (
-        integrity.key_values(date_pairs, [DATETIME_DIM.key])
-        .union(integrity.key_values(routes, [LOCATION_DIM.key]))
-        .union(integrity.key_values(facts, CODE_KEYS))
+    keys = ["reason", "source_month", "delivery", "pickup_date", "dropoff_date"]
+    return (
+        screened.withColumn("unfit", cleaning.has_unfit_value())
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("unfit").alias("unfit_rows"),
+            *(F.bit_or(_code_bit(F.col(key))).alias(key) for key in CODE_KEYS),
+        )
     )
-    members = warehouse.fixed_dimensions() | {DATETIME_DIM.name: dates}
+
+
+def _check_keys(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> None:
+    """Check the dates and codes of the profiled facts against the dimensions as they will be."""
+
+    def if_used(key: str, code: int) -> Column:
+        value = F.when(F.col(key).bitwiseAND(_code_bit(F.lit(code))) != 0, str(code))
+        return F.struct(F.lit(key).alias("key_name"), value.alias("key_value"))
+
+    codes = [if_used(code.key, member) for code in CODES for member, _ in code.members]
+    used = integrity.key_values(cleaning.with_date_attributes(facts), [DATETIME_DIM.key])
+    used = used.union(facts.select(F.inline(F.array(*codes))))
+    members = {table.name: table.rows() for table in warehouse.code_dims}
+    violations = integrity.star_key_violations(used, members | {DATETIME_DIM.name: dates})
+    integrity.require_none(violations, "the batch")
+
+
+def _check_routes(warehouse: Warehouse, raw: DataFrame, zones: Lookup) -> None:
+    """An extra pass, for a route dimension that is not known to hold each pair of zones once."""
+    routes = cleaning.trip_facts(raw, zones).select(LOCATION_DIM.key).distinct()
+    used = integrity.key_values(routes, [LOCATION_DIM.key])
+    members = {LOCATION_DIM.name: warehouse.location_dim.rows()}
     integrity.require_none(integrity.star_key_violations(used, members), "the batch")
 
 
@@ -200,6 +218,7 @@ def _month_reports(days: DataFrame) -> list[MonthReport]:
 
     months = days.groupBy("source_month", "delivery").agg(
         F.sum("rows"),
+        total(~is_fact, "rows"),
         total(is_fact, "rows"),
         total(is_held, "rows"),
         total(is_fact | is_held, "unfit_rows"),

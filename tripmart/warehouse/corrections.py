@@ -9,6 +9,7 @@ from tripmart.functions.clock import month_start
 from tripmart.functions.keys import row_hash
 from tripmart.operators import cleaning, dimensions
 from tripmart.operators.joins import Lookup
+from tripmart.operators.sampling import downsample
 from tripmart.sources.scratch import checkpoint
 from tripmart.warehouse.batch import MonthReport, TripBatch
 from tripmart.warehouse.store import Warehouse
@@ -80,7 +81,7 @@ def late_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     refiled = homeless.select(
         month_start(F.col("lpep_pickup_datetime")).alias("source_month"), *content
     )
-    files = Lookup.of(raw.select("source_month").distinct())
+    files = Lookup.measured(raw.select("source_month").distinct())
     return files.join(refiled, ["source_month"], "left_semi")
 
 
@@ -88,9 +89,11 @@ def merge_late_trips(warehouse: Warehouse, raw: DataFrame) -> list[MonthReport]:
     """Add the late and early trips to their own months, without rewriting those months' facts.
 
     ``raw`` must hold all loaded files. The result replaces that of any earlier merge, so
-    merging again adds nothing.
+    merging again adds nothing. A sampled warehouse takes its usual share of the late trips.
     """
-    batch = TripBatch.prepare(warehouse, checkpoint(late_trips(raw, warehouse.zones())), LATE)
+    late, sampling = checkpoint(late_trips(raw, warehouse.zones())), warehouse.sampling()
+    sample = downsample(late, drop=sampling.drop, seed=sampling.seed)
+    batch = TripBatch.prepare(warehouse, sample, LATE)
     batch.add()
     current = {report.partition for report in batch.reports}
     warehouse.trip_fact.withdraw(

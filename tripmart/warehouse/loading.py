@@ -1,7 +1,8 @@
 """Loading monthly trip files: the backfill, the monthly increment and the strict load."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,12 +12,12 @@ from pyspark.sql import types as T
 
 from tripmart.months import month_range, next_month
 from tripmart.operators import cleaning
-from tripmart.operators.sampling import DEFAULT_DROP, DEFAULT_SEED, downsample
+from tripmart.operators.sampling import DEFAULT_DROP, Sampling, downsample
 from tripmart.schemas import TRIP_FILE
 from tripmart.sources.scratch import Scratch
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.trip_files import delivered_months, scan_trip_months, split_by_size
-from tripmart.warehouse.batch import MONTHLY_FILE, MonthReport, TripBatch
+from tripmart.warehouse.batch import MonthReport, TripBatch
 from tripmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,13 +41,30 @@ class LoadRun:
     date_pairs: int = 0
 
 
+@contextmanager
+def _sampled_batch(
+    warehouse: Warehouse, raw: DataFrame, in_month_order: bool = False
+) -> Iterator[TripBatch]:
+    """The batch of what the warehouse's sampling leaves of each file."""
+    warehouse.require_created()
+    sampling = warehouse.sampling()
+    if not sampling.drop:
+        yield TripBatch.prepare(warehouse, raw, in_month_order=in_month_order)
+        return
+    # The load reads its input more than once, and sampling costs a shuffle each time.
+    with Scratch(warehouse.spark, "sample") as scratch:
+        sample = ParquetTable(warehouse.spark, scratch.path, "trips", raw.schema)
+        sample.append(downsample(raw, drop=sampling.drop, seed=sampling.seed))
+        yield TripBatch.prepare(warehouse, sample.read())
+
+
 def load_trips(warehouse: Warehouse, raw: DataFrame) -> list[MonthReport]:
-    """Load stacked files, unsampled. Each replaces its whole month, even if it has no facts.
+    """Load stacked files. Each replaces its whole month, even if it has no facts.
 
     This also loads reissued files: other months stay untouched, and a repeat changes nothing.
     """
-    batch = TripBatch.prepare(warehouse, raw)
-    batch.replace_months()
+    with _sampled_batch(warehouse, raw) as batch:
+        batch.replace_months()
     return batch.reports
 
 
@@ -54,37 +72,26 @@ def load_months(
     warehouse: Warehouse,
     source: str,
     months: Collection[date],
-    drop: float = DEFAULT_DROP,
-    seed: int = DEFAULT_SEED,
+    drop: float | None = None,
+    seed: int | None = None,
 ) -> list[MonthReport]:
     """Replace the given months with their files in ``source``, all in one plan.
 
-    The share ``drop`` of each file is discarded before cleaning. Sums are not scaled back.
+    Like every load, this samples as the warehouse was built: see ``Warehouse.sampling``.
     """
+    warehouse.require_created()
+    warehouse.sampling(drop, seed)
     if not months:
         return []
     raw = scan_trip_months(warehouse.spark, source, months)
-    with Scratch(warehouse.spark, "sample") as scratch:
-        if drop:
-            # The load reads its input up to three times, and sampling costs a shuffle each time.
-            sample = ParquetTable(warehouse.spark, scratch.path, "trips", raw.schema)
-            sample.append(downsample(raw, drop=drop, seed=seed))
-            raw = sample.read()
-        batch = TripBatch.prepare(warehouse, raw)
+    with _sampled_batch(warehouse, raw, in_month_order=True) as batch:
         batch.replace_months(months)
     return batch.reports
 
 
-def completed_months(warehouse: Warehouse) -> set[date]:
-    """The months whose file has been written to both the fact table and the date dimension."""
-    dated = {month for (month,) in warehouse.datetime_dim.partitions()}
-    filed = {month for month, by in warehouse.trip_fact.partitions() if by == MONTHLY_FILE}
-    return set(map(date.fromisoformat, dated & filed))
-
-
 def load_unfinished(warehouse: Warehouse, raw: DataFrame) -> list[MonthReport]:
-    """Backfill from stacked files, unsampled: load the months that are not yet complete."""
-    done = sorted(completed_months(warehouse))
+    """Backfill from stacked files: load the months that are not yet complete."""
+    done = sorted(warehouse.completed_months())
     return load_trips(warehouse, raw.where(~F.col("source_month").isin(done)))
 
 
@@ -94,37 +101,49 @@ def backfill(
     zones: DataFrame,
     first: date = FIRST_MONTH,
     last: date = LAST_BACKFILL_MONTH,
-    drop: float = DEFAULT_DROP,
-    seed: int = DEFAULT_SEED,
+    drop: float | None = None,
+    seed: int | None = None,
     step_bytes: int = _STEP_BYTES,
 ) -> list[MonthReport]:
     """Create the warehouse if need be and load every delivered month from ``first`` to ``last``.
 
+    The share ``drop`` of each file is discarded before cleaning, and sums are not scaled back. A
+    new warehouse discards half unless told otherwise, and keeps to its share in all later loads.
+
     Months are loaded together, in steps of up to ``step_bytes`` of files. Completed months are
     skipped, so a rerun changes nothing, and an interrupted backfill that is run again repeats at
     most one step.
     """
-    warehouse.create(zones)
-    wanted = set(month_range(first, last)) - completed_months(warehouse)
+    if warehouse.is_created() or warehouse.recorded_sampling():
+        sampling = warehouse.sampling(drop, seed)
+    else:
+        sampling = Sampling(DEFAULT_DROP).overridden(drop, seed)
+    warehouse.create(zones, sampling)
+    wanted = set(month_range(first, last)) - warehouse.completed_months()
     delivered = wanted.intersection(delivered_months(warehouse.spark, source))
     if absent := sorted(wanted - delivered):
         log.warning("no file for %s", ", ".join(f"{month:%Y-%m}" for month in absent))
     reports = []
     for months in split_by_size(warehouse.spark, source, delivered, step_bytes):
-        reports += load_months(warehouse, source, months, drop, seed)
+        reports += load_months(warehouse, source, months)
     return reports
 
 
 def month_to_load(warehouse: Warehouse) -> date:
-    """The month after the warehouse's latest."""
-    latest = warehouse.latest_month()
-    return next_month(latest) if latest else FIRST_MONTH
+    """A month whose load did not finish, or else the one after the latest loaded file's.
+
+    Trips that came by stream do not count, since their month's file is still to be loaded.
+    """
+    if unfinished := warehouse.unfinished_months():
+        return min(unfinished)
+    latest = warehouse.latest_month(warehouse.completed_months())
+    return next_month(latest) if latest else min(warehouse.dated_months(), default=FIRST_MONTH)
 
 
 def load_next_month(
-    warehouse: Warehouse, source: str, drop: float = DEFAULT_DROP, seed: int = DEFAULT_SEED
+    warehouse: Warehouse, source: str, drop: float | None = None, seed: int | None = None
 ) -> LoadRun:
-    """Load the one file that follows the warehouse's latest month, if it has been delivered.
+    """Load the file of ``month_to_load``, if it has been delivered.
 
     A month without a file or without facts is never skipped; ``load_months`` steps over it.
     """
@@ -138,7 +157,7 @@ def load_next_month(
 
 
 def catch_up(
-    warehouse: Warehouse, source: str, drop: float = DEFAULT_DROP, seed: int = DEFAULT_SEED
+    warehouse: Warehouse, source: str, drop: float | None = None, seed: int | None = None
 ) -> list[LoadRun]:
     """Repeat the monthly load until a run loads nothing; that run is the last in the list."""
     runs = []
@@ -166,13 +185,13 @@ def load_all_or_nothing(warehouse: Warehouse, raw: DataFrame) -> list[MonthRepor
     A refused month keeps whatever it held before and does not hold up the others. The rows at
     fault go to ``violations_table``.
     """
-    batch = TripBatch.prepare(warehouse, raw)
-    refused = {report.month for report in batch.reports if is_refused(report)}
-    suspects = cleaning.valid_trips(batch.only(refused).raw)
-    marked = cleaning.with_rejection_reason(suspects, batch.zones).withColumns(
-        {"unknown_zone": F.isnotnull("reason"), "unfit_value": cleaning.has_unfit_value()}
-    )
-    faults = marked.where(F.col("unknown_zone") | F.col("unfit_value"))
-    violations_table(warehouse).overwrite(faults.hint("rebalance"))
-    batch.only({report.month for report in batch.reports} - refused).replace_months()
+    with _sampled_batch(warehouse, raw) as batch:
+        refused = {report.month for report in batch.reports if is_refused(report)}
+        suspects = cleaning.valid_trips(batch.only(refused).raw)
+        marked = cleaning.with_rejection_reason(suspects, batch.zones).withColumns(
+            {"unknown_zone": F.isnotnull("reason"), "unfit_value": cleaning.has_unfit_value()}
+        )
+        faults = marked.where(F.col("unknown_zone") | F.col("unfit_value"))
+        violations_table(warehouse).overwrite(faults.hint("rebalance"))
+        batch.only({report.month for report in batch.reports} - refused).replace_months()
     return batch.reports

@@ -1,6 +1,9 @@
 """The warehouse: seven Parquet tables and a quarantine under one root folder."""
 
+import json
 import logging
+from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -8,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.codes import CODE_KEYS, CODES
+from tripmart.functions.codes import CODES
 from tripmart.functions.numbers import money_sum
 from tripmart.operators import dimensions, integrity
+from tripmart.operators.sampling import UNSAMPLED, Sampling
 from tripmart.schemas import (
     DATETIME_DIM,
-    DIMENSIONS,
     LOCATION_DIM,
     TEXT_LIMIT,
     TRIP_ENDS,
@@ -22,16 +25,23 @@ from tripmart.schemas import (
     ZONES,
 )
 from tripmart.session import concurrently
-from tripmart.sources.tables import ParquetTable
+from tripmart.sources.files import Folder
+from tripmart.sources.tables import ParquetTable, Partition
 
 log = logging.getLogger(__name__)
 
 # A month's rows are filed by the delivery that brought them: its monthly file, a stream batch,
 # a replay and so on. Repeating a delivery overwrites its own partition and nothing else.
 _BY_DELIVERY = "source_month date, delivery string"
+MONTHLY_FILE = "file"
 # Times of day are too many for a Parquet dictionary; trying one costs a quarter of the write.
 _FACT_ENCODING = {f"parquet.enable.dictionary#{end}_time": "false" for end in TRIP_ENDS}
 _QUARANTINE = T.StructType([*TRIP_FILE, T.StructField("replays", T.IntegerType())])
+_SAMPLING = "sampling.json"
+
+
+class UnfinishedLoadError(RuntimeError):
+    """A load stopped between writing a month's facts and its dates, or is still under way."""
 
 
 class Warehouse:
@@ -40,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._folder = Folder(spark, self.root)
         table = partial(ParquetTable, spark, self.root)
         self.trip_fact = table("trip_fact", TRIP_FACT, _BY_DELIVERY, _FACT_ENCODING)
         self.quarantine = table("quarantine", _QUARANTINE, _BY_DELIVERY)
@@ -47,13 +58,38 @@ class Warehouse:
         self.location_dim = table(LOCATION_DIM.name, LOCATION_DIM.schema)
         self.code_dims = [table(code.dimension.name, code.dimension.schema) for code in CODES]
 
+    def is_created(self) -> bool:
+        return all(table.exists() for table in (self.location_dim, *self.code_dims))
+
     def require_created(self) -> None:
         """Raise if the root holds no warehouse; loading there would quarantine every trip."""
-        if not all(table.exists() for table in (self.location_dim, *self.code_dims)):
+        if not self.is_created():
             raise FileNotFoundError(f"there is no warehouse at {self.root}; backfill creates one")
 
-    def create(self, zones: DataFrame) -> "Warehouse":
+    def recorded_sampling(self) -> Sampling | None:
+        if not self._folder.exists(_SAMPLING):
+            return None
+        return Sampling(**json.loads(self._folder.read_text(_SAMPLING)))
+
+    def sampling(self, drop: float | None = None, seed: int | None = None) -> Sampling:
+        """How all loads into this warehouse sample. Settings that are given must agree with that.
+
+        Sums over months with different shares would mean nothing. A warehouse that has no record
+        of its share yet must be told it, once.
+        """
+        recorded = self.recorded_sampling()
+        wanted = (recorded or UNSAMPLED).overridden(drop, seed)
+        if recorded is None:
+            if drop is None:
+                raise ValueError(f"{self.root} has no record of its drop share; name it once")
+            self._folder.write_text(_SAMPLING, json.dumps(asdict(wanted)))
+        elif wanted != recorded and (wanted.drop or recorded.drop):
+            raise ValueError(f"{self.root} was built with {recorded} and cannot take {wanted}")
+        return wanted
+
+    def create(self, zones: DataFrame, sampling: Sampling = UNSAMPLED) -> "Warehouse":
         """Create the seven tables and fill the route and code dimensions, where not yet done."""
+        self.sampling(sampling.drop, sampling.seed)
         self.trip_fact.create()
         self.datetime_dim.create()
         members = dimensions.code_dimensions(self.spark)
@@ -76,6 +112,19 @@ class Warehouse:
         for (zone_id,) in reported:
             log.warning("zone %s has a name of over %d characters", zone_id, TEXT_LIMIT)
         self.location_dim.overwrite(routes)
+        self._folder.touch(self._routes_certificate())
+
+    def _routes_certificate(self) -> str:
+        return f"_checked/{self.location_dim.name}-{self.location_dim.versions().get('')}"
+
+    def has_checked_routes(self) -> bool:
+        """Whether the route dimension still has the very files that ``write_zones`` checked."""
+        return self._folder.exists(self._routes_certificate())
+
+    def write_facts(self, facts: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace partitions. Files are sorted by route, so that a scan for one skips the rest."""
+        by_route = facts.sortWithinPartitions("source_month", "delivery", LOCATION_DIM.key)
+        self.trip_fact.write_partitions(by_route, partitions)
 
     def zones(self) -> DataFrame:
         """The zone list that the route dimension was built from."""
@@ -103,6 +152,7 @@ class Warehouse:
 
         The table names exist only within the query, so the session's own views are left alone.
         """
+        self.require_whole()
         tables = self.tables()
         names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
         body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
@@ -110,6 +160,7 @@ class Warehouse:
 
     def trips(self, dates: bool = True, places: bool = True) -> DataFrame:
         """The stored facts joined to the date and route dimensions, ready for any report."""
+        self.require_whole()
         trips = self.trip_fact.read()
         if places:
             trips = dimensions.join_dimension(trips, LOCATION_DIM, self.location_dim.rows())
@@ -120,23 +171,45 @@ class Warehouse:
                 trips = trips.withColumn(f"{end}_datetime", text.cast("timestamp_ntz"))
         return trips
 
-    def latest_month(self) -> date | None:
-        """The latest pickup month in the date dimension, or None if it is empty.
+    def dated_months(self) -> set[date]:
+        """The months that the date dimension has rows for."""
+        return {date.fromisoformat(month) for (month,) in self.datetime_dim.partitions()}
+
+    def _filed_months(self) -> set[date]:
+        stored = self.trip_fact.partitions()
+        return {date.fromisoformat(month) for month, by in stored if by == MONTHLY_FILE}
+
+    def completed_months(self) -> set[date]:
+        """The months whose file has been written to both the fact table and the date dimension."""
+        return self._filed_months() & self.dated_months()
+
+    def unfinished_months(self) -> set[date]:
+        """The months that have the facts of a file, but no dates."""
+        return self._filed_months() - self.dated_months()
+
+    def require_whole(self) -> None:
+        """Raise if a join to the date dimension would silently leave out a month."""
+        if months := sorted(self.unfinished_months()):
+            listed = ", ".join(f"{month:%Y-%m}" for month in months)
+            raise UnfinishedLoadError(f"the load of {listed} has not finished; await or repeat it")
+
+    def month_versions(self) -> dict[date, str]:
+        """Each month with facts, and a mark that changes whenever they do."""
+        return {date.fromisoformat(month): x for month, x in self.trip_fact.versions().items()}
+
+    def latest_month(self, among: Collection[date] | None = None) -> date | None:
+        """The latest pickup month in the date dimension, or in some of its months, if any.
 
         Year and month are compared as a pair: their separate maxima would say December as soon
         as a new year has begun.
         """
         latest = F.max(F.make_date("pickup_year", "pickup_month", F.lit(1)))
-        last_partition = sorted(self.datetime_dim.partitions())[-1:]
-        return self.datetime_dim.read(last_partition).agg(latest).first()[0]
+        last = sorted(self.dated_months() if among is None else among)[-1:]
+        return self.datetime_dim.read((month.isoformat(),) for month in last).agg(latest).first()[0]
 
     def key_violations(self) -> DataFrame:
         """Every primary and foreign key violation among the stored tables."""
-        tables = self.tables()
-        sets = [[DATETIME_DIM.key], [LOCATION_DIM.key], list(CODE_KEYS)]
-        keys = [dimension.key for dimension in DIMENSIONS]
-        distinct = tables[self.trip_fact.name].groupingSets(sets, *keys).count()
-        return integrity.star_key_violations(integrity.key_values(distinct, keys), tables)
+        return integrity.stored_key_violations(self.tables())
 
     def verify(self) -> None:
         """Raise ``IntegrityError`` unless all keys are sound."""

@@ -11,9 +11,11 @@ from tripmart.operators import routes
 from tripmart.operators.cleaning import trip_facts
 from tripmart.operators.cubes import cube
 from tripmart.session import local_frame
+from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Snapshots
+from tripmart.warehouse.store import Warehouse
 
-_MONTHS_SCHEMA = "source_month date"
+_MONTHS_SCHEMA = "source_month date, version string"
 
 
 class RevenueCube:
@@ -54,12 +56,13 @@ class RevenueCube:
 
 
 class RouteHistory:
-    """The estimator's route totals and the months that they cover, stored under ``path``."""
+    """The estimator's route totals, overall and by month, stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         schemas = {
             "routes": f"zone_a bigint, zone_b bigint, {routes.TOTALS_SCHEMA}",
+            "monthly": f"source_month date, zone_a bigint, zone_b bigint, {routes.TOTALS_SCHEMA}",
             "months": _MONTHS_SCHEMA,
         }
         self._snapshots = Snapshots(spark, path, schemas)
@@ -72,19 +75,40 @@ class RouteHistory:
         """Each route's trips, mean duration and mean price."""
         return self.totals().select(*routes.ROUTE, "trips", *routes.means())
 
+    def _versions(self) -> dict[date, str | None]:
+        return dict(self._snapshots.read()["months"].collect())
+
     def months(self) -> list[date]:
         """The months that have been merged, in order."""
-        return sorted(row.source_month for row in self._snapshots.read()["months"].collect())
+        return sorted(self._versions())
 
     def merge(self, facts: DataFrame, offered: Iterable[date]) -> list[date]:
         """Add the facts of the offered months that are not merged yet, and return those months."""
-        merged = self.months()
-        new = sorted(set(offered).difference(merged))
-        if new:
-            added = routes.route_totals(facts.where(F.col("source_month").isin(new)))
-            totals = self.totals().unionByName(added).groupBy(*routes.ROUTE)
-            months = local_frame(self._spark, [(month,) for month in merged + new], _MONTHS_SCHEMA)
-            self._snapshots.write(
-                routes=totals.agg(*routes.merged_totals()), months=months.coalesce(1)
-            )
+        versions = self._versions()
+        new = sorted(set(offered).difference(versions))
+        self._replace(facts, new, versions | dict.fromkeys(new))
         return new
+
+    def outdated_months(self, warehouse: Warehouse) -> list[date]:
+        """The months that were loaded, reissued, added to or emptied since they were merged."""
+        differing = self._versions().items() ^ warehouse.month_versions().items()
+        return sorted({month for month, _ in differing})
+
+    def refresh(self, warehouse: Warehouse) -> list[date]:
+        """Follow a warehouse by reading only the outdated months, and return those."""
+        outdated = self.outdated_months(warehouse)
+        self._replace(warehouse.trips(dates=False), outdated, warehouse.month_versions())
+        return outdated
+
+    def _replace(self, facts: DataFrame, months: list[date], versions: dict) -> None:
+        if not months:
+            return
+        is_replaced = F.col("source_month").isin(months)
+        fresh = routes.route_totals(facts.where(is_replaced), "source_month")
+        kept = self._snapshots.read()["monthly"].where(~is_replaced)
+        monthly = checkpoint(kept.unionByName(fresh))
+        self._snapshots.write(
+            routes=monthly.groupBy(*routes.ROUTE).agg(*routes.merged_totals()),
+            monthly=monthly,
+            months=local_frame(self._spark, versions.items(), _MONTHS_SCHEMA).coalesce(1),
+        )

@@ -18,22 +18,32 @@ def document_key(*also: str) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text", *also).alias("content"))
 
 
-def _own_columns(docs: DataFrame) -> dict[str, Column]:
-    return {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns}
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``document`` key and ``text``.
+
+    The key must be a column before rows are exploded or sorted. As an expression, it would hash
+    the whole text again for every new row and every comparison.
+    """
+    return docs.select(document_key().alias("document"), "text")
+
+
+def _unused_name(docs: DataFrame, name: str) -> str:
+    return name + "_" * max(map(len, docs.columns))
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``wanted``, each with the ``text`` of its ``document``, which must have an id."""
     # Joining on the key's fields lets the join reuse the shuffle that removes repeated rows.
     fields = ["doc_id", "content"]
-    texts = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+    texts = keyed_texts(docs).select("document.*", "text")
     return texts.dropDuplicates(fields).join(wanted.select("*", "document.*"), fields).drop(*fields)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
     """The rows of ``docs`` whose key is not among ``rejected.document``."""
-    keys = stored(rejected.select("document"), "rejected")
-    return docs.join(keys, document_key(*also) == keys["document"], "left_anti")
+    key = _unused_name(docs, "document")
+    keys = stored(rejected.select("document"), "rejected").toDF(key)
+    return docs.withColumn(key, document_key(*also)).join(keys, key, "left_anti").drop(key)
 
 
 def edit_texts(
@@ -47,10 +57,11 @@ def edit_texts(
     ``edits`` has the columns ``document`` and ``edit``, and at most one row per document. With
     ``drop_emptied``, rows go if their edit leaves nothing but white space.
     """
-    edits = stored(edits.select("document", "edit"), "edits")
-    text, edit = docs["text"], edits["edit"]
-    edited = F.when(edit.isNull(), text).otherwise(apply(text, edit)).alias("text")
-    joined = docs.join(edits, document_key() == edits["document"], "left")
+    key, edit = (_unused_name(docs, name) for name in ("document", "edit"))
+    edits = stored(edits.select("document", "edit"), "edits").toDF(key, edit)
+    joined = docs.withColumn(key, document_key()).join(edits, key, "left")
+    text = F.when(F.isnull(edit), F.col("text")).otherwise(apply(F.col("text"), F.col(edit)))
+    edited = joined.withColumn("text", text)
     if drop_emptied:
-        joined = joined.where(edit.isNull() | apply(text, edit).rlike(r"\S"))
-    return joined.select(*(_own_columns(docs) | {"text": edited}).values())
+        edited = edited.where(F.isnull(edit) | F.col("text").rlike(r"\S"))
+    return edited.drop(key, edit)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.buckets import bucket_hubs, shared_buckets
 from tripmart.llm.components import add_links, connected_components, with_component
-from tripmart.llm.documents import document_key, edit_texts, with_texts
+from tripmart.llm.documents import edit_texts, keyed_texts, with_texts
 from tripmart.llm.expressions import let, without_positions
-from tripmart.llm.simhash import LineSimilarity, fingerprints, normalised_words, spelling
+from tripmart.llm.simhash import LineSimilarity, fingerprints, spelling, word_hashes
 from tripmart.llm.workspace import Workspace, stored
 
 # Together these identify a normalised line by 128 bits.
@@ -30,13 +30,13 @@ _LINE = ["digest", "fingerprint", "n_words"]
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Per line with words: the fields of its document's key, its ``line_no``, and its identity."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        document_key().alias("document"),
+    lines = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select(
+        "document",
         # Keeps the votes of repeated rows apart. It is not stored, and so need not be repeatable.
         F.monotonically_increasing_id().alias("row"),
         F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
     )
-    worded = lines.select("document.*", "row", "line_no", normalised_words("line").alias("words"))
+    worded = lines.select("document.*", "row", "line_no", word_hashes("line").alias("words"))
     described = worded.withColumns(
         {"digest": F.xxhash64("words"), "n_words": F.size("words").cast("long")}
     )
@@ -59,7 +59,7 @@ def _spellings(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: F.struct(one["sketch"], lines[one["line_no"]]))
 
     picked = F.inline(let(F.split("text", "\n"), pick)).alias("sketch", "line")
-    spelt = spelling(normalised_words("line")).alias("spelling")
+    spelt = spelling(word_hashes("line")).alias("spelling")
     return with_texts(wanted, docs).select(picked).select("sketch.node", "sketch", spelt)
 
 

@@ -22,16 +22,17 @@ _FIRST_SIGN, _SIGNS = 0x10000, 2**20
 _STRETCH_WORDS = 1000
 
 
-def normalised_words(line: Column | str) -> Column:
-    """A line's runs of letters, marks and digits, in lower case."""
+def word_hashes(line: Column | str) -> Column:
+    """A normalised line: the hash of each run of letters, marks and digits, in lower case."""
     # Whole phrases are matched at once, and most characters are spared the slow Unicode tests.
     phrase = F.lit(rf"(?:[{ascii_lowercase} ]+|[\p{{L}}\p{{M}}\p{{N}}])++")
     joined = F.concat_ws(" ", F.regexp_extract_all(F.lower(line), phrase, 0))
-    return F.array_remove(F.split(joined, " "), "")
+    hashes = F.transform(F.split(joined, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
-    """The rows, with their array of ``words`` replaced by its ``fingerprint``.
+    """The rows, with the ``word_hashes`` in ``words`` replaced by their ``fingerprint``.
 
     Every distinct word votes on each bit with its hash; a draw goes by the smallest hash. Rows
     without words are left out. The other columns must tell all rows apart.
@@ -40,7 +41,7 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     votes = [f"vote{seat}" for seat in range(_WORDS_AT_ONCE)]
 
     def vote(seat: int) -> str:
-        return f"if(first + {seat} < size(words), xxhash64(words[first + {seat}]), NULL) vote{seat}"
+        return f"get(words, first + {seat}) AS vote{seat}"
 
     def nibbles(shift: int) -> str:
         ayes = (f"(shiftright(ifnull({name}, 0), {shift}) & {_NIBBLE_ONES})" for name in votes)
@@ -68,10 +69,10 @@ def fingerprints(rows: DataFrame) -> DataFrame:
 
 
 def spelling(words: Column) -> Column:
-    """A string with one character per word, so that edit distances count words."""
+    """A string with one character per word hash, so that edit distances count words."""
 
     def sign(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), _SIGNS) + _FIRST_SIGN), 8, "0")
+        return F.lpad(F.hex(F.pmod(word, _SIGNS) + _FIRST_SIGN), 8, "0")
 
     return F.decode(F.unhex(F.concat_ws("", F.transform(words, sign))), "UTF-32")
 

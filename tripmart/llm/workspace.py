@@ -37,7 +37,8 @@ class Workspace(Scratch):
         """
         path = self / f"table-{next(self._numbers)}"
         with _releasing_shuffles(self.spark):
-            frame.write.parquet(path)
+            # Most columns hold hashes or whole texts, for which a dictionary is built in vain.
+            frame.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 

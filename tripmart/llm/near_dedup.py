@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from tripmart.llm.batches import sliced
 from tripmart.llm.buckets import bucket_hubs, shared_buckets
 from tripmart.llm.components import add_links, connected_components, with_component
-from tripmart.llm.documents import document_key, with_texts
+from tripmart.llm.documents import document_key, keyed_texts, with_texts
 from tripmart.llm.minhash import MinMaxHash, first_reachable
 from tripmart.llm.workspace import Workspace, stored
 
@@ -55,7 +55,7 @@ def _sketches(docs: DataFrame, method: MinMaxHash) -> DataFrame:
                 }
             )
 
-    keyed = docs.select(document_key().alias("document"), "text")
+    keyed = keyed_texts(docs)
     added = StructType.fromDDL("n_shingles long, digest binary, buckets array<long>")
     return keyed.mapInArrow(sketch, StructType([keyed.schema["document"], *added]))
 

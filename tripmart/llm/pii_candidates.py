@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.documents import document_key
+from tripmart.llm.documents import keyed_texts
 from tripmart.llm.expressions import let, text_or_empty
 
 _CHARS_BEFORE, _CHARS_AFTER = 40, 16
@@ -148,7 +148,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
         return F.when(text.rlike(needs), F.concat(*found)).otherwise(F.array())
 
     found = F.concat(*map(matches_needing, dict.fromkeys(one.needs for one in GENERATORS)))
-    rows = docs.select(document_key().alias("document"), F.inline_outer(found)).distinct()
+    rows = keyed_texts(docs).select("document", F.inline_outer(found)).distinct()
 
     number, value, certain = F.col("generator"), F.col("value"), F.lit(None).cast("boolean")
     for place, generator in enumerate(GENERATORS):

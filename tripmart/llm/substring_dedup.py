@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.llm.batches import Words, bounds_of, owners_of, ranges, sliced, window_hashes
-from tripmart.llm.documents import document_key, edit_texts, with_texts
+from tripmart.llm.documents import edit_texts, keyed_texts, with_texts
 from tripmart.llm.expressions import let
 from tripmart.llm.fm_index import FMIndex
 from tripmart.llm.spans import merge_spans
@@ -86,7 +86,7 @@ def _cut_passages(docs: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("document"), "text")
+    keyed = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
     added = StructType.fromDDL("start int, anchor long, digest long, length int")
     return keyed.mapInArrow(cut, StructType([keyed.schema["document"], *added]))
 

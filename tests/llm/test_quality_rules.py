@@ -62,6 +62,7 @@ def test_each_rule_is_named(spark):
         "too_short": None,
         "repetitive": "buy now " * 40,
         "symbols": prose(60, 2).replace(" ", "### "),
+        "shouting": prose(60, 4).upper().replace(" ", "!! "),
         "duplicate_lines": prose(200, 3) + "\nHome" * 4,
     }
     docs = frame(spark, [(1, text, name) for name, text in texts.items()], SOURCED)

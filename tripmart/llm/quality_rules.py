@@ -1,6 +1,6 @@
 """Rule-based quality filtering of documents and of the hosts they come from.
 
-Every document is measured against four rules. Failures are then counted per host, and each host's
+Every document is measured against five rules. Failures are then counted per host, and each host's
 failure rate is shrunk towards the corpus rate by a beta prior that is fitted to all hosts. So a
 host that mostly serves junk loses all its documents, while two bad pages do not condemn a small
 one. The texts are read once, with built-in functions only.
@@ -24,6 +24,7 @@ from tripmart.operators.joins import Lookup
 # In Java's patterns, white space is the blank and the control characters 9 to 13.
 _WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
+_REPEATED_MARKS = "[!?]{2,}+"
 _REPEAT_WINDOW = 3
 _LOW_HALF = 2**32 - 1
 # Bounds on the correlation within hosts: the prior weighs from one to a million documents.
@@ -34,6 +35,8 @@ _MIN_CORRELATION, _MAX_CORRELATION = 1e-6, 0.5
 class Rules:
     """Limits for documents and hosts. A value exactly on its limit passes.
 
+    An outburst is a run of exclamation or question marks, such as ``!!`` or ``?!``.
+
     A host is rejected if its shrunk failure rate is above ``max_host_failure_rate`` and also more
     than ``max_host_excess`` above the rate of the whole corpus.
     """
@@ -41,6 +44,7 @@ class Rules:
     min_words: int = 50
     max_repeat_word_percent: int = 50
     max_symbols_per_100_words: int = 10
+    max_outbursts_per_100_words: int = 10
     max_duplicate_line_percent: int = 50
     max_host_failure_rate: float = 0.5
     max_host_excess: float = 0.1
@@ -105,6 +109,7 @@ def text_statistics(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_outbursts": F.regexp_count(text, F.lit(_REPEATED_MARKS)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
@@ -124,6 +129,7 @@ def _failed_rules(rules: Rules) -> Column:
         "too_short": F.col("n_words") < rules.min_words,
         "repetitive": above("n_repeat_words", "n_words", rules.max_repeat_word_percent),
         "symbols": above("n_symbols", "n_words", rules.max_symbols_per_100_words),
+        "shouting": above("n_outbursts", "n_words", rules.max_outbursts_per_100_words),
         "duplicate_lines": above("n_dup_lines", "n_lines", rules.max_duplicate_line_percent),
     }
     return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))

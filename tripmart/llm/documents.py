@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.workspace import stored
 
+# A filter of wanted ids has at most this many words of 64 bits, whatever the size of the corpus.
+_FILTER_WORDS = 2**19
+
 
 def document_key(*also: str) -> Column:
     """The identity of a row: its ``doc_id`` with a hash of its text and of the named columns."""
@@ -31,12 +34,27 @@ def _unused_name(docs: DataFrame, name: str) -> str:
     return name + "_" * max(map(len, docs.columns))
 
 
+def _probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` passes a Bloom filter of the wanted ones. None of those fails."""
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.pmod(hashed, _FILTER_WORDS), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return texts.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``wanted``, each with the ``text`` of its ``document``, which must have an id."""
+    """The rows of ``wanted``, each with the ``text`` of its ``document``, which must have an id.
+
+    ``wanted`` is read twice, first to keep unwanted texts out of the shuffle. That saving fades
+    beyond some ten million wanted documents.
+    """
     # Joining on the key's fields lets the join reuse the shuffle that removes repeated rows.
-    fields = ["doc_id", "content"]
-    texts = keyed_texts(docs).select("document.*", "text")
-    return texts.dropDuplicates(fields).join(wanted.select("*", "document.*"), fields).drop(*fields)
+    fields, wanted = ["doc_id", "content"], wanted.select("*", "document.*")
+    texts = keyed_texts(_probably_wanted(docs.select("doc_id", "text"), wanted))
+    distinct = texts.select("document.*", "text").dropDuplicates(fields)
+    return distinct.join(wanted, fields).drop(*fields)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
@@ -59,7 +77,8 @@ def edit_texts(
     """
     key, edit = (_unused_name(docs, name) for name in ("document", "edit"))
     edits = stored(edits.select("document", "edit"), "edits").toDF(key, edit)
-    joined = docs.withColumn(key, document_key()).join(edits, key, "left")
+    # Edits grow with the corpus and compress so well that their file size is no bound on them.
+    joined = docs.withColumn(key, document_key()).join(edits.hint("merge"), key, "left")
     text = F.when(F.isnull(edit), F.col("text")).otherwise(apply(F.col("text"), F.col(edit)))
     edited = joined.withColumn("text", text)
     if drop_emptied:

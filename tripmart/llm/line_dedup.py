@@ -97,7 +97,7 @@ def _link_lines(
 ) -> DataFrame:
     """The identity and the ``component`` of every line that is linked to another."""
     members = work.store(_candidates(nodes, similarity))
-    lines = work.store(_spellings(nodes.join(members, "node", "left_semi"), docs))
+    lines = work.store(_spellings(work.store(nodes.join(members, "node", "left_semi")), docs))
     spokes = members.join(bucket_hubs(members, work).drop("mates"), "bucket")
     spokes = spokes.where(F.col("node") != F.col("hub"))
 

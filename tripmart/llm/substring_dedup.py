@@ -212,7 +212,7 @@ def find_repeated_spans(
         raise ValueError(f"a repeat needs at least one word, not {min_words}")
     with Workspace(docs.sparkSession, "substrings") as work:
         holdings = _shared(_cut_passages(docs, min_words), work)
-        passages = work.store(_with_words(_distinct_passages(holdings), docs))
+        passages = work.store(_with_words(work.store(_distinct_passages(holdings)), docs))
         loads = passages.groupBy("anchor").agg(F.sum("length").alias("load"))
         crowds = Lookup.measured(loads.where(F.col("load") > shard_words))
         if not crowds.table.isEmpty():

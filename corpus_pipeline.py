@@ -5,6 +5,8 @@ the last return the columns they were given. How each treats null, empty and rep
 in its operator's module; an empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tripmart.llm.near_dedup import drop_near_duplicates
 from tripmart.llm.quality_rules import keep_good_documents
 from tripmart.llm.queries import packing_report, read_table
 from tripmart.llm.workspace import stored
+from tripmart.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the place of every kept piece")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

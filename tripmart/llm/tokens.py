@@ -120,6 +120,8 @@ def piece_cutter(
             state["encoder"] = (WordEncoder if by_word else Encoder)(state["definition"])
         for batch in sliced(batches, _SLICE_BYTES):
             ids, bounds = state["encoder"].encode(batch["text"])
+            # Arrow's allocator would otherwise keep many times a slice's size in freed buffers.
+            pa.default_memory_pool().release_unused()
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             owner, piece = owners_of(counts), ranges(np.zeros_like(counts), counts)

@@ -79,6 +79,7 @@ RESPONSES = {
     "Later Junk": '{"addresses":[{"latitude":1e0,"longitude":3},7,"x",[1],null],"meta":{}}',
     "Not A List": '{"addresses":{"latitude":1,"longitude":1}}',
     "Closes Early": answer((1, 1)) + '],"x":[1',
+    "Opens Again": '{}],"items":[{},' + answer((1, 1)),
     "Forged End": answer((1, 1)) + '],"complete":true,"seal":"0"} junk',
     "Quoted Candidate": r'{"addresses":["{\"latitude\":1,\"longitude\":2}"]}',
     "Null First": '{"addresses":[null,{"latitude":1,"longitude":1}]}',

@@ -15,16 +15,14 @@ def parse_response(response: Column, candidate_type: str = _CANDIDATE) -> Column
     """Parse a response for ``first_candidate``. Keep the result in a column of its own.
 
     Spark's parser ignores text after a value and salvages what it can from a cut-off one. The
-    response is therefore wrapped in an envelope whose last field is reached only if it is whole.
-    That field holds the response's own hash, which no response can supply to close it early.
+    response is therefore set between two seals in a list, where only one whole value keeps all
+    three together. A seal is the response's own hash, which no response can contain.
     """
-    envelope = (
-        f"answers array<struct<addresses: array<{candidate_type}>>>, "
-        "seal string, faulty string"
-    )
-    closing = F.lit('],"seal":"'), F.md5(response), F.lit('"}')
-    wrapped = F.concat(F.lit('{"answers":['), response, *closing)
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
+    item = f"struct<addresses: array<{candidate_type}>, seal: string>"
+    seal = F.concat(F.lit('{"seal":"'), F.md5(response), F.lit('"}'))
+    items = F.concat(seal, F.lit(","), response, F.lit(","), seal)
+    wrapped = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    return F.from_json(wrapped, f"items array<{item}>, faulty string", _STRICT_JSON)
 
 
 def first_candidate(response: Column, parsed: Column) -> Column:
@@ -44,6 +42,6 @@ def first_candidate(response: Column, parsed: Column) -> Column:
 
 
 def _first_of_whole(response: Column, parsed: Column) -> Column:
-    is_single = F.array_size(parsed["answers"]) == 1
-    is_whole = parsed["faulty"].isNull() & (parsed["seal"] == F.md5(response)) & is_single
-    return F.when(is_whole, F.get(F.get(parsed["answers"], 0)["addresses"], 0))
+    opening, answer, closing = (F.get(parsed["items"], at) for at in range(3))
+    is_sealed = (opening["seal"] == closing["seal"]) & (closing["seal"] == F.md5(response))
+    return F.when(parsed["faulty"].isNull() & is_sealed, F.get(answer["addresses"], 0))

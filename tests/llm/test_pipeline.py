@@ -36,3 +36,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     tables = {"documents": frame(spark, [], DOCUMENTS), "benchmark": frame(spark, [], ITEMS)}
     assert corpus_pipeline.run(spark, corpus.write_tables(tmp_path, **tables)).isEmpty()
+
+
+def test_the_command_line_writes_the_pieces_of_kept_documents(spark, tmp_path):
+    docs = frame(spark, [(1, prose(60, 1), "site", 0), (2, "too short", "site", 0)], DOCUMENTS)
+    folder = corpus.write_tables(tmp_path, documents=docs, benchmark=frame(spark, [], ITEMS))
+    corpus_pipeline.main([folder, f"{folder}/packed"])
+    assert [row.doc_id for row in spark.read.parquet(f"{folder}/packed").collect()] == [1]

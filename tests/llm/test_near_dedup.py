@@ -64,6 +64,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(corpus.passed_through(kept, docs), [(3, text), *alone])
 
 
+def test_the_filter_shuffles_each_side_once(spark, no_broadcast):
+    kept = near_dedup.drop_near_duplicates(frame(spark, corpus.numbered(["a", "b", "a"])))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
 def test_an_empty_table(spark):
     assert near_dedup.drop_near_duplicates(frame(spark, [])).isEmpty()
 

@@ -168,5 +168,9 @@ def drop_near_duplicates(
     """One row of each group: that with the smallest ``doc_id``."""
     groups = group_near_duplicates(docs, method, cell_documents)
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    kept = groups.where(F.col("document") == F.col("first"))
-    return rows.dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
+    copies = groups.where(F.col("document") != F.col("first")).select("document.*", "first")
+    # An outer join on the key's fields stays above the removal of repeats and reuses its shuffle.
+    fields = ["doc_id", "content"]
+    distinct = rows.select("document.*", "row").dropDuplicates(fields)
+    marked = distinct.join(copies.dropDuplicates(fields), fields, "left")
+    return marked.where(F.isnull("first")).select("row.*")

@@ -30,9 +30,11 @@ _LINE = ["digest", "fingerprint", "n_words"]
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Per line with words: the fields of its document's key, its ``line_no``, and its identity."""
-    lines = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select(
+    texts = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
+    # A number keeps the votes of repeated rows apart. It also decides where they are shuffled to,
+    # so a task that is run again must number its rows alike, in whatever order they reach it.
+    lines = texts.sortWithinPartitions("document.doc_id", "document.content").select(
         "document",
-        # Keeps the votes of repeated rows apart. It is not stored, and so need not be repeatable.
         F.monotonically_increasing_id().alias("row"),
         F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.llm.tokens import PIECES, piece_cutter
+from tripmart.llm.workspace import stored
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
@@ -126,14 +127,20 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, and the ``lengths`` of its pieces for attention masks."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    """Per ``sequence_id``: its ``ids``, and the ``lengths`` and ``doc_ids`` of its pieces.
+
+    The pieces are stored first. Online packing depends on their order, so a task that is run again
+    may place them differently, while some of its earlier places have already been read.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
-        packed.groupBy("sequence_id")
+        stored(packed, "packed-pieces")
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
             F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.length").alias("lengths"),
+            F.col("pieces.doc_id").alias("doc_ids"),
         )
     )

@@ -81,6 +81,12 @@ def test_sequences_unpack_to_the_documents_with_a_byte_level_tokenizer(spark):
     assert sorted(part.tolist() for part in unpacked) == sorted(expected)
 
 
+@pytest.mark.parametrize(("words", "tasks"), [(10, 1), (5_000_000, 3)])
+def test_few_documents_share_a_task_only_if_they_are_short(spark, words, tasks):
+    docs = spark.range(3, numPartitions=3).selectExpr("id doc_id", f"repeat(id || ' ', {words}) text")
+    assert packing.pack_documents(docs, tokenizer_file()).rdd.getNumPartitions() == tasks
+
+
 def test_no_documents_and_impossible_pieces(spark):
     assert packing.pack_documents(frame(spark, []), tokenizer_file()).isEmpty()
     for size in (None, 0, 11):

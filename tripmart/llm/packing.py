@@ -25,8 +25,9 @@ from tripmart.llm.workspace import stored
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 
-# Every task ends with a few half-filled sequences, which matter little among this many documents.
+# Every task ends with a few half-filled sequences, which matter little once it has either of these.
 _DOCUMENTS_PER_TASK = 2000
+_BYTES_PER_TASK = 8 * 2**20
 _SEQUENCES_PER_TASK = 2**32
 _PLACE = "sequence_id long, offset long"
 
@@ -109,6 +110,17 @@ def pack_pieces(
     return pieces.mapInArrow(lambda batches: _pack(batches, capacity, open_bins), schema)
 
 
+def _merge_small_partitions(texts: DataFrame) -> DataFrame:
+    """The texts in tasks that are worth packing. They are measured only if a task has few."""
+    numbered = texts.select(F.spark_partition_id().alias("task"))
+    documents, last_task = numbered.agg(F.count("*"), F.max("task")).first()
+    tasks = documents // _DOCUMENTS_PER_TASK
+    if documents and tasks <= last_task:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        tasks = max(tasks, size // _BYTES_PER_TASK)
+    return texts.coalesce(max(tasks, 1))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -119,10 +131,9 @@ def pack_documents(
 ) -> DataFrame:
     """``cut_into_pieces`` and ``pack_pieces`` in one step. Very small partitions are merged."""
     cut = piece_cutter(docs.sparkSession, tokenizer_file, capacity, end_id, by_word)
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .coalesce(max(docs.count() // _DOCUMENTS_PER_TASK, 1))
-        .mapInArrow(lambda texts: _pack(cut(texts), capacity, open_bins), f"{PIECES}, {_PLACE}")
+    texts = _merge_small_partitions(docs.select(F.col("doc_id").cast("long"), "text"))
+    return texts.mapInArrow(
+        lambda batches: _pack(cut(batches), capacity, open_bins), f"{PIECES}, {_PLACE}"
     )
 
 

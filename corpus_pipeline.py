@@ -6,6 +6,7 @@ in its operator's module; an empty table passes through all of them.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tripmart.llm.decontamination import drop_contaminated_documents
 from tripmart.llm.line_dedup import remove_repeated_lines
 from tripmart.llm.near_dedup import drop_near_duplicates
 from tripmart.llm.quality_rules import keep_good_documents
-from tripmart.llm.queries import packing_report, read_table
+from tripmart.llm.queries import packing_report, read_table, table_path, training_sequences
+from tripmart.llm.resumable import ResumableOutput
 from tripmart.llm.workspace import stored
 from tripmart.session import build_session
 
@@ -67,12 +69,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_training_data(spark: SparkSession, sf_dir: str, path: str) -> dict[str, int]:
+    """Write what each cleaning stage keeps, and then the token ``sequences``, under ``path``.
+
+    Tables that an earlier start has finished are not made again. Returns the rows of each table.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    output, docs = ResumableOutput(spark, path, inputs), read_table(spark, sf_dir)
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES[:-1]:
+        docs = output.table(name, partial(stage, spark, docs, sf_dir))
+        rows[name] = docs.count()
+    rows["sequences"] = output.table("sequences", partial(training_sequences, docs)).count()
+    return rows
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new Parquet folder for the place of every kept piece")
+    parser.add_argument("output", help="a new folder, or that of an interrupted run to resume")
     options = parser.parse_args(arguments)
-    run(build_session(), options.dataset).write.parquet(options.output)
+    for name, rows in write_training_data(build_session(), options.dataset, options.output).items():
+        print(f"{name}: {rows} rows")
 
 
 if __name__ == "__main__":

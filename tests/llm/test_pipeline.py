@@ -1,6 +1,13 @@
+import os
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
+from tripmart.llm.queries import TOKENIZER
 from tripmart.llm.workspace import stored
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
@@ -38,8 +45,20 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus.write_tables(tmp_path, **tables)).isEmpty()
 
 
-def test_the_command_line_writes_the_pieces_of_kept_documents(spark, tmp_path):
+def test_the_command_line_resumes_and_writes_token_ids(spark, tmp_path, monkeypatch, capsys):
     docs = frame(spark, [(1, prose(60, 1), "site", 0), (2, "too short", "site", 0)], DOCUMENTS)
     folder = corpus.write_tables(tmp_path, documents=docs, benchmark=frame(spark, [], ITEMS))
-    corpus_pipeline.main([folder, f"{folder}/packed"])
-    assert [row.doc_id for row in spark.read.parquet(f"{folder}/packed").collect()] == [1]
+    output = tmp_path / "output"
+    with monkeypatch.context() as patch, pytest.raises(FileNotFoundError):
+        patch.setenv("TOKENIZER_DIR", folder)
+        corpus_pipeline.main([folder, str(output)])
+    finished = set(output.glob("*/*.parquet"))
+
+    corpus_pipeline.main([folder, str(output)])
+    assert {file.parent.name for file in set(output.glob("*/*.parquet")) ^ finished} == {"sequences"}
+    assert "documents: 2 rows\nquality_rules: 1 rows\n" in capsys.readouterr().out
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    ids = [*tokenizer.encode(prose(60, 1), add_special_tokens=False).ids, 0]
+    (sequence,) = spark.read.parquet(str(output / "sequences")).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids
+    assert (sequence.doc_ids, sequence.lengths) == ([1], [len(ids)])

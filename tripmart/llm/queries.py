@@ -29,9 +29,14 @@ SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset folder keeps a table."""
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a dataset folder, with all its columns."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +115,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack_documents(docs, tokenizer_file, by_word=True)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per training sequence: its token ids, and the lengths and documents of its pieces."""
+    return packing.assemble_sequences(_packed(docs, tokenizer_dir))
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: a checksum of its ids and its place in a training sequence."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    packed = packing.pack_documents(docs, tokenizer_file, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    packed, checksum = _packed(docs, tokenizer_dir), F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 

@@ -2,15 +2,12 @@ import re
 from itertools import combinations
 from random import Random
 
-from pyspark.sql import functions as F
+import pytest
 
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import altered, frame, prose
-from tripmart.llm import line_dedup, queries, simhash
-from tripmart.session import local_frame
-
-SIMILARITY = simhash.LineSimilarity()
+from tripmart.llm import line_dedup, queries
 
 
 def edit_distance(one, other) -> int:
@@ -22,21 +19,7 @@ def edit_distance(one, other) -> int:
     return row[-1]
 
 
-def plain_fingerprints(spark, lines) -> dict[tuple, int]:
-    """Majority votes counted in Python; Spark supplies only the hashes of the words."""
-    words = local_frame(spark, [(x,) for x in {word for line in lines for word in line}], "w string")
-    vote = F.xxhash64("w")
-    hashes = {w: (v, draw) for w, v, draw in words.select("w", vote, F.xxhash64(vote)).collect()}
-
-    def fingerprint(line):
-        votes = {hashes[word] for word in line}
-        ayes = [2 * sum(v >> bit & 1 for v, _ in votes) for bit in range(64)]
-        return sum((n + (min(votes)[1] >> bit & 1) > len(votes)) << bit for bit, n in enumerate(ayes))
-
-    return {line: fingerprint(line) for line in lines}
-
-
-def brute_force(spark, docs):
+def brute_force(docs, min_percent=80):
     def normalised(line):
         return tuple(re.findall(r"[^\W_]+", line.lower()))
 
@@ -45,14 +28,11 @@ def brute_force(spark, docs):
         for number, line in enumerate(text.split("\n")):
             first_place.setdefault(normalised(line), (doc_id, number))
     first_place.pop((), None)
-    prints, masks = plain_fingerprints(spark, first_place), SIMILARITY.key_masks()
 
     def linked(one, other):
         (_, one), (_, other) = one, other
-        differing = prints[one] ^ prints[other]
-        if differing.bit_count() > SIMILARITY.max_bits or all(differing & x for x in masks):
-            return False
-        return 5 * edit_distance(one, other) <= max(len(one), len(other))
+        longer = max(len(one), len(other))
+        return 100 * (longer - edit_distance(one, other)) >= min_percent * longer
 
     groups = corpus.smallest_connected([(at, line) for line, at in first_place.items()], linked)
     kept = {place for place, _ in groups.values()}
@@ -66,7 +46,7 @@ def test_the_texts_equal_brute_force(spark, tmp_path):
     for seed in range(250):
         lines.append(altered(random.choice(lines[:25]), random.randint(0, 3), seed))
     for seed in range(40):
-        # The same words in another order have the same fingerprint, so only the edits can tell.
+        # These have the same words in another order, so only the edits can tell.
         words = random.choice(lines[2:4] + lines[255:]).split()
         at = random.randrange(20)
         words[at : at + 8] = Random(seed).sample(words[at : at + 8], 8)
@@ -76,7 +56,7 @@ def test_the_texts_equal_brute_force(spark, tmp_path):
     docs = corpus.numbered(["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)])
     folder = corpus.write_tables(tmp_path, documents=frame(spark, docs))
     cleaned = queries.texts_without_repeated_lines(spark, folder)
-    assert_rows(cleaned.select("doc_id", "text"), brute_force(spark, docs))
+    assert_rows(cleaned.select("doc_id", "text"), brute_force(docs))
 
 
 def test_odd_rows_and_very_long_lines(spark):
@@ -92,7 +72,30 @@ def test_an_empty_table(spark):
     assert line_dedup.remove_repeated_lines(frame(spark, [])).isEmpty()
 
 
-def test_fingerprints_within_the_radius_always_share_a_key():
-    masks = SIMILARITY.key_masks()
-    for bits in combinations(range(64), SIMILARITY.radius):
-        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+def test_lines_at_the_threshold_are_found_wherever_the_edits_fall(spark):
+    # Made-up lines; each pair has words of its own, so that no third line can link it.
+    edits = [(10, places) for places in combinations(range(10), 2)]
+    edits += [(size, range(first, size, 5)) for size in (5, 15, 40, 200) for first in range(5)]
+    texts, expected = [], []
+    for size, places in edits:
+        for kind in ("changed", "dropped", "added", "beyond"):
+            words = [f"p{len(texts)}w{at}" for at in range(size)]
+            copy = [f"{word}x" if at in places else word for at, word in enumerate(words)]
+            if kind in ("dropped", "added"):
+                copy = [word for word in copy if word in words]
+            if kind == "beyond":
+                copy.append("more")
+            pair = [" ".join(x) for x in ((copy, words) if kind == "added" else (words, copy))]
+            texts.append("\n".join(pair))
+            expected.append(texts[-1] if kind == "beyond" else pair[0])
+    cleaned = line_dedup.remove_repeated_lines(frame(spark, corpus.numbered(texts)))
+    assert_rows(cleaned.select("doc_id", "text"), corpus.numbered(expected))
+
+
+@pytest.mark.parametrize("min_percent", [70, 80])
+def test_lines_of_few_different_words_equal_brute_force(spark, min_percent):
+    random = Random(min_percent)
+    lines = [" ".join(random.choices("abcd", k=random.randint(1, 14))) for _ in range(200)]
+    docs, similarity = corpus.numbered(lines), line_dedup.LineSimilarity(min_percent=min_percent)
+    cleaned = line_dedup.remove_repeated_lines(frame(spark, docs), similarity)
+    assert_rows(cleaned.select("doc_id", "text"), brute_force(docs, min_percent))

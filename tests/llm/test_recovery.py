@@ -18,7 +18,7 @@ def unordered_documents(spark, texts):
 def test_a_loss_midway_neither_drops_nor_doubles_a_line(spark):
     docs = unordered_documents(spark, [f"{prose(9, n)}\n{prose(20, n)}" for n in range(500)])
     with faults.many_tasks(spark), faults.losing_shuffle_output(spark, after_tasks=20):
-        lines = stored(line_dedup._occurrences(docs), "lines")
+        lines = stored(line_dedup._occurrences(docs).repartition("digest"), "lines")
     expected = [(doc_id, line_no) for doc_id in range(500) for line_no in (0, 1)]
     assert_rows(lines.select("doc_id", "line_no"), expected)
 

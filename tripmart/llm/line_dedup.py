@@ -1,75 +1,113 @@
 """Removing lines that recur across a corpus, exactly or nearly.
 
-1. Lines are normalised and fingerprinted. Equal ones become one node, however many they are.
-2. Nodes whose fingerprints share a pigeonhole key are candidates (see ``LineSimilarity``).
-3. Each candidate is verified against the hub of its bucket, which joins a large group of close
+1. Lines are normalised. Equal ones become one node, however many they are.
+2. Nodes are set aside if too many of their runs of four words occur nowhere else.
+3. The others enter one bucket for each of their rarest word pairs, and so many that two similar
+   lines always meet (see ``LineSimilarity.unshared_runs``).
+4. Each candidate is verified against the hub of its bucket, which joins a large group of close
    lines with linear work. The bucket mates that are still unconnected are then verified against
    the rest, so no bucket is capped and no link is lost.
-4. Of each connected group, the first occurrence by ``doc_id`` and line number stays.
+5. Of each connected group, the first occurrence by ``doc_id`` and line number stays.
 
-All of it runs in built-in functions.
+The groups are those that comparing all pairs would give. All of it runs in built-in functions.
 
 Odd input: lines without a letter or digit always stay, and null and empty texts are unchanged. So
 are rows without a ``doc_id``, which take no part. Repeated rows are one document and are edited
 alike. Different texts under one ``doc_id`` are ordered by a hash. An empty table gives no rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.buckets import bucket_hubs, shared_buckets
 from tripmart.llm.components import add_links, connected_components, with_component
-from tripmart.llm.documents import edit_texts, keyed_texts, with_texts
-from tripmart.llm.expressions import let, without_positions
-from tripmart.llm.simhash import LineSimilarity, fingerprints, spelling, word_hashes
+from tripmart.llm.documents import edit_texts, keyed_texts
+from tripmart.llm.expressions import without_positions
+from tripmart.llm.line_similarity import (
+    LineSimilarity,
+    spelling,
+    word_hashes,
+    word_runs,
+    word_signs,
+)
 from tripmart.llm.workspace import Workspace, stored
 
 # Together these identify a normalised line by 128 bits.
-_LINE = ["digest", "fingerprint", "n_words"]
+_LINE = ["digest", "second_digest", "n_words"]
+# Few runs of four words recur by chance. Pairs keep lines apart that share only a passage.
+_SCREEN_WORDS, _BUCKET_WORDS = 4, 2
+# There is a run per word of the corpus, so they are shuffled in turns to spare the disk.
+_SCREEN_TURNS = 4
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Per line with words: the fields of its document's key, its ``line_no``, and its identity."""
+    """Per line with ``words``: the fields of its document's key, its ``line_no`` and identity."""
     texts = keyed_texts(docs.where(F.col("doc_id").isNotNull()))
-    # A number keeps the votes of repeated rows apart. It also decides where they are shuffled to,
-    # so a task that is run again must number its rows alike, in whatever order they reach it.
-    lines = texts.sortWithinPartitions("document.doc_id", "document.content").select(
-        "document",
-        F.monotonically_increasing_id().alias("row"),
-        F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-    )
-    worded = lines.select("document.*", "row", "line_no", word_hashes("line").alias("words"))
-    described = worded.withColumns(
-        {"digest": F.xxhash64("words"), "n_words": F.size("words").cast("long")}
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Exploding keeps the optimizer from normalising each line a second time for the filter.
+    words = F.explode(F.array(word_hashes("line"))).alias("words")
+    worded = lines.select("document.*", "line_no", words).where(F.size("words") > 0)
+    return worded.withColumns(
+        {
+            "digest": F.xxhash64("words"),
+            "second_digest": F.xxhash64(F.lit(1), "words"),
+            "n_words": F.size("words").cast("long"),
+        }
+    ).withColumn("words", word_signs("words"))
+
+
+def _screened(nodes: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """Each ``node`` of which enough runs recur for it to be similar to another."""
+    width = similarity.run_width(_SCREEN_WORDS)
+    # Under two names, a line that repeats one run is its own mate and ends the search for one.
+    name = F.col("node") * 2 + F.hash("start").bitwiseAND(1)
+    runs = word_runs(nodes.select("node", "words"), width).select("bucket", name.alias("node"))
+
+    def count_recurring(turn: int) -> DataFrame:
+        shared = shared_buckets(runs.where(F.pmod("bucket", _SCREEN_TURNS) == turn))
+        return work.store(shared.groupBy(F.shiftright("node", 1).alias("node")).count())
+
+    counts = reduce(lambda a, b: a.union(b), map(count_recurring, range(_SCREEN_TURNS)))
+    recurring = counts.groupBy("node").agg(F.sum("count").alias("recurring"))
+    alone = F.col("n_words") + width - 1 - F.col("recurring")
+    return (
+        recurring.join(nodes.select("node", "n_words"), "node")
+        .where(alone <= similarity.unshared_runs(F.col("n_words"), width))
+        .select("node")
     )
-    return fingerprints(described).drop("row")
-
 
-def _candidates(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    bucket = F.explode(similarity.keys(F.col("fingerprint"))).alias("bucket")
-    entries = nodes.select("node", "fingerprint", "n_words", bucket)
-    return shared_buckets(entries, similarity.may_match)
 
+def _candidates(lines: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
+    """The ``bucket`` and ``node`` of lines that share one of their rarest runs.
 
-def _spellings(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Per ``node``: its ``sketch`` and its ``spelling``, read from one document that has it."""
-    wanted = nodes.groupBy(F.struct("doc_id", "content").alias("document")).agg(
-        F.collect_list(F.struct("line_no", F.struct("node", *_LINE).alias("sketch"))).alias("wanted")
+    All lines rank runs in the same order and take one more than a similar line can lack. So the
+    rarest run that two similar lines have in common is taken by both.
+    """
+    width = similarity.run_width(_BUCKET_WORDS)
+    runs = word_runs(lines.select("node", "words"), width).drop("start")
+    counts = work.store(runs.groupBy("bucket").count().where(F.col("count") > 1))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("ranked")
+    # Runs that occur once rank first, and need no bucket.
+    alone = F.col("n_words") + width - 1 - F.size("ranked")
+    taken = F.greatest(similarity.unshared_runs(F.col("n_words"), width) + 1 - alone, F.lit(0))
+    rarest = F.array_distinct(F.slice("ranked.bucket", 1, taken.cast("int")))
+    entries = (
+        runs.join(counts, "bucket")
+        .groupBy("node")
+        .agg(ranked)
+        .join(lines.select("node", "n_words"), "node")
+        .select("node", F.explode(rarest).alias("bucket"))
     )
-
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["sketch"], lines[one["line_no"]]))
-
-    picked = F.inline(let(F.split("text", "\n"), pick)).alias("sketch", "line")
-    spelt = spelling(word_hashes("line")).alias("spelling")
-    return with_texts(wanted, docs).select(picked).select("sketch.node", "sketch", spelt)
+    return shared_buckets(work.store(entries))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    pairs = pairs.distinct()
+    pairs, lines = pairs.distinct(), lines.select("node", "n_words", "spelling")
     for end in ("left", "right"):
-        pairs = pairs.join(lines.toDF(end, f"{end}_sketch", f"{end}_spelling"), end)
-    likely = similarity.may_match(F.col("left_sketch"), F.col("right_sketch"))
+        pairs = pairs.join(lines.toDF(end, f"{end}_length", f"{end}_spelling"), end)
+    likely = similarity.may_match(F.col("left_length"), F.col("right_length"))
     alike = similarity.matches(F.col("left_spelling"), F.col("right_spelling"))
     return pairs.where(F.when(likely, alike)).select("left", "right")
 
@@ -81,25 +119,25 @@ def _unconnected_mates(
 
     At least one of such a pair is not connected to the hub, so only those few look for partners.
     """
-    placed = spokes.join(with_component(lines.select("node", "sketch"), components), "node")
+    placed = spokes.join(with_component(lines.select("node", "n_words"), components), "node")
     hubs = with_component(placed.withColumnRenamed("component", "own"), components, "hub")
     strays = hubs.where(F.col("own") != F.col("component"))
-    strays = strays.select("bucket", "own", F.col("sketch").alias("stray"))
+    strays = strays.select("bucket", "own", F.struct("node", "n_words").alias("stray"))
     apart = F.col("own") != F.col("component")
     ends = "node", "stray.node"
     return (
         placed.join(strays, "bucket")
-        .where(apart & similarity.may_match(F.col("sketch"), F.col("stray")))
+        .where(apart & similarity.may_match(F.col("n_words"), F.col("stray.n_words")))
         .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     )
 
 
-def _link_lines(
-    nodes: DataFrame, docs: DataFrame, similarity: LineSimilarity, work: Workspace
-) -> DataFrame:
+def _link_lines(nodes: DataFrame, similarity: LineSimilarity, work: Workspace) -> DataFrame:
     """The identity and the ``component`` of every line that is linked to another."""
-    members = work.store(_candidates(nodes, similarity))
-    lines = work.store(_spellings(work.store(nodes.join(members, "node", "left_semi")), docs))
+    screened = nodes.join(work.store(_screened(nodes, similarity, work)), "node", "left_semi")
+    spelt = spelling(F.col("words")).alias("spelling")
+    lines = work.store(screened.select("node", *_LINE, "words", spelt))
+    members = work.store(_candidates(lines, similarity, work))
     spokes = members.join(bucket_hubs(members, work).drop("mates"), "bucket")
     spokes = spokes.where(F.col("node") != F.col("hub"))
 
@@ -107,7 +145,7 @@ def _link_lines(
     components = connected_components(_verified(to_hubs, lines, similarity), work)
     rest = _unconnected_mates(spokes, lines, components, similarity)
     components = add_links(components, _verified(rest, lines, similarity), work)
-    return lines.select("sketch.*").join(components, "node").drop("node")
+    return lines.select("node", *_LINE).join(components, "node").drop("node")
 
 
 def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -117,12 +155,12 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
         occurrences = work.store(_occurrences(docs))
         nodes = work.store(
             occurrences.groupBy(*_LINE)
-            .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in place))
+            .agg(F.count("*").alias("copies"), F.first("words").alias("words"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         recurring = (
             nodes.where(F.col("copies") > 1)
-            .join(_link_lines(nodes, docs, similarity, work), _LINE, "full")
+            .join(_link_lines(nodes, similarity, work), _LINE, "full")
             .select(*_LINE, F.coalesce("component", "node").alias("group"))
         )
         grouped = work.store(occurrences.join(recurring, _LINE).select("group", *place))

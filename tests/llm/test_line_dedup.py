@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import altered, frame, prose
+from tests.measure import measured_work
 from tripmart.llm import line_dedup, queries
 
 
@@ -99,3 +100,24 @@ def test_lines_of_few_different_words_equal_brute_force(spark, min_percent):
     docs, similarity = corpus.numbered(lines), line_dedup.LineSimilarity(min_percent=min_percent)
     cleaned = line_dedup.remove_repeated_lines(frame(spark, docs), similarity)
     assert_rows(cleaned.select("doc_id", "text"), brute_force(docs, min_percent))
+
+
+def lines_around_a_passage(count, own_words, choices, passage_words):
+    # Made-up lines: a few random words, and then the same passage.
+    random, passage = Random(count), [f"shared{at}" for at in range(passage_words)]
+    starts = (random.choices(range(choices), k=random.choice(own_words)) for _ in range(count))
+    return [" ".join([f"own{word}" for word in start] + passage) for start in starts]
+
+
+def test_pairs_of_lines_that_share_a_passage_are_not_shuffled(spark):
+    docs = corpus.numbered(lines_around_a_passage(600, [12], 10**6, 28))
+    with measured_work(spark) as work:
+        assert line_dedup.find_repeated_lines(frame(spark, docs)).isEmpty()
+    assert max(work.shuffled) < 2 * 600 * 40
+
+
+def test_links_that_miss_the_hub_are_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 8)
+    docs = corpus.numbered(lines_around_a_passage(160, [5, 6, 7], 16, 12))
+    cleaned = line_dedup.remove_repeated_lines(frame(spark, docs))
+    assert_rows(cleaned.select("doc_id", "text"), brute_force(docs))

@@ -27,6 +27,8 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    stages = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    for stage in map(store.lastStageAttempt, stages):
         work.read.append(stage.inputRecords())
         work.shuffled.append(stage.shuffleWriteRecords())

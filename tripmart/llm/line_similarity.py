@@ -11,6 +11,8 @@ from tripmart.llm.expressions import positions
 # For edit distances each word becomes one of the 2^20 characters beyond the basic plane.
 _FIRST_SIGN, _SIGNS = 0x10000, 2**20
 _STRETCH_WORDS = 1000
+# The fields of an outline that hold its bitmap, 64 bits each.
+_BITMAP = [f"bits_{part}" for part in range(4)]
 
 
 def word_hashes(line: Column | str) -> Column:
@@ -46,6 +48,21 @@ def spelling(words: Column) -> Column:
     return F.decode(F.unhex(F.concat_ws("", F.transform(words, sign))), "UTF-32")
 
 
+def outline(words: Column) -> Column:
+    """A line in a fixed few bytes: its ``n_words``, and a bitmap in which each word sets a bit."""
+
+    def part_of_bitmap(part: int) -> Column:
+        def add(bits: Column, word: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63))
+            is_here = F.shiftright(word, 6) % len(_BITMAP) == part
+            return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate(words, F.lit(0).cast("long"), add).alias(_BITMAP[part])
+
+    n_words = F.size(words).cast("long").alias("n_words")
+    return F.struct(n_words, *map(part_of_bitmap, range(len(_BITMAP))))
+
+
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are linked.
@@ -73,8 +90,18 @@ class LineSimilarity:
         return F.floor(n_words * width * (100 - self.min_percent) / 100)
 
     def may_match(self, one: Column, other: Column) -> Column:
-        """The cheap part of the test, on two lengths in words."""
-        return 100 * F.least(one, other) >= self.min_percent * F.greatest(one, other)
+        """The cheap part of the test, on two outlines. Linked lines never fail it.
+
+        Unedited words must make up ``min_percent`` of the longer line. Each bit that only one
+        line has stands for a word that the other lacks, and which cannot be among them.
+        """
+        needed = self.min_percent * F.greatest(one["n_words"], other["n_words"])
+
+        def keeps_enough(line: Column, mate: Column) -> Column:
+            lacking = sum(F.bit_count(line[x].bitwiseAND(F.bitwise_not(mate[x]))) for x in _BITMAP)
+            return 100 * (line["n_words"] - lacking) >= needed
+
+        return keeps_enough(one, other) & keeps_enough(other, one)
 
     def matches(self, one: Column, other: Column) -> Column:
         """Whether two spellings are similar enough.

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# How many trips one task should sort. Larger inputs get more tasks instead of larger ones.
+ROWS_OF_A_SORT = 500_000
+
 # The jobs give the same results under any settings; these save time and storage.
 _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,15 +1,58 @@
 """Arranging rows for a partitioned write."""
 
 import math
-from itertools import chain
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import accumulate, chain
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.session import shuffle_width
+from tripmart.session import ROWS_OF_A_SORT, shuffle_width
 
 _ROWS_OF_A_WORTHWHILE_FILE = 100_000
 _FEWEST_ROWS_WORTH_A_TASK = 10_000
+# A task may hold this many times ROWS_OF_A_SORT before a shuffle is the lesser cost.
+_TOLERATED_EXCESS = 1.5
+
+# Trips take over ten times the space in a sort that they take in Parquet, so Spark's usual splits
+# of 128 MB are too large for a task that sorts what it reads.
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# Per session, the number of open ``small_splits`` blocks and the settings from before the first.
+_narrowed: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_narrowed_lock = Lock()
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs within the block read files in small splits. Blocks of threads may overlap."""
+    with _narrowed_lock:
+        current = {name: spark.conf.get(name, None) for name in SMALL_SPLITS}
+        blocks, usual = _narrowed.get(spark, (0, current))
+        _narrowed[spark] = blocks + 1, usual
+        _configure(spark, SMALL_SPLITS)
+    try:
+        yield
+    finally:
+        with _narrowed_lock:
+            blocks, _ = _narrowed.pop(spark)
+            if blocks > 1:
+                _narrowed[spark] = blocks - 1, usual
+            else:
+                _configure(spark, usual)
 
 
 def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
@@ -19,21 +62,42 @@ def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
     those of monthly files do, give few large files and need no shuffle. Scattered rows would give
     a flood of tiny files, and rows in too few tasks would leave the cluster idle. Finding out
     reads only that one column, which must not be null.
+
+    A task also sorts all its rows before it writes them, so none is left with many more than
+    ``ROWS_OF_A_SORT``. Call this and write within ``small_splits``; then only files with large
+    row groups need a shuffle for that.
     """
     pieces = frame.groupBy(F.spark_partition_id().alias("task"), column).count()
-    counted = pieces.rollup(column).agg(
-        F.sum("count"), F.count("*"), F.approx_count_distinct("task")
+    loads = pieces.withColumn("load", F.sum("count").over(Window.partitionBy("task")))
+    counted = loads.rollup(column).agg(
+        F.sum("count"), F.count("*"), F.approx_count_distinct("task"), F.max("load")
     )
     figures = {value: measures for value, *measures in counted.collect()}
     if not figures:
         return frame
-    rows, files, tasks = figures.pop(None)
+    rows, files, tasks, largest_load = figures.pop(None)
     worthwhile_files = len(figures) + rows // _ROWS_OF_A_WORTHWHILE_FILE
     usable_tasks = min(worthwhile_files, frame.sparkSession.sparkContext.defaultParallelism)
     is_scattered, is_cramped = files > 2 * worthwhile_files, 2 * tasks <= usable_tasks
-    if is_scattered or is_cramped:
-        return _regroup(frame, column, {value: size for value, (size, *_) in figures.items()})
-    return frame
+    if not (is_scattered or is_cramped or largest_load > _TOLERATED_EXCESS * ROWS_OF_A_SORT):
+        return frame
+    sizes = {value: size for value, (size, *_) in sorted(figures.items())}
+    return (_slice_evenly if rows > ROWS_OF_A_SORT else _regroup)(frame, column, sizes)
+
+
+def _by_value(column: str, numbers: dict) -> Column:
+    entries = map(F.lit, chain.from_iterable(numbers.items()))
+    return F.try_element_at(F.create_map(*entries), column)
+
+
+def _slice_evenly(frame: DataFrame, column: str, sizes: dict) -> DataFrame:
+    """Line the rows up by a column and cut them into equal tasks of up to ``ROWS_OF_A_SORT``."""
+    rows, cores = sum(sizes.values()), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / ROWS_OF_A_SORT), min(cores, rows // _FEWEST_ROWS_WORTH_A_TASK))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+    within = F.pmod(F.xxhash64(*frame.columns, F.spark_partition_id()), _by_value(column, sizes))
+    task = ((_by_value(column, starts) + within) * tasks / rows).cast("int")
+    return frame.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
 def _regroup(frame: DataFrame, column: str, sizes: dict) -> DataFrame:
@@ -43,7 +107,6 @@ def _regroup(frame: DataFrame, column: str, sizes: dict) -> DataFrame:
     salts = {value: math.ceil(size / per_task) for value, size in sizes.items() if size > per_task}
     if not salts:
         return frame.hint("rebalance", column)
-    by_value = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
-    choices = F.coalesce(F.try_element_at(by_value, column), F.lit(1))
+    choices = F.coalesce(_by_value(column, salts), F.lit(1))
     salt = F.pmod(F.hash(*frame.columns, F.spark_partition_id()), choices)
     return frame.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")

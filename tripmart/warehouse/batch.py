@@ -14,7 +14,7 @@ from tripmart.operators import cleaning, integrity
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
-from tripmart.sources.layout import grouped_for_writing
+from tripmart.sources.layout import grouped_for_writing, small_splits
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Partition
 from tripmart.warehouse.store import MONTHLY_FILE, Warehouse
@@ -138,7 +138,8 @@ class TripBatch:
 
     def write_rows(self) -> None:
         """Write this delivery's partitions of the fact table and of the quarantine."""
-        concurrently(self.warehouse.spark, [self._write_quarantine, self._write_facts])
+        with small_splits(self.raw.sparkSession):
+            concurrently(self.warehouse.spark, [self._write_quarantine, self._write_facts])
 
     def write_dates(self) -> None:
         """Overwrite the date dimension of the months that have facts."""

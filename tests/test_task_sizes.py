@@ -5,9 +5,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import raw_frame, trip
 from tripmart.sources import layout
+from tripmart.streaming import runner
+from tripmart.streaming.replay import replay_in_waves
 from tripmart.warehouse.loading import load_trips
 
 TRIPS, BOUND = 6000, 300
@@ -45,3 +48,21 @@ def test_split_sizes_return_when_the_last_of_overlapping_blocks_ends(spark):
         assert settings() == layout.SMALL_SPLITS
         raise ZeroDivisionError
     assert settings() == usual
+
+
+def replayed_file_sizes(raw, turn=None) -> list[int]:
+    sizes = []
+
+    def count(batch, _):
+        sizes.extend(size for _, size in batch.groupBy("file_path").count().collect())
+
+    def job(stream, progress):
+        assert layout.SMALL_SPLITS.items() <= stream.sparkSession.conf.getAll.items()
+        return runner.start(stream.select("_metadata.file_path"), count, progress)
+
+    replay_in_waves(raw, F.lit(0), job, turn)
+    return sizes
+
+
+def test_a_large_wave_is_staged_in_bounded_tasks(raw):
+    assert_whole_and_bounded(replayed_file_sizes(raw))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.sources.layout import grouped_for_writing, small_splits
 from tripmart.sources.scratch import Scratch
 from tripmart.streaming.runner import MAX_FILES_PER_BATCH, read_inbox, supervise
 
@@ -33,14 +34,19 @@ def replay_in_waves(
     spark = rows.sparkSession
     labels = {"wave": wave, "turn": F.lit(0) if turn is None else turn}
     with Scratch(spark, "replay") as scratch:
-        rows.withColumns(labels).write.partitionBy(*labels).parquet(scratch / "pending")
+        with small_splits(spark):
+            finest = "wave" if turn is None else "turn"
+            grouped = grouped_for_writing(rows.withColumns(labels), finest)
+            grouped.write.partitionBy(*labels).parquet(scratch / "pending")
         paths = scratch.glob("pending/wave=*/turn=*/*.parquet")
         files = Counter(tuple(map(int, re.findall(r"=(-?\d+)/", path))) for path in paths)
         for delivery in _deliveries(files, max_files_per_batch):
             for parcel in delivery:
                 pending = "pending/wave={}/turn={}".format(*parcel)
                 scratch.move(pending, "inbox/wave{}-turn{}".format(*parcel))
-            stream = read_inbox(spark, scratch / "inbox", rows.schema, max_files_per_batch)
+            # The stream's copy of the settings keeps the small splits, for jobs that sort.
+            with small_splits(spark):
+                stream = read_inbox(spark, scratch / "inbox", rows.schema, max_files_per_batch)
             supervise(start_job(stream, scratch / "progress"))
 
 

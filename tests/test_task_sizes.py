@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw_frame, trip
+from tripmart.plans.reports import labelled_trip_extract
 from tripmart.sources import layout
 from tripmart.streaming import runner
 from tripmart.streaming.replay import replay_in_waves
@@ -66,3 +67,9 @@ def replayed_file_sizes(raw, turn=None) -> list[int]:
 
 def test_a_large_wave_is_staged_in_bounded_tasks(raw):
     assert_whole_and_bounded(replayed_file_sizes(raw))
+
+
+def test_the_extract_is_written_in_bounded_tasks(spark, raw, zones, tmp_path):
+    raw.write.parquet(str(tmp_path / "raw_trips.parquet"))
+    zones.write.parquet(str(tmp_path / "zone_lookup.parquet"))
+    assert_whole_and_bounded(rows_per_file(labelled_trip_extract(spark, str(tmp_path))))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw_frame, trip
+from tests.compare import assert_rows
 from tripmart.plans.reports import labelled_trip_extract
-from tripmart.sources import layout
+from tripmart.sources import layout, trip_files
 from tripmart.streaming import runner
 from tripmart.streaming.replay import replay_in_waves
 from tripmart.warehouse.loading import load_trips
@@ -73,3 +74,10 @@ def test_the_extract_is_written_in_bounded_tasks(spark, raw, zones, tmp_path):
     raw.write.parquet(str(tmp_path / "raw_trips.parquet"))
     zones.write.parquet(str(tmp_path / "zone_lookup.parquet"))
     assert_whole_and_bounded(rows_per_file(labelled_trip_extract(spark, str(tmp_path))))
+
+
+def test_a_large_month_is_written_in_bounded_tasks(spark, raw, tmp_path):
+    trip_files.write_trip_months(raw, str(tmp_path))
+    scanned = trip_files.scan_trip_months(spark, str(tmp_path))
+    assert_whole_and_bounded(rows_per_file(scanned))
+    assert_rows(scanned, raw.select(*scanned.columns))

@@ -17,7 +17,7 @@ from tripmart.months import parse_month
 from tripmart.schemas import RAW_TRIPS, TRIP_FILE
 from tripmart.session import local_frame
 from tripmart.sources.files import Folder
-from tripmart.sources.layout import grouped_for_writing
+from tripmart.sources.layout import grouped_for_writing, small_splits
 from tripmart.sources.scratch import Scratch
 
 # Files are published as green_tripdata_YYYY-MM.parquet.
@@ -135,9 +135,10 @@ def write_trip_months(trips: DataFrame, target: str) -> None:
     under its final name only when it is complete, and no existing file is replaced.
     """
     folder = Folder(trips.sparkSession, target)
-    by_month = grouped_for_writing(trips, "source_month").write.partitionBy("source_month")
     with Scratch(trips.sparkSession, "_staging", parent=target) as staging:
-        by_month.parquet(staging / "months")
+        with small_splits(trips.sparkSession):
+            by_month = grouped_for_writing(trips, "source_month").write.partitionBy("source_month")
+            by_month.parquet(staging / "months")
         parts = defaultdict(list)
         for path in folder.glob(f"{staging.name}/months/source_month=*/*.parquet"):
             parts[path.rpartition("/")[0]].append(path)

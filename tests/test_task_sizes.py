@@ -81,3 +81,7 @@ def test_a_large_month_is_written_in_bounded_tasks(spark, raw, tmp_path):
     scanned = trip_files.scan_trip_months(spark, str(tmp_path))
     assert_whole_and_bounded(rows_per_file(scanned))
     assert_rows(scanned, raw.select(*scanned.columns))
+
+
+def test_a_large_turn_is_staged_in_bounded_tasks(raw):
+    assert_whole_and_bounded(replayed_file_sizes(raw, F.unix_date("source_month")))

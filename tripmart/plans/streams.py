@@ -10,7 +10,6 @@ from tripmart.functions.clock import months_apart
 from tripmart.functions.numbers import money_sum
 from tripmart.plans.inputs import dataset_months, empty_warehouse, read_facts, read_zones
 from tripmart.sources.dataset import read_table, read_tables
-from tripmart.sources.layout import grouped_for_writing
 from tripmart.sources.scratch import Scratch
 from tripmart.streaming import aggregates, estimates
 from tripmart.streaming.loading import start_trip_load
@@ -71,8 +70,8 @@ def stream_zone_daily_demand(
     """Trips and revenue per zone and day once all files have arrived in month order."""
     raw, root = read_table(spark, data_dir, "raw_trips"), Scratch(spark, "live").path
     job = partial(aggregates.start_zone_daily_demand, zones=read_zones(spark, data_dir), root=root)
-    by_month, month = grouped_for_writing(raw, "source_month"), F.unix_date("source_month")
-    replay_in_waves(by_month, _in_month_order(raw), job, month, max_files_per_batch)
+    month = F.unix_date("source_month")
+    replay_in_waves(raw, _in_month_order(raw), job, month, max_files_per_batch)
     return aggregates.daily_demand_table(spark, root).rows()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import raw_frame, trip
 from tests.compare import assert_rows
+from tripmart.operators import sampling
 from tripmart.plans.reports import labelled_trip_extract
 from tripmart.sources import layout, trip_files
 from tripmart.streaming import runner
@@ -85,3 +86,13 @@ def test_a_large_month_is_written_in_bounded_tasks(spark, raw, tmp_path):
 
 def test_a_large_turn_is_staged_in_bounded_tasks(raw):
     assert_whole_and_bounded(replayed_file_sizes(raw, F.unix_date("source_month")))
+
+
+def test_a_sample_is_numbered_in_bounded_tasks(spark, monkeypatch):
+    rows = spark.range(TRIPS).withColumn("source_month", F.col("id") % 50)
+    expected = [tuple(row) for row in sampling.downsample(rows).collect()]
+    monkeypatch.setattr(sampling, "ROWS_OF_A_SORT", BOUND, raising=False)
+    sample = sampling.downsample(rows)
+    sizes = [size for _, size in sample.groupBy(F.spark_partition_id()).count().collect()]
+    assert_whole_and_bounded(sizes, TRIPS // 2)
+    assert_rows(sample, expected)

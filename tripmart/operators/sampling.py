@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import row_hash
 from tripmart.operators.joins import Lookup
-from tripmart.session import shuffle_width
+from tripmart.session import ROWS_OF_A_SORT, shuffle_width
 
 # Unless told otherwise, a backfill discards half of every file, chosen with this seed.
 DEFAULT_DROP = 0.5
@@ -66,17 +66,20 @@ def downsample(
         {"_hash": row_hash(frame.columns, seed), "_tie": row_hash(frame.columns, ~seed)}
     ).withColumn("_range", F.shiftright("_hash", 64 - bits))
     ranges = Lookup.measured(_range_positions(hashed, by, 2**bits, crowd_size))
-    placed = ranges.join(hashed, keys)
+    placed = ranges.join(hashed, keys).drop("_size")
     in_line = Window.partitionBy(*keys).orderBy("_hash", "_tie")
+    rows, has_crowds = ranges.table.agg(F.sum("_size"), F.bool_or("_crowded")).first()
+    tasks = max((rows or 0) // ROWS_OF_A_SORT, frame.sparkSession.sparkContext.defaultParallelism)
 
     position = F.col("_start") + F.row_number().over(in_line)
     sample = (
         placed.where(~F.col("_crowded"))
+        .repartition(tasks, *keys)
         .withColumn("_end", position)
         .where(_survivors(F.col("_end"), F.lit(1), drop) == 1)
         .select(*frame.columns)
     )
-    if ranges.table.where("_crowded").isEmpty():
+    if not has_crowds:
         return sample
 
     counted = placed.where("_crowded").groupBy(*placed.columns).agg(F.count("*").alias("_copies"))
@@ -100,6 +103,7 @@ def _range_positions(hashed: DataFrame, by: str, ranges: int, crowd_size: int) -
     return sizes.select(
         "_range",
         by,
+        "_size",
         (F.sum(size).over(group.orderBy("_range")) - size).alias("_start"),
         ((size > crowd_size) & (size > usual * _CROWDING_FACTOR)).alias("_crowded"),
     )

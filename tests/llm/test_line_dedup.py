@@ -165,3 +165,9 @@ def test_copies_are_found_when_nothing_may_be_broadcast(spark, no_broadcast):
     docs = corpus.numbered([*lines, *lines[:30], *(altered(x, 2, 1) for x in lines[20:])] * 2)
     cleaned = line_dedup.remove_repeated_lines(frame(spark, docs).coalesce(1))
     assert_rows(cleaned.select("doc_id", "text"), brute_force(docs))
+
+
+def test_the_screen_shuffles_far_fewer_rows_than_there_are_words(spark):
+    with measured_work(spark) as work:
+        assert line_dedup.find_repeated_lines(unrelated_lines(spark, 200, 500)).isEmpty()
+    assert sum(work.shuffled) < 200 * 500 / 10

@@ -15,6 +15,16 @@ _PROBE_STRIDE = 64
 _ENTRIES_IN_MEMORY = 1_000_000
 
 
+def _probe(entries: DataFrame, node: str) -> DataFrame:
+    return entries.where(F.xxhash64(node) % _PROBE_STRIDE == 0)
+
+
+def crowded_buckets(entries: DataFrame, node: str = "node") -> Lookup:
+    """Each ``bucket`` with many entries among a few of the nodes, and their ``count``."""
+    counts = _probe(entries, node).groupBy("bucket").count()
+    return Lookup.measured(counts.where(F.col("count") >= _CROWD_IN_PROBE))
+
+
 def shared_buckets(
     entries: DataFrame, are_mates: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
@@ -24,17 +34,15 @@ def shared_buckets(
     Crowded buckets are spotted beforehand among a few of the nodes; their entries all stay and are
     never gathered. ``are_mates`` may prune the others, given two entries as structs.
     """
-    probe = entries.where(F.xxhash64("node") % _PROBE_STRIDE == 0)
-    crowds = probe.groupBy("bucket").count().where(F.col("count") >= _CROWD_IN_PROBE)
     # An entry travels to its bucket, or else to a place of its own and takes its bucket along.
     place = F.when(F.isnull("count"), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
     dealt = (
-        Lookup.measured(crowds)
+        crowded_buckets(entries)
         .join(entries, ["bucket"])
         .withColumns({"place": place, "bucket": F.when(F.isnotnull("count"), F.col("bucket"))})
         .drop("count")
     )
-    per_task = probe.count() * _PROBE_STRIDE / shuffle_width(entries.sparkSession)
+    per_task = _probe(entries, "node").count() * _PROBE_STRIDE / shuffle_width(entries.sparkSession)
     strategy = "shuffle_hash" if per_task <= _ENTRIES_IN_MEMORY else "merge"
 
     one, other = (F.struct(*(f"{side}.{x}" for x in dealt.columns)) for side in ("one", "other"))
@@ -45,6 +53,19 @@ def shared_buckets(
     return shared.select(F.coalesce("bucket", "place").alias("bucket"), "node")
 
 
+def distinct_buckets(entries: DataFrame, work: Workspace) -> DataFrame:
+    """Like ``shared_buckets``, but of buckets with the very same nodes only one is kept.
+
+    Close copies meet in many buckets, and one meeting is enough. A set of nodes is known by 128
+    bits. No entry may come twice.
+    """
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in range(2)]
+    sets = entries.groupBy("bucket").agg(F.count("*").alias("size"), *marks)
+    alike = sets.toDF("bucket", "size", "mark", "second_mark").where(F.col("size") > 1)
+    kept = alike.groupBy("size", "mark", "second_mark").agg(F.min("bucket").alias("bucket"))
+    return entries.join(work.store(kept.select("bucket")), "bucket", "left_semi")
+
+
 def bucket_hubs(members: DataFrame, work: Workspace) -> DataFrame:
     """Per ``bucket``: its ``hub``, the member with the most bucket mates overall (``mates``).
 

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import raw_frame, trip
+from tests.builders import raw_frame, trip, write_monthly_files
 from tests.compare import assert_rows
 from tripmart.operators import sampling
 from tripmart.plans.reports import labelled_trip_extract
 from tripmart.sources import layout, trip_files
 from tripmart.streaming import runner
 from tripmart.streaming.replay import replay_in_waves
-from tripmart.warehouse.loading import load_trips
+from tripmart.warehouse.loading import LOADED, NO_FILE, catch_up, load_trips
 
 TRIPS, BOUND = 6000, 300
 
@@ -40,6 +40,14 @@ def test_facts_are_sorted_in_bounded_tasks(warehouse, raw):
     assert_whole_and_bounded(rows_per_file(warehouse.trip_fact.read()))
 
 
+def test_a_month_in_one_row_group_is_sorted_in_bounded_tasks(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_OF_A_SORT", BOUND)
+    trips = [trip("2015-01-05 08:00:00", total_amount=n / 100) for n in range(TRIPS)]
+    runs = catch_up(warehouse, write_monthly_files(tmp_path / "source", trips))
+    assert [(run.outcome, run.facts) for run in runs] == [(LOADED, TRIPS), (NO_FILE, 0)]
+    assert_whole_and_bounded(rows_per_file(warehouse.trip_fact.read()))
+
+
 def test_split_sizes_return_when_the_last_of_overlapping_blocks_ends(spark):
     def settings():
         return {name: spark.conf.get(name) for name in layout.SMALL_SPLITS}

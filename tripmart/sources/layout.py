@@ -55,6 +55,11 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
                 _configure(spark, usual)
 
 
+def fits_one_sort(rows: int) -> bool:
+    """Whether one task may be left to sort so many trips."""
+    return rows <= _TOLERATED_EXCESS * ROWS_OF_A_SORT
+
+
 def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
     """The frame, shuffled by ``column`` only if a write partitioned by it would otherwise suffer.
 
@@ -79,7 +84,7 @@ def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
     worthwhile_files = len(figures) + rows // _ROWS_OF_A_WORTHWHILE_FILE
     usable_tasks = min(worthwhile_files, frame.sparkSession.sparkContext.defaultParallelism)
     is_scattered, is_cramped = files > 2 * worthwhile_files, 2 * tasks <= usable_tasks
-    if not (is_scattered or is_cramped or largest_load > _TOLERATED_EXCESS * ROWS_OF_A_SORT):
+    if fits_one_sort(largest_load) and not (is_scattered or is_cramped):
         return frame
     sizes = {value: size for value, (size, *_) in sorted(figures.items())}
     return (_slice_evenly if rows > ROWS_OF_A_SORT else _regroup)(frame, column, sizes)

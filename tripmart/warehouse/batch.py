@@ -14,7 +14,7 @@ from tripmart.operators import cleaning, integrity
 from tripmart.operators.joins import Lookup
 from tripmart.schemas import DATETIME_DIM, LOCATION_DIM
 from tripmart.session import concurrently
-from tripmart.sources.layout import grouped_for_writing, small_splits
+from tripmart.sources.layout import fits_one_sort, grouped_for_writing, small_splits
 from tripmart.sources.scratch import checkpoint
 from tripmart.sources.tables import Partition
 from tripmart.warehouse.store import MONTHLY_FILE, Warehouse
@@ -66,8 +66,8 @@ class TripBatch:
         """Profile the rows in one pass and check all keys; nothing is written yet.
 
         With ``delivery=None`` the rows bring their own ``delivery`` column. Rows known to lie
-        ``in_month_order``, like those of monthly files, are written without a look at their layout.
-        Raises ``IntegrityError`` if a key is unsound.
+        ``in_month_order``, like those of monthly files, are written without a look at their layout,
+        unless a month is too large for one task. Raises ``IntegrityError`` if a key is unsound.
         """
         warehouse.require_created()
         if delivery is not None:
@@ -147,7 +147,9 @@ class TripBatch:
         self.warehouse.datetime_dim.write_partitions(dates, self._date_partitions)
 
     def _write_facts(self) -> None:
-        raw = self.raw if self.in_month_order else grouped_for_writing(self.raw, "source_month")
+        # A row group cannot be split, so one task may get the whole of a monthly file.
+        is_ready = self.in_month_order and all(fits_one_sort(each.rows) for each in self.reports)
+        raw = self.raw if is_ready else grouped_for_writing(self.raw, "source_month")
         valid = cleaning.valid_trips(raw)
         derived = cleaning.derive_trip_fields(cleaning.keep_known_zones(valid, self.zones))
         facts = cleaning.project_trip_fact(derived, "source_month", "delivery")

@@ -62,11 +62,12 @@ def replay_quarantine(warehouse: Warehouse) -> list[MonthReport]:
     return batch.reports
 
 
-def late_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def late_trips(raw: DataFrame, zones: DataFrame, files: Lookup | None = None) -> DataFrame:
     """Each distinct trip that came only in other months' files, refiled under its pickup month.
 
     Two rows are the same trip if all columns but ``source_month`` are equal. Trips that would not
-    be facts, and those of months without a file, are left out.
+    be facts, and those of months without a file, are left out. A caller that has the distinct
+    ``source_month`` values of ``raw`` saves a pass by giving them as ``files``.
     """
     content = [name for name in raw.columns if name != "source_month"]
     eligible = cleaning.keep_known_zones(cleaning.drop_negative_amounts(raw), zones)
@@ -81,17 +82,20 @@ def late_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     refiled = homeless.select(
         month_start(F.col("lpep_pickup_datetime")).alias("source_month"), *content
     )
-    files = Lookup.measured(raw.select("source_month").distinct())
+    files = files or Lookup.measured(raw.select("source_month").distinct())
     return files.join(refiled, ["source_month"], "left_semi")
 
 
-def merge_late_trips(warehouse: Warehouse, raw: DataFrame) -> list[MonthReport]:
+def merge_late_trips(
+    warehouse: Warehouse, raw: DataFrame, files: Lookup | None = None
+) -> list[MonthReport]:
     """Add the late and early trips to their own months, without rewriting those months' facts.
 
     ``raw`` must hold all loaded files. The result replaces that of any earlier merge, so
     merging again adds nothing. A sampled warehouse takes its usual share of the late trips.
+    ``files`` is as in ``late_trips``.
     """
-    late, sampling = checkpoint(late_trips(raw, warehouse.zones())), warehouse.sampling()
+    late, sampling = checkpoint(late_trips(raw, warehouse.zones(), files)), warehouse.sampling()
     sample = downsample(late, drop=sampling.drop, seed=sampling.seed)
     batch = TripBatch.prepare(warehouse, sample, LATE)
     batch.add()

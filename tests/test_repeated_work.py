@@ -2,12 +2,26 @@
 
 from datetime import date
 
-from tests.builders import ZONES, trip, write_dataset
+import pytest
+
+from tests.builders import ZONES, raw_frame, trip, write_dataset
 from tests.compare import assert_rows
 from tests.measure import measured_work
 from tripmart.plans import inputs, maintenance
+from tripmart.schemas import RAW_TRIPS
+from tripmart.streaming import runner
+from tripmart.warehouse.batch import MonthReport, TripBatch
+from tripmart.warehouse.loading import load_trips
 
 NOVEMBER, DECEMBER, JANUARY = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
+ODD_TRIPS = [
+    *[trip()] * 40,
+    trip(minutes=None, vendorid=None, total_amount=None),
+    trip(store_and_fwd_flag="x" * 256),
+    *[trip(route=(None, 1))] * 2,
+    trip("2024-01-05 08:00:00"),
+    trip(None, file="2023-11"),
+]
 
 
 def test_a_merge_and_its_report_share_one_list_of_the_files(spark, tmp_path):
@@ -33,3 +47,32 @@ def test_a_merge_and_its_report_share_one_list_of_the_files(spark, tmp_path):
     expected = [(NOVEMBER, 0, 1, 1, 10), (DECEMBER, 40, 1, 41, 410), (JANUARY, 0, 0, 0, 0)]
     assert_rows(report, expected)
     assert load_and_merge.read.count(len(trips)) - load.read.count(len(trips)) == 3
+
+
+def test_a_streamed_batch_is_read_to_check_it_and_once_for_each_table(spark, warehouse, tmp_path):
+    inbox, reports, read = str(tmp_path / "inbox"), [], []
+    raw_frame(spark, ODD_TRIPS).coalesce(1).write.parquet(inbox)
+
+    def load(rows, _):
+        with measured_work(spark) as work:
+            batch = TripBatch.prepare(warehouse, rows, "stream")
+            batch.add()
+        reports.extend(batch.reports)
+        read.extend(work.read)
+
+    stream = runner.read_inbox(spark, inbox, RAW_TRIPS)
+    runner.supervise(runner.start(stream, load, str(tmp_path / "progress")))
+    assert reports == [
+        MonthReport(NOVEMBER, "stream", 1, 1, 0, 0, 0, 0),
+        MonthReport(DECEMBER, "stream", 44, 2, 42, 2, 1, 2),
+        MonthReport(JANUARY, "stream", 1, 0, 1, 0, 0, 1),
+    ]
+    tables = (warehouse.trip_fact, warehouse.datetime_dim, warehouse.quarantine)
+    assert [table.read().count() for table in tables] == [43, 3, 2]
+    assert read.count(len(ODD_TRIPS)) == 3
+
+
+@pytest.mark.parametrize("trips, files", [(ODD_TRIPS, 2), ([], 0)])
+def test_scattered_rows_are_gathered_into_one_file_a_month(spark, warehouse, trips, files):
+    load_trips(warehouse, raw_frame(spark, trips).repartition(16))
+    assert len(warehouse.trip_fact.read().inputFiles()) == files

@@ -60,19 +60,23 @@ def fits_one_sort(rows: int) -> bool:
     return rows <= _TOLERATED_EXCESS * ROWS_OF_A_SORT
 
 
-def grouped_for_writing(frame: DataFrame, column: str) -> DataFrame:
+def grouped_for_writing(
+    frame: DataFrame, column: str, pieces: DataFrame | None = None
+) -> DataFrame:
     """The frame, shuffled by ``column`` only if a write partitioned by it would otherwise suffer.
 
     Every task writes one file for each value that it holds. Rows that already lie in order, as
     those of monthly files do, give few large files and need no shuffle. Scattered rows would give
     a flood of tiny files, and rows in too few tasks would leave the cluster idle. Finding out
-    reads only that one column, which must not be null.
+    reads only that one column, which must not be null. A caller saves that pass by giving the
+    ``pieces``: the frame's ``count`` of rows for each ``task`` and value of the column.
 
     A task also sorts all its rows before it writes them, so none is left with many more than
     ``ROWS_OF_A_SORT``. Call this and write within ``small_splits``; then only files with large
     row groups need a shuffle for that.
     """
-    pieces = frame.groupBy(F.spark_partition_id().alias("task"), column).count()
+    if pieces is None:
+        pieces = frame.groupBy(F.spark_partition_id().alias("task"), column).count()
     loads = pieces.withColumn("load", F.sum("count").over(Window.partitionBy("task")))
     counted = loads.rollup(column).agg(
         F.sum("count"), F.count("*"), F.approx_count_distinct("task"), F.max("load")

@@ -54,6 +54,7 @@ class TripBatch:
     dates: DataFrame
     reports: list[MonthReport]
     in_month_order: bool
+    pieces: DataFrame | None
 
     @classmethod
     def prepare(
@@ -67,13 +68,17 @@ class TripBatch:
 
         With ``delivery=None`` the rows bring their own ``delivery`` column. Rows known to lie
         ``in_month_order``, like those of monthly files, are written without a look at their layout,
-        unless a month is too large for one task. Raises ``IntegrityError`` if a key is unsound.
+        unless a month is too large for one task. The layout of other rows is counted in the same
+        pass. Raises ``IntegrityError`` if a key is unsound.
         """
         warehouse.require_created()
         if delivery is not None:
             raw = raw.withColumn("delivery", F.lit(delivery))
         zones = Lookup.measured(warehouse.zones())
-        profile = checkpoint(_profile(raw, zones))
+        if in_month_order:
+            profile, pieces = checkpoint(_profile(raw, zones)), None
+        else:
+            profile, pieces = _profile_and_pieces(raw, zones)
         facts = profile.where(F.isnull("reason"))
         dates = cleaning.with_date_attributes(
             facts.select("source_month", "pickup_date", "dropoff_date").distinct()
@@ -86,7 +91,7 @@ class TripBatch:
             log.warning("%d trips have unknown zones", quarantined)
         if unfit := sum(report.unfit_rows for report in reports):
             log.warning("%d trips have a value that does not fit its column", unfit)
-        return cls(warehouse, raw, zones, dates, reports, in_month_order)
+        return cls(warehouse, raw, zones, dates, reports, in_month_order, pieces)
 
     @property
     def _fact_partitions(self) -> set[Partition]:
@@ -108,6 +113,8 @@ class TripBatch:
             raw=self.raw.where(chosen),
             dates=self.dates.where(chosen),
             reports=[report for report in self.reports if report.month in months],
+            # A scan of fewer months may skip files, and so deal its rows out to other tasks.
+            pieces=None,
         )
 
     def replace_months(self, months: Collection[date] | None = None) -> None:
@@ -149,7 +156,7 @@ class TripBatch:
     def _write_facts(self) -> None:
         # A row group cannot be split, so one task may get the whole of a monthly file.
         is_ready = self.in_month_order and all(fits_one_sort(each.rows) for each in self.reports)
-        raw = self.raw if is_ready else grouped_for_writing(self.raw, "source_month")
+        raw = self.raw if is_ready else grouped_for_writing(self.raw, "source_month", self.pieces)
         valid = cleaning.valid_trips(raw)
         derived = cleaning.derive_trip_fields(cleaning.keep_known_zones(valid, self.zones))
         facts = cleaning.project_trip_fact(derived, "source_month", "delivery")
@@ -174,21 +181,36 @@ def _code_bit(code: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
 
 
-def _profile(raw: DataFrame, zones: Lookup) -> DataFrame:
-    """Row counts by rejection reason and date pair, with the codes in use as sets of bits."""
+def _profile(raw: DataFrame, zones: Lookup, also_by: str | None = None) -> DataFrame:
+    """Row counts by rejection reason and date pair, with the codes in use as sets of bits.
+
+    Further rows count each month ``also_by`` a column, if one is named. It is null in the others.
+    """
     screened = cleaning.derive_trip_fields(cleaning.with_rejection_reason(raw, zones))
+    marked = screened.withColumn("unfit", cleaning.has_unfit_value())
     keys = ["reason", "source_month", "delivery", "pickup_date", "dropoff_date"]
-    return (
-        screened.withColumn("unfit", cleaning.has_unfit_value())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("unfit").alias("unfit_rows"),
-            *(F.bit_or(_code_bit(F.col(key))).alias(key) for key in CODE_KEYS),
-        )
+    if also_by:
+        groups = marked.groupingSets([keys, ["source_month", also_by]], *keys, also_by)
+    else:
+        groups = marked.groupBy(*keys)
+    return groups.agg(
+        F.count("*").alias("rows"),
+        F.count_if("unfit").alias("unfit_rows"),
+        *(F.bit_or(_code_bit(F.col(key))).alias(key) for key in CODE_KEYS),
     )
 
 
+def _profile_and_pieces(raw: DataFrame, zones: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The profile and, from the same pass, how many rows of each month each writing task gets.
+
+    A pass of its own would decode every column of a stream's batch, which Spark cannot prune.
+    """
+    with small_splits(raw.sparkSession):
+        counts = checkpoint(_profile(raw.withColumn("task", F.spark_partition_id()), zones, "task"))
+    pieces = counts.where(F.isnotnull("task")).selectExpr("task", "source_month", "rows AS count")
+    return counts.where(F.isnull("task")).drop("task"), pieces
+
+
 def _check_keys(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> None:
     """Check the dates and codes of the profiled facts against the dimensions as they will be."""
 

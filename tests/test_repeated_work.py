@@ -3,15 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import ZONES, raw_frame, trip, write_dataset
+from tests.builders import ZONES, raw_frame, trip, write_dataset, write_monthly_files
 from tests.compare import assert_rows
 from tests.measure import measured_work
 from tripmart.plans import inputs, maintenance
 from tripmart.schemas import RAW_TRIPS
+from tripmart.sources import layout
 from tripmart.streaming import runner
 from tripmart.warehouse.batch import MonthReport, TripBatch
-from tripmart.warehouse.loading import load_trips
+from tripmart.warehouse.loading import load_months, load_trips
 
 NOVEMBER, DECEMBER, JANUARY = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
 ODD_TRIPS = [
@@ -22,6 +24,7 @@ ODD_TRIPS = [
     trip("2024-01-05 08:00:00"),
     trip(None, file="2023-11"),
 ]
+DATE_PAIRS = ["2023-12-05-2023-12-05", "2023-12-05-NaT", "2024-01-05-2024-01-05"]
 
 
 def test_a_merge_and_its_report_share_one_list_of_the_files(spark, tmp_path):
@@ -76,3 +79,25 @@ def test_a_streamed_batch_is_read_to_check_it_and_once_for_each_table(spark, war
 def test_scattered_rows_are_gathered_into_one_file_a_month(spark, warehouse, trips, files):
     load_trips(warehouse, raw_frame(spark, trips).repartition(16))
     assert len(warehouse.trip_fact.read().inputFiles()) == files
+
+
+def test_a_month_too_large_for_one_task_takes_no_extra_pass(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_OF_A_SORT", 10)
+    source = write_monthly_files(tmp_path / "source", ODD_TRIPS)
+    with measured_work(warehouse.spark) as load:
+        load_months(warehouse, source, [NOVEMBER, DECEMBER, JANUARY])
+    assert warehouse.trip_fact.read().count() == 43 and warehouse.quarantine.read().count() == 2
+    assert load.read.count(len(ODD_TRIPS)) == 2
+
+
+def test_the_date_pairs_of_one_delivery_take_no_shuffle(spark, warehouse):
+    batch = TripBatch.prepare(warehouse, raw_frame(spark, ODD_TRIPS))
+    with measured_work(spark) as work:
+        assert_rows(batch.dates.select("datetime_id"), zip(DATE_PAIRS))
+    assert not any(work.shuffled)
+
+
+def test_a_date_pair_of_several_deliveries_is_stored_once(spark, warehouse):
+    raw = raw_frame(spark, ODD_TRIPS).withColumn("delivery", F.explode(F.lit(["one", "other"])))
+    TripBatch.prepare(warehouse, raw, delivery=None).add()
+    assert_rows(warehouse.datetime_dim.read().select("datetime_id"), zip(DATE_PAIRS))

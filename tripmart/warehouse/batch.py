backfill_warehouse: reuse what the profile has already counted

Symptom: A load worked out again what its profile pass can tell it. It deduplicated the date pairs twice, and scanned all files once more if a month had over 750,000 trips.
Evidence: Over 4 million trips the query ran 40 stages and 419 tasks. Two shuffles each took in 8,947 date pairs and gave the same 8,947 back.
Fix: Take the date pairs and the layout of monthly files from the profile. Pairs are deduplicated only when a batch holds several deliveries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1575 -> 1199 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7058 -> 5157 s, shuffle 13.11 -> 13.12 GB, spill 0.00 -> 0.00 GB, read 20.56 -> 20.55 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1145 -> 1182 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -68,21 +68,18 @@ class TripBatch:
 
         With ``delivery=None`` the rows bring their own ``delivery`` column. Rows known to lie
         ``in_month_order``, like those of monthly files, are written without a look at their layout,
-        unless a month is too large for one task. The layout of other rows is counted in the same
-        pass. Raises ``IntegrityError`` if a key is unsound.
+        unless a month is too large for one task; the counts for that look come from the same pass.
+        Raises ``IntegrityError`` if a key is unsound.
         """
         warehouse.require_created()
         if delivery is not None:
             raw = raw.withColumn("delivery", F.lit(delivery))
         zones = Lookup.measured(warehouse.zones())
-        if in_month_order:
-            profile, pieces = checkpoint(_profile(raw, zones)), None
-        else:
-            profile, pieces = _profile_and_pieces(raw, zones)
+        profile, pieces = _profile_and_pieces(raw, zones)
         facts = profile.where(F.isnull("reason"))
-        dates = cleaning.with_date_attributes(
-            facts.select("source_month", "pickup_date", "dropoff_date").distinct()
-        )
+        pairs = facts.select("source_month", "pickup_date", "dropoff_date")
+        # The profile has each pair once per delivery, so only several deliveries can repeat one.
+        dates = cleaning.with_date_attributes(pairs.distinct() if delivery is None else pairs)
         steps = [partial(_month_reports, profile), partial(_check_keys, warehouse, facts, dates)]
         if not warehouse.has_checked_routes():
             steps.append(partial(_check_routes, warehouse, raw, zones))
@@ -181,22 +178,22 @@ def _code_bit(code: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
 
 
-def _profile(raw: DataFrame, zones: Lookup, also_by: str | None = None) -> DataFrame:
+def _profile(raw: DataFrame, zones: Lookup) -> DataFrame:
     """Row counts by rejection reason and date pair, with the codes in use as sets of bits.
 
-    Further rows count each month ``also_by`` a column, if one is named. It is null in the others.
+    Further rows count each month by the ``task`` that reads it, which is null in the others.
     """
-    screened = cleaning.derive_trip_fields(cleaning.with_rejection_reason(raw, zones))
-    marked = screened.withColumn("unfit", cleaning.has_unfit_value())
+    placed = raw.withColumn("task", F.spark_partition_id())
+    screened = cleaning.derive_trip_fields(cleaning.with_rejection_reason(placed, zones))
     keys = ["reason", "source_month", "delivery", "pickup_date", "dropoff_date"]
-    if also_by:
-        groups = marked.groupingSets([keys, ["source_month", also_by]], *keys, also_by)
-    else:
-        groups = marked.groupBy(*keys)
-    return groups.agg(
-        F.count("*").alias("rows"),
-        F.count_if("unfit").alias("unfit_rows"),
-        *(F.bit_or(_code_bit(F.col(key))).alias(key) for key in CODE_KEYS),
+    return (
+        screened.withColumn("unfit", cleaning.has_unfit_value())
+        .groupingSets([keys, ["source_month", "task"]], *keys, "task")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("unfit").alias("unfit_rows"),
+            *(F.bit_or(_code_bit(F.col(key))).alias(key) for key in CODE_KEYS),
+        )
     )
 
 
@@ -206,7 +203,7 @@ def _profile_and_pieces(raw: DataFrame, zones: Lookup) -> tuple[DataFrame, DataF
     A pass of its own would decode every column of a stream's batch, which Spark cannot prune.
     """
     with small_splits(raw.sparkSession):
-        counts = checkpoint(_profile(raw.withColumn("task", F.spark_partition_id()), zones, "task"))
+        counts = checkpoint(_profile(raw, zones))
     pieces = counts.where(F.isnotnull("task")).selectExpr("task", "source_month", "rows AS count")
     return counts.where(F.isnull("task")).drop("task"), pieces
 
